@@ -6,13 +6,22 @@ algorithms store each step in the shared folder and run until they are done.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geneweft.operators.joins import join_both_ends, join_fanout, join_lookup
 from geneweft.operators.partitioning import spread
 from geneweft.sources.scratch import materialize
 
+# Arrow batches (of 10,000 edges by default) that a task holds at a time.
+_BATCHES_PER_STAR_SEARCH = 100
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse, from one scan; repeats and self-loops stay."""
@@ -62,23 +71,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     network's shape, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and
     Todor, "In-database connected component analysis", ICDE 2020).
     """
-    remaining = materialize(symmetrize(edges.where("src != dst")))
     merges = []
-    while not remaining.isEmpty():
-        own, offered = (
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("ticket"), F.col(end).alias("node"))
-            for end in ("src", "dst")
-        )
+    while not (stars := materialize(_local_stars(edges, draw=len(merges)))).isEmpty():
+        own, offered = (_ticket(end, draw=len(merges)) for end in ("src", "dst"))
         leaders = materialize(
-            remaining.groupBy("src")
+            both_directions(stars)
+            .groupBy("src")
             .agg(F.least(own, F.min(offered))["node"].alias("leader"))
             .withColumnRenamed("src", "node")
         )
         merges.append(leaders)
-        remaining = materialize(
-            join_both_ends(remaining, leaders, "node", ["src", "dst"])
+        edges = (
+            join_both_ends(stars, leaders, "node", ["src", "dst"])
             .selectExpr("src_leader AS src", "dst_leader AS dst")
-            .where("src != dst")
             .distinct()
         )
 
@@ -94,6 +99,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return join_lookup(final, named, "leader").drop("leader")
 
 
+def _ticket(end: str, draw: int) -> Column:
+    return F.expr(f"struct(xxhash64({draw}, {end}) AS number, {end} AS node)")
+
+
+def _local_stars(edges: DataFrame, draw: int) -> DataFrame:
+    """Tie each node straight to the lowest ticket that the edges in its own batch connect it to.
+
+    This keeps the components as they are, needs no shuffle, and lets one merge do the work of many.
+    """
+
+    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_STAR_SEARCH)):
+            ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in chunk])
+            nodes = pc.unique(ends.sort().field("node"))
+            src, dst = pc.index_in(ends.field("node"), value_set=nodes).to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[src] != root[dst]).any():
+                lower, higher = np.sort([root[src], root[dst]], axis=0)
+                np.minimum.at(root, higher, lower)
+                while (root != root[root]).any():
+                    root = root[root]
+            moved = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch({"src": nodes.take(moved), "dst": nodes.take(root[moved])})
+
+    ticketed = edges.where("src != dst").select(*(_ticket(e, draw).alias(e) for e in ("src", "dst")))
+    node_type = dict(edges.dtypes)["src"]
+    return ticketed.mapInArrow(rewire, f"src {node_type}, dst {node_type}")
+
+
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, hops, nearest)`` for every node that undirected ``edges`` connect to a source.
 

@@ -31,6 +31,10 @@ def join_lookup(
     The columns of ``rows`` keep their order, and those of ``lookup`` follow.
     """
     keys = as_list(on)
+    for key in keys:
+        # Equal values of different types would hash differently and silently fail to match.
+        if dict(rows.dtypes)[key] != dict(lookup.dtypes)[key]:
+            raise TypeError(f"the join key {key} has a different type on each side")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(
         lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how

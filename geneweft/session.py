@@ -16,6 +16,8 @@ STARTUP_SETTINGS = {
 # Applied unless the cluster or the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Nested records unfold into many rows, so even a small file is worth splitting between tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streams remember every report and fingerprint, which outgrows a heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
