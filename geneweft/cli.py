@@ -17,6 +17,7 @@ from geneweft.plans.safety import downloads, signals, thresholds
 from geneweft.plans.similarity import baskets, learned, subjects, synonyms
 from geneweft.queries import write_query
 from geneweft.session import build_session
+from geneweft.snapshots import write_snapshot
 from geneweft.streaming import evidence, reports
 
 JOBS: dict[str, Callable] = {
@@ -45,6 +46,7 @@ JOBS: dict[str, Callable] = {
     "follow-months": reports.follow_monthly_reports,
     "follow-duplicates": evidence.follow_duplicates,
     "follow-enrichment": evidence.follow_enrichment,
+    "snapshot": write_snapshot,
     "query": write_query,
 }
 # Jobs that return a few rows about what they wrote.

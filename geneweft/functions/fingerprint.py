@@ -10,6 +10,13 @@ from pyspark.sql.types import AtomicType, StructType
 MISSING_TEXT = "null"
 
 
+def _escaped(text: Column) -> Column:
+    # Plain replacements work on the bytes, several times faster than one regular expression.
+    for delimiter in "\\,()":
+        text = F.replace(text, F.lit(delimiter), F.lit("\\" + delimiter))
+    return text
+
+
 def canonical_text(struct: Column, schema: StructType) -> Column:
     """``(name,value)`` for every field that has a value, in ascending order of name.
 
@@ -20,8 +27,8 @@ def canonical_text(struct: Column, schema: StructType) -> Column:
     for field in sorted(schema.fields, key=lambda f: f.name):
         value = struct[field.name]
         text = value.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(value)
-        escaped = F.regexp_replace(F.nullif(text, F.lit(MISSING_TEXT)), r"[\\,()]", r"\\$0")
-        parts.append(F.concat(F.lit(f"({field.name},"), escaped, F.lit(")")))
+        part = F.concat(F.lit(f"({field.name},"), _escaped(text), F.lit(")"))
+        parts.append(F.when(text != MISSING_TEXT, part))
     return F.concat_ws("", *parts)
 
 

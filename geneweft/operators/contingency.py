@@ -67,6 +67,12 @@ def score_pairs(rows: DataFrame, case: str, entity: str, event: str) -> DataFram
     return score_counts(materialize(count_cases(rows, case, entity, event)), entity, event)
 
 
+def score_exclusive_pairs(scores: DataFrame) -> DataFrame:
+    """Also score the entities that never occur without their event, by taking 0 * ln(0) as 0."""
+    completed = scores.fillna(0.0, "cterm")
+    return completed.withColumn("llr", F.expr("aterm + cterm - acterm"))
+
+
 def over_reported(scores: DataFrame) -> DataFrame:
     """The scored pairs that are more common than expected."""
     return scores.where(F.col("llr").isNotNull() & is_over_reported(*map(F.col, CELLS)))

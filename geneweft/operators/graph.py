@@ -66,12 +66,15 @@ def shared_neighbours(members: DataFrame, edges: DataFrame, group: str, member:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` for distinct ``nodes``; a component is named by its least node.
 
+    Edges may pass through other nodes, which connect but are neither counted nor used as names.
+
     In each step all nodes draw a ticket, and each merges into the holder of the lowest ticket
     among itself and its neighbours. That removes a constant share of the nodes whatever the
     network's shape, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and
     Todor, "In-database connected component analysis", ICDE 2020).
     """
-    merges = []
+    # This brings each node's edges together, except that it splits those of a hub.
+    edges, merges = edges.hint("rebalance", "src"), []
     while not (stars := materialize(_local_stars(edges, draw=len(merges)))).isEmpty():
         own, offered = (_ticket(end, draw=len(merges)) for end in ("src", "dst"))
         leaders = materialize(
@@ -95,7 +98,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", "coalesce(last, leader) AS leader"
         )
     final = materialize(final)
-    named = final.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    named = final.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_lookup(final, named, "leader").drop("leader")
 
 
@@ -114,18 +119,24 @@ def _local_stars(edges: DataFrame, draw: int) -> DataFrame:
             ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in chunk])
             nodes = pc.unique(ends.sort().field("node"))
             src, dst = pc.index_in(ends.field("node"), value_set=nodes).to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[src] != root[dst]).any():
-                lower, higher = np.sort([root[src], root[dst]], axis=0)
-                np.minimum.at(root, higher, lower)
-                while (root != root[root]).any():
-                    root = root[root]
+            root = _lowest_connected(src, dst, len(nodes))
             moved = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"src": nodes.take(moved), "dst": nodes.take(root[moved])})
 
-    ticketed = edges.where("src != dst").select(*(_ticket(e, draw).alias(e) for e in ("src", "dst")))
-    node_type = dict(edges.dtypes)["src"]
-    return ticketed.mapInArrow(rewire, f"src {node_type}, dst {node_type}")
+    tickets = (_ticket(end, draw).alias(end) for end in ("src", "dst"))
+    proper = edges.where("src != dst").select("src", "dst")
+    return proper.select(*tickets).mapInArrow(rewire, proper.schema)
+
+
+def _lowest_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+    """For each node from 0 to ``size``, the lowest node that the edges connect it to."""
+    root = np.arange(size)
+    while (root[src] != root[dst]).any():
+        lower, higher = np.sort([root[src], root[dst]], axis=0)
+        np.minimum.at(root, higher, lower)
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:

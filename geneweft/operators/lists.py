@@ -32,7 +32,8 @@ def sorted_list(value: Column | str) -> Column:
 
 def expand_runs(runs: Column) -> Column:
     """Turn a list of ``(value, times)`` into the list with each value written out that often."""
-    return F.flatten(F.transform(runs, lambda r: F.array_repeat(r["value"], r["times"].cast("int"))))
+    repeats = F.transform(runs, lambda run: F.array_repeat(run["value"], run["times"].cast("int")))
+    return F.flatten(repeats)
 
 
 def list_distinct(df: DataFrame, by: str | Sequence[str], value: str, name: str) -> DataFrame:

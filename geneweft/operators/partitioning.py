@@ -18,7 +18,7 @@ def task_slots(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, but enough to keep every slot busy."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geneweft.operators.joins import join_lookup
-from geneweft.operators.partitioning import task_slots
-from geneweft.sources.scratch import materialize
+from geneweft.operators.partitioning import shuffle_width
+from geneweft.sources.scratch import materialize, materialize_numbered
 
 
 def top_per_group(df: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -25,14 +25,13 @@ def top_per_group(df: DataFrame, group: str, order: Sequence[Column | str], k: i
 def with_positions(df: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, which counts the rows of each group from 0 in the given order.
 
-    The table is cut into ranges, so a large group spans several. Rows are numbered within their
-    range and shifted by the number of the group's rows in earlier ranges.
+    The table is cut into ranges, so a large group spans several, even if its rows are all equal.
+    Rows are numbered within their range and shifted by the group's rows in earlier ranges.
     """
-    ranged = materialize(
-        df.repartitionByRange(task_slots(df.sparkSession), group, *order).withColumn(
-            "_range", F.spark_partition_id()
-        )
+    cut = materialize_numbered(df, "_row").repartitionByRange(
+        shuffle_width(df.sparkSession), group, *order, "_row"
     )
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_range"))
     offsets = (
         ranged.groupBy(group, "_range")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geneweft.operators.joins import join_lookup
 from geneweft.sources.scratch import materialize
 
 
+def inverse_frequency(baskets: Column, baskets_with_item: Column) -> Column:
+    """The smoothed inverse document frequency; 0 for an item that is in every basket."""
+    return F.log((baskets + 1) / (baskets_with_item + 1))
+
+
 def term_counts(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """``(basket, item, tf)``: how many rows name the item in the basket."""
     return rows.groupBy(basket, item).agg(F.count("*").alias("tf"))
@@ -25,7 +30,7 @@ def tf_idf(rows: DataFrame, basket: str, item: str, min_df: int = 1) -> DataFram
         counts.groupBy(item)
         .agg(F.count("*").alias("df"))
         .where(F.col("df") >= min_df)
-        .withColumn("idf", F.log((n_baskets + 1) / (F.col("df") + 1)))
+        .withColumn("idf", inverse_frequency(n_baskets, F.col("df")))
     )
     return join_lookup(counts, rarity, item).selectExpr("*", "tf * idf AS tf_idf")
 

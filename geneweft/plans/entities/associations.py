@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geneweft.functions.arrays import order_by_score, scale_scores
 from geneweft.operators.reshape import flat_table
+from geneweft.operators.weighting import inverse_frequency
 from geneweft.sources.tables import ASSOCIATIONS
 
 # Associations that score below this are treated as noise.
 MIN_SCORE = 0.1
 # Parts of an association record that exports leave out.
 OMITTED_PARTS = ("id", "private", "_private")
+LEADING_SOURCES = 3
 
 
 def direct_only(associations: DataFrame) -> DataFrame:
@@ -45,6 +49,22 @@ def with_scores(associations: DataFrame) -> DataFrame:
     )
 
 
+def leading_sources(associations: DataFrame, k: int = LEADING_SOURCES) -> DataFrame:
+    """``(id, sources)``: the ``k`` data sources that count most for each association, best first.
+
+    A source's score is scaled by its inverse document frequency, so that a source which supports
+    nearly every association does not head every list. Sources of no weight are left out.
+    """
+    names = associations.select("harmonic_sum.datasources.*").columns
+    scores = [F.col("harmonic_sum.datasources")[name] for name in names]
+    rarities = (inverse_frequency(F.count("*"), F.count_if(score > 0)) for score in scores)
+    weighed = associations.withColumn("rarities", associations.agg(F.array(*rarities)).scalar())
+    weights = scale_scores(F.array(*scores), "rarities")
+    n_listed = F.least(F.lit(k), F.size(F.filter(weights, lambda weight: weight > 0)))
+    best_first = order_by_score(F.lit(names), weights)
+    return weighed.select("id", F.slice(best_first, 1, n_listed).alias("sources"))
+
+
 def direct_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored direct pairs of target and disease."""
     return direct_only(ASSOCIATIONS.load(spark, data_dir))
@@ -53,3 +73,8 @@ def direct_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 def association_scores_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """All associations, direct or inherited, with overall, per-source and per-type scores."""
     return flat_table(with_scores(ASSOCIATIONS.load(spark, data_dir)))
+
+
+def association_leading_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three data sources that say most about each association."""
+    return leading_sources(ASSOCIATIONS.load(spark, data_dir))

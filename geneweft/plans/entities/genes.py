@@ -39,6 +39,13 @@ def process_annotations(genes: DataFrame) -> DataFrame:
     )
 
 
+def proteins(genes: DataFrame) -> DataFrame:
+    """``(accession, id, symbol, hgnc_id)``, once per accession that a gene lists."""
+    return genes.selectExpr(
+        "explode(uniprot_accessions) AS accession", "id", "approved_symbol AS symbol", "hgnc_id"
+    )
+
+
 def gene_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short form of every gene: its names, type and ontology annotations."""
     return summarize_genes(GENES.load(spark, data_dir))

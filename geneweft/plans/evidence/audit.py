@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geneweft.functions.fingerprint import canonical_text, digest
+from geneweft.functions.origin import source_file_path
 from geneweft.operators.duplicates import with_copies
 from geneweft.sources import files
 from geneweft.sources.jsonl import read_dataset, write_split_datasets
@@ -47,7 +48,7 @@ def write_audit(spark: SparkSession, evidence: str, output: str) -> None:
     """
     files.require_absent(spark, *(files.child(output, outcome) for outcome in OUTCOMES))
     delivered = EVIDENCE.read(spark, evidence, infer_schema=True)
-    traced = delivered.withColumn("filename", F.col("_metadata.file_path"))
+    traced = delivered.withColumn("filename", source_file_path())
     write_split_datasets(audit_records(traced), "outcome", OUTCOMES, output)
 
 
@@ -61,7 +62,11 @@ def report_per_file(evidence: DataFrame) -> DataFrame:
     confined = (
         with_fingerprints(well_formed(evidence))
         .groupBy("hash_raw")
-        .agg(F.count("*").alias("copies"), F.min("file_name").alias("file_name"), F.max("file_name").alias("last_file"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("file_name").alias("file_name"),
+            F.max("file_name").alias("last_file"),
+        )
         .where("file_name = last_file")
         .groupBy("file_name")
         .agg(F.expr("count_if(copies = 1) AS n_uniques"), F.sum("copies").alias("n_confined"))

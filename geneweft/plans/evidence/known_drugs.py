@@ -47,11 +47,14 @@ def summarize_trials(evidence: DataFrame) -> DataFrame:
     Each link is counted in a shuffle of its own, so a much-studied drug is not one task's work.
     """
     links = trials(evidence).selectExpr(
-        *TRIAL_GROUP, "details", "urls IS NOT NULL AS listed", "posexplode_outer(urls) AS (at, value)"
+        *TRIAL_GROUP,
+        "details",
+        "urls IS NOT NULL AS listed",
+        "posexplode_outer(urls) AS (position, value)",
     )
     runs = links.groupBy(*TRIAL_GROUP, "value").agg(
-        F.count("at").alias("times"),
-        F.expr("count_if(listed AND coalesce(at, 0) = 0) AS lists"),
+        F.count("position").alias("times"),
+        F.expr("count_if(listed AND coalesce(position, 0) = 0) AS lists"),
         F.max("details").alias("details"),
     )
     return (

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from geneweft.functions.origin import place_in_scan
 from geneweft.sources import files
 from geneweft.sources.scratch import scratch_path
 from geneweft.sources.tables import EVIDENCE
@@ -55,8 +55,7 @@ def write_clustered_evidence(
     more evidence than fits one file continues in the next.
     """
     facts = key_facts(EVIDENCE.read(spark, evidence))
-    ranges = [*PAIR, F.xxhash64(*facts.columns)]
-    ranged = facts.repartitionByRange(*([n_files] if n_files else []), *ranges)
+    ranged = facts.repartitionByRange(*([n_files] if n_files else []), *PAIR, place_in_scan())
     with files.publishing(spark, output) as pending:
         ranged.sortWithinPartitions(*PAIR).write.parquet(pending)
     return spark.read.schema(facts.schema).parquet(output)

@@ -75,9 +75,14 @@ def evidence_tallies(spark: SparkSession, table: str) -> MergeTable:
     return MergeTable(spark, table, _add_tallies)
 
 
+def merge_evidence(evidence: DataFrame, table: str) -> bool:
+    """Add the rows of whole files to ``evidence_tallies``; return whether any file was new."""
+    return evidence_tallies(evidence.sparkSession, table).apply_files(evidence, _as_tallies)
+
+
 def merge_evidence_delivery(spark: SparkSession, delivery: str, table: str) -> bool:
     """Add one delivery of evidence files to the stored summaries; safe to run again."""
-    return evidence_tallies(spark, table).apply_files(EVIDENCE.read(spark, delivery), _as_tallies)
+    return merge_evidence(EVIDENCE.read(spark, delivery), table)
 
 
 def read_summaries(spark: SparkSession, table: str) -> DataFrame:

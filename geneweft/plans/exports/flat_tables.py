@@ -84,6 +84,7 @@ def flat_associations(
         "listed.datasource AS evs_datasources",
         "listed.score AS evs_scores",
     )
-    rows = join_lookup(flat_table(with_scores(associations)), support, ["target__id", "disease__id"])
+    rows = flat_table(with_scores(associations))
+    rows = join_lookup(rows, support, ["target__id", "disease__id"])
     rows = join_lookup(rows, flat_table(widen_genes(genes)), "target__id")
     return join_lookup(rows, flat_diseases(diseases), "disease__id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ from geneweft.sources.tables import (
     Table,
 )
 
+RELEASE = ("targets", "diseases", "expression", "evidences")
+
 
 @dataclass(frozen=True)
 class Export:
@@ -43,17 +45,25 @@ class Export:
     build: Callable[..., DataFrame]
     nested: Callable[[DataFrame], DataFrame] | None = None
 
+    def write(self, inputs: Sequence[DataFrame], path: str) -> DataFrame:
+        schemas = {jsonl.NESTED_SCHEMA_FILE: self.nested(inputs[0]).schema} if self.nested else {}
+        return jsonl.write_dataset(self.build(*inputs), path, schemas)
 
-EXPORTS = {
-    "targets": Export([GENES, INTERACTIONS], flat_targets, widen_genes),
-    "diseases": Export([DISEASES], flat_diseases, with_relatives),
-    "expression": Export([EXPRESSION], flat_expression, nested_expression),
-    "evidences": Export([EVIDENCE, DISEASES], flat_evidence, core_records),
-    "associations": Export([ASSOCIATIONS, EVIDENCE, GENES, DISEASES], flat_associations, with_scores),
-    "network_edges": Export([INTERACTIONS, GENES], resolve_interactions),
-    "network_adjacency": Export([INTERACTIONS, GENES], adjacency),
-}
-RELEASE = ("targets", "diseases", "expression", "evidences")
+
+def _exports(sources: Sequence[str] | None) -> dict[str, Export]:
+    return {
+        "targets": Export([GENES, INTERACTIONS], flat_targets, widen_genes),
+        "diseases": Export([DISEASES], flat_diseases, with_relatives),
+        "expression": Export([EXPRESSION], flat_expression, nested_expression),
+        "evidences": Export(
+            [EVIDENCE, DISEASES], partial(flat_evidence, sources=sources), core_records
+        ),
+        "associations": Export(
+            [ASSOCIATIONS, EVIDENCE, GENES, DISEASES], flat_associations, with_scores
+        ),
+        "network_edges": Export([INTERACTIONS, GENES], resolve_interactions),
+        "network_adjacency": Export([INTERACTIONS, GENES], adjacency),
+    }
 
 
 def write_exports(
@@ -66,18 +76,18 @@ def write_exports(
 ) -> dict[str, DataFrame]:
     """Export the named datasets as JSON lines, each to a folder of its name with its schemas.
 
+    The datasets are those of ``RELEASE``, associations, network_edges and network_adjacency.
     ``sources`` fixes the score columns of the evidence; by default they are taken from the data.
     With ``infer_schema``, fields that a later release adds to the dumps reach the export too.
     """
-    exports = {name: EXPORTS[name] for name in datasets}
-    files.require_absent(spark, *(files.child(output, name) for name in exports))
+    exports = _exports(sources)
+    if unknown := [name for name in datasets if name not in exports]:
+        raise ValueError(f"no dataset {', '.join(unknown)}; there are: {', '.join(exports)}")
+    files.require_absent(spark, *(files.child(output, name) for name in datasets))
     written = {}
-    for name, export in exports.items():
-        inputs = [table.load(spark, data_dir, infer_schema) for table in export.inputs]
-        options = {"sources": sources} if name == "evidences" else {}
-        nested = {jsonl.NESTED_SCHEMA_FILE: export.nested(inputs[0]).schema} if export.nested else {}
-        flat = export.build(*inputs, **options)
-        written[name] = jsonl.write_dataset(flat, files.child(output, name), nested)
+    for name in datasets:
+        inputs = [table.load(spark, data_dir, infer_schema) for table in exports[name].inputs]
+        written[name] = exports[name].write(inputs, files.child(output, name))
     return written
 
 

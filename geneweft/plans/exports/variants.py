@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geneweft.functions.origin import place_in_scan
 from geneweft.operators.reshape import lift_structs
 from geneweft.sources.scratch import scratch_path
 from geneweft.sources.tables import VARIANTS
@@ -23,7 +24,7 @@ def write_variants(
 ) -> DataFrame:
     """Export Parquet variants as gzip TSV, sorted by chromosome name and then position."""
     flat = flat_variants(spark.read.parquet(variants))
-    write_sorted_tsv(flat, output, ["chr_id", "position"], single_file)
+    write_sorted_tsv(flat, output, ["chr_id", "position"], single_file, place_in_scan())
     return read_tsv(spark, output, flat.schema)
 
 

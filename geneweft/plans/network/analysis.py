@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geneweft.operators import graph
+from geneweft.operators.joins import join_both_ends, join_lookup
 from geneweft.plans.entities.associations import credible
 from geneweft.plans.entities.drugs import drug_targets
-from geneweft.plans.network.interactions import gene_links, resolve_interactions
+from geneweft.plans.entities.genes import proteins
+from geneweft.plans.network.interactions import ENDS, gene_links, protein_pairs, resolve_pairs
 from geneweft.plans.network.protein_links import confident_links
 from geneweft.sources.scratch import materialize
 from geneweft.sources.tables import ASSOCIATIONS, DRUGS, GENES, INTERACTIONS, PROTEIN_LINES
@@ -20,10 +22,29 @@ MIN_CONFIDENCE = 0.45
 def gene_components(
     interactions: DataFrame, genes: DataFrame, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """``(target_id, component_id, component_size)`` for every gene, linked or not."""
-    links = gene_links(interactions.where(F.col("mi_score") > min_confidence), genes)
-    components = graph.connected_components(genes.selectExpr("id AS node"), links)
-    return components.toDF("target_id", "component_id", "component_size")
+    """``(target_id, component_id, component_size)`` for every gene, linked or not.
+
+    Genes are tied to their interacting proteins and not to each other. That connects the same
+    genes without pairing up all those that share an accession.
+    """
+    owners = proteins(genes).select("accession", "id")
+    confident = protein_pairs(interactions).where(F.col("score") > min_confidence)
+    pairs = materialize(
+        join_both_ends(confident, owners.select("accession").distinct(), "accession", ENDS)
+        .selectExpr("'protein ' || a AS src", "'protein ' || b AS dst")
+        .distinct()
+    )
+    ties = join_lookup(
+        owners.selectExpr("'protein ' || accession AS src", "'gene ' || id AS dst"),
+        graph.both_directions(pairs).select("src").distinct(),
+        "src",
+    )
+    nodes = genes.selectExpr("'gene ' || id AS node")
+    return graph.connected_components(nodes, pairs.unionByName(ties)).selectExpr(
+        "substring(node, length('gene ') + 1) AS target_id",
+        "substring(component, length('gene ') + 1) AS component_id",
+        "size AS component_size",
+    )
 
 
 def distances_to_drug_targets(
@@ -55,14 +76,14 @@ def candidate_targets(
 
 def merge_networks(interactions: DataFrame, genes: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per two symbols that either network links, with the networks that do."""
-    reported = resolve_interactions(interactions, genes).selectExpr(
+    reported = resolve_pairs(interactions, genes).selectExpr(
         "a_symbol AS src", "b_symbol AS dst", "true AS reported", "score"
     )
     linked = confident_links(lines).withColumn("reported", F.lit(False))
     return (
         reported.unionByName(linked, allowMissingColumns=True)
         .where("src != dst")
-        .groupBy(F.least("src", "dst").alias("symbol_a"), F.greatest("src", "dst").alias("symbol_b"))
+        .groupBy(F.expr("least(src, dst) AS symbol_a"), F.expr("greatest(src, dst) AS symbol_b"))
         .agg(
             F.expr("bool_or(reported) AS in_interactions"),
             F.expr("bool_or(NOT reported) AS in_links"),

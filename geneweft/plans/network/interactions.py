@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from geneweft.operators.graph import both_directions, symmetrize
 from geneweft.operators.joins import join_both_ends
 from geneweft.operators.lists import sorted_list
+from geneweft.plans.entities.genes import proteins
 from geneweft.sources.tables import GENES, INTERACTIONS
 
+ENDS = ("a", "b")
 # The standard error of the estimated degrees.
-RELATIVE_ERROR = 0.04
+RELATIVE_ERROR = 0.05
+
+
+def protein_pairs(interactions: DataFrame) -> DataFrame:
+    """``(a, b, score)``: the two accessions and the confidence of each interaction."""
+    return interactions.selectExpr(
+        "interactora_uniprot_name AS a", "interactorb_uniprot_name AS b", "mi_score AS score"
+    )
 
 
 def resolve_interactions(interactions: DataFrame, genes: DataFrame) -> DataFrame:
@@ -19,18 +28,18 @@ def resolve_interactions(interactions: DataFrame, genes: DataFrame) -> DataFrame
 
     Nothing is filtered or merged, and an accession that is listed twice gives two rows.
     """
-    pairs = interactions.selectExpr(
-        "interactora_uniprot_name AS a", "interactorb_uniprot_name AS b", "mi_score AS score"
-    )
-    owners = genes.selectExpr(
-        "explode(uniprot_accessions) AS accession", "id", "approved_symbol AS symbol", "hgnc_id"
-    )
-    return join_both_ends(pairs, owners, "accession", ["a", "b"])
+    return join_both_ends(protein_pairs(interactions), proteins(genes), "accession", ENDS)
+
+
+def resolve_pairs(interactions: DataFrame, genes: DataFrame) -> DataFrame:
+    """The same after merging the repeats of a pair into one row with their best score."""
+    pairs = protein_pairs(interactions).groupBy(*ENDS).agg(F.max("score").alias("score"))
+    return join_both_ends(pairs, proteins(genes), "accession", ENDS)
 
 
 def gene_links(interactions: DataFrame, genes: DataFrame) -> DataFrame:
-    """The interactions as ``(src, dst)`` gene ids, in the reported direction, with repeats."""
-    return resolve_interactions(interactions, genes).selectExpr("a_id AS src", "b_id AS dst")
+    """``(src, dst)`` gene ids in the reported direction; two proteins of a gene cause repeats."""
+    return resolve_pairs(interactions, genes).selectExpr("a_id AS src", "b_id AS dst")
 
 
 def adjacency(interactions: DataFrame, genes: DataFrame) -> DataFrame:
@@ -42,6 +51,12 @@ def adjacency(interactions: DataFrame, genes: DataFrame) -> DataFrame:
     )
 
 
+def gene_neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undirected network as one row per gene and neighbour, which no hub can make too wide."""
+    links = gene_links(INTERACTIONS.load(spark, data_dir), GENES.load(spark, data_dir))
+    return symmetrize(links).toDF("target_id", "neighbour_id")
+
+
 def approx_network_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked gene's estimated number of partners, from a sketch of fixed size per gene."""
     links = gene_links(INTERACTIONS.load(spark, data_dir), GENES.load(spark, data_dir))

@@ -12,7 +12,7 @@ from geneweft.plans.entities.diseases import ancestor_rows
 from geneweft.plans.entities.genes import process_annotations
 from geneweft.sources.tables import ASSOCIATIONS, DISEASES, GENES
 
-# Sketches have 2 ** SKETCH_BITS buckets, for a standard error of about 3%.
+# A sketch keeps 2 ** SKETCH_BITS hashes: exact up to there, and within about 3% beyond.
 SKETCH_BITS = 10
 
 
@@ -29,18 +29,18 @@ def estimate_coverage(associations: DataFrame, diseases: DataFrame) -> DataFrame
     """Per area and ancestor: about how many targets, and how many diseases, lie below it.
 
     Each disease's targets are sketched once and the sketches are merged upward, so associations
-    are never multiplied by ancestors.
+    are never multiplied by ancestors. Theta sketches merge to the same estimate in any order.
     """
     sketches = (
         credible(associations, inclusive=True)
         .groupBy(F.col("disease_id").alias("id"))
-        .agg(F.hll_sketch_agg(F.xxhash64("target_id"), SKETCH_BITS).alias("targets"))
+        .agg(F.theta_sketch_agg(F.xxhash64("target_id"), SKETCH_BITS).alias("targets"))
     )
     return (
         join_lookup(ancestor_rows(diseases).drop("label").distinct(), sketches, "id")
         .groupBy("therapeutic_label", "path_code")
         .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("targets")).alias("n_targets"),
+            F.theta_sketch_estimate(F.theta_union_agg("targets", SKETCH_BITS)).alias("n_targets"),
             F.count("*").alias("n_diseases"),
         )
     )

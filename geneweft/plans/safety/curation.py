@@ -19,7 +19,7 @@ from geneweft.plans.safety.reports import (
     load_signal_inputs,
     suspect_names,
 )
-from geneweft.sources.scratch import materialize
+from geneweft.sources.scratch import materialize_numbered
 from geneweft.sources.tables import BLOCKED_REACTIONS, DRUGS, REPORTS
 
 # The stages that a row decides alone, followed by the two that need a lookup.
@@ -27,11 +27,6 @@ _ROW_TESTS = {"all": "true", **ELIGIBILITY, "has_suspect": f"size({SUSPECT_ENTRI
 FUNNEL_STAGES = (*_ROW_TESTS, "has_reaction", "matched")
 
 
-def _numbered(df: DataFrame) -> DataFrame:
-    """Store ``df`` with a key ``row``. Once stored, the numbers cannot change under a retry."""
-    return materialize(df.withColumn("row", F.monotonically_increasing_id()))
-
-
 def _rows_with_known_name(numbered: DataFrame, drugs: DataFrame) -> DataFrame:
     names = numbered.selectExpr("row", "explode(names) AS drug_name")
     return join_lookup(names, drug_names(drugs), "drug_name", "left_semi").select("row")
@@ -41,17 +36,19 @@ def eligibility_funnel(reports: DataFrame, drugs: DataFrame, blocked: DataFrame)
     """``(stage, name, n_rows, n_reports)``: what is left after each rule, in order."""
     by_row = len(_ROW_TESTS)
     first_failure = " ".join(
-        f"WHEN ({test}) IS NOT TRUE THEN {passed}" for passed, test in enumerate(_ROW_TESTS.values())
+        f"WHEN ({test}) IS NOT TRUE THEN {passed}"
+        for passed, test in enumerate(_ROW_TESTS.values())
     )
     rows = reports.withColumn("passed", F.expr(f"CASE {first_failure} ELSE {by_row} END"))
     still_in = F.col("passed") == by_row
-    rows = _numbered(
+    rows = materialize_numbered(
         rows.select(
             REPORT_ID,
             "passed",
             F.when(still_in, matching_keys(REACTIONS)).alias("reactions"),
             F.when(still_in, suspect_names()).alias("names"),
-        )
+        ),
+        "row",
     )
     reactions = rows.selectExpr("row", "explode(reactions) AS reaction")
     unblocked = join_lookup(reactions, blocked_terms(blocked), "reaction", "left_anti")
@@ -79,14 +76,15 @@ def eligibility_funnel(reports: DataFrame, drugs: DataFrame, blocked: DataFrame)
 def unmatched_products(reports: DataFrame, drugs: DataFrame) -> DataFrame:
     """``(product, n_entries, n_reports)`` of the suspect entries none of whose names is known."""
     entry = F.col("entry")
-    entries = _numbered(
+    entries = materialize_numbered(
         reports.selectExpr(REPORT_ID, f"explode({SUSPECT_ENTRIES}) AS entry")
         .where("entry.medicinalproduct IS NOT NULL")
         .select(
             REPORT_ID,
             F.lower(entry["medicinalproduct"]).alias("product"),
             matching_keys(entry_names(entry)).alias("names"),
-        )
+        ),
+        "row",
     )
     return (
         entries.join(_rows_with_known_name(entries, drugs), "row", "left_anti")

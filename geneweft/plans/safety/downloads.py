@@ -53,11 +53,20 @@ def latest_reports(spark: SparkSession, table: str) -> MergeTable:
     return MergeTable(spark, table, newest_versions)
 
 
+def merge_reports(reports: DataFrame, table: str) -> bool:
+    """Merge the rows of whole files into ``latest_reports``; return whether any file was new."""
+    stored = latest_reports(reports.sparkSession, table)
+    return stored.apply_files(reports, lambda rows: rows.dropna(subset=REPORT_ID))
+
+
 def merge_report_delivery(spark: SparkSession, delivery: str, table: str) -> bool:
     """Merge one delivery of report files into the table of newest versions; safe to run again."""
-    return latest_reports(spark, table).apply_files(
-        REPORTS.read(spark, delivery), lambda reports: reports.dropna(subset=REPORT_ID)
-    )
+    return merge_reports(REPORTS.read(spark, delivery), table)
+
+
+def read_latest_reports(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of every report merged so far, with all of its nested fields."""
+    return latest_reports(spark, table).read()
 
 
 def flatten_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geneweft.operators.contingency import CELLS, over_reported, score_pairs
+from geneweft.operators.contingency import CELLS, over_reported, score_exclusive_pairs, score_pairs
 from geneweft.operators.joins import join_lookup
 from geneweft.operators.ranking import top_per_group
 from geneweft.plans.entities.drugs import drug_targets
@@ -58,16 +58,22 @@ def write_signals(
     blocked_reactions: str,
     output: str,
     datasets: Sequence[str] = tuple(SCORERS),
+    score_exclusive: bool = False,
 ) -> dict[str, DataFrame]:
-    """Score adverse reactions per drug and per target, into by_drug/ and by_target/."""
+    """Score adverse reactions per drug and per target, into by_drug/ and by_target/.
+
+    A drug that is never reported without a reaction has a null score for it, unless
+    ``score_exclusive`` is set.
+    """
     scorers = {name: SCORERS[name] for name in datasets}
     files.require_absent(spark, *(files.child(output, name) for name in scorers))
     paths = (reports, drugs, blocked_reactions)
     inputs = [table.read(spark, path) for table, path in zip(SIGNAL_INPUTS, paths)]
-    return {
-        name: write_dataset(score(*inputs), files.child(output, name))
-        for name, score in scorers.items()
-    }
+    written = {}
+    for name, score in scorers.items():
+        scores = score_exclusive_pairs(score(*inputs)) if score_exclusive else score(*inputs)
+        written[name] = write_dataset(scores, files.child(output, name))
+    return written
 
 
 def strongest_reactions(scores: DataFrame, k: int = TOP_REACTIONS) -> DataFrame:

@@ -42,17 +42,18 @@ def overlapping_diseases(
 
 def expression_profiles(expression: DataFrame) -> DataFrame:
     """``(item, vector)``: each gene's highest RNA level per tissue, unless none is above 0."""
-    labels = find_categories(tissue_rows(expression), "label")
-    highest_first = "sort_array(transform(tissues, t -> struct(t.rna.level, t.label)), false)"
-    measured = expression.where("array_max(filter(tissues, t -> t.label IS NOT NULL).rna.level) > 0")
-    measured = measured.selectExpr("gene AS item", f"{highest_first} AS found").selectExpr(
-        "item", "found.level AS levels", "found.label AS labels"
+    expressed = tissue_rows(expression).where("label IS NOT NULL AND rna.level > 0")
+    labels = find_categories(expressed, "label")
+    # Labels may differ only in case, so their numbers serve as column names.
+    place = F.array_position(F.lit(labels).cast("array<string>"), F.col("label"))
+    levels = (
+        expressed.select(F.col("gene").alias("item"), place.alias("place"), "rna.level")
+        .groupBy("item")
+        .pivot("place", list(range(1, len(labels) + 1)))
+        .max("level")
+        .fillna(0)
     )
-    profile = F.transform(
-        F.lit(labels).cast("array<string>"),
-        lambda label: F.greatest(F.get("levels", F.array_position("labels", label) - 1), F.lit(0)),
-    )
-    return measured.select("item", profile.alias("vector"))
+    return levels.select("item", F.array(*levels.columns[1:]).cast("array<double>").alias("vector"))
 
 
 def _stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +84,5 @@ def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 20 most similar items for every item, without comparing all pairs."""
-    return _by_vector_id(approximate_neighbours(_stored_vectors(spark, data_dir), VECTOR_NEIGHBOURS))
+    vectors = _stored_vectors(spark, data_dir)
+    return _by_vector_id(approximate_neighbours(vectors, VECTOR_NEIGHBOURS))

@@ -15,7 +15,7 @@ from geneweft.operators import segments
 from geneweft.operators.contingency import over_reported
 from geneweft.operators.lists import list_with_repeats
 from geneweft.operators.skipgram import SkipGram
-from geneweft.operators.weighting import tf_idf, weigh_scores
+from geneweft.operators.weighting import term_counts, tf_idf, weigh_scores
 from geneweft.plans.evidence.records import linking_facts
 from geneweft.plans.safety.reports import load_signal_inputs
 from geneweft.plans.safety.signals import score_drugs
@@ -46,7 +46,8 @@ def _weighed(triples: DataFrame) -> DataFrame:
 def rank_subjects(triples: DataFrame) -> DataFrame:
     """Per object: its ``subjects`` by descending weight, one per triple, and the top weight."""
     weighed = _weighed(triples).selectExpr("object", "-weight AS place", "subject", "weight")
-    return list_with_repeats(weighed, "object", ["place", "subject", "weight"], "ranked").selectExpr(
+    listed = list_with_repeats(weighed, "object", ["place", "subject", "weight"], "ranked")
+    return listed.selectExpr(
         "object",
         "ranked.subject AS subjects",
         "size(ranked) AS n_subjects",
@@ -58,7 +59,8 @@ def embed_subjects(triples: DataFrame, training: SkipGram = SUBJECT_TRAINING) ->
     """``(item, occurrences, vector)``, learned from the whole lists of ``rank_subjects``."""
     order = [F.desc("weight"), "subject"]
     weighed = materialize(_weighed(triples))
-    return training.fit(segments.from_ordered_rows(weighed, "object", "subject", order, training.window))
+    corpus = segments.from_ordered_rows(weighed, "object", "subject", order, training.window)
+    return training.fit(corpus)
 
 
 def write_subject_similarity(
@@ -85,11 +87,19 @@ def write_subject_similarity(
     return write_dataset(synonyms.toDF("subject", "subject_synonyms"), output)
 
 
+def _evidence_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = linking_facts(EVIDENCE.load(spark, data_dir))
+    return facts.selectExpr("disease_id AS basket", "target_id AS item")
+
+
+def basket_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the evidence for each disease names each target."""
+    return term_counts(_evidence_baskets(spark, data_dir), "basket", "item")
+
+
 def basket_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's weight in each disease: often in its evidence, and rare in that of others."""
-    facts = linking_facts(EVIDENCE.load(spark, data_dir))
-    rows = facts.selectExpr("disease_id AS basket", "target_id AS item")
-    return tf_idf(rows, "basket", "item", min_df=2)
+    return tf_idf(_evidence_baskets(spark, data_dir), "basket", "item", min_df=2)
 
 
 def ranked_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

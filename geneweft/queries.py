@@ -25,8 +25,9 @@ _QUERY_SIGNATURE = {"spark": "SparkSession", "data_dir": "str", "return": "DataF
 def all_queries() -> dict[str, Query]:
     """Every public ``(spark, data_dir) -> DataFrame`` function of ``geneweft.plans``."""
     found = {}
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+    for entry in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and function.__annotations__ == _QUERY_SIGNATURE:
                 found[name] = function
     return dict(sorted(found.items()))
@@ -52,7 +53,8 @@ def sql_definition(name: str) -> str:
     A file that builds on others names them in ``-- uses:`` lines; they are put in front of it.
     """
     sql = sql_files()[name].read_text(encoding="utf-8")
-    uses = [n for line in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE) for n in line.split(", ")]
+    lines = re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE)
+    uses = [used for line in lines for used in line.split(", ")]
     if not uses:
         return sql
     parts = ",\n".join(f"{used} AS (\n{sql_definition(used)})" for used in uses)

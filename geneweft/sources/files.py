@@ -45,11 +45,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, target = _resolve(spark, path)
-    system.mkdirs(target)
-
-
 def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new, unique name, which is removed when the application ends."""
     path = child(parent, f"{prefix}-{uuid.uuid4().hex}")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geneweft.functions.origin import source_file_name
 from geneweft.sources import files
 
 # Spark's readers skip names that start with an underscore, so schemas can sit beside the data.
@@ -16,11 +17,6 @@ SCHEMA_FILE = "_schema.json"
 NESTED_SCHEMA_FILE = "_nested_schema.json"
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, which Spark reports URL-encoded."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-
-
 def read_jsonl(
     spark: SparkSession,
     path: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geneweft.sources import files
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder; what is written there lasts until the application ends."""
+    """An unused path in the shared folder, for data that lasts until the application ends."""
     return files.child(files.make_transient_folder(spark, shared_folder(spark), "geneweft"), name)
 
 
@@ -36,3 +37,8 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_numbered(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` with a unique number per row, which no repeated task can change afterwards."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))

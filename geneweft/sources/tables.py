@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geneweft.functions.origin import source_file_name
 from geneweft.sources import files, schemas, text
-from geneweft.sources.jsonl import read_jsonl, source_file_name
+from geneweft.sources.jsonl import read_jsonl
 
 # How many lines are looked at to learn how a dump spells its field names.
 _SPELLING_PROBE_LINES = 100
@@ -32,13 +34,17 @@ class Table:
     schema: str | None
     # Column name -> the other spelling that some dumps use for it.
     spellings: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+    # A pattern for the name that the dump has when nobody has renamed it.
+    delivered_as: str = field(default="", kw_only=True)
 
     def locate(self, spark: SparkSession, folder: str) -> str:
         """The file or folder in ``folder`` that bears the table's name; Parquet is preferred."""
         parquet = files.child(folder, f"{self.name}.parquet")
         if files.exists(spark, parquet):
             return parquet
-        found = [n for n in files.list_names(spark, folder) if n.split(".")[0] == self.name]
+        patterns = (self.name, f"{self.name}.*", self.delivered_as)
+        names = files.list_names(spark, folder)
+        found = [name for name in names if any(fnmatchcase(name, p) for p in patterns)]
         if len(found) != 1:
             raise FileNotFoundError(f"expected one {self.name} dump in {folder}, found {found}")
         return files.child(folder, found[0])
@@ -48,7 +54,7 @@ class Table:
         return self.read(spark, self.locate(spark, folder), infer_schema)
 
     def read(self, spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-        """Read the table from ``path``; ``infer_schema`` also keeps fields that are not declared."""
+        """Read the table from ``path``; ``infer_schema`` also keeps undeclared fields."""
         schema = None if infer_schema else self.schema
         if is_parquet(path):
             return spark.read.load(path, format="parquet", schema=schema)
@@ -131,13 +137,17 @@ EVIDENCE = Feed(
     f"{schemas.EVIDENCE}, file_name string, broken_line string",
     lenient=True,
     spellings={"sourceid": "sourceID"},
+    delivered_as="*evidence-data.json*",
 )
-DRUGS = Table("drugs", schemas.DRUGS)
-GENES = Table("genes", schemas.GENES)
-EXPRESSION = Table("gene_expression", schemas.EXPRESSION)
-DISEASES = Table("diseases", schemas.DISEASES)
+DRUGS = Table("drugs", schemas.DRUGS, delivered_as="*drug-data.json*")
+GENES = Table("genes", schemas.GENES, delivered_as="*gene-data.json*")
+EXPRESSION = Table("gene_expression", schemas.EXPRESSION, delivered_as="*expression-data.json*")
+DISEASES = Table("diseases", schemas.DISEASES, delivered_as="*efo-data.json*")
 ASSOCIATIONS = Table(
-    "associations", schemas.ASSOCIATIONS, spellings={"harmonic_sum": "harmonic-sum"}
+    "associations",
+    schemas.ASSOCIATIONS,
+    spellings={"harmonic_sum": "harmonic-sum"},
+    delivered_as="*association-data.json*",
 )
 INTERACTIONS = Table(
     "interactions",
@@ -146,6 +156,7 @@ INTERACTIONS = Table(
         "interactora_uniprot_name": "interactorA_uniprot_name",
         "interactorb_uniprot_name": "interactorB_uniprot_name",
     },
+    delivered_as="*_interactions.json*",
 )
 VARIANTS = Table("genome_variants", schemas.VARIANTS)
 TRIPLES = Table("triples", schemas.TRIPLES)
@@ -153,7 +164,9 @@ VECTORS = Table("embeddings", None)
 BLOCKED_REACTIONS = TextTable(
     "blocked_reactions", "reactions string", partial(text.read_term_list, column="reactions")
 )
-ONTOLOGY = TextTable("ontology_stanzas", "stanza_id bigint, stanza string", text.read_stanzas)
+ONTOLOGY = TextTable(
+    "ontology_stanzas", "stanza_id bigint, stanza string", text.read_stanzas, delivered_as="*.obo"
+)
 PROTEIN_LINES = TextTable(
     "protein_lines", "line_id bigint, file_name string, line string", text.read_lines
 )

@@ -5,12 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geneweft.functions.origin import place_in_scan, source_file_name
 from geneweft.sources import files
-from geneweft.sources.jsonl import source_file_name
 
 _TSV_OPTIONS = {
     "sep": "\t",
@@ -28,7 +28,7 @@ def read_term_list(spark: SparkSession, path: str, column: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(line_id, file_name, line)``."""
     return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
+        place_in_scan().alias("line_id"),
         source_file_name().alias("file_name"),
         F.col("value").alias("line"),
     )
@@ -63,22 +63,27 @@ def read_stanzas(spark: SparkSession, path: str) -> DataFrame:
     return (
         pieces.select(F.explode(F.split(F.btrim(text, F.lit("\n")), r"\n{2,}")).alias("stanza"))
         .where("stanza != ''")
-        .select(F.monotonically_increasing_id().alias("stanza_id"), "stanza")
+        .select(place_in_scan().alias("stanza_id"), "stanza")
     )
 
 
 def write_sorted_tsv(
-    df: DataFrame, path: str, order_by: Sequence[str], single_file: bool = False
+    df: DataFrame,
+    path: str,
+    order_by: Sequence[str],
+    single_file: bool = False,
+    tie_breaker: Column | None = None,
 ) -> None:
     """Publish gzip TSV files with a header line that, taken in name order, are sorted.
 
-    ``single_file`` makes one task write everything, so it suits small exports only.
+    ``tie_breaker``, by default a hash of the row, lets the rows of one crowded sort key continue
+    over several files. ``single_file`` makes one task write everything, so it suits small exports.
     """
     if single_file:
         ordered = df.repartition(1).sortWithinPartitions(*order_by)
     else:
-        # Breaking ties lets the rows of one crowded sort key continue over several files.
-        ordered = df.orderBy(*order_by, F.xxhash64(*df.columns))
+        ties = F.xxhash64(*df.columns) if tie_breaker is None else tie_breaker
+        ordered = df.orderBy(*order_by, ties)
     with files.publishing(df.sparkSession, path) as pending:
         ordered.write.csv(pending, compression="gzip", **_TSV_OPTIONS)
 

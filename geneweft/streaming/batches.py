@@ -30,6 +30,22 @@ def start(
     )
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first holds it; needs the update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate merges
+    copies before the shuffle. In a stream, the current time is that of the batch, and a replayed
+    batch keeps its time.
+    """
+    return (
+        rows.withColumn("_batch", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def merging_into(table: MergeTable) -> Callable[[DataFrame, int], None]:
     """A sink that merges every batch into ``table`` once, even if a restart replays it."""
 

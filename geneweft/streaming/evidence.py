@@ -70,7 +70,8 @@ def resolve_evidence(evidence: DataFrame, genes: DataFrame, diseases: DataFrame)
     facts = key_facts(evidence, "file_name", "broken_line", f"struct({fields}) AS record")
     symbols = genes.selectExpr("id AS target_id", "approved_symbol AS symbol", "1 AS known_target")
     labels = identified(diseases).selectExpr("disease_id", "label", "1 AS known_disease")
-    named = join_lookup(join_lookup(facts, symbols, "target_id", "left"), labels, "disease_id", "left")
+    named = join_lookup(facts, symbols, "target_id", "left")
+    named = join_lookup(named, labels, "disease_id", "left")
     return named.withColumn("reason", F.expr(_REASON)).selectExpr(
         *ACCEPTED_COLUMNS,
         "file_name",

@@ -17,7 +17,7 @@ from geneweft.plans.safety.reports import REPORT_ID, drug_reaction_rows, suspect
 from geneweft.sources import files
 from geneweft.sources.merge_table import MergeTable
 from geneweft.sources.tables import BLOCKED_REACTIONS, DRUGS, REPORTS
-from geneweft.streaming.batches import merging_into, start, sum_table
+from geneweft.streaming.batches import first_sightings, merging_into, start, sum_table
 
 _PAIR = ("drug_id", "reaction")
 _MONTH_AND_DRUG = ("month", "drug_id")
@@ -42,8 +42,8 @@ def follow_drug_signals(
         DRUGS.read(spark, drugs),
         BLOCKED_REACTIONS.read(spark, blocked_reactions),
     )
-    additions = with_margin_rows(rows, *_PAIR).dropDuplicates().selectExpr(*_PAIR, "1L AS cases")
-    return start(additions, merging_into(_signal_counts(spark, output)), output, interval)
+    additions = first_sightings(with_margin_rows(rows, *_PAIR)).selectExpr(*_PAIR, "1L AS cases")
+    return start(additions, merging_into(_signal_counts(spark, output)), output, interval, "update")
 
 
 def current_drug_signals(spark: SparkSession, output: str) -> DataFrame:
@@ -76,12 +76,11 @@ def follow_monthly_reports(
     named = suspect_drugs(dated, DRUGS.read(spark, drugs), [REPORT_ID, "month", "seriousnessdeath"])
     # A fatal row adds to both counts, since an earlier version of the report may not have been.
     kinds = "explode(if(seriousnessdeath = '1', array(false, true), array(false))) AS fatal"
-    additions = (
-        named.selectExpr(*_MONTH_AND_DRUG, REPORT_ID, kinds)
-        .dropDuplicates()
-        .selectExpr(*_MONTH_AND_DRUG, "bigint(NOT fatal) AS n_reports", "bigint(fatal) AS n_fatal")
+    additions = first_sightings(named.selectExpr(*_MONTH_AND_DRUG, REPORT_ID, kinds)).selectExpr(
+        *_MONTH_AND_DRUG, "bigint(NOT fatal) AS n_reports", "bigint(fatal) AS n_fatal"
     )
-    return start(additions, merging_into(_monthly_counts(spark, output)), output, interval)
+    sink = merging_into(_monthly_counts(spark, output))
+    return start(additions, sink, output, interval, "update")
 
 
 def current_monthly_reports(spark: SparkSession, output: str) -> DataFrame:

@@ -23,7 +23,9 @@ def spark():
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
             # Tests run thousands of tiny jobs, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )

@@ -42,7 +42,10 @@ _DRUGS = [
     {"id": "DRUG0"},
     drug("DRUG1", "Oddöl", ["G1", "G1", None, "no gene"], synonyms=[None, "TWIN", "twin"]),
     drug("DRUG2", None, ["G1"], trade_names=["Oddane", "Twin", ""]),
-    drug("DRUG3", "unused", mechanisms_of_action=[None, {}, {"target_components": [None, {"ensembl": "G2"}]}]),
+    {
+        "id": "DRUG3",
+        "mechanisms_of_action": [None, {}, {"target_components": [None, {"ensembl": "G2"}]}],
+    },
 ]
 
 _GENES = [
@@ -55,12 +58,15 @@ _GENES = [
 ]
 
 _EXPRESSION = [
-    {"gene": "G0"},
-    {"gene": "G1", "tissues": [tissue(None, rna=9), tissue("skin", rna=1), tissue("skin", rna=5)]},
-    {"gene": "G2", "tissues": [None, {}, tissue(None, [None], zscore=3), tissue("skin", None, protein=1)]},
-    {"gene": "G3", "tissues": [tissue("skin", ["organ", "organ"], rna=5), tissue("Skin", [], rna=-1)]},
-    {"gene": "G4", "tissues": [tissue(None, rna=4)]},
-    {"gene": "no gene", "tissues": []},
+    {"gene": name, "tissues": tissues}
+    for name, tissues in {
+        "G0": None,
+        "G1": [tissue(None, rna=9), tissue("skin", rna=1), tissue("skin", rna=5)],
+        "G2": [None, {}, tissue(None, [None], zscore=3), tissue("skin", None, protein=1)],
+        "G3": [tissue("skin", ["organ", "organ"], rna=5), tissue("Skin", [], rna=-1)],
+        "G4": [tissue(None, rna=4)],
+        "no gene": [],
+    }.items()
 ]
 
 _DISEASES = [
@@ -142,8 +148,9 @@ _STANZAS = [
 ]
 
 _PROTEIN_LINES = [
-    *(("info.tsv", line) for line in ["p1\tODD1\t1\t", "p2\tODD2\t\t", "p2\tALIAS\t1\tx", 'p3\t"Q\t1\tx']),
-    *(("info.tsv", line) for line in ["\tNOPID\t1\tx", "p4\t\t1\tx", "p5\tENSG5\t1\tx", "p6\tSHORT"]),
+    *(("info.tsv", line) for line in ["p1\tODD1\t1\t", "p2\tODD2\t\t", "p2\tALIAS\t1\tx"]),
+    *(("info.tsv", line) for line in ['p3\t"Q\t1\tx', "\tNOPID\t1\tx", "p4\t\t1\tx"]),
+    *(("info.tsv", line) for line in ["p5\tENSG5\t1\tx", "p6\tSHORT"]),
     *(
         ("links.txt", line)
         for line in [

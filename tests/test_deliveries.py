@@ -6,6 +6,7 @@ import pytest
 
 from geneweft.plans.evidence import summaries
 from geneweft.plans.safety import downloads
+from geneweft.snapshots import write_snapshot
 from tests.comparison import rows_of
 from tests.records import evidence, report
 from tests.releases import write_lines
@@ -15,14 +16,18 @@ from tests.stopping import stopped_before
 @pytest.mark.parametrize("order", ["abc", "cbab"])
 def test_the_newest_version_wins_in_any_order(spark, tmp_path, order):
     deliveries = {
-        "a": [report("1", ["old"], [], "a", safetyreportversion="2"), report(None, [], [], "a")],
-        "b": [report("1", ["new"], [], "b", safetyreportversion="10"), report("2", ["b"], [], "b")],
-        "c": [report("1", ["late"], [], "c", safetyreportversion=None), report("2", ["c"], [], "c")],
+        "a": [("1", "2", "old"), (None, "1", "no id")],
+        "b": [("1", "10", "new"), ("2", "1", "b")],
+        "c": [("1", None, "late"), ("2", "1", "c")],
     }
     table = str(tmp_path / "table")
     for name in order:
-        downloads.merge_report_delivery(spark, write_lines(tmp_path / name, deliveries[name]), table)
-    stored = downloads.latest_reports(spark, table).read()
+        rows = [
+            report(report_id, [product], [], name, safetyreportversion=version)
+            for report_id, version, product in deliveries[name]
+        ]
+        downloads.merge_report_delivery(spark, write_lines(tmp_path / name, rows), table)
+    stored = write_snapshot(spark, "reports", table, str(tmp_path / "snapshot"))
     found = stored.select("safetyreportid", "file_name", "patient.drug.medicinalproduct")
     assert rows_of(found) == [("1", "b", ["new"]), ("2", "c", ["c"])]
 
@@ -37,7 +42,8 @@ def test_summaries_take_each_file_once_and_survive_a_stop(spark, tmp_path):
     assert deliver("a", evidence("1", "G", "D", 0.25), evidence("1", "G", "D", 0.25))
     with stopped_before("change"):
         deliver("b", evidence("2", "G", "D", 1.0, sourceid="cohort_scan"))
-    assert rows_of(summaries.read_summaries(spark, table)) == [("G", "D", 2, ["text-mining"], 0.25, 0.25)]
+    unchanged = rows_of(summaries.read_summaries(spark, table))
+    assert unchanged == [("G", "D", 2, ["text-mining"], 0.25, 0.25)]
 
     assert summaries.merge_evidence_delivery(spark, str(inbox), table)
     assert deliver("c", evidence("3", "H", "D", None, sourceid=None), evidence("4", None, "D"))

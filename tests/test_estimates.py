@@ -7,41 +7,21 @@ from geneweft.plans.safety.signals import approx_signal_margins
 from geneweft.queries import all_queries, sql_definition
 from tests.comparison import rows_of, run_sql
 
-# Query -> the number of its key columns, and SQL for the exact counts.
-EXACT_COUNTS = {
-    "approx_network_degree": (
-        1,
-        f"SELECT target__id, degree FROM ({sql_definition('export_network_adjacency')})",
-    ),
-    "approx_expression_counts": (
-        3,
-        f"""SELECT * EXCLUDE (rna_genes, zscore_genes)
-            FROM ({sql_definition("rna_expression_groups")})""",
-    ),
-    "approx_ancestor_coverage": (
-        2,
-        f"""SELECT therapeutic_label, path_code, count(DISTINCT target_id), count(DISTINCT id)
-            FROM ({sql_definition("direct_associations")})
-            JOIN ({sql_definition("disease_ancestor_rows")}) ON id = disease_id
-            WHERE score >= 0.1 AND target_id IS NOT NULL GROUP BY ALL""",
-    ),
-    "approx_signal_margins": (
-        2,
-        f"""WITH counted AS ({sql_definition("report_drug_reactions")})
-            SELECT 'total', 'all', count(DISTINCT safetyreportid) FROM counted
-            UNION ALL SELECT 'drug', drug_id, count(DISTINCT safetyreportid) FROM counted GROUP BY 2
-            UNION ALL
-            SELECT 'reaction', reaction, count(DISTINCT safetyreportid) FROM counted GROUP BY 2""",
-    ),
-}
 
-
-@pytest.mark.parametrize("name", EXACT_COUNTS)
-def test_estimates_are_close(spark, odd_release, name):
-    n_keys, sql = EXACT_COUNTS[name]
-    exact_rows = [tuple(row.values()) for row in run_sql(sql, odd_release).to_pylist()]
+@pytest.mark.parametrize(
+    ("counts", "n_keys"),
+    [
+        ("network_degree", 1),
+        ("expression_counts", 3),
+        ("ancestor_coverage", 2),
+        ("signal_margins", 2),
+    ],
+)
+def test_estimates_are_close(spark, odd_release, counts, n_keys):
+    table = run_sql(sql_definition(f"exact_{counts}"), odd_release)
+    exact_rows = [tuple(row.values()) for row in table.to_pylist()]
     exact = {row[:n_keys]: row[n_keys:] for row in exact_rows}
-    found = rows_of(all_queries()[name](spark, odd_release))
+    found = rows_of(all_queries()[f"approx_{counts}"](spark, odd_release))
     assert len(found) == len(exact)
     estimates = np.array([row[n_keys:] for row in found])
     truth = np.array([exact[row[:n_keys]] for row in found])

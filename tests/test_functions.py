@@ -62,7 +62,8 @@ def test_ordering_by_score_is_stable(spark):
 def test_shuffling_depends_on_the_seed_and_not_on_the_given_order(spark):
     letters = list("abcdefghijklmnop")
     rows = [(letters, 1), (letters[::-1], 1), (letters, 2)]
-    one, same, other = apply(spark, "v array<string>, s int", rows, arrays.shuffled("v", F.col("s")))
+    shuffled = arrays.shuffled("v", F.col("seed"))
+    one, same, other = apply(spark, "v array<string>, seed int", rows, shuffled)
     assert one == same and one not in (other, letters) and sorted(one) == letters
 
 

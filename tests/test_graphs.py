@@ -23,7 +23,8 @@ def network():
     rng.shuffle(tail)
     edges = [tuple(rng.sample(tangle, 2)) for _ in range(45)]
     edges += [("hub", node) for node in tangle[::3]]
-    edges += [*pairwise(["hub", *tail]), *pairwise(ring + ring[:1]), ("p", "q"), ("q", "p"), ("s", "s")]
+    edges += [*pairwise(["hub", *tail]), *pairwise(ring + ring[:1])]
+    edges += [("p", "q"), ("q", "p"), ("s", "s")]
     return sorted({node for edge in edges for node in edge} | {"lone"}), edges
 
 
@@ -72,9 +73,9 @@ def test_nearest_sources_cross_long_chains(spark, network):
 
 
 def test_shared_neighbours_count_the_hub_in_full(spark, network):
-    nodes, edges = network
-    edges, rng = sorted(undirected(edges)), random.Random(2)
-    members = [(g, m) for g in range(20) for m in ["hub", "lone", *rng.sample(named("t", 40), g % 6)]]
+    edges, rng = sorted(undirected(network[1])), random.Random(2)
+    teams = [["hub", "lone", *rng.sample(named("t", 40), n % 6)] for n in range(20)]
+    members = [(number, member) for number, team in enumerate(teams) for member in team]
     found = graph.shared_neighbours(
         spark.createDataFrame(members, "team long, member string"),
         spark.createDataFrame(edges, "src string, dst string"),
@@ -87,17 +88,19 @@ def test_shared_neighbours_count_the_hub_in_full(spark, network):
 
 @pytest.fixture(scope="module")
 def links():
-    """A chain of 14 with shortcuts and a cycle, a root with a parent, and a part that is cut off."""
+    """A chain with a shortcut and a cycle, a root with a parent, and a part that is cut off."""
     chain = named("n", 14)
     extra = [("n009", "n002"), ("n003", "n007"), ("n000", "n001"), ("n005", "n005"), ("x", "y")]
     return [*pairwise(chain[::-1]), *extra, *extra]
 
 
-def test_paths_repeat_no_node(spark, links):
+def test_paths_repeat_no_node(spark, links, monkeypatch):
+    monkeypatch.setattr(hierarchy, "STRIDES_BEFORE_DOUBLING", 2)
     walks = [[child] for child in {child for child, _ in links}]
     for walk in walks:
         walks += [walk + [up] for node, up in set(links) if node == walk[-1] and up not in walk]
-    found = hierarchy.paths_to_root(spark.createDataFrame(links, "child string, parent string"), "n000")
+    table = spark.createDataFrame(links, "child string, parent string")
+    found = hierarchy.paths_to_root(table, "n000")
     assert rows_of(found) == sorted((w[0], w) for w in walks if len(w) > 1 and w[-1] == "n000")
 
 
@@ -117,6 +120,6 @@ def test_overlap_search_misses_no_pair(spark, min_shared, min_jaccard):
     members = spark.createDataFrame([(s, e) for s in sets for e in sets[s]], "s string, e long")
     crowded = overlap.with_crowds(members, "s", "e")
     found = overlap.overlapping_sets(crowded, "s", "e", min_shared, min_jaccard)
-    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    pairs = [(a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2)]
     wanted = [p for p in pairs if p[2] >= min_shared and Fraction(p[2], p[3]) >= min_jaccard]
     assert wanted and rows_of(found) == wanted

@@ -39,8 +39,9 @@ def test_signals_and_thresholds_from_the_command_line(spark, delivered_release,
     run(*command)
     with pytest.raises(FileExistsError):
         run(*command)
-    run("thresholds", "--scores", tmp_path / "by_target", "--output", tmp_path / "out", "--replicates", 20)
-    scores, with_limits = (jsonl.read_dataset(spark, str(tmp_path / n)) for n in ("by_target", "out"))
+    by_target, output = str(tmp_path / "by_target"), str(tmp_path / "out")
+    run("thresholds", "--scores", by_target, "--output", output, "--replicates", 20)
+    scores, with_limits = jsonl.read_dataset(spark, by_target), jsonl.read_dataset(spark, output)
     assert written(tmp_path / "by_drug") and with_limits.columns[-1] == "crit_val"
     assert_same_rows(with_limits.drop("crit_val"), scores)
 
@@ -53,15 +54,17 @@ def test_a_missing_input_is_reported_and_nothing_is_written(tmp_path, capsys):
 
 def test_similar_subjects_from_compressed_triples(spark, tmp_path):
     triples = [{"subject": s, "object": o, "score": 0.5} for o in "xyz" for s in "abcd"]
-    source = write_lines(tmp_path / "in.json.gz", [*triples, {"subject": "unscored", "object": "x"}])
+    unscored = {"subject": "e", "object": "x"}
+    source = write_lines(tmp_path / "in.json.gz", [*triples, unscored])
     run("similar-subjects", "--input-file", source, "--output", tmp_path / "out", "--neighbours", 2)
     found = {row["subject"]: len(row["subject_synonyms"]) for row in written(tmp_path / "out")}
     assert found == dict.fromkeys("abcd", 2)
 
 
 def test_any_query_can_be_written(spark, tiny_release, tmp_path):
-    run("query", "--name", "drug_target_pairs", "--data-dir", tiny_release, "--output", tmp_path / "o")
-    stored = jsonl.read_dataset(spark, str(tmp_path / "o"))
+    output = str(tmp_path / "out")
+    run("query", "--name", "drug_target_pairs", "--data-dir", tiny_release, "--output", output)
+    stored = jsonl.read_dataset(spark, output)
     assert_same_rows(stored, run_sql(sql_definition("drug_target_pairs"), tiny_release))
 
 
@@ -102,7 +105,8 @@ def test_the_audit_keeps_whole_records_and_any_identifying_fields(spark, tmp_pat
     write_audit(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     (unique,) = written(tmp_path / "out" / "uniques")
     assert unique["note"] == "2" and unique["filename"].endswith("/in/a.json")
-    copies = sorted((r["note"], r["basename"], r["copies"]) for r in written(tmp_path / "out" / "duplicates"))
+    duplicates = written(tmp_path / "out" / "duplicates")
+    copies = sorted((row["note"], row["basename"], row["copies"]) for row in duplicates)
     assert copies == [("1", "a.json", 2), ("4", "b.json", 2)]
     with pytest.raises(FileExistsError):
         write_audit(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -110,7 +114,8 @@ def test_the_audit_keeps_whole_records_and_any_identifying_fields(spark, tmp_pat
 
 def test_clustered_files_hold_ranges_and_share_a_hot_target(spark, tmp_path):
     targets = ["hot" if n % 3 == 0 else f"g{n % 50}" for n in range(600)] + [None]
-    source = write_lines(tmp_path / "in.json", [evidence(str(n), t, "D") for n, t in enumerate(targets)])
+    rows = [evidence(str(number), target, "D") for number, target in enumerate(targets)]
+    source = write_lines(tmp_path / "in.json", rows)
     write_clustered_evidence(spark, source, str(tmp_path / "out"), n_files=8)
     parts = sorted((tmp_path / "out").glob("part-*"))
     stored = [[t or "" for t in pq.read_table(part)["target_id"].to_pylist()] for part in parts]
@@ -150,7 +155,8 @@ def test_a_field_that_one_record_adds_reaches_the_flat_dump(spark, tmp_path):
 
 
 def test_a_sheet_is_cleaned(spark, tmp_path):
-    source = write_lines(tmp_path / "sheet.csv", ["Gene Name,Free-Text,Count", 'A,"one\n""two""",3'])
+    lines = ["Gene Name,Free-Text,Count", 'A,"one\n""two""",3']
+    source = write_lines(tmp_path / "sheet.csv", lines)
     cleaned = any_table.write_clean_sheet(spark, source, str(tmp_path / "out"))
     assert written(tmp_path / "out") == [{"gene_name": "A", "free_text": 'one "two"', "count": 3}]
     assert_same_rows(any_table.clean_sheet(cleaned), cleaned)

@@ -16,7 +16,7 @@ def exact(name, release):
 
 
 def check_synonyms(pairs, baskets, k, lift):
-    """``pairs`` are ``(item, synonyms)``; first neighbours must share ``lift`` times more baskets."""
+    """``pairs`` are ``(item, synonyms)``; first neighbours must beat chance ``lift`` times."""
     homes = defaultdict(set)
     for number, basket in enumerate(baskets):
         for item in basket:
@@ -70,7 +70,8 @@ def target_baskets(odd_release):
 
 def test_target_similarity(spark, odd_release, target_baskets):
     rows = learned.target_similarity(spark, odd_release).collect()
-    assert sorted(row.id for row in rows) == sorted(g["id"] for g in exact("gene_summary", odd_release))
+    genes = exact("gene_summary", odd_release)
+    assert sorted(row.id for row in rows) == sorted(gene["id"] for gene in genes)
     baskets = [row["targets"] for row in target_baskets]
     check_synonyms([(row.symbol, row.synonyms) for row in rows], baskets, 100, lift=10)
 

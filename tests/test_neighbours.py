@@ -12,9 +12,12 @@ from geneweft.plans.similarity.measured import approx_vector_top_k
 from geneweft.queries import sql_definition
 from tests.comparison import run_sql
 
+OFTEN_TIED = st.sampled_from([-1, -0.25, 0, 1e-10, 0.5, 1])
+
 
 def as_table(spark, matrix):
-    return spark.createDataFrame(list(enumerate(matrix.tolist())), "item long, vector array<double>")
+    rows = list(enumerate(matrix.tolist()))
+    return spark.createDataFrame(rows, "item long, vector array<double>")
 
 
 def cosines(matrix):
@@ -27,8 +30,8 @@ def best_others(similarity, item, k):
     return order[order != item][:k].tolist()
 
 
-@settings(database=None, deadline=None)
-@given(arrays(float, array_shapes(min_dims=2, max_dims=2), elements=st.sampled_from([-1, -0.25, 0, 1e-10, 0.5, 1])))
+@settings(database=None, deadline=None, derandomize=True)
+@given(arrays(float, array_shapes(min_dims=2, max_dims=2), elements=OFTEN_TIED))
 def test_ties_go_to_the_earlier_column(similarity):
     count = (similarity.shape[1] + 1) // 2
     wanted = np.argsort(-similarity.round(9), axis=1, kind="stable")[:, :count]
@@ -39,12 +42,13 @@ def test_ties_go_to_the_earlier_column(similarity):
 def test_exact_search_does_not_depend_on_the_tiling(spark, rows, block_rows):
     matrix = np.random.default_rng(0).integers(1, 4, (rows, 3)).astype(float)
     matrix[::3] = [1, -2, 3]
-    found = neighbours.nearest_neighbours(as_table(spark, matrix), 5, block_rows=block_rows).collect()
+    table = as_table(spark, matrix)
+    found = neighbours.nearest_neighbours(table, 5, block_rows=block_rows).collect()
     similarity = cosines(matrix)
     assert sorted(row.item for row in found) == list(range(rows))
     for item, listed in found:
         assert [entry.item for entry in listed] == best_others(similarity, item, 5)
-        assert all(entry.similarity == pytest.approx(similarity[item, entry.item]) for entry in listed)
+        assert all(value == pytest.approx(similarity[item, other]) for other, value in listed)
 
 
 def test_approximate_search_fills_every_list_despite_a_crowded_cell(spark):
@@ -64,6 +68,7 @@ def test_approximate_search_fills_every_list_despite_a_crowded_cell(spark):
 
 def test_approximate_search_finds_most_neighbours_of_unclustered_vectors(spark, odd_release):
     exact = run_sql(sql_definition("vector_top_k"), odd_release).to_pylist()
-    found = {(row.vec_id, row.neighbour_id) for row in approx_vector_top_k(spark, odd_release).collect()}
+    rows = approx_vector_top_k(spark, odd_release).collect()
+    found = {(row.vec_id, row.neighbour_id) for row in rows}
     assert len(found) == len(exact)
     assert np.mean([(row["vec_id"], row["neighbour_id"]) in found for row in exact]) >= 0.85

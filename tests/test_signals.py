@@ -8,17 +8,20 @@ import numpy as np
 import pytest
 
 from geneweft.operators import resampling
-from geneweft.operators.contingency import score_pairs
+from geneweft.operators.contingency import score_exclusive_pairs, score_pairs
 from geneweft.plans.safety import thresholds
 from geneweft.queries import sql_definition
 from tests.comparison import rows_of, run_sql
 
 
 def test_margins_count_a_report_once(spark):
-    rows = [(1, "x", "p"), (1, "x", "q"), (2, "x", "p"), (2, "y", "p"), (3, "y", "q"), (3, "y", "q")]
-    df = spark.createDataFrame(rows, "report int, drug string, reaction string")
+    rows = [(1, "x", "p"), (1, "x", "q"), (2, "x", "p"), (2, "y", "p"), (3, "y", "q")]
+    df = spark.createDataFrame(rows + rows[-2:], "report int, drug string, reaction string")
     scores = score_pairs(df, "report", "drug", "reaction").where("drug = 'x'")
     assert rows_of(scores.select("reaction", *"abcd")) == [("p", 2, 0, 0, 1), ("q", 1, 1, 1, 0)]
+    exclusive = scores.where("c = 0")
+    assert exclusive.first().llr is None
+    assert score_exclusive_pairs(exclusive).first().llr == pytest.approx(2 * math.log(3 / 2))
 
 
 def score(hits, margin, cases, total):
@@ -71,7 +74,7 @@ def assert_plausible(scores, entity, found):
     """Each threshold lies near the 95th percentile of deals made one case at a time."""
     rng, tables = np.random.default_rng(0), defaultdict(list)
     for s in scores:
-        tables[s[entity], s["a"] + s["c"], s["a"] + s["b"] + s["c"] + s["d"]].append(s["n_reaction"])
+        tables[s[entity], s["a"] + s["c"], sum(s[cell] for cell in "abcd")].append(s["n_reaction"])
     assert len(found) == len(tables)
     for (name, cases, total), margins in sorted(tables.items()):
         margins = sorted(margins)
@@ -86,7 +89,8 @@ def assert_plausible(scores, entity, found):
 def test_significant_signals_are_those_above_the_written_thresholds(spark, tiny_release):
     scores = exact_scores("drug", tiny_release)
     rows = thresholds.drug_signal_thresholds(spark, tiny_release).collect()
-    assert Counter(row[:3] for row in rows) == Counter((s["drug_id"], s["reaction"], s["a"]) for s in scores)
+    pairs = [(s["drug_id"], s["reaction"], s["a"]) for s in scores]
+    assert sorted(row[:3] for row in rows) == sorted(pairs)
     limits = {row.drug_id: row.crit_val for row in rows}
     assert_plausible(scores, "drug_id", limits)
 
@@ -94,7 +98,9 @@ def test_significant_signals_are_those_above_the_written_thresholds(spark, tiny_
     assert rows_of(significant.select("drug_id", "reaction", "crit_val")) == sorted(
         (s["drug_id"], s["reaction"], limits[s["drug_id"]])
         for s in scores
-        if s["llr"] is not None and s["a"] * s["d"] > s["b"] * s["c"] and s["llr"] > limits[s["drug_id"]]
+        if s["llr"] is not None
+        and s["a"] * s["d"] > s["b"] * s["c"]
+        and s["llr"] > limits[s["drug_id"]]
     )
 
 

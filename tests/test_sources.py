@@ -52,13 +52,16 @@ def test_a_lenient_feed_keeps_broken_lines_and_their_file(spark, tmp_path):
     broken = ['{"id": "cut", "target": {"id', '{"id": "typed", "scores": 3}']
     write_lines(tmp_path / "one +1.json", [{"id": "whole"}, *broken])
     rows = tables.EVIDENCE.read(spark, str(tmp_path)).collect()
-    assert [(row.id, row.broken_line) for row in rows] == [("whole", None), *((None, b) for b in broken)]
+    assert [row.id for row in rows] == ["whole", None, None]
+    assert [row.broken_line for row in rows] == [None, *broken]
     assert {row.file_name for row in rows} == {"one +1.json"}
 
 
-def test_a_missing_dump_is_named(spark, tmp_path):
+def test_a_dump_is_found_under_its_delivered_name(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="genes"):
         tables.GENES.load(spark, str(tmp_path))
+    write_lines(tmp_path / "20.01_gene-data.json.gz", [{"id": "G"}])
+    assert tables.GENES.load(spark, str(tmp_path)).first().id == "G"
 
 
 def test_delimited_text_drops_lines_of_another_width(spark, tmp_path):

@@ -1,9 +1,9 @@
 """Streams give the one-pass result, through late rows, restarts and replayed batches."""
 
 import datetime
-from pathlib import Path
 
 from geneweft.queries import sql_definition
+from geneweft.sources.tables import BLOCKED_REACTIONS, DRUGS
 from geneweft.streaming import evidence as evidence_streams
 from geneweft.streaming import reports as report_streams
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -12,10 +12,10 @@ from tests.releases import read_rows, write_lines
 from tests.stopping import stopped_after, stopped_before
 
 
-def test_scores_equal_one_pass_after_a_replayed_batch(spark, tiny_release, delivered_release, tmp_path):
+def test_scores_equal_one_pass_after_a_replayed_batch(spark, tiny_release, tmp_path):
     rows = read_rows(tiny_release, "adverse_reports")
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
-    lookups = [str(Path(delivered_release) / name) for name in ("drugs.json", "blocked_reactions.txt")]
+    lookups = [table.locate(spark, tiny_release) for table in (DRUGS, BLOCKED_REACTIONS)]
 
     def catch_up():
         report_streams.follow_drug_signals(spark, str(inbox), *lookups, output).awaitTermination()
