@@ -30,6 +30,11 @@ def sorted_list(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(value))
 
 
+def sorted_set(value: Column | str) -> Column:
+    """Aggregate: the group's distinct non-null values, ascending; for values that seldom repeat."""
+    return F.sort_array(F.collect_set(value))
+
+
 def expand_runs(runs: Column) -> Column:
     """Turn a list of ``(value, times)`` into the list with each value written out that often."""
     repeats = F.transform(runs, lambda run: F.array_repeat(run["value"], run["times"].cast("int")))

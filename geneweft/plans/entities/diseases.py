@@ -20,16 +20,30 @@ def identified(diseases: DataFrame, name: str = "disease_id") -> DataFrame:
     return diseases.withColumn(name, last_segment("code"))
 
 
-def ancestor_rows(diseases: DataFrame) -> DataFrame:
-    """``(id, label, path_code, therapeutic_label)`` per distinct ancestor and listed area."""
+def placements(diseases: DataFrame) -> DataFrame:
+    """``(id, label, ancestors, areas)``: where each disease stands in the hierarchy."""
+    return identified(diseases, "id").select(
+        "id",
+        "label",
+        flatten_distinct("path_codes").alias("ancestors"),
+        F.array_compact("therapeutic_labels").alias("areas"),
+    )
+
+
+def unfold(placed: DataFrame) -> DataFrame:
+    """Replace the lists of ``placements`` by a row per ``path_code`` and ``therapeutic_label``."""
     return (
-        identified(diseases, "id")
-        .withColumn("path_code", F.explode(flatten_distinct("path_codes")))
-        .withColumn("therapeutic_label", F.explode(F.array_compact("therapeutic_labels")))
-        .select("id", "label", "path_code", "therapeutic_label")
+        placed.withColumn("path_code", F.explode("ancestors"))
+        .withColumn("therapeutic_label", F.explode("areas"))
+        .drop("ancestors", "areas")
     )
 
 
+def ancestor_rows(diseases: DataFrame) -> DataFrame:
+    """``(id, label, path_code, therapeutic_label)`` per distinct ancestor and listed area."""
+    return unfold(placements(diseases))
+
+
 def closure(diseases: DataFrame) -> DataFrame:
     """Distinct ``(ancestor, descendant)`` with the least ``distance`` along a stored path."""
     return (

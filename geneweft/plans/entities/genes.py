@@ -24,9 +24,8 @@ def summarize_genes(genes: DataFrame) -> DataFrame:
 
 def widen_genes(genes: DataFrame) -> DataFrame:
     """The gene record as exports use it: keyed by ``target__id``, with its facets lifted."""
-    return lift_structs(genes.drop(*OMITTED_PARTS), *LIFTED_PARTS).withColumnRenamed(
-        "id", "target__id"
-    )
+    lifted = lift_structs(genes.withColumnRenamed("id", "target__id"), *LIFTED_PARTS)
+    return lifted.drop(*OMITTED_PARTS)
 
 
 def process_annotations(genes: DataFrame) -> DataFrame:

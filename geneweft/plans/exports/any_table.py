@@ -26,6 +26,8 @@ def write_flat_dump(
     """Flatten any JSON-lines dump; its schema is found from the data, so new fields come along."""
     files.require_absent(spark, output)
     records = read_jsonl(spark, dump, drop_malformed=drop_malformed)
+    if not records.columns:
+        raise ValueError(f"{dump} holds no record to find a schema from")
     return write_dataset(flat_table(records, separator), output)
 
 

@@ -72,13 +72,13 @@ def write_exports(
     output: str,
     datasets: Sequence[str],
     sources: Sequence[str] | None = None,
-    infer_schema: bool = False,
+    declared_only: bool = False,
 ) -> dict[str, DataFrame]:
     """Export the named datasets as JSON lines, each to a folder of its name with its schemas.
 
     The datasets are those of ``RELEASE``, associations, network_edges and network_adjacency.
     ``sources`` fixes the score columns of the evidence; by default they are taken from the data.
-    With ``infer_schema``, fields that a later release adds to the dumps reach the export too.
+    All fields of a dump are exported, unless ``declared_only`` saves the pass that finds them.
     """
     exports = _exports(sources)
     if unknown := [name for name in datasets if name not in exports]:
@@ -86,7 +86,7 @@ def write_exports(
     files.require_absent(spark, *(files.child(output, name) for name in datasets))
     written = {}
     for name in datasets:
-        inputs = [table.load(spark, data_dir, infer_schema) for table in exports[name].inputs]
+        inputs = [table.load(spark, data_dir, not declared_only) for table in exports[name].inputs]
         written[name] = exports[name].write(inputs, files.child(output, name))
     return written
 
@@ -97,7 +97,7 @@ def write_release(
     output: str,
     datasets: Sequence[str] = RELEASE,
     sources: Sequence[str] | None = None,
-    infer_schema: bool = False,
+    declared_only: bool = False,
 ) -> DataFrame:
     """Export a whole release, keeping the datasets that an earlier, stopped run had finished.
 
@@ -105,7 +105,7 @@ def write_release(
     """
     folders = {name: files.child(output, name) for name in datasets}
     unfinished = [name for name, path in folders.items() if not jsonl.is_published(spark, path)]
-    write_exports(spark, data_dir, output, unfinished, sources, infer_schema)
+    write_exports(spark, data_dir, output, unfinished, sources, declared_only)
     reports = (
         jsonl.count_records(spark, path).select(
             F.lit(name).alias("dataset"),
@@ -119,7 +119,7 @@ def write_release(
 
 def _export(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     output = scratch_path(spark, "export")
-    return write_exports(spark, data_dir, output, [dataset], SOURCES)[dataset]
+    return write_exports(spark, data_dir, output, [dataset], SOURCES, declared_only=True)[dataset]
 
 
 def export_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,4 +159,5 @@ def export_network_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export targets, diseases, expression and evidence, and report what was written."""
-    return write_release(spark, data_dir, scratch_path(spark, "release"), sources=SOURCES)
+    output = scratch_path(spark, "release")
+    return write_release(spark, data_dir, output, sources=SOURCES, declared_only=True)

@@ -20,13 +20,18 @@ from geneweft.plans.safety.reports import (
 from geneweft.sources import files
 from geneweft.sources.jsonl import write_dataset
 from geneweft.sources.scratch import materialize, scratch_path
+from geneweft.sources.tables import BLOCKED_REACTIONS, DRUGS, REPORTS
 
+DATASETS = ("by_drug", "by_target")
 TOP_REACTIONS = 10
 # The standard error of the estimated totals.
 RELATIVE_ERROR = 0.04
 
 
-def _score(rows: DataFrame, kind: str) -> DataFrame:
+def _score(rows: DataFrame, drugs: DataFrame, kind: str) -> DataFrame:
+    """Score ``drug_reaction_rows`` per drug or per target."""
+    if kind == "target":
+        rows = join_lookup(rows, drug_targets(drugs), "drug_id")
     return score_pairs(rows, REPORT_ID, f"{kind}_id", "reaction").selectExpr(
         f"{kind}_id",
         "reaction",
@@ -39,16 +44,12 @@ def _score(rows: DataFrame, kind: str) -> DataFrame:
 
 def score_drugs(reports: DataFrame, drugs: DataFrame, blocked: DataFrame) -> DataFrame:
     """One row per drug and reaction seen together: the 2x2 table of reports and its score."""
-    return _score(drug_reaction_rows(reports, drugs, blocked), "drug")
+    return _score(drug_reaction_rows(reports, drugs, blocked), drugs, "drug")
 
 
 def score_targets(reports: DataFrame, drugs: DataFrame, blocked: DataFrame) -> DataFrame:
     """The same per target. Drugs without a target are left out of every total."""
-    rows = drug_reaction_rows(reports, drugs, blocked)
-    return _score(join_lookup(rows, drug_targets(drugs), "drug_id"), "target")
-
-
-SCORERS = {"by_drug": score_drugs, "by_target": score_targets}
+    return _score(drug_reaction_rows(reports, drugs, blocked), drugs, "target")
 
 
 def write_signals(
@@ -57,7 +58,7 @@ def write_signals(
     drugs: str,
     blocked_reactions: str,
     output: str,
-    datasets: Sequence[str] = tuple(SCORERS),
+    datasets: Sequence[str] = DATASETS,
     score_exclusive: bool = False,
 ) -> dict[str, DataFrame]:
     """Score adverse reactions per drug and per target, into by_drug/ and by_target/.
@@ -65,13 +66,19 @@ def write_signals(
     A drug that is never reported without a reaction has a null score for it, unless
     ``score_exclusive`` is set.
     """
-    scorers = {name: SCORERS[name] for name in datasets}
-    files.require_absent(spark, *(files.child(output, name) for name in scorers))
-    paths = (reports, drugs, blocked_reactions)
-    inputs = [table.read(spark, path) for table, path in zip(SIGNAL_INPUTS, paths)]
+    if not set(datasets) <= set(DATASETS):
+        raise ValueError(f"the datasets are {', '.join(DATASETS)}")
+    files.require_absent(spark, *(files.child(output, name) for name in datasets))
+    known, blocked = DRUGS.read(spark, drugs), BLOCKED_REACTIONS.read(spark, blocked_reactions)
+    rows = drug_reaction_rows(REPORTS.read(spark, reports), known, blocked)
+    if len(datasets) > 1:
+        # These rows are far smaller than the reports, which are then parsed only once.
+        rows = materialize(rows)
     written = {}
-    for name, score in scorers.items():
-        scores = score_exclusive_pairs(score(*inputs)) if score_exclusive else score(*inputs)
+    for name in datasets:
+        scores = _score(rows, known, name.removeprefix("by_"))
+        if score_exclusive:
+            scores = score_exclusive_pairs(scores)
         written[name] = write_dataset(scores, files.child(output, name))
     return written
 

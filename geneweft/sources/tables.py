@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geneweft.functions.origin import source_file_name
 from geneweft.sources import files, schemas, text
@@ -55,16 +56,28 @@ class Table:
 
     def read(self, spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
         """Read the table from ``path``; ``infer_schema`` also keeps undeclared fields."""
-        schema = None if infer_schema else self.schema
         if is_parquet(path):
-            return spark.read.load(path, format="parquet", schema=schema)
-        return self._read_delivered(spark, path, schema)
-
-    def _read_delivered(self, spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-        return self._respelled(read_jsonl(spark, path, self._as_spelled(spark, path, schema)))
-
-    def _as_spelled(self, spark: SparkSession, path: str, schema: str | None) -> str | None:
-        """``schema`` with the field names that the dump at ``path`` uses."""
+            return spark.read.load(path, "parquet", None if infer_schema else self.schema)
+        return self._read_delivered(spark, path, infer_schema)
+
+    def _read_delivered(self, spark: SparkSession, path: str, infer_schema: bool) -> DataFrame:
+        schema = self._json_schema(spark, path, infer_schema)
+        return self._respelled(read_jsonl(spark, path, schema))
+
+    def _json_schema(self, spark: SparkSession, path: str, infer: bool) -> StructType | str | None:
+        """The declared fields and, if ``infer`` is set, all others that the dump holds."""
+        declared = self._as_spelled(spark, path)
+        if declared is None or not infer:
+            return declared
+        found = spark.read.json(
+            path, mode="DROPMALFORMED", dropFieldIfAllNull=True, recursiveFileLookup=True
+        )
+        both = spark.createDataFrame([], declared).unionByName(found, allowMissingColumns=True)
+        return both.schema
+
+    def _as_spelled(self, spark: SparkSession, path: str) -> str | None:
+        """The declared schema with the field names that the dump at ``path`` uses."""
+        schema = self.schema
         if schema is None or not self.spellings:
             return schema
         lines = spark.read.text(path, recursiveFileLookup=True).head(_SPELLING_PROBE_LINES)
@@ -83,7 +96,7 @@ class TextTable(Table):
 
     reader: Callable[[SparkSession, str], DataFrame]
 
-    def _read_delivered(self, spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    def _read_delivered(self, spark: SparkSession, path: str, infer_schema: bool) -> DataFrame:
         return self.reader(spark, path)
 
 
@@ -102,13 +115,13 @@ class Feed(Table):
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The rows of the JSON-lines files that arrive in ``folder``."""
-        reader = spark.readStream.schema(self._as_spelled(spark, folder, self.schema))
+        reader = spark.readStream.schema(self._as_spelled(spark, folder))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._with_origin(reader.json(folder, **self._json_options()))
 
-    def _read_delivered(self, spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-        schema = self._as_spelled(spark, path, schema)
+    def _read_delivered(self, spark: SparkSession, path: str, infer_schema: bool) -> DataFrame:
+        schema = self._json_schema(spark, path, infer_schema)
         return self._with_origin(spark.read.json(path, schema=schema, **self._json_options()))
 
     def _json_options(self) -> dict[str, object]:

@@ -46,7 +46,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert tables[0].column_names == tables[1].column_names
     got, wanted = (sorted(table.to_pylist(), key=_sort_key) for table in tables)
     for row, wanted_row in zip(got, wanted):
-        assert _same(row, wanted_row), f"\n   got {row}\nwanted {wanted_row}"
+        identical = repr(row) == repr(wanted_row)
+        assert identical or _same(row, wanted_row), f"\n   got {row}\nwanted {wanted_row}"
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 

@@ -51,10 +51,12 @@ def test_exact_search_does_not_depend_on_the_tiling(spark, rows, block_rows):
         assert all(value == pytest.approx(similarity[item, other]) for other, value in listed)
 
 
-def test_approximate_search_fills_every_list_despite_a_crowded_cell(spark):
+def test_approximate_lists_are_full_despite_crowded_and_sparse_cells(spark, monkeypatch):
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(60, 8))[rng.integers(60, size=900)] + rng.normal(0, 0.2, (900, 8))
     matrix[::3] = matrix[0]
+    # So many cells leave some with fewer vectors than a list needs.
+    monkeypatch.setattr("geneweft.operators.approximate_neighbours.MIN_CELLS", 64)
     found = approximate_neighbours(as_table(spark, matrix), 25).collect()
     similarity, hits = cosines(matrix), 0
     for item, listed in found:

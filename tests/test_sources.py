@@ -39,6 +39,12 @@ def test_other_spellings_of_field_names_are_understood(spark, tmp_path):
         assert rows.first().sourceid == "text-mining"
 
 
+def test_an_inferred_schema_adds_to_the_declared_one(spark, tmp_path):
+    record = {"id": "G", "go": None, "tractability": {"antibody": {"score": 1, "note": "new"}}}
+    found = tables.GENES.read(spark, write_lines(tmp_path / "g.json", [record]), infer_schema=True)
+    assert rows_of(found.select("go.id", "tractability.antibody.*")) == [(None, 1.0, None, "new")]
+
+
 def test_malformed_lines_fail_unless_they_may_be_dropped(spark, tmp_path):
     # The second line is cut short on purpose.
     path = write_lines(tmp_path / "a.json", ['{"n": 1}', '{"n": 2, "m'])
