@@ -4,32 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, MapType, StructType
 
 # What some providers write in place of a missing value.
 MISSING_TEXT = "null"
 
 
-def _escaped(text: Column) -> Column:
+def _entry(name: Column, text: Column) -> Column:
+    """``(name,text)`` with the delimiters in ``text`` escaped; null if it is missing."""
+    escaped = text
     # Plain replacements work on the bytes, several times faster than one regular expression.
     for delimiter in "\\,()":
-        text = F.replace(text, F.lit(delimiter), F.lit("\\" + delimiter))
-    return text
+        escaped = F.replace(escaped, F.lit(delimiter), F.lit("\\" + delimiter))
+    return F.when(text != MISSING_TEXT, F.concat(F.lit("("), name, F.lit(","), escaped, F.lit(")")))
 
 
-def canonical_text(struct: Column, schema: StructType) -> Column:
-    """``(name,value)`` for every field that has a value, in ascending order of name.
+def canonical_text(fields: Column, data_type: StructType | MapType) -> Column:
+    """``(name,value)`` for every field of a struct or text map that has a value, by name.
 
     Missing fields are left out, so the text does not depend on which other fields the schema
     happens to hold. Delimiters inside values are escaped, so different records cannot collide.
     """
-    parts = []
-    for field in sorted(schema.fields, key=lambda f: f.name):
-        value = struct[field.name]
+    if isinstance(data_type, MapType):
+        by_name = F.sort_array(F.map_entries(fields))
+        return F.concat_ws("", F.transform(by_name, lambda e: _entry(e["key"], e["value"])))
+    entries = []
+    for field in sorted(data_type.fields, key=lambda f: f.name):
+        value = fields[field.name]
         text = value.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(value)
-        part = F.concat(F.lit(f"({field.name},"), _escaped(text), F.lit(")"))
-        parts.append(F.when(text != MISSING_TEXT, part))
-    return F.concat_ws("", *parts)
+        entries.append(_entry(F.lit(field.name), text))
+    return F.concat_ws("", *entries)
 
 
 def digest(text: Column | str) -> Column:

@@ -25,6 +25,15 @@ def unnest(df: DataFrame, values: str, name: str) -> DataFrame:
     return rows.where(F.col(name).isNotNull())
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that later filters look at.
+
+    Spark moves a filter below a projection by repeating the value's expression wherever the filter
+    names it. It cannot move one below a generator, even a generator of a single row.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def sorted_list(value: Column | str) -> Column:
     """Aggregate: the group's non-null values, ascending."""
     return F.sort_array(F.collect_list(value))

@@ -23,7 +23,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
     """Hash rows over a fixed number of partitions, by default on all their columns."""
-    return df.repartition(shuffle_width(df.sparkSession), *(by or df.columns))
+    # Given the columns themselves, Spark would skip this if the rows were just grouped by them.
+    return df.repartition(shuffle_width(df.sparkSession), F.xxhash64(*(by or df.columns)))
 
 
 def deal(df: DataFrame, number: str, groups: int) -> GroupedData:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geneweft.functions.arrays import append, flatten_distinct
 from geneweft.functions.text import last_segment
 from geneweft.operators.joins import join_lookup
-from geneweft.operators.lists import list_distinct
+from geneweft.operators.lists import list_distinct, unnest
 from geneweft.sources.tables import DISEASES
 
 # Parts of a disease record that exports leave out.
@@ -26,17 +26,13 @@ def placements(diseases: DataFrame) -> DataFrame:
         "id",
         "label",
         flatten_distinct("path_codes").alias("ancestors"),
-        F.array_compact("therapeutic_labels").alias("areas"),
+        F.col("therapeutic_labels").alias("areas"),
     )
 
 
 def unfold(placed: DataFrame) -> DataFrame:
     """Replace the lists of ``placements`` by a row per ``path_code`` and ``therapeutic_label``."""
-    return (
-        placed.withColumn("path_code", F.explode("ancestors"))
-        .withColumn("therapeutic_label", F.explode("areas"))
-        .drop("ancestors", "areas")
-    )
+    return unnest(unnest(placed, "ancestors", "path_code"), "areas", "therapeutic_label")
 
 
 def ancestor_rows(diseases: DataFrame) -> DataFrame:
@@ -49,10 +45,10 @@ def closure(diseases: DataFrame) -> DataFrame:
     return (
         identified(diseases, "descendant")
         .selectExpr("descendant", "explode(path_codes) AS path")
-        .selectExpr("descendant", "size(path) AS length", "posexplode(path) AS (step, ancestor)")
+        .selectExpr("descendant", "posexplode(reverse(path)) AS (distance, ancestor)")
         .where("ancestor IS NOT NULL")
         .groupBy("ancestor", "descendant")
-        .agg(F.expr("min(length - 1 - step) AS distance"))
+        .agg(F.min("distance").alias("distance"))
     )
 
 

@@ -11,7 +11,7 @@ from geneweft.operators.duplicates import with_copies
 from geneweft.sources import files
 from geneweft.sources.jsonl import read_dataset, write_split_datasets
 from geneweft.sources.scratch import scratch_path
-from geneweft.sources.tables import EVIDENCE
+from geneweft.sources.tables import AUDITED_EVIDENCE
 
 IDENTITY = "unique_association_fields"
 OUTCOMES = ("uniques", "duplicates")
@@ -44,10 +44,10 @@ def audit_records(evidence: DataFrame) -> DataFrame:
 def write_audit(spark: SparkSession, evidence: str, output: str) -> None:
     """Split delivered evidence into uniques/ and duplicates/, dropping malformed lines.
 
-    The schema is found from the data, because providers choose their own identifying fields.
+    The schema is found from the data, so that records are written whole.
     """
     files.require_absent(spark, *(files.child(output, outcome) for outcome in OUTCOMES))
-    delivered = EVIDENCE.read(spark, evidence, infer_schema=True)
+    delivered = AUDITED_EVIDENCE.read(spark, evidence, infer_schema=True)
     traced = delivered.withColumn("filename", source_file_path())
     write_split_datasets(audit_records(traced), "outcome", OUTCOMES, output)
 
@@ -91,7 +91,7 @@ def report_per_file(evidence: DataFrame) -> DataFrame:
 def evidence_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every delivered record, read back from the two audit folders."""
     output = scratch_path(spark, "audit")
-    write_audit(spark, EVIDENCE.locate(spark, data_dir), output)
+    write_audit(spark, AUDITED_EVIDENCE.locate(spark, data_dir), output)
     uniques, duplicates = (
         read_dataset(spark, files.child(output, outcome)).selectExpr(
             *("id", "data_source", "data_type", "basename", "hash_raw", "hash_digest"),
@@ -105,4 +105,4 @@ def evidence_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evidence_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each provider is told about each file: malformed lines and duplicate records."""
-    return report_per_file(EVIDENCE.load(spark, data_dir))
+    return report_per_file(AUDITED_EVIDENCE.load(spark, data_dir))

@@ -46,12 +46,8 @@ def summarize_trials(evidence: DataFrame) -> DataFrame:
     come from one row: the greatest, which prefers filled fields and does not depend on row order.
     Each link is counted in a shuffle of its own, so a much-studied drug is not one task's work.
     """
-    links = trials(evidence).selectExpr(
-        *TRIAL_GROUP,
-        "details",
-        "urls IS NOT NULL AS listed",
-        "posexplode_outer(urls) AS (position, value)",
-    )
+    rows = trials(evidence).withColumn("listed", F.col("urls").isNotNull())
+    links = rows.selectExpr("* EXCEPT (urls)", "posexplode_outer(urls) AS (position, value)")
     runs = links.groupBy(*TRIAL_GROUP, "value").agg(
         F.count("position").alias("times"),
         F.expr("count_if(listed AND coalesce(position, 0) = 0) AS lists"),

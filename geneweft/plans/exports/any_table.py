@@ -50,7 +50,12 @@ def clean_sheet(sheet: DataFrame) -> DataFrame:
     return scrub_line_feeds(sanitize_names(sheet, lower=True))
 
 
+def publish_sheet(sheet: DataFrame, output: str) -> DataFrame:
+    """Clean a sheet and write it as JSON lines."""
+    return write_dataset(clean_sheet(sheet), output)
+
+
 def write_clean_sheet(spark: SparkSession, sheet: str, output: str, sep: str = ",") -> DataFrame:
     """Clean a sheet that was saved as CSV with a header line, and write it as JSON lines."""
     rows = spark.read.csv(sheet, sep=sep, header=True, multiLine=True, escape='"', inferSchema=True)
-    return write_dataset(clean_sheet(rows), output)
+    return publish_sheet(rows, output)

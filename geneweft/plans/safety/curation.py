@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geneweft.functions.arrays import matching_keys, repeated_elements
 from geneweft.operators.duplicates import repeated_keys
 from geneweft.operators.joins import join_lookup
+from geneweft.operators.lists import computed_once
 from geneweft.plans.entities.drugs import drug_names
 from geneweft.plans.safety.reports import (
     ELIGIBILITY,
@@ -134,9 +135,10 @@ def repeated_report_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_report_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows that list a reaction more than once, in any case, with those reactions."""
-    repeated = repeated_elements(F.transform(REACTIONS, lambda term: F.lower(term)))
+    reports = REPORTS.load(spark, data_dir)
+    listed = reports.selectExpr(REPORT_ID, "file_name", f"{REACTIONS} AS terms")
     return (
-        REPORTS.load(spark, data_dir)
-        .select(REPORT_ID, "file_name", repeated.alias("repeated"))
+        computed_once(listed, "terms", F.transform("terms", lambda term: F.lower(term)))
+        .select(REPORT_ID, "file_name", repeated_elements("terms").alias("repeated"))
         .where("size(repeated) > 0")
     )

@@ -1,5 +1,9 @@
 """Schemas of the input dumps. Reading JSON with a schema saves a full pass over the files."""
 
+from __future__ import annotations
+
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
 REPORTS = """
     safetyreportid string, safetyreportversion string, serious string, seriousnessdeath string,
     receivedate string,
@@ -55,7 +59,7 @@ ASSOCIATIONS = """
     disease struct<id: string, efo_info: struct<label: string>>
 """
 
-EVIDENCE = """
+_EVIDENCE_CONTENT = """
     id string, sourceid string, type string, private struct<datatype: string>,
     scores struct<association_score: double>,
     target struct<id: string, target_name: string, activity: string, target_class: array<string>>,
@@ -65,10 +69,13 @@ EVIDENCE = """
         drug2clinic: struct<
             clinical_trial_phase: struct<label: string>, status: string,
             urls: array<struct<url: string>>>,
-        target2drug: struct<mechanism_of_action: string>>,
+        target2drug: struct<mechanism_of_action: string>>
+"""
+EVIDENCE = f"""{_EVIDENCE_CONTENT},
     unique_association_fields struct<
         target: string, disease: string, study: string, variant: string, drug: string>
 """
+AUDITED_EVIDENCE = f"{_EVIDENCE_CONTENT}, unique_association_fields map<string, string>"
 
 INTERACTIONS = "interactora_uniprot_name string, interactorb_uniprot_name string, mi_score double"
 
@@ -78,3 +85,14 @@ VARIANTS = """
 """
 
 TRIPLES = "subject string, object string, score double"
+
+
+def widened(declared: DataType, found: DataType | None) -> DataType:
+    """``declared`` with the fields that only ``found`` has, at any depth; declared types stand."""
+    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        return ArrayType(widened(declared.elementType, found.elementType))
+    if isinstance(declared, StructType) and isinstance(found, StructType):
+        types = {field.name: field.dataType for field in found}
+        known = [StructField(f.name, widened(f.dataType, types.get(f.name))) for f in declared]
+        return StructType(known + [field for field in found if field.name not in declared.names])
+    return declared

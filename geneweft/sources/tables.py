@@ -7,7 +7,7 @@ Parquet copy. A path that ends in ``.parquet`` is Parquet, and both forms give t
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geneweft.functions.origin import source_file_name
+from geneweft.operators.reshape import quoted
 from geneweft.sources import files, schemas, text
 from geneweft.sources.jsonl import read_jsonl
 
@@ -37,6 +38,8 @@ class Table:
     spellings: Mapping[str, str] = field(default_factory=dict, kw_only=True)
     # A pattern for the name that the dump has when nobody has renamed it.
     delivered_as: str = field(default="", kw_only=True)
+    # The schema for JSON lines, where it is not that of the Parquet copy.
+    json_schema: str | None = field(default=None, kw_only=True)
 
     def locate(self, spark: SparkSession, folder: str) -> str:
         """The file or folder in ``folder`` that bears the table's name; Parquet is preferred."""
@@ -61,10 +64,10 @@ class Table:
         return self._read_delivered(spark, path, infer_schema)
 
     def _read_delivered(self, spark: SparkSession, path: str, infer_schema: bool) -> DataFrame:
-        schema = self._json_schema(spark, path, infer_schema)
+        schema = self._schema_of(spark, path, infer_schema)
         return self._respelled(read_jsonl(spark, path, schema))
 
-    def _json_schema(self, spark: SparkSession, path: str, infer: bool) -> StructType | str | None:
+    def _schema_of(self, spark: SparkSession, path: str, infer: bool) -> StructType | str | None:
         """The declared fields and, if ``infer`` is set, all others that the dump holds."""
         declared = self._as_spelled(spark, path)
         if declared is None or not infer:
@@ -72,12 +75,11 @@ class Table:
         found = spark.read.json(
             path, mode="DROPMALFORMED", dropFieldIfAllNull=True, recursiveFileLookup=True
         )
-        both = spark.createDataFrame([], declared).unionByName(found, allowMissingColumns=True)
-        return both.schema
+        return schemas.widened(StructType.fromDDL(declared), found.schema)
 
     def _as_spelled(self, spark: SparkSession, path: str) -> str | None:
         """The declared schema with the field names that the dump at ``path`` uses."""
-        schema = self.schema
+        schema = self.json_schema or self.schema
         if schema is None or not self.spellings:
             return schema
         lines = spark.read.text(path, recursiveFileLookup=True).head(_SPELLING_PROBE_LINES)
@@ -121,7 +123,7 @@ class Feed(Table):
         return self._with_origin(reader.json(folder, **self._json_options()))
 
     def _read_delivered(self, spark: SparkSession, path: str, infer_schema: bool) -> DataFrame:
-        schema = self._json_schema(spark, path, infer_schema)
+        schema = self._schema_of(spark, path, infer_schema)
         return self._with_origin(spark.read.json(path, schema=schema, **self._json_options()))
 
     def _json_options(self) -> dict[str, object]:
@@ -134,14 +136,12 @@ class Feed(Table):
     def _with_origin(self, rows: DataFrame) -> DataFrame:
         origin = ["file_name", "broken_line"] if self.lenient else ["file_name"]
         record = [name for name in rows.columns if name not in origin]
-        absent = {name: F.lit(None).cast("string") for name in origin if name not in rows.columns}
-        rows = rows.withColumns({**absent, "_source": source_file_name()})
+        rows = rows.withColumn("file_name", F.coalesce("file_name", source_file_name()))
         if self.lenient:
             # The parser keeps the fields that it managed to read before a line broke off.
             whole = F.col("broken_line").isNull()
-            rows = rows.withColumns({name: F.when(whole, F.col(f"`{name}`")) for name in record})
-        rows = rows.withColumn("file_name", F.coalesce("file_name", "_source"))
-        return self._respelled(rows.select(*(f"`{name}`" for name in record + origin)))
+            rows = rows.withColumns({name: F.when(whole, F.col(quoted(name))) for name in record})
+        return self._respelled(rows.select(*map(quoted, record + origin)))
 
 
 REPORTS = Feed("adverse_reports", f"{schemas.REPORTS}, file_name string")
@@ -152,6 +152,10 @@ EVIDENCE = Feed(
     spellings={"sourceid": "sourceID"},
     delivered_as="*evidence-data.json*",
 )
+# The same, but keeping whichever identifying fields each record happens to have.
+AUDITED_EVIDENCE = replace(
+    EVIDENCE, json_schema=f"{schemas.AUDITED_EVIDENCE}, file_name string, broken_line string"
+)
 DRUGS = Table("drugs", schemas.DRUGS, delivered_as="*drug-data.json*")
 GENES = Table("genes", schemas.GENES, delivered_as="*gene-data.json*")
 EXPRESSION = Table("gene_expression", schemas.EXPRESSION, delivered_as="*expression-data.json*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geneweft.functions.origin import place_in_scan, source_file_name
+from geneweft.operators.lists import computed_once
 from geneweft.sources import files
 
 _TSV_OPTIONS = {
@@ -40,10 +41,9 @@ def split_fields(lines: DataFrame, sep: str, names: Sequence[str]) -> DataFrame:
     There is no quoting and no trimming. An empty field is null, and a line with another number
     of fields is malformed and dropped.
     """
-    fields = F.split("line", re.escape(sep))
     kept = [name for name in lines.columns if name != "line"]
     return (
-        lines.select(*kept, fields.alias("_fields"))
+        computed_once(lines, "_fields", F.split("line", re.escape(sep)))
         .where(F.size("_fields") == len(names))
         .selectExpr(*kept, *(f"nullif(_fields[{i}], '') AS `{n}`" for i, n in enumerate(names)))
     )

@@ -13,7 +13,7 @@ from geneweft.plans.evidence.audit import well_formed, with_fingerprints
 from geneweft.plans.evidence.records import key_facts
 from geneweft.sources import files
 from geneweft.sources.merge_table import MergeTable
-from geneweft.sources.tables import DISEASES, EVIDENCE, GENES
+from geneweft.sources.tables import AUDITED_EVIDENCE, DISEASES, EVIDENCE, GENES
 from geneweft.streaming.batches import merging_into, start
 
 ACCEPTED_COLUMNS = (
@@ -49,9 +49,8 @@ def follow_duplicates(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Detect duplicate evidence as files arrive, across all earlier deliveries."""
-    records = with_fingerprints(well_formed(EVIDENCE.stream(spark, inbox, files_per_batch)))
     changed = repeated_keys(
-        records,
+        with_fingerprints(well_formed(AUDITED_EVIDENCE.stream(spark, inbox, files_per_batch))),
         "hash_digest",
         F.min("file_name").alias("first_file"),
         F.max("file_name").alias("last_file"),

@@ -67,9 +67,10 @@ def test_shuffling_depends_on_the_seed_and_not_on_the_given_order(spark):
     assert one == same and one not in (other, letters) and sorted(one) == letters
 
 
-def test_fingerprint_skips_missing_fields_and_escapes_delimiters(spark):
-    rows = [(("1", "x"),), (("null", "x),(z,1"),), ((None, None),), (None,)]
-    df = spark.createDataFrame(rows, "v struct<z: string, a: string>")
+@pytest.mark.parametrize("kind", ["struct<z: string, a: string>", "map<string, string>"])
+def test_fingerprint_skips_missing_fields_and_escapes_delimiters(spark, kind):
+    records = [{"z": "1", "a": "x"}, {"z": "null", "a": "x),(z,1"}, {"z": None}, None]
+    df = spark.createDataFrame([(fields,) for fields in records], f"v {kind}")
     raw = fingerprint.canonical_text(F.col("v"), df.schema["v"].dataType)
     found = df.select(raw, fingerprint.digest(raw)).collect()
     assert [row[0] for row in found] == ["(a,x)(z,1)", r"(a,x\)\,\(z\,1)", "", ""]

@@ -99,8 +99,9 @@ def test_the_audit_keeps_whole_records_and_any_identifying_fields(spark, tmp_pat
         fields = {"unique_association_fields": {"assay": assay}, "file_name": None, "note": name}
         return evidence(name, "G", "D", **fields)
 
-    # The last line is made-up damage.
-    write_lines(tmp_path / "in" / "a.json", [record("1", "x"), record("2", "y"), '{"id": "3'])
+    # Made-up damage: a line that breaks off, and one whose identity is no object.
+    broken = ['{"id": "3', '{"unique_association_fields": 3}']
+    write_lines(tmp_path / "in" / "a.json", [record("1", "x"), record("2", "y"), *broken])
     write_lines(tmp_path / "in" / "b.json", [record("4", "x")])
     write_audit(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     (unique,) = written(tmp_path / "out" / "uniques")
