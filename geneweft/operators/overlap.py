@@ -114,9 +114,9 @@ def _hold_back(crowded: DataFrame, owner: list[str], needed: str) -> DataFrame:
 def holders_of_pairs(members: DataFrame, pairs: DataFrame, holder: str, member: str) -> DataFrame:
     """``(holder, first, second)`` wherever a holder has both members of one of the ``pairs``.
 
-    Both inputs must be distinct, with ``first < second``, and are read several times. Each member
-    row goes through the shorter of two lists: the holder's other members, or the member's listed
-    partners. Neither a huge holder nor a popular member can then multiply the work.
+    Both inputs must be distinct, and are read several times. Each member row goes through the
+    shorter of two lists: the holder's other members, or the member's listed partners. Neither a
+    huge holder nor a popular member can then multiply the work.
     """
     firsts = members.selectExpr(holder, f"{member} AS first")
     seconds = members.selectExpr(holder, f"{member} AS second")

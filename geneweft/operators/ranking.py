@@ -28,16 +28,17 @@ def with_positions(df: DataFrame, group: str, order: Sequence[Column | str]) ->
     The table is cut into ranges, so a large group spans several, even if its rows are all equal.
     Rows are numbered within their range and shifted by the group's rows in earlier ranges.
     """
-    cut = materialize_numbered(df, "_row").repartitionByRange(
-        shuffle_width(df.sparkSession), group, *order, "_row"
+    ranged = materialize(
+        materialize_numbered(df, "_row")
+        .repartitionByRange(shuffle_width(df.sparkSession), group, *order, "_row")
+        .sortWithinPartitions(group, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
-    so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_range"))
-    offsets = (
+    so_far = F.sum("_rows").over(Window.partitionBy(group).orderBy("_range"))
+    shifts = (
         ranged.groupBy(group, "_range")
-        .count()
-        .select(group, "_range", (so_far - F.col("count")).alias("_offset"))
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+        .select(group, "_range", (so_far - F.col("_rows") - F.col("_first")).alias("_shift"))
     )
-    in_range = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
-    numbered = join_lookup(ranged.withColumn("_number", in_range), offsets, [group, "_range"])
-    return numbered.selectExpr(*df.columns, "_offset + _number - 1 AS position")
+    shifted = join_lookup(ranged, shifts, [group, "_range"])
+    return shifted.selectExpr(*df.columns, "_row + _shift AS position")

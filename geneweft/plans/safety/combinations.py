@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geneweft.operators.contingency import score_counts
-from geneweft.operators.joins import join_lookup
+from geneweft.operators.joins import join_both_ends, join_lookup
 from geneweft.operators.overlap import holders_of_pairs, overlapping_sets, with_crowds
 from geneweft.operators.partitioning import spread
 from geneweft.plans.safety.reports import REPORT_ID, drug_reaction_rows, load_signal_inputs
@@ -27,7 +27,7 @@ def score_drug_pairs(rows: DataFrame, min_reports: int = MIN_REPORTS) -> DataFra
     found = materialize(
         overlapping_sets(combined, "drug_id", REPORT_ID, min_reports, within=["reaction"])
     )
-    pair = "struct(first, second) AS pair"
+    pair = "struct(least(first, second) AS drug_a, greatest(first, second) AS drug_b) AS pair"
     counts = (
         found.selectExpr(pair, "reaction", "n_shared AS cases")
         .unionByName(
@@ -39,21 +39,14 @@ def score_drug_pairs(rows: DataFrame, min_reports: int = MIN_REPORTS) -> DataFra
         )
     )
     return score_counts(materialize(counts), "pair", "reaction").selectExpr(
-        "pair.first AS drug_a",
-        "pair.second AS drug_b",
-        "reaction",
-        "a",
-        "n_entity AS n_pair",
-        "n_event AS n_reaction",
-        "llr",
+        "pair.*", "reaction", "a", "n_entity AS n_pair", "n_event AS n_reaction", "llr"
     )
 
 
 def _reports_per_pair(rows: DataFrame, found: DataFrame) -> DataFrame:
     """For the pairs that were found: the reports in which both drugs have the same reaction."""
     taken = materialize(rows.select(REPORT_ID, "drug_id").distinct())
-    pairs = found.select("first", "second").distinct()
-    together = holders_of_pairs(taken, pairs, REPORT_ID, "drug_id")
+    together = holders_of_pairs(taken, _rarer_drug_first(found, taken), REPORT_ID, "drug_id")
     # Two versions of a report can name the two drugs with different reactions.
     of_first, of_second = (
         rows.selectExpr(REPORT_ID, f"drug_id AS {side}", "reaction") for side in ("first", "second")
@@ -66,6 +59,18 @@ def _reports_per_pair(rows: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
+def _rarer_drug_first(found: DataFrame, taken: DataFrame) -> DataFrame:
+    """The distinct pairs, turned so that each is looked for from its less reported drug."""
+    pairs = found.select("first", "second").distinct()
+    sized = join_both_ends(pairs, taken.groupBy("drug_id").count(), "drug_id", pairs.columns)
+    return materialize(
+        sized.selectExpr(
+            "if(first_count <= second_count, first, second) AS first",
+            "if(first_count <= second_count, second, first) AS second",
+        )
+    )
+
+
 def drug_pair_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every two drugs and reaction with at least three reports in common."""
     return score_drug_pairs(drug_reaction_rows(*load_signal_inputs(spark, data_dir)))

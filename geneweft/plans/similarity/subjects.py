@@ -58,7 +58,7 @@ def rank_subjects(triples: DataFrame) -> DataFrame:
 def embed_subjects(triples: DataFrame, training: SkipGram = SUBJECT_TRAINING) -> DataFrame:
     """``(item, occurrences, vector)``, learned from the whole lists of ``rank_subjects``."""
     order = [F.desc("weight"), "subject"]
-    weighed = materialize(_weighed(triples))
+    weighed = _weighed(triples)
     corpus = segments.from_ordered_rows(weighed, "object", "subject", order, training.window)
     return training.fit(corpus)
 

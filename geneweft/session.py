@@ -11,6 +11,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A chain of jobs compiles more distinct stages than the default of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied unless the cluster or the caller has chosen a value.

@@ -26,7 +26,6 @@ def spark():
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     yield session

@@ -1,8 +1,9 @@
 """Contingency tables and their resampled thresholds."""
 
 import math
+import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from geneweft.operators import resampling
 from geneweft.operators.contingency import score_exclusive_pairs, score_pairs
 from geneweft.plans.safety import thresholds
+from geneweft.plans.safety.combinations import score_drug_pairs
 from geneweft.queries import sql_definition
 from tests.comparison import rows_of, run_sql
 
@@ -24,6 +26,27 @@ def test_margins_count_a_report_once(spark):
     assert score_exclusive_pairs(exclusive).first().llr == pytest.approx(2 * math.log(3 / 2))
 
 
+def test_reports_with_many_drugs_count_in_full(spark):
+    rng = random.Random(0)
+    drugs = [f"d{n:02d}" for n in range(40)]
+    taken = {(n, r): rng.sample(drugs[:12], 3) for n in range(60) for r in rng.sample("pqr", 2)}
+    taken |= {(n, r): drugs for n, r in [(100, "p"), (100, "q"), (101, "p"), (102, "p")]}
+    rows = [(n, drug, reaction) for (n, reaction), names in taken.items() for drug in names]
+    df = spark.createDataFrame(rows * 2, "safetyreportid long, drug_id string, reaction string")
+
+    both, reports = Counter(), defaultdict(set)
+    for (n, reaction), names in taken.items():
+        for pair in combinations(sorted(names), 2):
+            both[pair, reaction] += 1
+            reports[pair].add(n)
+            reports[reaction].add(n)
+    assert rows_of(score_drug_pairs(df).drop("llr")) == sorted(
+        (*pair, reaction, a, len(reports[pair]), len(reports[reaction]))
+        for (pair, reaction), a in both.items()
+        if a >= 3
+    )
+
+
 def score(hits, margin, cases, total):
     if hits in (0, cases) or margin == total:
         return 0.0
