@@ -90,7 +90,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     name = arguments.pop("job")
     spark = build_session(f"geneweft {name}", arguments.pop("master"))
     spark.sparkContext.setLogLevel(arguments.pop("log_level"))
-    outcome = JOBS[name](spark, **arguments)
+    try:
+        outcome = JOBS[name](spark, **arguments)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"geneweft {name}: {error}") from error
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif JOBS[name] in _REPORTING:

@@ -38,7 +38,10 @@ def build_session(
         map={**STARTUP_SETTINGS, **(settings or {})}
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -37,7 +37,7 @@ def test_signals_and_thresholds_from_the_command_line(spark, delivered_release,
         *("--blocked-reactions", inputs / "blocked_reactions.txt", "--output", tmp_path),
     ]
     run(*command)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="by_drug already exists"):
         run(*command)
     by_target, output = str(tmp_path / "by_target"), str(tmp_path / "out")
     run("thresholds", "--scores", by_target, "--output", output, "--replicates", 20)
