@@ -57,13 +57,20 @@ def list_distinct(df: DataFrame, by: str | Sequence[str], value: str, name: str)
 
 
 def list_with_repeats(
-    df: DataFrame, by: str | Sequence[str], values: Sequence[str], name: str
+    df: DataFrame,
+    by: str | Sequence[str],
+    values: Sequence[str],
+    name: str,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group, with a struct of ``values`` for each of its rows, ascending, as ``name``.
 
-    Nulls stay in place and sort first, so the fields of the list are parallel lists.
+    Nulls stay in place and sort first, so the fields of the list are parallel lists. With
+    ``only``, no list is built for a group whose key that table lacks.
     """
     keys = as_list(by)
     runs = df.groupBy(*keys, *values).agg(F.count("*").alias("times"))
+    if only is not None:
+        runs = runs.join(only.select(*keys).distinct(), keys, "left_semi")
     run = F.struct(F.struct(*values).alias("value"), "times")
     return runs.groupBy(*keys).agg(expand_runs(sorted_list(run)).alias(name))

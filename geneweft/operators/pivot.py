@@ -1,8 +1,8 @@
-"""One score column per category, as conditional aggregates that need a single shuffle."""
+"""Categories as columns, and aggregates as rows; either takes a single aggregation."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +27,9 @@ def category_scores(
     names = [plain_name(prefix + value) for value in categories]
     require_distinct(names)
     return {n: F.when(F.col(category) == v, F.col(score)) for n, v in zip(names, categories)}
+
+
+def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """One row per mapping of column names to aggregates over ``df``, even if ``df`` is empty."""
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
+    return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geneweft.operators.pivot import summary_rows
 from geneweft.operators.reshape import (
     PATH_SEPARATOR,
     flat_table,
@@ -34,15 +35,15 @@ def write_flat_dump(
 def describe_columns(table: DataFrame) -> DataFrame:
     """``(column, data_type, n_rows, n_filled)``: what an export holds, from one pass over it."""
     facts = (
-        F.struct(
-            F.lit(field.name).alias("column"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count(quoted(field.name)).alias("n_filled"),
-        )
+        {
+            "column": F.lit(field.name),
+            "data_type": F.lit(field.dataType.simpleString()),
+            "n_rows": F.count("*"),
+            "n_filled": F.count(quoted(field.name)),
+        }
         for field in table.schema
     )
-    return table.agg(F.array(*facts).alias("columns")).select(F.inline("columns"))
+    return summary_rows(table, facts)
 
 
 def clean_sheet(sheet: DataFrame) -> DataFrame:

@@ -77,14 +77,13 @@ def flat_associations(
 
     ``evs_datasources`` and ``evs_scores`` are parallel lists with one element per evidence row.
     """
-    listed = list_with_repeats(linking_facts(evidence), PAIR, ["datasource", "score"], "listed")
+    pair = ["target__id", "disease__id"]
+    rows = flat_table(with_scores(associations))
+    facts = linking_facts(evidence).withColumnsRenamed(dict(zip(PAIR, pair)))
+    listed = list_with_repeats(facts, pair, ["datasource", "score"], "listed", only=rows)
     support = listed.selectExpr(
-        "target_id AS target__id",
-        "disease_id AS disease__id",
-        "listed.datasource AS evs_datasources",
-        "listed.score AS evs_scores",
+        *pair, "listed.datasource AS evs_datasources", "listed.score AS evs_scores"
     )
-    rows = flat_table(with_scores(associations))
-    rows = join_lookup(rows, support, ["target__id", "disease__id"])
+    rows = join_lookup(rows, support, pair)
     rows = join_lookup(rows, flat_table(widen_genes(genes)), "target__id")
     return join_lookup(rows, flat_diseases(diseases), "disease__id")

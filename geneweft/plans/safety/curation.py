@@ -9,6 +9,7 @@ from geneweft.functions.arrays import matching_keys, repeated_elements
 from geneweft.operators.duplicates import repeated_keys
 from geneweft.operators.joins import join_lookup
 from geneweft.operators.lists import computed_once
+from geneweft.operators.pivot import summary_rows
 from geneweft.plans.entities.drugs import drug_names
 from geneweft.plans.safety.reports import (
     ELIGIBILITY,
@@ -33,8 +34,8 @@ def _rows_with_known_name(numbered: DataFrame, drugs: DataFrame) -> DataFrame:
     return join_lookup(names, drug_names(drugs), "drug_name", "left_semi").select("row")
 
 
-def eligibility_funnel(reports: DataFrame, drugs: DataFrame, blocked: DataFrame) -> DataFrame:
-    """``(stage, name, n_rows, n_reports)``: what is left after each rule, in order."""
+def _stages_passed(reports: DataFrame, drugs: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Each report row's id, and how many stages it ``passed`` before the first that it failed."""
     by_row = len(_ROW_TESTS)
     first_failure = " ".join(
         f"WHEN ({test}) IS NOT TRUE THEN {passed}"
@@ -59,19 +60,26 @@ def eligibility_funnel(reports: DataFrame, drugs: DataFrame, blocked: DataFrame)
         .groupBy("row")
         .agg(F.expr("if(bool_or(reacted), if(bool_or(matched), 2, 1), 0) AS further"))
     )
-    reached = rows.join(looked_up, "row", "left").selectExpr(
+    return rows.join(looked_up, "row", "left").selectExpr(
         REPORT_ID, "passed + coalesce(further, 0) AS passed"
     )
+
+
+def eligibility_funnel(reports: DataFrame, drugs: DataFrame, blocked: DataFrame) -> DataFrame:
+    """``(stage, name, n_rows, n_reports)``: what is left after each rule, in order."""
     stages = list(enumerate(FUNNEL_STAGES, start=1))
-    per_report = reached.groupBy(REPORT_ID).agg(
-        *(F.expr(f"count_if(passed >= {stage}) AS rows_{stage}") for stage, _ in stages)
-    )
-    totals = ", ".join(
-        f"struct({stage} AS stage, '{name}' AS name, coalesce(sum(rows_{stage}), 0) AS n_rows,"
-        f" count_if(rows_{stage} > 0 AND {REPORT_ID} IS NOT NULL) AS n_reports)"
+    rows_left = (F.count_if(F.col("passed") >= stage).alias(name) for stage, name in stages)
+    per_report = _stages_passed(reports, drugs, blocked).groupBy(REPORT_ID).agg(*rows_left)
+    totals = (
+        {
+            "stage": F.lit(stage),
+            "name": F.lit(name),
+            "n_rows": F.coalesce(F.sum(name), F.lit(0)),
+            "n_reports": F.count(F.when(F.col(name) > 0, F.col(REPORT_ID))),
+        }
         for stage, name in stages
     )
-    return per_report.selectExpr(f"array({totals}) AS stages").select(F.inline("stages"))
+    return summary_rows(per_report, totals)
 
 
 def unmatched_products(reports: DataFrame, drugs: DataFrame) -> DataFrame:

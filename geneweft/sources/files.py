@@ -60,6 +60,9 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     system, origin = _resolve(spark, source)
     if not system.rename(origin, _resolve(spark, destination)[1]):
         raise OSError(f"could not rename {source} to {destination}")
+    # If another writer got there in between, the rename went into its folder instead of failing.
+    if exists(spark, child(destination, origin.getName())):
+        raise FileExistsError(f"{destination} was written by another run at the same time")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

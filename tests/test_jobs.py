@@ -13,10 +13,11 @@ from geneweft.plans.evidence.records import SOURCES, write_clustered_evidence
 from geneweft.plans.exports import any_table, release
 from geneweft.plans.safety.downloads import write_report_lines
 from geneweft.plans.similarity.learned import write_target_chain
+from geneweft.plans.similarity.synonyms import save_model
 from geneweft.queries import sql_definition
 from geneweft.sources import jsonl
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.records import evidence, report
+from tests.records import association, evidence, gene, report, tissue
 from tests.releases import write_lines
 from tests.stopping import stopped_before
 
@@ -61,6 +62,41 @@ def test_similar_subjects_from_compressed_triples(spark, tmp_path):
     assert found == dict.fromkeys("abcd", 2)
 
 
+@pytest.mark.parametrize("flags", [[], ["--approximate"]])
+def test_synonyms_come_from_a_saved_model(spark, tmp_path, flags):
+    # Items sit on a circle in twos, so each one's nearest item is its twin.
+    circle = spark.range(400).selectExpr("id", "(id DIV 2 + id % 2 / 10) * pi() / 100 AS angle")
+    vectors = circle.selectExpr(
+        "string(id) AS item", "1L AS occurrences", "array(cos(angle), sin(angle)) AS vector"
+    )
+    model = str(tmp_path / "model")
+    save_model(vectors, model)
+    run("synonyms", "--model", model, "--output", tmp_path / "out", "--neighbours", 1, *flags)
+    nearest = {int(r["item"]): int(r["synonyms"][0]["item"]) for r in written(tmp_path / "out")}
+    twins_found = sum(other == item ^ 1 for item, other in nearest.items())
+    assert len(nearest) == 400 and twins_found >= (360 if flags else 400)
+
+
+def test_expression_thresholds_decide_who_is_in_a_basket(spark, tmp_path):
+    levels = {"A": {"zscore": 1}, "B": {"rna": 2}, "C": {"protein": 3}, "D": {"protein": 2}}
+    write_lines(tmp_path / "genes.json", [gene(name, name, processes=["T"]) for name in levels])
+    write_lines(tmp_path / "associations.json", [association(n, n, "X", 0.5) for n in levels])
+    expression = [{"gene": n, "tissues": [tissue("skin", **level)]} for n, level in levels.items()]
+    write_lines(tmp_path / "gene_expression.json", expression)
+    proteins = tmp_path / "protein_lines"
+    write_lines(proteins / "names", [f"{name.lower()}\t{name}\t1\tx" for name in "ABEF"])
+    write_lines(proteins / "links", [f"{a} {b} 0 0 0 1 0 0 0 900" for a, b in ["ae", "be", "af"]])
+    paths = write_lines(tmp_path / "paths", [{"go_id": "T", "go_set": ["T", "U", "too far"]}])
+    run(
+        *("target-baskets", "--data-dir", tmp_path, "--ontology-paths", paths),
+        *("--zscore", 1, "--rna-level", 2, "--protein-level", 3),
+        *("--links-file", "links", "--names-file", "names", "--output", tmp_path / "out"),
+    )
+    baskets = written(tmp_path / "out")
+    found = {b["go_path_elem"]: (b["targets"], b["targets_joint"]) for b in baskets}
+    assert found == dict.fromkeys("TU", (list("ABC"), list("ABCE")))
+
+
 def test_any_query_can_be_written(spark, tiny_release, tmp_path):
     output = str(tmp_path / "out")
     run("query", "--name", "drug_target_pairs", "--data-dir", tiny_release, "--output", output)

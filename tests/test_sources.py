@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geneweft.plans.entities.associations import direct_only
-from geneweft.sources import jsonl, scratch, tables, text
+from geneweft.sources import files, jsonl, scratch, tables, text
 from tests.comparison import rows_of
 from tests.records import association, evidence
 from tests.releases import write_lines
@@ -111,6 +111,16 @@ def test_a_dataset_is_read_back_with_its_schema_and_never_overwritten(spark, tmp
     assert (stored.dtypes, stored.collect()) == (df.dtypes, df.collect())
 
 
+def test_the_loser_of_a_race_to_publish_is_told(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "out")
+    jsonl.write_dataset(spark.range(1), path)
+    # As if the first run had finished only after the second one looked.
+    monkeypatch.setattr(files, "require_absent", lambda *arguments: None)
+    with pytest.raises(OSError):
+        jsonl.write_dataset(spark.range(5), path)
+    assert jsonl.read_dataset(spark, path).count() == 1
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     failing = spark.range(2).select(F.assert_true(F.col("id") == 0, "stopped").cast("int"))
     with pytest.raises(Exception, match="stopped|TASK_WRITE_FAILED"):
