@@ -59,7 +59,10 @@ def read_stanzas(spark: SparkSession, path: str) -> DataFrame:
     # Files are cut at stanza headers, which works for any line ending and any run of blank
     # lines. The cut takes the header's opening bracket, so that is put back.
     pieces = spark.read.text(path, lineSep="\n[")
-    text = F.regexp_replace(F.regexp_replace("value", r"^(\w+\])", "[$1"), r"\r(?=\n|\z)", "")
+    text = F.regexp_replace("value", r"^(\w+\])", "[$1")
+    # Carriage returns are line endings only where the first line has one; otherwise they are text.
+    has_crlf = F.col("value").rlike(r"\A[^\n]*\r(\n|\z)")
+    text = F.when(has_crlf, F.regexp_replace(text, r"\r(?=\n|\z)", "")).otherwise(text)
     return (
         pieces.select(F.explode(F.split(F.btrim(text, F.lit("\n")), r"\n{2,}")).alias("stanza"))
         .where("stanza != ''")
