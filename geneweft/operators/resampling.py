@@ -98,14 +98,12 @@ def replicate_maxima(
     margins: np.ndarray, cases: int, total: int, replicates: int, random: np.random.Generator
 ) -> np.ndarray:
     """The highest score in each of ``replicates`` random deals; an undefined score counts as 0."""
-    inside = random.multinomial(cases, margins / margins.sum(), size=replicates)
-    deal, event = np.nonzero((inside > 0) & (inside < cases) & (margins < total))
-    hits, margin = inside[deal, event], margins[event]
+    hits = random.multinomial(cases, margins / margins.sum(), size=replicates).astype(float)
     misses = cases - hits
-    scores = np.zeros(inside.shape)
-    scores[deal, event] = (
-        hits * np.log(hits / margin)
-        + misses * np.log(misses / (total - margin))
-        - cases * np.log(cases / total)
-    )
-    return scores.max(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scores = (
+            hits * np.log(hits / margins)
+            + misses * np.log(misses / (total - margins))
+            - cases * np.log(cases / total)
+        )
+    return np.where(np.isfinite(scores), scores, 0.0).max(axis=1)
