@@ -11,9 +11,9 @@ from geneweft.plans.entities.associations import credible
 from geneweft.plans.entities.drugs import drug_targets
 from geneweft.plans.entities.genes import proteins
 from geneweft.plans.network.interactions import ENDS, gene_links, protein_pairs, resolve_pairs
-from geneweft.plans.network.protein_links import confident_links
+from geneweft.plans.network.protein_links import confident_links, load_protein_lines
 from geneweft.sources.scratch import materialize
-from geneweft.sources.tables import ASSOCIATIONS, DRUGS, GENES, INTERACTIONS, PROTEIN_LINES
+from geneweft.sources.tables import ASSOCIATIONS, DRUGS, GENES, INTERACTIONS
 
 # Interactions that score above this are confident.
 MIN_CONFIDENCE = 0.45
@@ -113,4 +113,4 @@ def disease_network_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_gene_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both protein networks as one undirected network of gene symbols."""
-    return merge_networks(*_load_network(spark, data_dir), PROTEIN_LINES.load(spark, data_dir))
+    return merge_networks(*_load_network(spark, data_dir), load_protein_lines(spark, data_dir))

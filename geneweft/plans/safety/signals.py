@@ -135,5 +135,5 @@ def top_reactions_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_signal_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated report totals, for a quick look at a new load: no report id is shuffled."""
+    """Estimated report totals, for a quick look at a new load: repeats need not be removed."""
     return estimate_margins(drug_reaction_rows(*load_signal_inputs(spark, data_dir)))

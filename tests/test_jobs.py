@@ -87,11 +87,13 @@ def test_expression_thresholds_decide_who_is_in_a_basket(spark, tmp_path):
     write_lines(proteins / "names", [f"{name.lower()}\t{name}\t1\tx" for name in "ABEF"])
     write_lines(proteins / "links", [f"{a} {b} 0 0 0 1 0 0 0 900" for a, b in ["ae", "be", "af"]])
     paths = write_lines(tmp_path / "paths", [{"go_id": "T", "go_set": ["T", "U", "too far"]}])
-    run(
+    command = [
         *("target-baskets", "--data-dir", tmp_path, "--ontology-paths", paths),
-        *("--zscore", 1, "--rna-level", 2, "--protein-level", 3),
-        *("--links-file", "links", "--names-file", "names", "--output", tmp_path / "out"),
-    )
+        *("--zscore", 1, "--rna-level", 2, "--protein-level", 3, "--output", tmp_path / "out"),
+    ]
+    with pytest.raises(SystemExit, match="no file links.txt"):
+        run(*command)
+    run(*command, "--links-file", "links", "--names-file", "names")
     baskets = written(tmp_path / "out")
     found = {b["go_path_elem"]: (b["targets"], b["targets_joint"]) for b in baskets}
     assert found == dict.fromkeys("TU", (list("ABC"), list("ABCE")))
