@@ -119,7 +119,7 @@ def _local_stars(edges: DataFrame, draw: int) -> DataFrame:
             ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in chunk])
             nodes = pc.unique(ends.sort().field("node"))
             src, dst = pc.index_in(ends.field("node"), value_set=nodes).to_numpy().reshape(2, -1)
-            root = _lowest_connected(src, dst, len(nodes))
+            root = lowest_connected(src, dst, len(nodes))
             moved = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"src": nodes.take(moved), "dst": nodes.take(root[moved])})
 
@@ -128,7 +128,7 @@ def _local_stars(edges: DataFrame, draw: int) -> DataFrame:
     return proper.select(*tickets).mapInArrow(rewire, proper.schema)
 
 
-def _lowest_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
     """For each node from 0 to ``size``, the lowest node that the edges connect it to."""
     root = np.arange(size)
     while (root[src] != root[dst]).any():

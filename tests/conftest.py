@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from geneweft.session import build_session
+from geneweft.session import build_session, changed_settings
 from tests import releases
 
 
@@ -35,31 +35,25 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for the length of a block."""
+    return partial(changed_settings, spark)
 
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {key: spark.conf.get(key, None) for key in values}
-        try:
-            for key, value in values.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
-    return changed
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def tiny_release() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def tiny_release(samples) -> str:
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd_release(tmp_path_factory) -> str:
+def odd_release(samples, tmp_path_factory) -> str:
     """The small sample tables together with hand-made odd rows."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
-    return releases.with_odd_rows(sample, tmp_path_factory.mktemp("odd"))
+    return releases.with_odd_rows(samples / "sf0.01", tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
