@@ -45,13 +45,24 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, unique name, which is removed when the application ends."""
-    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of ``path``, which means the same on every machine."""
     system, target = _resolve(spark, path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return path
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
+class TransientFolder:
+    """A folder made here under a new, unique name. It goes when the application ends, or sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "geneweft"):
+        self.path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:

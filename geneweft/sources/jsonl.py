@@ -71,7 +71,7 @@ def write_split_datasets(df: DataFrame, by: str, parts: Sequence[str], folder: s
     """
     spark = df.sparkSession
     files.require_absent(spark, *(files.child(folder, part) for part in parts))
-    pending = files.child(files.make_transient_folder(spark, folder, "_pending"), "parts")
+    pending = files.child(files.TransientFolder(spark, folder, "_pending").path, "parts")
     df.write.partitionBy(by).json(pending)
     for part in parts:
         written = files.child(pending, f"{by}={part}")

@@ -3,28 +3,38 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geneweft.session import changed_settings
 from geneweft.sources import files
 
+# Nothing reads the shuffles behind a stored table again, yet they would stay on the executors'
+# disks until some later garbage collection.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_FOLDERS: WeakKeyDictionary[DataFrame, files.TransientFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without the setting."""
+    """The folder that every executor can reach.
+
+    Only a session that runs in a single process may go without the setting.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="geneweft-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for data that lasts until the application ends."""
-    return files.child(files.make_transient_folder(spark, shared_folder(spark), "geneweft"), name)
+    return files.child(files.TransientFolder(spark, shared_folder(spark)).path, name)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -34,11 +44,22 @@ def materialize(df: DataFrame) -> DataFrame:
     gives the planner the true size, so joins broadcast the table only when it really is small,
     and size estimates do not compound from one iteration of a loop to the next.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = files.TransientFolder(spark, shared_folder(spark))
+    path = files.child(folder.path, "table")
+    with changed_settings(spark, _DISCARD_SHUFFLES):
+        df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_numbered(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` with a unique number per row, which no repeated task can change afterwards."""
     return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove()
