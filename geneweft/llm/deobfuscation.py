@@ -65,7 +65,8 @@ _INTRUSION_COST = 4.0
 
 # A piece is decoded in stretches of this length, and this many characters at a time.
 _STRETCH, _POINTS_PER_DECODE = 128, 100_000
-_NOTHING = 0xFFFFFFFF
+# The reading of a character that is dropped.
+NOTHING = 0xFFFFFFFF
 
 _LETTERS_FOR = np.zeros((129, 2), np.uint32)
 for _sign, _letters in LOOKALIKES.items():
@@ -93,7 +94,8 @@ def restore(rows: DataFrame, model: CharacterModel) -> DataFrame:
 def restore_pieces(pieces: Pieces, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
     """The restored code points of all pieces, and their offsets."""
     points = pieces.points.copy()
-    suspect = sorted_distinct(np.searchsorted(pieces.offsets, _oddities(points, model), "right") - 1)
+    odd = _oddities(pieces, model)
+    suspect = sorted_distinct(np.searchsorted(pieces.offsets, odd, "right") - 1)
     lengths = np.diff(pieces.offsets)[suspect]
     where = ranges(pieces.offsets[suspect], lengths)
     opens = ranges(np.zeros_like(lengths), lengths) % _STRETCH == 0
@@ -101,20 +103,20 @@ def restore_pieces(pieces: Pieces, model: CharacterModel) -> tuple[np.ndarray, n
     firsts = np.flatnonzero(opens)
     cuts = firsts[np.flatnonzero(np.diff(firsts // _POINTS_PER_DECODE)) + 1]
     for part, part_opens in zip(np.split(where, cuts), np.split(opens, cuts)):
-        points[part] = viterbi(*lattice(points[part]), part_opens, model)
-    read = points != _NOTHING
+        points[part] = viterbi(*lattice(points[part], part_opens), part_opens, model)
+    read = points != NOTHING
     return points[read], offsets_of(read)[pieces.offsets]
 
 
-def _oddities(points: np.ndarray, model: CharacterModel) -> np.ndarray:
-    """Where a reading other than the plain one could win. Other pieces need no decoding."""
-    symbols = symbols_of(points)
-    letter = symbols != BOUNDARY
-    sign = np.flatnonzero(~letter[:-1])
+def _oddities(pieces: Pieces, model: CharacterModel) -> np.ndarray:
+    """Where a piece shows a sign of disguise. Other pieces are read as they stand."""
+    points, symbols = pieces.points, symbols_of(pieces.points)
+    letter, written_sign = symbols != BOUNDARY, symbols == BOUNDARY
+    written_sign[pieces.offsets[1:] - 1] = False
+    sign = np.flatnonzero(written_sign)
     lookalike = _LETTERS_FOR[:, 0].take(points, mode="clip") > 0
     wordlike = letter | lookalike
     beside_letter = lookalike[sign] & (letter[sign - 1] | letter[sign + 1])
-    # Two spaces in a row end a piece, and so does one after the last token of a text.
     inner_padding = np.isin(points[sign], list(PADDING.encode())) & wordlike[sign - 1]
     inner_padding &= wordlike[sign + 1] & (letter[sign - 1] | letter[sign + 1])
 
@@ -126,14 +128,17 @@ def _oddities(points: np.ndarray, model: CharacterModel) -> np.ndarray:
     return np.concatenate([sign[beside_letter | inner_padding], repeat[odd_repeat]])
 
 
-def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Four readings for each written character, and their costs; impossible ones cost infinity."""
+def lattice(points: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Four readings for each written character, and their costs; impossible ones cost infinity.
+
+    A new lattice begins where ``opens`` is set, and the last character of each is never dropped.
+    """
     before, after = np.pad(points, (1, 0))[:-1], np.pad(points, (0, 1))[1:]
     letter, letter_before, letter_after = (
         symbols_of(some) != BOUNDARY for some in (points, before, after)
     )
     letters = _LETTERS_FOR.take(points, axis=0, mode="clip")
-    readings = np.column_stack([points, letters, np.full_like(points, _NOTHING)])
+    readings = np.column_stack([points, letters, np.full_like(points, NOTHING)])
 
     costs = np.full(readings.shape, np.inf)
     digit = (points >= ord("0")) & (points <= ord("9"))
@@ -144,6 +149,7 @@ def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     repeat = (letter | (letters[:, 0] > 0)) & (points == before)
     stretched = (points == after) | np.pad(repeat, (1, 0))[:-1]
     costs[repeat, 3] = np.where(stretched[repeat], _STRETCHING_COST, _DOUBLING_COST)
+    costs[np.roll(opens, -1), 3] = np.inf
     return readings, costs
 
 
@@ -153,10 +159,9 @@ def viterbi(
     """The reading of each character on the cheapest path; a new lattice begins where ``opens``.
 
     All lattices advance in step. Paths through one lattice that reach the same history are merged
-    into the cheapest, so the search is exact. The last character of a lattice is never dropped.
+    into the cheapest, so the search is exact.
     """
-    closes = np.append(opens[1:], True)[: len(opens)]
-    allowed = np.isfinite(costs) & ~(closes[:, None] & (readings == _NOTHING))
+    closes, allowed = np.roll(opens, -1), np.isfinite(costs)
     position = np.flatnonzero(opens)
     history, total = np.full(len(position), WORD_START, np.uint32), np.zeros(len(position))
     going, trail = np.arange(len(position)), []
@@ -166,7 +171,7 @@ def viterbi(
         position, history, total = position[parent], history[parent], total[parent]
         reading = readings[position, arc]
         total += costs[position, arc]
-        spoken = np.flatnonzero(reading != _NOTHING)
+        spoken = np.flatnonzero(reading != NOTHING)
         symbol = symbols_of(reading[spoken])
         total[spoken] += model.cost(history[spoken], symbol)
         history[spoken] = advance(history[spoken], symbol)

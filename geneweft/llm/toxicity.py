@@ -1,8 +1,9 @@
 """Scoring texts for toxicity after their disguises have been undone.
 
 Texts are restored by noisy-channel decoding (see ``deobfuscation``). The score is a noisy-OR over
-*cues*, which are words and character 5-grams of the restored text: each cue present makes the text
-toxic with its own learned chance. One insult therefore counts in a text of any length.
+*cues*: each cue present makes the text toxic with its own learned chance, so one insult counts in a
+text of any length. A cue is that one, two or three different tokens of the restored text begin with
+a certain stem. A stem that is harmless once can thus be telling when it recurs.
 """
 
 from __future__ import annotations
@@ -39,8 +40,11 @@ from geneweft.operators.partitioning import spread
 from geneweft.operators.reshape import quoted
 from geneweft.sources.scratch import materialize, release
 
-_GRAM = 5
-_FIT_STEPS = 150
+_SHORTEST_STEM = 3
+_MOST_TOKENS = 3
+# The low bits of a cue count its tokens; the others are the hash of its stem.
+_STEM_BITS = ~3
+_FIT_STEPS = 30
 # Every cue is taken to have occurred in this many more harmless texts. Cues that explain little
 # lose their weight to those that explain much.
 _DOUBT = 1.0
@@ -63,7 +67,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_cues: int = 2_000
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_cues: int = 2_000
     ) -> ToxicityModel:
         """Learn the character model from all ``docs``, and the cues from ``(doc_id, toxic)`` labels.
 
@@ -111,70 +115,63 @@ class ToxicityModel:
         return rows.mapInArrow(score, rows.drop("text").schema.add("score", DoubleType()))
 
 
-def _features(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The position and hash of each word, and each 5-gram of a word with its boundaries."""
+def _stems(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position and hash of each start of a word; the longest includes the word's end."""
     letter = symbols_of(points) != BOUNDARY
-    letters = np.pad(points * letter, (1, _GRAM)).astype(np.uint64)
-    grams = np.zeros(len(points), np.uint64)
-    for ahead in range(_GRAM):
-        grams += letters[ahead : ahead + len(points)]
-        grams *= GOLDEN
-    # A 5-gram is listed at its second character, and its inner three must be letters.
-    inner = np.flatnonzero(letter[:-2] & letter[1:-1] & letter[2:])
-    edges = np.flatnonzero(np.diff(letter, prepend=False, append=False))
-    words, lengths = edges[0::2], edges[1::2] - edges[0::2]
-    placed = ranges(np.ones_like(lengths), lengths) << 32 | points[letter]
-    whole = np.add.reduceat(mix(placed.view(np.uint64)), offsets_of(lengths)[:-1])
-    return np.append(inner, words), np.append(mix(grams[inner]), whole).view(np.int64)
-
-
-def _in_texts(
-    pieces: Pieces, piece: np.ndarray, feature: np.ndarray
+    edges = np.flatnonzero(np.diff(letter, prepend=False))
+    starts, lengths = edges[0::2], edges[1::2] - edges[0::2] + 1
+    position, length = ranges(starts, lengths), ranges(np.ones_like(lengths), lengths)
+    sums = offsets_of(mix((length << 32 | (points * letter)[position]).view(np.uint64)).view(np.int64))
+    hashes = sums[1:] - np.repeat(sums[offsets_of(lengths)[:-1]], lengths)
+    long_enough = length >= _SHORTEST_STEM
+    return position[long_enough], hashes[long_enough] & _STEM_BITS
+
+
+def _cues_in_texts(
+    pieces: Pieces, piece: np.ndarray, stems: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """From numbered features of pieces to the distinct ``(text, feature)`` pairs."""
-    feature = feature[np.argsort(piece, kind="stable")]
+    """From the stems of pieces, in order of the pieces, to the distinct ``(text, cue)`` pairs."""
+    coded = pa.array(stems).dictionary_encode()
     counts = np.bincount(piece, minlength=len(pieces.offsets) - 1)
     use = np.flatnonzero(counts[pieces.indices])
-    used = pieces.indices[use]
-    text = np.repeat(owners(pieces.text_offsets)[use], counts[used])
-    found = feature[ranges((np.cumsum(counts) - counts)[used], counts[used])]
-    pairs = sorted_distinct(text << 32 | found)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    uses = sorted_distinct(owners(pieces.text_offsets)[use] << 32 | pieces.indices[use])
+    text, used = uses >> 32, uses & 0xFFFFFFFF
+    stem = coded.indices.to_numpy()[ranges(offsets_of(counts)[used], counts[used])]
+    pairs = np.sort(np.repeat(text, counts[used]) << 32 | stem)
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    earlier = ranges(np.zeros_like(firsts), np.diff(firsts, append=len(pairs)))
+    pairs, earlier = pairs[earlier < _MOST_TOKENS], earlier[earlier < _MOST_TOKENS]
+    return pairs >> 32, coded.dictionary.to_numpy()[pairs & 0xFFFFFFFF] | earlier
 
 
 def _find_cues(
     pieces: Pieces, points: np.ndarray, offsets: np.ndarray, cues: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``(text, number of a cue)`` pairs, given the code points of the pieces."""
-    position, hashes = _features(points)
+    """The distinct ``(text, position among the cues)`` pairs, given the pieces' code points."""
+    position, stems = _stems(points)
     sieve = np.zeros(_SIEVE_SLOTS, bool)
-    sieve[cues & (_SIEVE_SLOTS - 1)] = True
-    likely = np.flatnonzero(sieve[hashes & (_SIEVE_SLOTS - 1)])
-    cue = np.minimum(np.searchsorted(cues, hashes[likely]), len(cues) - 1)
-    hit = cues[cue] == hashes[likely]
-    return _in_texts(pieces, np.searchsorted(offsets, position[likely[hit]], "right") - 1, cue[hit])
+    sieve[cues & _STEM_BITS & (_SIEVE_SLOTS - 1)] = True
+    likely = np.flatnonzero(sieve[stems & (_SIEVE_SLOTS - 1)])
+    piece = np.searchsorted(offsets, position[likely], "right") - 1
+    text, found = _cues_in_texts(pieces, piece, stems[likely])
+    known = np.isin(found, cues)
+    return text[known], np.searchsorted(cues, found[known])
 
 
 def _candidate_cues(
     examples: DataFrame, toxic_share: float, max_cues: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features most tied to toxic examples, ascending, and how many examples hold each."""
+    """The cues most tied to toxic examples, ascending, and how many examples hold each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, MEGABYTE):
+        for batch in bounded(batches, 2 * MEGABYTE):
             pieces = Pieces(batch["text"])
-            position, hashes = _features(pieces.points)
-            coded = pa.array(hashes).dictionary_encode()
-            piece = owners(pieces.offsets)[position]
-            text, feature = _in_texts(pieces, piece, coded.indices.to_numpy())
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-            yield pa.record_batch(
-                {
-                    "cue": coded.dictionary,
-                    "n_holding": np.bincount(feature, minlength=len(coded.dictionary)),
-                    "n_toxic": np.bincount(feature[toxic], minlength=len(coded.dictionary)),
-                }
-            )
+            position, stems = _stems(pieces.points)
+            text, cues = _cues_in_texts(pieces, owners(pieces.offsets)[position], stems)
+            cue, n_holding = np.unique(cues, return_counts=True)
+            in_toxic = np.sort(cues[batch["toxic"].to_numpy(zero_copy_only=False)[text]])
+            n_toxic = np.bincount(np.searchsorted(cue, in_toxic), minlength=len(cue))
+            yield pa.record_batch({"cue": cue, "n_holding": n_holding, "n_toxic": n_toxic})
 
     lift = F.try_divide(F.col("n_toxic") / (F.col("n_holding") + _DOUBT), F.lit(toxic_share))
     best = (
