@@ -91,4 +91,4 @@ class DomainClassifier:
 def _words(rows: DataFrame, key: str) -> DataFrame:
     """``(key, bucket)`` for each word; a text without words keeps a row without a bucket."""
     words = rows.select(key, F.explode_outer(F.split("text", r"\s+")).alias("word"))
-    return words.selectExpr(key, f"if(word = '', NULL, hash(word) & {_BUCKETS - 1}) AS bucket")
+    return words.selectExpr(key, f"if(word != '', hash(word) & {_BUCKETS - 1}, NULL) AS bucket")
