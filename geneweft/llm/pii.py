@@ -25,7 +25,7 @@ _NUMERIC = [kind.name for kind in KINDS if kind.numeric]
 _CASELESS = ["email", "ipv6", "family_name"]
 # The letter that turns a Russian family name into its feminine form.
 _FEMININE = "(?<=ов|ев|ин)а$"
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SPANS = "array<struct<start: bigint, end: bigint, kind: string>>"
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
@@ -126,7 +126,7 @@ def _reassemble(parts: DataFrame) -> DataFrame:
     """Join the parts of each document again; a group is never more than one document."""
     end = F.sum(F.length("piece")).over(Window.partitionBy("row").orderBy("position"))
     start = F.col("end") - F.length("written") - F.length("tail")
-    span = F.when(F.col("kind").isNotNull(), F.struct("kind", start.alias("start"), "end"))
+    span = F.when(F.col("kind").isNotNull(), F.struct(start.alias("start"), "end", "kind"))
     pieces = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
     return (
         parts.withColumn("piece", F.concat_ws("", "gap", "lead", "written", "tail"))
