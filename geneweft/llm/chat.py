@@ -52,8 +52,9 @@ def format_conversations(
     An event that is delivered twice counts once, and events that tie in ``seq`` are ordered by
     kind, role and text. Events of an unknown or null kind are skipped. A null text is empty, and
     long texts stay whole. A message has the last role given for it, or else the empty role. Null
-    numbers sort last, and events without ``conv_id`` form one conversation. A conversation with no
-    message left has no row, so an empty log gives an empty result. Other columns are ignored.
+    numbers sort last: messages without ``turn`` are a last part, and events without ``conv_id`` one
+    conversation. A conversation with no message left has no row, so an empty log gives an empty
+    result. Other columns are ignored.
     """
     log = events.select(
         *(F.col(name).cast("bigint") for name in _NUMBERS),

@@ -48,7 +48,8 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
     ]
     parts = format_conversations(log(spark, events))
     assert rows_of(parts["conv_id", "n_turns", "text", "loss_spans"]) == [
-        (None, 2, "<s>[ROLE]tool[/ROLE][/TURN][ROLE][/ROLE]ab[/TURN]", []),
+        (None, 1, "<s>[ROLE][/ROLE]ab[/TURN]", []),
+        (None, 1, "<s>[ROLE]tool[/ROLE][/TURN]", []),
         (1, 2, "<s>[INST]hello <\\/s>[/INST][REPLY]😀 ha ha</s>", [(34, 41)]),
     ]
 
