@@ -36,8 +36,7 @@ def find_roots(edges: DataFrame) -> DataFrame:
         contracted = materialize(
             join_both_ends(edges, parents, "node", ["src", "dst"])
             .where("src_root != dst_root")
-            .selectExpr("greatest(src_root, dst_root) AS src", "least(src_root, dst_root) AS dst")
-            .distinct()
+            .selectExpr("src_root AS src", "dst_root AS dst")
         )
         release(edges)
         edges = contracted
