@@ -17,11 +17,12 @@ from geneweft.llm.batches import mix
 
 # Shorter vectors are padded with zeros, which leaves their cosines as they are.
 _LEAST_DIMENSIONS = 48
-_MOST_WORDS_PER_BLOCK = 320
+# Few, long blocks cost more to score, but give filters that overlap less.
+_MOST_WORDS_PER_BLOCK = 2048
 # How many filters of one code a vector passes on average.
-_PASSES_PER_CODE = 4
+_PASSES_PER_CODE = 2
 # How many unrelated vectors a vector meets in a filter on average.
-_STRANGERS_PER_FILTER = 0.01
+_STRANGERS_PER_FILTER = 0.04
 # Caps much narrower than the angle between similar vectors would hardly ever hold both.
 _HIGHEST_SHARE_OF_THRESHOLD = 0.8
 _TRIAL_PAIRS = 2000

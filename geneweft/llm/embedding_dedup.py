@@ -20,7 +20,7 @@ from geneweft.operators.joins import join_lookup
 from geneweft.operators.partitioning import spread
 from geneweft.sources.scratch import materialize, materialize_numbered, release
 
-_VECTORS_PER_DECODE = 2048
+_VECTORS_PER_DECODE = 1024
 _USABLE = """
     forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))
     AND exists(embedding, x -> x != 0)
@@ -30,7 +30,7 @@ _USABLE = """
 def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.9,
-    recall: float = 0.999,
+    recall: float = 0.995,
     seed: int = 0,
     vectors_per_block: int = 512,
 ) -> DataFrame:
