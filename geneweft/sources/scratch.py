@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,6 @@ from geneweft.sources import files
 # disks until some later garbage collection.
 _DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_FOLDERS: WeakKeyDictionary[DataFrame, files.TransientFolder] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -50,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     with changed_settings(spark, _DISCARD_SHUFFLES):
         df.write.parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
-    _FOLDERS[stored] = folder
+    stored._transient_folder = folder
     return stored
 
 
@@ -62,4 +59,4 @@ def materialize_numbered(df: DataFrame, name: str) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned, once nothing will read them again."""
     for table in tables:
-        _FOLDERS.pop(table).remove()
+        vars(table).pop("_transient_folder").remove()
