@@ -5,12 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from geneweft.functions.origin import place_in_scan, source_file_name
-from geneweft.operators.lists import computed_once
+from geneweft.functions.origin import place_in_scan, source_file_name, source_file_path
+from geneweft.operators.lists import computed_once, sorted_list
 from geneweft.sources import files
 
 _TSV_OPTIONS = {
@@ -56,20 +56,47 @@ def read_delimited(spark: SparkSession, path: str, sep: str, names: Sequence[str
 
 def read_stanzas(spark: SparkSession, path: str) -> DataFrame:
     """Read OBO text as ``(stanza_id, stanza)``, one row per block between blank lines."""
-    # Files are cut at stanza headers, which works for any line ending and any run of blank
-    # lines. The cut takes the header's opening bracket, so that is put back.
-    pieces = spark.read.text(path, lineSep="\n[")
-    text = F.regexp_replace("value", r"^(\w+\])", "[$1")
+    # The cut takes the opening bracket of a header, so that is put back.
+    whole = F.regexp_replace("value", r"^(\w+\])", "[$1")
+    stanza = F.regexp_replace("stanza", r"\A\r?(\n|\z)|\r?\n\r?\z", "")
     # Carriage returns are line endings only where the first line has one; otherwise they are text.
-    has_crlf = F.col("value").rlike(r"\A[^\n]*\r(\n|\z)")
-    text = F.when(has_crlf, F.regexp_replace(text, r"\r(?=\n|\z)", "")).otherwise(text)
+    has_crlf = stanza.rlike(r"\A[^\n]*\r\n")
+    stanza = F.when(has_crlf, F.replace(stanza, F.lit("\r\n"), F.lit("\n"))).otherwise(stanza)
     return (
-        pieces.select(F.explode(F.split(F.btrim(text, F.lit("\n")), r"\n{2,}")).alias("stanza"))
+        _cut_after_blank_lines(spark, path)
+        .select(F.explode(F.split(whole, r"\r?\n[\r\n]*\n")).alias("stanza"))
+        .select(stanza.alias("stanza"))
         .where("stanza != ''")
         .select(place_in_scan().alias("stanza_id"), "stanza")
     )
 
 
+def _cut_after_blank_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text of the files, cut at each opening bracket that follows a blank line.
+
+    Tasks can safely split a file only at a mark that is the same for every line ending and cannot
+    overlap itself. They cut at each line that starts with a bracket, and pieces are joined again
+    where no blank line came between them.
+    """
+    pieces = spark.read.text(path, lineSep="\n[").select(
+        source_file_path().alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        place_in_scan().alias("place"),
+        "value",
+        F.col("value").rlike(r"\n\r?\z").cast("int").alias("closes"),
+    )
+    so_far = F.sum("closes").over(Window.partitionBy("file").orderBy("block")) - F.col("closes")
+    blocks = pieces.groupBy("file", "block").agg(F.sum("closes").alias("closes"))
+    in_block = F.sum("closes").over(Window.partitionBy("file", "block").orderBy("place"))
+    in_order = sorted_list(F.struct("block", "place", "value"))["value"]
+    return (
+        pieces.join(blocks.select("file", "block", so_far.alias("before")), ["file", "block"])
+        .withColumn("number", F.col("before") + in_block - F.col("closes"))
+        .groupBy("file", "number")
+        .agg(F.array_join(in_order, "\n[").alias("value"))
+    )
+
+
 def write_sorted_tsv(
     df: DataFrame,
     path: str,
