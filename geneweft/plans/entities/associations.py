@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from geneweft.functions.arrays import order_by_score, scale_scores
 from geneweft.operators.reshape import flat_table
 from geneweft.operators.weighting import inverse_frequency
-from geneweft.sources.tables import ASSOCIATIONS
+from geneweft.sources.jsonl import write_dataset
+from geneweft.sources.tables import ASSOCIATIONS, OPEN_ASSOCIATIONS, is_parquet
 
 # Associations that score below this are treated as noise.
 MIN_SCORE = 0.1
@@ -65,6 +67,38 @@ def leading_sources(associations: DataFrame, k: int = LEADING_SOURCES) -> DataFr
     return weighed.select("id", F.slice(best_first, 1, n_listed).alias("sources"))
 
 
+def source_scores(associations: DataFrame) -> DataFrame:
+    """``(id, target_id, disease_id, kind, name, score)`` for every score that is not null.
+
+    ``kind`` is datasource or datatype. Either group of scores may be a struct or a map.
+    """
+
+    def entries(kind: str) -> Column:
+        scores = F.col(f"harmonic_sum.{kind}s")
+        data_type = associations.select(scores).schema[0].dataType
+        if not isinstance(data_type, MapType):
+            values = (scores[name].try_cast("double") for name in data_type.names)
+            scores = F.map_from_arrays(F.lit(data_type.names), F.array(*values))
+        return F.struct(F.lit(kind).alias("kind"), scores.alias("scores"))
+
+    ends = F.col("target.id").alias("target_id"), F.col("disease.id").alias("disease_id")
+    kinds = F.inline(F.array(entries("datasource"), entries("datatype")))
+    return (
+        associations.select("id", *ends, kinds)
+        .selectExpr("* EXCEPT (scores)", "explode(scores) AS (name, score)")
+        .where("score IS NOT NULL")
+    )
+
+
+def write_source_scores(spark: SparkSession, associations: str, output: str) -> DataFrame:
+    """List the scores of an association dump, whatever data sources and types it holds.
+
+    They are read as maps, so that one pass keeps even a source that a single record has.
+    """
+    dump = OPEN_ASSOCIATIONS.read(spark, associations, infer_schema=is_parquet(associations))
+    return write_dataset(source_scores(dump), output)
+
+
 def direct_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored direct pairs of target and disease."""
     return direct_only(ASSOCIATIONS.load(spark, data_dir))
@@ -72,9 +106,9 @@ def direct_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_scores_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """All associations, direct or inherited, with overall, per-source and per-type scores."""
-    return flat_table(with_scores(ASSOCIATIONS.load(spark, data_dir)))
+    return flat_table(with_scores(ASSOCIATIONS.load(spark, data_dir, infer_schema=True)))
 
 
 def association_leading_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three data sources that say most about each association."""
-    return leading_sources(ASSOCIATIONS.load(spark, data_dir))
+    return leading_sources(ASSOCIATIONS.load(spark, data_dir, infer_schema=True))

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geneweft.functions.fingerprint import canonical_text, digest
-from geneweft.functions.origin import source_file_path
 from geneweft.operators.duplicates import with_copies
 from geneweft.sources import files
 from geneweft.sources.jsonl import read_dataset, write_split_datasets
-from geneweft.sources.scratch import scratch_path
-from geneweft.sources.tables import AUDITED_EVIDENCE
+from geneweft.sources.scratch import materialize, scratch_path
+from geneweft.sources.tables import AUDITED_EVIDENCE, is_parquet
 
 IDENTITY = "unique_association_fields"
 OUTCOMES = ("uniques", "duplicates")
@@ -28,14 +27,17 @@ def well_formed(evidence: DataFrame) -> DataFrame:
     return evidence.where("broken_line IS NULL").drop("broken_line")
 
 
-def audit_records(evidence: DataFrame) -> DataFrame:
+def audit_records(evidence: DataFrame, read_once: bool = False) -> DataFrame:
     """Every well-formed record with its fingerprint, ``outcome`` and number of ``copies``.
 
-    All copies of a duplicate are duplicates; none is singled out as the original.
+    All copies of a duplicate are duplicates; none is singled out as the original. The records are
+    needed twice, so input that is costly to parse should be ``read_once`` and stored.
     """
     records = with_fingerprints(well_formed(evidence)).withColumnsRenamed(
         {"sourceid": "data_source", "type": "data_type", "file_name": "basename"}
     )
+    if read_once:
+        records = materialize(records)
     return with_copies(records, "hash_digest").selectExpr(
         "*", "if(copies IS NULL, 'uniques', 'duplicates') AS outcome"
     )
@@ -47,9 +49,10 @@ def write_audit(spark: SparkSession, evidence: str, output: str) -> None:
     The schema is found from the data, so that records are written whole.
     """
     files.require_absent(spark, *(files.child(output, outcome) for outcome in OUTCOMES))
-    delivered = AUDITED_EVIDENCE.read(spark, evidence, infer_schema=True)
-    traced = delivered.withColumn("filename", source_file_path())
-    write_split_datasets(audit_records(traced), "outcome", OUTCOMES, output)
+    delivered = AUDITED_EVIDENCE.with_paths().read(spark, evidence, infer_schema=True)
+    traced = delivered.withColumnRenamed("file_path", "filename")
+    audited = audit_records(traced, read_once=not is_parquet(evidence))
+    write_split_datasets(audited, "outcome", OUTCOMES, output)
 
 
 def report_per_file(evidence: DataFrame) -> DataFrame:
@@ -59,20 +62,24 @@ def report_per_file(evidence: DataFrame) -> DataFrame:
     one file only. Counting those per identity leaves the rest to subtraction, so no total has to
     be joined back to the records.
     """
+    # Malformed lines are tallied without an identity, so that one pass serves both counts.
+    identity = F.when(F.isnull("broken_line"), F.col("hash_raw")).alias("identity")
+    tallies = materialize(with_fingerprints(evidence).groupBy(identity, "file_name").count())
     confined = (
-        with_fingerprints(well_formed(evidence))
-        .groupBy("hash_raw")
+        tallies.where("identity IS NOT NULL")
+        .groupBy("identity")
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("count").alias("copies"),
             F.min("file_name").alias("file_name"),
-            F.max("file_name").alias("last_file"),
+            F.count("*").alias("n_files"),
         )
-        .where("file_name = last_file")
+        .where("n_files = 1")
         .groupBy("file_name")
         .agg(F.expr("count_if(copies = 1) AS n_uniques"), F.sum("copies").alias("n_confined"))
     )
-    lines = evidence.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"), F.count("broken_line").alias("n_malformed")
+    lines = tallies.groupBy("file_name").agg(
+        F.sum("count").alias("n_lines"),
+        F.expr("sum(count) FILTER (WHERE identity IS NULL) AS n_malformed"),
     )
     return (
         lines.join(confined, "file_name", "left")

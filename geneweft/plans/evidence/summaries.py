@@ -12,7 +12,7 @@ from geneweft.operators.lists import sorted_list
 from geneweft.operators.pivot import category_scores, find_categories
 from geneweft.plans.entities.diseases import closure
 from geneweft.plans.evidence.records import PAIR, SOURCE_PREFIX, SOURCES, linking_facts
-from geneweft.sources.merge_table import MergeTable
+from geneweft.sources.merge_table import MergeTable, Receipt
 from geneweft.sources.tables import DISEASES, EVIDENCE
 
 
@@ -75,14 +75,14 @@ def evidence_tallies(spark: SparkSession, table: str) -> MergeTable:
     return MergeTable(spark, table, _add_tallies)
 
 
-def merge_evidence(evidence: DataFrame, table: str) -> bool:
-    """Add the rows of whole files to ``evidence_tallies``; return whether any file was new."""
+def merge_evidence(evidence: DataFrame, table: str) -> Receipt:
+    """Add the rows of whole files to ``evidence_tallies``, skipping files merged before."""
     return evidence_tallies(evidence.sparkSession, table).apply_files(evidence, _as_tallies)
 
 
-def merge_evidence_delivery(spark: SparkSession, delivery: str, table: str) -> bool:
+def merge_evidence_delivery(spark: SparkSession, delivery: str, table: str) -> Receipt:
     """Add one delivery of evidence files to the stored summaries; safe to run again."""
-    return merge_evidence(EVIDENCE.read(spark, delivery), table)
+    return merge_evidence(EVIDENCE.with_paths().read(spark, delivery), table)
 
 
 def read_summaries(spark: SparkSession, table: str) -> DataFrame:

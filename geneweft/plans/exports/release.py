@@ -84,9 +84,14 @@ def write_exports(
     if unknown := [name for name in datasets if name not in exports]:
         raise ValueError(f"no dataset {', '.join(unknown)}; there are: {', '.join(exports)}")
     files.require_absent(spark, *(files.child(output, name) for name in datasets))
+    needed = {table.name: table for name in datasets for table in exports[name].inputs}
+    loaded = {
+        name: table.load_for_reuse(spark, data_dir, infer_schema=not declared_only)
+        for name, table in needed.items()
+    }
     written = {}
     for name in datasets:
-        inputs = [table.load(spark, data_dir, not declared_only) for table in exports[name].inputs]
+        inputs = [loaded[table.name] for table in exports[name].inputs]
         written[name] = exports[name].write(inputs, files.child(output, name))
     return written
 

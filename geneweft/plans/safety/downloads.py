@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from geneweft.functions.text import plain_integer
 from geneweft.operators.reshape import flatten
 from geneweft.plans.safety.reports import REPORT_ID
-from geneweft.sources import schemas
-from geneweft.sources.jsonl import read_documents, write_dataset
-from geneweft.sources.merge_table import MergeTable
+from geneweft.sources import files, schemas
+from geneweft.sources.documents import read_documents
+from geneweft.sources.jsonl import read_dataset, write_dataset
+from geneweft.sources.merge_table import MergeTable, Receipt
 from geneweft.sources.tables import REPORTS
 
 
 def write_report_lines(spark: SparkSession, downloads: str, output: str) -> DataFrame:
     """Turn whole-file JSON downloads, in any folder tree, into one JSON line per report."""
-    return write_dataset(read_documents(spark, downloads, schemas.REPORTS), output)
+    files.require_absent(spark, output)
+    write_dataset(read_documents(spark, downloads, schemas.REPORTS), output)
+    return read_dataset(spark, output)
 
 
 def outline(reports: DataFrame) -> DataFrame:
@@ -53,15 +56,15 @@ def latest_reports(spark: SparkSession, table: str) -> MergeTable:
     return MergeTable(spark, table, newest_versions)
 
 
-def merge_reports(reports: DataFrame, table: str) -> bool:
-    """Merge the rows of whole files into ``latest_reports``; return whether any file was new."""
+def merge_reports(reports: DataFrame, table: str) -> Receipt:
+    """Merge the rows of whole files into ``latest_reports``, skipping files merged before."""
     stored = latest_reports(reports.sparkSession, table)
     return stored.apply_files(reports, lambda rows: rows.dropna(subset=REPORT_ID))
 
 
-def merge_report_delivery(spark: SparkSession, delivery: str, table: str) -> bool:
+def merge_report_delivery(spark: SparkSession, delivery: str, table: str) -> Receipt:
     """Merge one delivery of report files into the table of newest versions; safe to run again."""
-    return merge_reports(REPORTS.read(spark, delivery), table)
+    return merge_reports(REPORTS.with_paths().read(spark, delivery), table)
 
 
 def read_latest_reports(spark: SparkSession, table: str) -> DataFrame:

@@ -48,6 +48,17 @@ def build_session(
     return spark
 
 
+def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster, for a read that needs settings which no other job should see."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key) or key.startswith("fs."):
+            session.conf.set(key, value)
+    for key, value in values.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

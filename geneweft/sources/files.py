@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -96,6 +96,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+class Publisher:
+    """Publishes folders, and can withdraw the ones that it has published, but no others."""
+
+    def __init__(self):
+        self._published: set[str] = set()
+
+    @contextmanager
+    def publishing(self, spark: SparkSession, path: str) -> Iterator[str]:
+        with publishing(spark, path) as pending:
+            yield pending
+        self._published.add(path)
+
+    def withdraw(self, spark: SparkSession, paths: Iterable[str]) -> None:
+        for path in self._published.intersection(paths):
+            system, target = _resolve(spark, path)
+            system.delete(target, True)
+            self._published.remove(path)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden sibling of ``path`` to write into, and rename it once the block succeeds.

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from geneweft.functions.origin import source_file_name
+from geneweft.operators.lists import computed_once
+from geneweft.session import side_session
 from geneweft.sources import files
 
 # Spark's readers skip names that start with an underscore, so schemas can sit beside the data.
@@ -32,21 +33,43 @@ def read_jsonl(
     return spark.read.json(path, schema=schema, mode=mode, recursiveFileLookup=True)
 
 
-def read_documents(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
-    """One row per element of the ``results`` array of each whole-file JSON document.
+def find_schema(spark: SparkSession, path: str) -> StructType:
+    """The fields that any well-formed line fills, even those whose names differ only in case."""
+    reader = side_session(spark, {"spark.sql.caseSensitive": "true"}).read
+    options = {"mode": "DROPMALFORMED", "dropFieldIfAllNull": True, "recursiveFileLookup": True}
+    return reader.json(path, **options).schema
 
-    ``file_name`` is the name that the document gives itself in ``meta``, or else the name of its
-    file. A JSON document cannot be split, so the work is spread over tasks file by file.
+
+def parse_lines(
+    lines: DataFrame, schema: StructType, spellings: Mapping[str, str], lenient: bool = False
+) -> DataFrame:
+    """Replace the JSON text in the column ``value`` by the fields of ``schema``; blank lines go.
+
+    Each record may name a field in the other way that ``spellings`` gives. If ``lenient``, a line
+    that is not one JSON object stays, with its text in ``broken_line``. That is decided from the
+    text alone, so every reader of the result agrees on it whichever fields it looks at.
     """
-    documents = spark.read.json(
-        path,
-        schema=f"meta struct<file_name: string>, results array<struct<{record_schema}>>",
-        multiLine=True,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-    )
-    named = documents.withColumn("file_name", F.coalesce("meta.file_name", source_file_name()))
-    return named.select(F.inline("results"), "file_name")
+    others = [StructField(other, schema[name].dataType) for name, other in spellings.items()]
+    as_written = StructType(schema.fields + others)
+    # Spark cannot refer to fields whose names differ only in case, so they are numbered.
+    numbered = StructType([StructField(str(n), f.dataType) for n, f in enumerate(as_written)])
+
+    lines, line = lines.where(F.col("value").rlike(r"\S")), F.col("value")
+    kept = [name for name in lines.columns if name != "value"]
+    if lenient:
+        bare = F.btrim(line, F.lit(" \t\r"))
+        alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
+        lines = computed_once(lines, "_whole", bare.startswith("{") & bare.endswith("}") & alone)
+        line = F.when(F.col("_whole"), line)
+    options = {"mode": "PERMISSIVE" if lenient else "FAILFAST", "allowUnquotedControlChars": "true"}
+    records = computed_once(lines, "_record", F.from_json(line, as_written, options).cast(numbered))
+
+    written = {name: F.col("_record")[str(n)] for n, name in enumerate(as_written.names)}
+    fields = {name: written[name] for name in schema.names}
+    fields |= {name: F.coalesce(written[name], written[other]) for name, other in spellings.items()}
+    if lenient:
+        fields["broken_line"] = F.when(~F.col("_whole"), F.col("value"))
+    return records.select(*(value.alias(name) for name, value in fields.items()), *kept)
 
 
 def write_dataset(

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geneweft.operators.joins import join_lookup
 from geneweft.sources import files
@@ -15,6 +16,20 @@ from geneweft.sources.scratch import materialize
 MAX_CHANGE_FOLDERS = 16
 MAX_CHANGE_SHARE = 0.5
 
+_FILE = ("file_name", "file_path")
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """What became of the files of a delivery. It is true if any of them was new."""
+
+    n_merged: int
+    # The ``(file_name, file_path)`` of those that had been merged before.
+    skipped: DataFrame
+
+    def __bool__(self) -> bool:
+        return self.n_merged > 0
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -25,12 +40,13 @@ class MergeTable:
     merged rows, and the whole table is rewritten only when the changes have piled up.
 
     Every folder appears by one rename, so a stopped merge leaves the table as it was. There must
-    be one writer at a time. Folders are never removed; see ``superseded``.
+    be one writer at a time. See ``superseded`` and ``expire_own_copies`` for old folders.
     """
 
     spark: SparkSession
     path: str
     merge: Callable[[DataFrame], DataFrame]
+    _publisher: files.Publisher = field(default_factory=files.Publisher, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
@@ -41,14 +57,24 @@ class MergeTable:
         return rows if len(live) == 1 else self.merge(rows)
 
     def applied_files(self) -> DataFrame:
-        """The ``file_name`` of every file that ``apply_files`` has taken."""
-        return self._read(self._live(), "files")
+        """The ``(file_name, file_path)`` of every file that ``apply_files`` has taken."""
+        folders = (files.child(self.path, name, "files") for name in self._live())
+        return self.spark.read.schema("file_name string, file_path string").parquet(*folders)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the operator's retention policy."""
         live = self._live()
         return [files.child(self.path, name) for name in self._folders() if name not in live]
 
+    def expire_own_copies(self) -> None:
+        """Remove the superseded folders that this object wrote, so that a stream does not pile up.
+
+        The full copy before the current one stays with its changes, for readers still at work.
+        """
+        older = self.superseded()
+        previous = max((i for i, path in enumerate(older) if path.endswith("-full")), default=0)
+        self._publisher.withdraw(self.spark, older[:previous])
+
     def apply_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge a stream's batch unless it is a replay; return whether it was merged."""
         if batch_id < self._next_number():
@@ -56,20 +82,28 @@ class MergeTable:
         self._commit(batch_id, rows)
         return True
 
-    def apply_files(self, delivery: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge the files of a delivery that are new; return whether there were any.
+    def apply_files(
+        self, delivery: DataFrame, prepare: Callable[[DataFrame], DataFrame]
+    ) -> Receipt:
+        """Merge the files of a delivery that are new.
 
-        ``prepare`` turns delivered rows into rows of the table. The names of the files are
+        A file is known by its ``file_name`` and ``file_path``, or by its name alone if it was merged
+        without a path. ``prepare`` turns delivered rows into rows of the table. The list of files is
         stored in the same folder as their rows, so neither can be there without the other.
         """
-        names = delivery.select("file_name").distinct()
+        if "file_path" not in delivery.columns:
+            delivery = delivery.withColumn("file_path", F.lit(None).cast("string"))
+        offered = new = materialize(delivery.select(*_FILE).distinct())
         if self._live():
-            names = materialize(names.join(self.applied_files(), "file_name", "left_anti"))
-            if names.isEmpty():
-                return False
-            delivery = join_lookup(delivery, names, "file_name", "left_semi")
-        self._commit(self._next_number(), prepare(delivery), names)
-        return True
+            same = F.expr("file_name = name AND (path IS NULL OR file_path = path)")
+            new = offered.join(self.applied_files().toDF("name", "path"), same, "left_anti")
+            new = materialize(new)
+        receipt = Receipt(new.count(), offered.subtract(new))
+        if receipt:
+            file = F.struct(*_FILE).alias("_file")
+            rows = join_lookup(delivery.select("*", file), new.select(file), "_file", "left_semi")
+            self._commit(self._next_number(), prepare(rows.drop("_file", "file_path")), new)
+        return receipt
 
     def _commit(self, number: int, rows: DataFrame, names: DataFrame | None = None) -> None:
         live = self._live()
@@ -77,9 +111,9 @@ class MergeTable:
         if full and live:
             rows = rows.unionByName(self._read(live, "rows"))
             if names is not None:
-                names = names.unionByName(self._read(live, "files"))
+                names = names.unionByName(self.applied_files())
         folder = files.child(self.path, f"{number:010d}-{'full' if full else 'change'}")
-        with files.publishing(self.spark, folder) as pending:
+        with self._publisher.publishing(self.spark, folder) as pending:
             self.merge(rows).write.parquet(files.child(pending, "rows"))
             if names is not None:
                 names.write.parquet(files.child(pending, "files"))

@@ -45,7 +45,11 @@ DISEASES = """
     path_codes array<array<string>>
 """
 
-ASSOCIATIONS = """
+_ASSOCIATION_ENDS = """
+    target struct<id: string, gene_info: struct<symbol: string>>,
+    disease struct<id: string, efo_info: struct<label: string>>
+"""
+ASSOCIATIONS = f"""
     id string, is_direct boolean,
     harmonic_sum struct<
         overall: double,
@@ -55,8 +59,13 @@ ASSOCIATIONS = """
         datatypes: struct<
             literature: double, known_drug: double, genetic_association: double,
             animal_model: double, rna_expression: double>>,
-    target struct<id: string, gene_info: struct<symbol: string>>,
-    disease struct<id: string, efo_info: struct<label: string>>
+    {_ASSOCIATION_ENDS}
+"""
+OPEN_ASSOCIATIONS = f"""
+    id string, is_direct boolean,
+    harmonic_sum struct<
+        overall: double, datasources: map<string, double>, datatypes: map<string, double>>,
+    {_ASSOCIATION_ENDS}
 """
 
 _EVIDENCE_CONTENT = """

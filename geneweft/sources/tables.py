@@ -11,17 +11,16 @@ from dataclasses import dataclass, field, replace
 from fnmatch import fnmatchcase
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
-from geneweft.functions.origin import source_file_name
+from geneweft.functions.origin import source_file_name, source_file_path
 from geneweft.operators.reshape import quoted
 from geneweft.sources import files, schemas, text
-from geneweft.sources.jsonl import read_jsonl
-
-# How many lines are looked at to learn how a dump spells its field names.
-_SPELLING_PROBE_LINES = 100
+from geneweft.sources.jsonl import find_schema, parse_lines, read_jsonl
+from geneweft.sources.scratch import materialize
 
 
 def is_parquet(path: str) -> bool:
@@ -34,7 +33,7 @@ class Table:
 
     name: str
     schema: str | None
-    # Column name -> the other spelling that some dumps use for it.
+    # Column name -> the other spelling that any record may use for it.
     spellings: Mapping[str, str] = field(default_factory=dict, kw_only=True)
     # A pattern for the name that the dump has when nobody has renamed it.
     delivered_as: str = field(default="", kw_only=True)
@@ -63,34 +62,29 @@ class Table:
             return spark.read.load(path, "parquet", None if infer_schema else self.schema)
         return self._read_delivered(spark, path, infer_schema)
 
+    def load_for_reuse(self, spark: SparkSession, folder: str, infer_schema: bool) -> DataFrame:
+        """Like ``load``, for a job that scans the table several times: text is parsed only once."""
+        path = self.locate(spark, folder)
+        rows = self.read(spark, path, infer_schema)
+        return rows if is_parquet(path) else materialize(rows)
+
     def _read_delivered(self, spark: SparkSession, path: str, infer_schema: bool) -> DataFrame:
         schema = self._schema_of(spark, path, infer_schema)
-        return self._respelled(read_jsonl(spark, path, schema))
-
-    def _schema_of(self, spark: SparkSession, path: str, infer: bool) -> StructType | str | None:
-        """The declared fields and, if ``infer`` is set, all others that the dump holds."""
-        declared = self._as_spelled(spark, path)
-        if declared is None or not infer:
-            return declared
-        found = spark.read.json(
-            path, mode="DROPMALFORMED", dropFieldIfAllNull=True, recursiveFileLookup=True
-        )
-        return schemas.widened(StructType.fromDDL(declared), found.schema)
-
-    def _as_spelled(self, spark: SparkSession, path: str) -> str | None:
-        """The declared schema with the field names that the dump at ``path`` uses."""
-        schema = self.json_schema or self.schema
-        if schema is None or not self.spellings:
-            return schema
-        lines = spark.read.text(path, recursiveFileLookup=True).head(_SPELLING_PROBE_LINES)
-        for name, other in self.spellings.items():
-            if any(f'"{other}"' in line.value for line in lines):
-                schema = schema.replace(name, f"`{other}`", 1)
+        if not self.spellings:
+            return read_jsonl(spark, path, schema)
+        return parse_lines(spark.read.text(path, recursiveFileLookup=True), schema, self.spellings)
+
+    def _schema_of(self, spark: SparkSession, path: str, infer: bool) -> StructType | None:
+        """The declared fields and, if ``infer`` is set, all others that any line holds."""
+        if self.schema is None:
+            return None
+        schema = StructType.fromDDL(self.json_schema or self.schema)
+        usual = {other: name for name, other in self.spellings.items()}
+        for found in find_schema(spark, path) if infer else ():
+            respelled = StructField(usual.get(found.name, found.name), found.dataType)
+            schema = schemas.widened(schema, StructType([respelled]))
         return schema
 
-    def _respelled(self, df: DataFrame) -> DataFrame:
-        return df.withColumnsRenamed({other: name for name, other in self.spellings.items()})
-
 
 @dataclass(frozen=True)
 class TextTable(Table):
@@ -107,41 +101,59 @@ class Feed(Table):
     """A table that outside providers deliver file by file, and that can be read as a stream.
 
     Every row has a ``file_name``: the one recorded in the row, or else the file it was read from.
-    A ``lenient`` feed keeps a malformed line as a row with its text in ``broken_line`` and nulls
-    in the record's columns; in any other feed such a line fails the job.
+    A ``lenient`` feed keeps a line that is no JSON object as a row with its text in ``broken_line``
+    and nulls in the record's columns, and reads a field of the wrong type as null. In any other
+    feed either fails the job.
     """
 
     lenient: bool = False
+    # Whether rows also have a ``file_path``, found like their ``file_name``.
+    has_paths: bool = False
+
+    def with_paths(self) -> Feed:
+        """The same feed with ``file_path``, which tells apart files that have the same name."""
+        return replace(
+            self,
+            schema=f"{self.schema}, file_path string",
+            json_schema=self.json_schema and f"{self.json_schema}, file_path string",
+            has_paths=True,
+        )
+
+    def read(self, spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+        if not is_parquet(path):
+            return self._scan(spark.read, path, self._schema_of(spark, path, infer_schema))
+        rows = super().read(spark, path, infer_schema)
+        if self.has_paths:
+            recorded = [name for name in rows.columns if name == "file_path"]
+            rows = rows.withColumn("file_path", F.coalesce(*recorded, source_file_path()))
+        return rows
 
     def stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The rows of the JSON-lines files that arrive in ``folder``."""
-        reader = spark.readStream.schema(self._as_spelled(spark, folder))
+        reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_origin(reader.json(folder, **self._json_options()))
+        return self._scan(reader, folder, self._schema_of(spark, folder, infer=False))
 
-    def _read_delivered(self, spark: SparkSession, path: str, infer_schema: bool) -> DataFrame:
-        schema = self._schema_of(spark, path, infer_schema)
-        return self._with_origin(spark.read.json(path, schema=schema, **self._json_options()))
-
-    def _json_options(self) -> dict[str, object]:
-        return {
-            "recursiveFileLookup": True,
-            "mode": "PERMISSIVE" if self.lenient else "FAILFAST",
-            "columnNameOfCorruptRecord": "broken_line",
-        }
-
-    def _with_origin(self, rows: DataFrame) -> DataFrame:
-        origin = ["file_name", "broken_line"] if self.lenient else ["file_name"]
-        record = [name for name in rows.columns if name not in origin]
-        rows = rows.withColumn("file_name", F.coalesce("file_name", source_file_name()))
-        if self.lenient:
-            # The parser keeps the fields that it managed to read before a line broke off.
-            whole = F.col("broken_line").isNull()
-            rows = rows.withColumns({name: F.when(whole, F.col(quoted(name))) for name in record})
-        return self._respelled(rows.select(*map(quoted, record + origin)))
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+    ) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", True)
+        source = {"_file_name": source_file_name(), "_file_path": source_file_path()}
+        if self.lenient or self.spellings:
+            lines = reader.text(path).withColumns(source)
+            rows = parse_lines(lines, schema, self.spellings, self.lenient)
+        else:
+            rows = reader.json(path, schema=schema, mode="FAILFAST").withColumns(source)
+        origin = ["file_name", "file_path"] if self.has_paths else ["file_name"]
+        notes = ["broken_line"] if self.lenient else []
+        return rows.select(
+            *(quoted(name) for name in schema.names if name not in origin + notes),
+            *(F.coalesce(name, f"_{name}").alias(name) for name in origin),
+            *notes,
+        )
 
 
 REPORTS = Feed("adverse_reports", f"{schemas.REPORTS}, file_name string")
@@ -166,6 +178,8 @@ ASSOCIATIONS = Table(
     spellings={"harmonic_sum": "harmonic-sum"},
     delivered_as="*association-data.json*",
 )
+# The same, but with the scores of whichever sources and types each record happens to have.
+OPEN_ASSOCIATIONS = replace(ASSOCIATIONS, json_schema=schemas.OPEN_ASSOCIATIONS)
 INTERACTIONS = Table(
     "interactions",
     schemas.INTERACTIONS,
@@ -178,6 +192,8 @@ INTERACTIONS = Table(
 VARIANTS = Table("genome_variants", schemas.VARIANTS)
 TRIPLES = Table("triples", schemas.TRIPLES)
 VECTORS = Table("embeddings", None)
+SAVED_MODEL = Table("saved_model", None)
+MODEL_LOOKUPS = Table("model_lookups", "lookup_id bigint, item string")
 BLOCKED_REACTIONS = TextTable(
     "blocked_reactions", "reactions string", partial(text.read_term_list, column="reactions")
 )

@@ -53,6 +53,7 @@ def merging_into(table: MergeTable) -> Callable[[DataFrame, int], None]:
         if not table.apply_batch(rows, batch_id):
             # Spark saves a batch's state only if the batch is read to its end.
             rows.write.format("noop").mode("append").save()
+        table.expire_own_copies()
 
     return take_batch
 

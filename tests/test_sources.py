@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from itertools import chain, islice, repeat
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from geneweft.plans.entities.associations import direct_only
+from geneweft.plans.entities import associations
 from geneweft.sources import files, jsonl, scratch, tables, text
+from geneweft.sources.documents import array_elements
 from tests.comparison import rows_of
 from tests.records import association, evidence
 from tests.releases import write_lines
@@ -29,14 +31,32 @@ def test_json_lines_come_from_files_folders_and_patterns(spark, tmp_path, infer_
         assert rows_of(rows.select("target.id")) == [(f"G{number}",) for number in wanted]
 
 
-def test_other_spellings_of_field_names_are_understood(spark, tmp_path):
-    line = json.dumps(association("G", "S", "D", 0.5)).replace("harmonic_sum", "harmonic-sum")
-    rows = tables.ASSOCIATIONS.read(spark, write_lines(tmp_path / "a.json", [line]))
-    assert direct_only(rows).first().score == 0.5
-    line = json.dumps(evidence("e", "G", "D")).replace("sourceid", "sourceID")
-    for infer_schema in (False, True):
-        rows = tables.EVIDENCE.read(spark, write_lines(tmp_path / "e.json", [line]), infer_schema)
-        assert rows.first().sourceid == "text-mining"
+@pytest.mark.parametrize("infer_schema", [False, True])
+def test_each_record_may_spell_its_fields_either_way(spark, tmp_path, infer_schema):
+    # The first record of each dump holds the other spelling as a mere value.
+    cases = [
+        (tables.ASSOCIATIONS, association("harmonic-sum", "S", "D", 0.5), "harmonic_sum.overall"),
+        (tables.EVIDENCE, evidence("sourceID", "G", "D"), "sourceid"),
+        (tables.INTERACTIONS, {"interactora_uniprot_name": "interactorA_uniprot_name"}, None),
+    ]
+    for table, record, path in cases:
+        name, other = next(iter(table.spellings.items()))
+        respelled = {other if key == name else key: value for key, value in record.items()}
+        dump = write_lines(tmp_path / table.name, [record] * 200 + [respelled] * 150)
+        assert table.read(spark, dump, infer_schema).select(F.count(path or name)).first()[0] == 350
+
+
+def test_a_source_that_one_late_record_adds_keeps_its_scores(spark, tmp_path):
+    usual = {**association("G", "S", "D", 0.5), "id": "1"}
+    usual["harmonic_sum"]["datatypes"] = {"literature": 0.0, "known_drug": None}
+    later = {"id": "2", "harmonic-sum": {"datasources": {"panel-x": 1}}}
+    dump = write_lines(tmp_path / "associations.json", [usual, *[{"id": "3"}] * 200, later])
+    assert rows_of(associations.write_source_scores(spark, dump, str(tmp_path / "out"))) == [
+        ("1", "G", "D", "datatype", "literature", 0.0),
+        ("2", None, None, "datasource", "panel-x", 1.0),
+    ]
+    flat = associations.association_scores_flat(spark, str(tmp_path))
+    assert rows_of(flat.select("score_datasource__panel_x").dropna()) == [(1,)]
 
 
 def test_an_inferred_schema_adds_to_the_declared_one(spark, tmp_path):
@@ -54,13 +74,28 @@ def test_malformed_lines_fail_unless_they_may_be_dropped(spark, tmp_path):
 
 
 def test_a_lenient_feed_keeps_broken_lines_and_their_file(spark, tmp_path):
-    # Made-up damage: a line that breaks off, and one with a field of the wrong type.
-    broken = ['{"id": "cut", "target": {"id', '{"id": "typed", "scores": 3}']
-    write_lines(tmp_path / "one +1.json", [{"id": "whole"}, *broken])
-    rows = tables.EVIDENCE.read(spark, str(tmp_path)).collect()
-    assert [row.id for row in rows] == ["whole", None, None]
-    assert [row.broken_line for row in rows] == [None, *broken]
-    assert {row.file_name for row in rows} == {"one +1.json"}
+    # Made-up damage: lines that are not one JSON object, and a field of the wrong type.
+    broken = ['{"id": "cut", "target": {"id', '[{"id": "1"}]', '{"id": "1"}, {"id": "2"}', "7"]
+    write_lines(tmp_path / "one +1.json", [{"id": "whole"}, {"scores": 3, "id": "typed"}, "", *broken])
+    rows = tables.EVIDENCE.read(spark, str(tmp_path))
+    assert [row.id for row in rows.collect()] == ["whole", "typed", None, None, None, None]
+    assert [row[0] for row in rows.select("broken_line").collect()] == [None, None, *broken]
+    assert rows_of(rows.select("file_name").distinct()) == [("one +1.json",)]
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_a_document_gives_the_same_records_in_chunks_of_any_size(size):
+    results = [{"text": 'a "], {" \\'}, {}, 12.5e3, None, {"results": [1]}]
+    document = json.dumps({"meta": {"results": [0]}, "results": results, "n": 10.25}, indent=1)
+    chunks = [document[at : at + size] for at in range(0, len(document), size)]
+    assert list(map(json.loads, array_elements(chunks, "results"))) == results
+    with pytest.raises(ValueError):
+        list(array_elements([document[:-20]], "results"))
+
+
+def test_records_come_before_the_document_has_been_read():
+    endless = chain(['{"results": ['], repeat('{"n": 1}, '))
+    assert list(islice(array_elements(endless, "results"), 3)) == ['{"n": 1}'] * 3
 
 
 def test_a_dump_is_found_under_its_delivered_name(spark, tmp_path):
@@ -77,11 +112,12 @@ def test_delimited_text_drops_lines_of_another_width(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_stanzas_are_whole_however_the_file_is_split(spark, tmp_path, settings, line_end):
-    stanzas = ["format-version: 1", *(f"[Term]\nid: T{n}\ndef: x [a]" for n in range(30)), "stray"]
+    terms = (f"[Term]\nid: T{n}\ndef: x\n[PMID:1] text\n[Term]\nis_obsolete: true" for n in range(30))
+    stanzas = ["format-version: 1", *terms, "stray"]
     content = "".join(stanza + "\n" * (2 + n % 3) for n, stanza in enumerate(stanzas))
-    (tmp_path / "a.obo").write_bytes(content.replace("\n", line_end).encode())
+    (tmp_path / "a b.obo").write_bytes(content.replace("\n", line_end).encode())
     with settings({"spark.sql.files.maxPartitionBytes": "37"}):
-        found = text.read_stanzas(spark, str(tmp_path / "a.obo")).collect()
+        found = text.read_stanzas(spark, str(tmp_path / "a b.obo")).collect()
     assert sorted(row.stanza for row in found) == sorted(stanzas)
     assert len({row.stanza_id for row in found}) == len(stanzas)
 
@@ -135,6 +171,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path, settings):
     assert sum(pq.read_metadata(p).num_rows for p in Path(tmp_path).rglob("part-*.parquet")) == 3
 
 
+def test_a_released_table_frees_its_own_files_only(spark):
+    spent, needed = (scratch.materialize(spark.range(3)) for _ in range(2))
+    scratch.release(spent)
+    assert not files.exists(spark, spent.inputFiles()[0]) and needed.count() == 3
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(*needed.inputFiles()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
