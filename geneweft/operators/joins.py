@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geneweft.sources.scratch import materialize
+
 PARTNERS_PER_SLICE = 256
-# Bounds the broadcast list of crowded keys. Keys beyond it are joined whole, with the same result.
-MAX_SLICED_KEYS = 100_000
+# Over how many tasks a stream's rows of one key are spread.
+STREAM_SALTS = 16
 
 
 def as_list(names: str | Sequence[str]) -> list[str]:
@@ -28,6 +30,9 @@ def join_lookup(
     the key's hash to the join keys rules out both cases. It also makes the sort cheaper, because
     identifiers tend to share a long prefix.
 
+    Spark does not adapt the plan of a stateful stream. A stream's rows are therefore salted by their
+    content, and the lookup is repeated for each salt.
+
     The columns of ``rows`` keep their order, and those of ``lookup`` follow.
     """
     keys = as_list(on)
@@ -35,9 +40,12 @@ def join_lookup(
         # Equal values of different types would hash differently and silently fail to match.
         if dict(rows.dtypes)[key] != dict(lookup.dtypes)[key]:
             raise TypeError(f"the join key {key} has a different type on each side")
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
+    row_hash = lookup_hash = F.xxhash64(*keys)
+    if rows.isStreaming:
+        row_hash = F.xxhash64(*keys, F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
+        lookup_hash = F.explode(F.array(*(F.xxhash64(*keys, F.lit(n)) for n in range(STREAM_SALTS))))
+    joined = rows.withColumn("_key_hash", row_hash).join(
+        lookup.withColumn("_key_hash", lookup_hash), ["_key_hash", *keys], how
     )
     added = [name for name in joined.columns[1:] if name not in rows.columns]
     return joined.selectExpr(*(f"`{name}`" for name in rows.columns + added))
@@ -56,18 +64,16 @@ def join_fanout(
     the row, so a task that is run again sends every row to the same place.
     """
     keys = as_list(on)
-    crowded = F.broadcast(
+    crowded = materialize(
         partners.groupBy(*keys)
         .agg(F.ceil(F.count("*") / partners_per_slice).alias("_slices"))
         .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_SLICED_KEYS)
     )
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = partners.join(crowded, keys, "left").select(
+    sliced = join_lookup(partners, crowded, keys, "left").select(
         *partners.columns, F.pmod(F.xxhash64(*partners.columns), slices).alias("_slice")
     )
-    copies = rows.join(crowded, keys, "left").select(
+    copies = join_lookup(rows, crowded, keys, "left").select(
         *rows.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return join_lookup(copies, sliced, [*keys, "_slice"]).drop("_slice")

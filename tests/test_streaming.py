@@ -1,11 +1,16 @@
 """Streams give the one-pass result, through late rows, restarts and replayed batches."""
 
 import datetime
+from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from geneweft.operators.joins import join_lookup
 from geneweft.queries import sql_definition
 from geneweft.sources.tables import BLOCKED_REACTIONS, DRUGS
 from geneweft.streaming import evidence as evidence_streams
 from geneweft.streaming import reports as report_streams
+from geneweft.streaming.batches import start
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.records import disease, drug, evidence, gene, report
 from tests.releases import read_rows, write_lines
@@ -96,3 +101,33 @@ def test_enrichment_appends_once_and_gives_reasons(spark, tmp_path):
         ("b", "unknown_disease", None, "d"),
         ("b", "unknown_target", None, "D"),
     ]
+
+
+def test_a_stream_started_on_an_empty_inbox_understands_either_spelling(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    genes = write_lines(tmp_path / "genes.json", [gene("G", "SYMBOL")])
+    diseases = write_lines(tmp_path / "diseases.json", [disease("D", "label", None)])
+    paths = str(tmp_path / "inbox"), genes, diseases, str(tmp_path / "out")
+    stream = evidence_streams.follow_enrichment(spark, *paths, interval="100 milliseconds")
+    try:
+        records = [evidence("1", "G", "D"), evidence("2", "G", "D", sourceid=None, sourceID="late")]
+        Path(write_lines(tmp_path / "a", records)).rename(tmp_path / "inbox" / "a")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    accepted = evidence_streams.accepted_evidence(spark, paths[-1])
+    assert rows_of(accepted["evs_id", "datasource"]) == [("1", "text-mining"), ("2", "late")]
+
+
+def test_a_hot_key_of_a_stateful_stream_is_spread_over_tasks(spark, tmp_path, settings):
+    write_lines(tmp_path / "inbox" / "a", [{"name": "hot", "n": n} for n in range(400)])
+    rows = spark.readStream.json(str(tmp_path / "inbox"), "name string, n int")
+    joined = join_lookup(rows, spark.sql("SELECT explode(array('hot', 'cold')) AS name"), "name")
+    per_task, loads = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count(), []
+
+    def take_batch(counts, batch_id):
+        loads.extend(row["count"] for row in counts.collect())
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        start(per_task, take_batch, str(tmp_path / "out"), None, "complete").awaitTermination()
+    assert sum(loads) == 400 and max(loads) < 200
