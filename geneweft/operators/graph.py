@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geneweft.operators.joins import join_both_ends, join_fanout, join_lookup
 from geneweft.operators.partitioning import spread
-from geneweft.sources.scratch import materialize
+from geneweft.sources.scratch import materialize, release
 
 # Arrow batches (of 10,000 edges by default) that a task holds at a time.
 _BATCHES_PER_STAR_SEARCH = 100
@@ -74,8 +74,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Todor, "In-database connected component analysis", ICDE 2020).
     """
     # This brings each node's edges together, except that it splits those of a hub.
-    edges, merges = edges.hint("rebalance", "src"), []
+    edges, merges, spent = edges.hint("rebalance", "src"), [], []
     while not (stars := materialize(_local_stars(edges, draw=len(merges)))).isEmpty():
+        release(*spent)
+        spent = [stars]
         own, offered = (_ticket(end, draw=len(merges)) for end in ("src", "dst"))
         leaders = materialize(
             both_directions(stars)
@@ -98,6 +100,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", "coalesce(last, leader) AS leader"
         )
     final = materialize(final)
+    release(stars, *spent, *merges)
     named = final.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -143,25 +146,31 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, hops, nearest)`` for every node that undirected ``edges`` connect to a source.
 
     ``nearest`` is the least of the sources at that distance. Only nodes that improved in one step
-    make offers in the next, and unbranched chains are crossed in a single step.
+    make offers in the next, and unbranched chains are crossed in a single step. A step stores only
+    the nodes that it improved, and the best of all steps is taken at the end.
     """
-    best = materialize(
-        sources.distinct().selectExpr("node", "0 AS hops", "node AS nearest", "true AS improved")
-    )
-    links = _links_to_junctions(materialize(symmetrize(edges.where("src != dst"))), best)
-    while not (improved := best.where("improved")).isEmpty():
-        offers = join_lookup(links, improved.withColumnRenamed("node", "dst"), "dst").selectExpr(
-            "src AS node", "hops + length AS hops", "nearest", "improved"
+    frontier = materialize(sources.distinct().selectExpr("node", "0 AS hops", "node AS nearest"))
+    links = _links_to_junctions(materialize(symmetrize(edges.where("src != dst"))), frontier)
+    known = frontier
+    while not frontier.isEmpty():
+        reached = join_lookup(links, frontier.withColumnRenamed("node", "dst"), "dst")
+        offers = materialize(
+            _closest(reached.selectExpr("src AS node", "hops + length AS hops", "nearest"))
         )
-        # False sorts first, so an offer that merely equals what is known does not win.
-        best = materialize(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "nearest", "improved")).alias("winner"))
-            .select("node", "winner.*")
+        # While the offers are few, they are broadcast and what is known stays where it is.
+        rivals = known.join(offers.select("node"), "node", "left_semi").selectExpr(
+            "node AS rival", "struct(hops, nearest) AS held"
         )
-    return best.drop("improved")
+        no_better = F.expr("node = rival AND held <= struct(hops, nearest)")
+        frontier = materialize(offers.join(rivals, no_better, "left_anti"))
+        known = known.unionByName(frontier)
+        release(offers)
+    return _closest(known)
+
+
+def _closest(routes: DataFrame) -> DataFrame:
+    best = routes.groupBy("node").agg(F.min(F.struct("hops", "nearest")).alias("best"))
+    return best.select("node", "best.*")
 
 
 def _links_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
