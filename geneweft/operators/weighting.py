@@ -35,7 +35,7 @@ def tf_idf(rows: DataFrame, basket: str, item: str, min_df: int = 1) -> DataFram
     return join_lookup(counts, rarity, item).selectExpr("*", "tf * idf AS tf_idf")
 
 
-def weigh_scores(rows: DataFrame, basket: str, item: str, score: str) -> DataFrame:
-    """``(basket, item, weight)`` for each row: its score times its own item's TF-IDF."""
-    weighed = join_lookup(rows, tf_idf(rows, basket, item), [basket, item])
+def weigh_scores(rows: DataFrame, basket: str, item: str, score: str, min_df: int = 1) -> DataFrame:
+    """``(basket, item, weight)``, a row's score times its item's TF-IDF, for items that have one."""
+    weighed = join_lookup(rows, tf_idf(rows, basket, item, min_df), [basket, item])
     return weighed.selectExpr(basket, item, f"{score} * tf * idf AS weight")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geneweft.operators.approximate_neighbours import approximate_neighbours
+from geneweft.operators.joins import join_lookup
+from geneweft.operators.lists import sorted_list
 from geneweft.operators.neighbours import as_ranked_rows, nearest_neighbours, usable_vectors
 from geneweft.operators.overlap import overlapping_sets, with_crowds
-from geneweft.operators.pivot import find_categories
+from geneweft.operators.ranking import with_positions
 from geneweft.plans.entities.associations import credible
 from geneweft.plans.entities.expression import tissue_rows
 from geneweft.sources.scratch import materialize
@@ -43,17 +45,20 @@ def overlapping_diseases(
 def expression_profiles(expression: DataFrame) -> DataFrame:
     """``(item, vector)``: each gene's highest RNA level per tissue, unless none is above 0."""
     expressed = tissue_rows(expression).where("label IS NOT NULL AND rna.level > 0")
-    labels = find_categories(expressed, "label")
-    # Labels may differ only in case, so their numbers serve as column names.
-    place = F.array_position(F.lit(labels).cast("array<string>"), F.col("label"))
-    levels = (
-        expressed.select(F.col("gene").alias("item"), place.alias("place"), "rna.level")
-        .groupBy("item")
-        .pivot("place", list(range(1, len(labels) + 1)))
-        .max("level")
-        .fillna(0)
+    labels = expressed.selectExpr("label", "0 AS everything").distinct()
+    places = with_positions(labels, "everything", ["label"]).selectExpr("label", "int(position)")
+    # Each level is written after the zeros that lie between it and the one before.
+    zeros = "array_repeat(0D, entry.position - coalesce(get(filled, at - 1).position + 1, 0))"
+    written = f"flatten(transform(filled, (entry, at) -> array_append({zeros}, entry.level)))"
+    last_zeros = f"array_repeat(0D, {places.count() - 1} - element_at(filled, -1).position)"
+    return (
+        join_lookup(expressed.select("gene", "label", "rna.level"), places, "label")
+        .groupBy("gene", "position")
+        .agg(F.max("level").cast("double").alias("level"))
+        .groupBy("gene")
+        .agg(sorted_list(F.struct("position", "level")).alias("filled"))
+        .selectExpr("gene AS item", f"concat({written}, {last_zeros}) AS vector")
     )
-    return levels.select("item", F.array(*levels.columns[1:]).cast("array<double>").alias("vector"))
 
 
 def _stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

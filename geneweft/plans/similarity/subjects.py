@@ -38,9 +38,13 @@ def association_triples(associations: DataFrame) -> DataFrame:
     )
 
 
-def _weighed(triples: DataFrame) -> DataFrame:
-    complete = triples.where("subject IS NOT NULL AND object IS NOT NULL AND score IS NOT NULL")
-    return weigh_scores(complete, "object", "subject", "score")
+def complete(triples: DataFrame) -> DataFrame:
+    """The triples that lack nothing."""
+    return triples.where("subject IS NOT NULL AND object IS NOT NULL AND score IS NOT NULL")
+
+
+def _weighed(triples: DataFrame, min_df: int = 1) -> DataFrame:
+    return weigh_scores(complete(triples), "object", "subject", "score", min_df)
 
 
 def rank_subjects(triples: DataFrame) -> DataFrame:
@@ -55,10 +59,15 @@ def rank_subjects(triples: DataFrame) -> DataFrame:
     )
 
 
-def embed_subjects(triples: DataFrame, training: SkipGram = SUBJECT_TRAINING) -> DataFrame:
-    """``(item, occurrences, vector)``, learned from the whole lists of ``rank_subjects``."""
+def embed_subjects(
+    triples: DataFrame, training: SkipGram = SUBJECT_TRAINING, min_df: int = 1
+) -> DataFrame:
+    """``(item, occurrences, vector)``, learned from the whole lists of ``rank_subjects``.
+
+    Subjects that are in fewer than ``min_df`` lists are taken out of them first.
+    """
     order = [F.desc("weight"), "subject"]
-    weighed = _weighed(triples)
+    weighed = _weighed(triples, min_df)
     corpus = segments.from_ordered_rows(weighed, "object", "subject", order, training.window)
     return training.fit(corpus)
 
@@ -72,17 +81,22 @@ def write_subject_similarity(
     approximate: bool = False,
     passes: int = SkipGram.passes,
     seed: int = SkipGram.seed,
+    window: int = SUBJECT_TRAINING.window,
+    min_count: int = 1,
+    min_df: int = 1,
 ) -> DataFrame:
     """Learn which subjects appear in similar groups, and write the nearest ones of each.
 
-    The input holds triples or, with ``from_associations``, is an association dump.
+    The input holds triples or, with ``from_associations``, is an association dump. A subject is
+    learned if it occurs ``min_count`` times, with ``min_df`` objects.
     """
     files.require_absent(spark, output)
     if from_associations:
         triples = association_triples(ASSOCIATIONS.read(spark, input_file))
     else:
         triples = TRIPLES.read(spark, input_file)
-    model = embed_subjects(triples, replace(SUBJECT_TRAINING, passes=passes, seed=seed))
+    settings = {"passes": passes, "seed": seed, "window": window, "min_count": min_count}
+    model = embed_subjects(triples, replace(SUBJECT_TRAINING, **settings), min_df)
     synonyms = find_synonyms(model, neighbours, approximate)
     return write_dataset(synonyms.toDF("subject", "subject_synonyms"), output)
 
@@ -110,7 +124,8 @@ def ranked_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every associated target, as read back from the stored model."""
     vectors = embed_subjects(association_triples(ASSOCIATIONS.load(spark, data_dir)))
-    return save_model(vectors, scratch_path(spark, "model"))
+    stored = save_model(vectors, scratch_path(spark, "model"))
+    return stored.withColumn("vector", F.col("vector").cast("array<double>"))
 
 
 def subject_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

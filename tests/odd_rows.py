@@ -211,6 +211,8 @@ ODD_ROWS = {
         for n, (name, line) in enumerate(_PROTEIN_LINES, _FIRST_FREE_ID)
     ],
     "genome_variants": _VARIANTS,
+    "saved_model": [{"item": "endless", "vector": [float("inf")] * 300}],
+    "model_lookups": [{"lookup_id": _FIRST_FREE_ID, "item": "endless"}],
     "embeddings": [
         {"vec_id": n, "embedding": vector} for n, vector in enumerate(_VECTORS, _FIRST_FREE_ID)
     ],

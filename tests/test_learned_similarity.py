@@ -1,12 +1,13 @@
 """The learned-similarity queries: whom they cover, how lists are formed, and what they learn."""
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from geneweft.plans.similarity import learned, subjects
+from geneweft.plans.similarity import holdout, learned, subjects
 from geneweft.queries import sql_definition
 from tests.comparison import run_sql
 
@@ -53,6 +54,29 @@ def test_subject_embeddings(spark, odd_release):
     assert np.isfinite(vectors).all() and vectors.any(axis=1).all()
 
 
+def test_withheld_associations_are_recovered_beyond_chance(spark, odd_release):
+    objects = defaultdict(lambda: (set(), set()))
+    for row in exact("direct_associations", odd_release):
+        subject, disease = row["target_id"], row["disease_id"]
+        if None not in (subject, disease, row["score"]):
+            held_out = sha256(f"{subject}|{disease}".encode()).hexdigest()[0] in "012"
+            objects[subject][held_out].add(disease)
+    known = {subject for subject, (trained, _) in objects.items() if len(trained) >= 2}
+
+    rows, by_chance = holdout.similarity_holdout_check(spark, odd_release).collect(), 0
+    assert sorted(row.subject for row in rows) == sorted(objects)
+    for row in rows:
+        (trained, withheld), peers = objects[row.subject], {entry.item for entry in row.synonyms}
+        recovered = withheld & {disease for peer in peers for disease in objects[peer][0]}
+        counts = (row.n_train, row.n_heldout, row.n_recovered, row.n_synonyms)
+        assert counts == (len(trained), len(withheld), len(recovered), 20 * (row.subject in known))
+        assert peers <= known - {row.subject}
+        for disease in withheld if peers else ():
+            share = np.mean([disease in objects[other][0] for other in known - {row.subject}])
+            by_chance += 1 - (1 - share) ** 20
+    assert sum(row.n_recovered for row in rows) > 1.1 * by_chance
+
+
 def test_drug_similarity(spark, odd_release):
     baskets = defaultdict(list)
     for s in exact("drug_reaction_signals", odd_release):

@@ -8,9 +8,9 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from geneweft.operators import neighbours
 from geneweft.operators.approximate_neighbours import approximate_neighbours
-from geneweft.plans.similarity.measured import approx_vector_top_k
+from geneweft.plans.similarity.measured import approx_vector_top_k, expression_profiles
 from geneweft.queries import sql_definition
-from tests.comparison import run_sql
+from tests.comparison import rows_of, run_sql
 
 OFTEN_TIED = st.sampled_from([-1, -0.25, 0, 1e-10, 0.5, 1])
 
@@ -51,13 +51,42 @@ def test_exact_search_does_not_depend_on_the_tiling(spark, rows, block_rows):
         assert all(value == pytest.approx(similarity[item, other]) for other, value in listed)
 
 
-def test_approximate_lists_are_full_despite_crowded_and_sparse_cells(spark, monkeypatch):
+def test_exact_search_skips_most_cells_of_clustered_vectors(spark):
+    rng = np.random.default_rng(2)
+    matrix = rng.normal(size=(30, 32))[rng.integers(30, size=1500)] + rng.normal(0, 0.2, (1500, 32))
+    matrix[::100], matrix[1::7] = rng.normal(size=(15, 32)), matrix[1]
+    table, similarity = as_table(spark, matrix).coalesce(2), cosines(matrix)
+    found = neighbours.nearest_neighbours(table, 5, block_rows=100, vectors_per_cell=20).collect()
+    assert len(found) == 1500
+    assert all([e.item for e in listed] == best_others(similarity, item, 5) for item, listed in found)
+    *_, visits = neighbours.plan_search(table, table, 5, 1500, cells=75, block_rows=100)
+    assert visits.count() < 0.15 * 1500 * 75
+
+
+@pytest.mark.parametrize("rows", [0, 3])
+def test_approximate_search_of_a_tiny_table_lists_all_others(spark, rows):
+    found = approximate_neighbours(as_table(spark, np.eye(rows)).coalesce(1), 20).collect()
+    assert [len(listed) for _, listed in found] == [rows - 1] * rows
+
+
+def test_profiles_may_have_any_number_of_tissues(spark):
+    tissue = "named_struct('label', string(n), 'rna', named_struct('level', n))"
+    expression = spark.range(1, 3, 1, 1).selectExpr(
+        "string(id) AS gene", f"transform(sequence(10000L, 22001L, id), n -> {tissue}) AS tissues"
+    )
+    levels = range(10_000, 22_002)
+    assert rows_of(expression_profiles(expression)) == [
+        ("1", list(levels)),
+        ("2", [level * (level % 2 == 0) for level in levels]),
+    ]
+
+
+def test_approximate_lists_are_full_despite_crowded_and_sparse_cells(spark):
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(60, 8))[rng.integers(60, size=900)] + rng.normal(0, 0.2, (900, 8))
     matrix[::3] = matrix[0]
     # So many cells leave some with fewer vectors than a list needs.
-    monkeypatch.setattr("geneweft.operators.approximate_neighbours.MIN_CELLS", 64)
-    found = approximate_neighbours(as_table(spark, matrix), 25).collect()
+    found = approximate_neighbours(as_table(spark, matrix), 25, min_cells=64).collect()
     similarity, hits = cosines(matrix), 0
     for item, listed in found:
         others = {entry.item for entry in listed}
