@@ -6,18 +6,20 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
+from geneweft.plans.entities import associations
 from geneweft.plans.evidence import audit, known_drugs, records, summaries
 from geneweft.plans.exports import any_table, release, variants
 from geneweft.plans.ontology import processes
-from geneweft.plans.safety import downloads, signals, thresholds
-from geneweft.plans.similarity import baskets, learned, subjects, synonyms
+from geneweft.plans.safety import chain, downloads, signals, thresholds
+from geneweft.plans.similarity import baskets, holdout, learned, subjects, synonyms
 from geneweft.queries import write_query
 from geneweft.session import build_session
 from geneweft.snapshots import write_snapshot
+from geneweft.sources.merge_table import Receipt
 from geneweft.streaming import evidence, reports
 
 JOBS: dict[str, Callable] = {
@@ -25,6 +27,8 @@ JOBS: dict[str, Callable] = {
     "merge-reports": downloads.merge_report_delivery,
     "signals": signals.write_signals,
     "thresholds": thresholds.write_thresholds,
+    "safety-chain": chain.write_safety_chain,
+    "source-scores": associations.write_source_scores,
     "audit-evidence": audit.write_audit,
     "cluster-evidence": records.write_clustered_evidence,
     "merge-evidence": summaries.merge_evidence_delivery,
@@ -42,6 +46,8 @@ JOBS: dict[str, Callable] = {
     "similar-diseases": learned.write_disease_similarity,
     "target-chain": learned.write_target_chain,
     "synonyms": synonyms.write_synonyms,
+    "look-up": synonyms.write_requested_synonyms,
+    "holdout-check": holdout.write_holdout_check,
     "follow-signals": reports.follow_drug_signals,
     "follow-months": reports.follow_monthly_reports,
     "follow-duplicates": evidence.follow_duplicates,
@@ -70,12 +76,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument("--" + parameter.name.replace("_", "-"), **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="geneweft")
     parser.add_argument("--master", help="Spark master URL; by default spark-submit decides")
     parser.add_argument("--log-level", default="WARN")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
@@ -84,17 +90,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. Faulty arguments are reported before Spark starts, so nothing is written."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name = arguments.pop("job")
     spark = build_session(f"geneweft {name}", arguments.pop("master"))
     spark.sparkContext.setLogLevel(arguments.pop("log_level"))
     try:
-        outcome = JOBS[name](spark, **arguments)
+        outcome = jobs[name](spark, **arguments)
     except (FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"geneweft {name}: {error}") from error
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
-    elif JOBS[name] in _REPORTING:
+    elif isinstance(outcome, Receipt):
+        print(f"files merged: {outcome.n_merged}")
+        for file in outcome.skipped.toLocalIterator():
+            print(f"skipped, because it was merged before: {file.file_name} ({file.file_path})")
+    elif jobs[name] in _REPORTING:
         outcome.show(truncate=False)

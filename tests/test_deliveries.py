@@ -4,9 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from geneweft import cli
 from geneweft.plans.evidence import summaries
 from geneweft.plans.safety import downloads
 from geneweft.snapshots import write_snapshot
+from geneweft.sources import merge_table
+from geneweft.streaming.batches import merging_into, sum_table
 from tests.comparison import rows_of
 from tests.records import evidence, report
 from tests.releases import write_lines
@@ -53,5 +56,39 @@ def test_summaries_take_each_file_once_and_survive_a_stop(spark, tmp_path):
         ("H", "D", 1, [], None, None),
     ]
     tallies = summaries.evidence_tallies(spark, table)
-    assert rows_of(tallies.applied_files()) == [("a",), ("b",), ("c",)]
+    assert rows_of(tallies.applied_files().select("file_name")) == [("a",), ("b",), ("c",)]
     assert [Path(p).name for p in tallies.superseded()] == ["0000000000-full", "0000000001-change"]
+
+
+def test_evidence_files_of_one_name_both_count_and_repeats_are_reported(spark, tmp_path, capsys):
+    table, row = str(tmp_path / "table"), evidence("1", "G", "D", file_name=None)
+    write_lines(tmp_path / "q1" / "data.json", [row])
+    write_lines(tmp_path / "q2" / "data.json", [row, row])
+    for quarter in ("q1", "q2", "q1"):
+        delivery = str(tmp_path / quarter)
+        cli.main(["--log-level", "ERROR", "merge-evidence", "--delivery", delivery, "--table", table])
+    assert summaries.read_summaries(spark, table).first().n_evidence == 3
+    *counts, skipped = capsys.readouterr().out.splitlines()
+    assert [line[-1] for line in counts] == ["1", "1", "0"] and "q1/data.json" in skipped
+
+
+def test_downloads_of_one_name_both_count_after_unwrapping(spark, tmp_path):
+    table, merged = str(tmp_path / "table"), []
+    for attempt, quarter in enumerate(["2019q1", "2019q2", "2019q1"]):
+        write_lines(tmp_path / quarter / "event.json", [{"results": [report(quarter, [], [])]}])
+        lines = str(tmp_path / f"lines-{attempt}")
+        downloads.write_report_lines(spark, str(tmp_path / quarter), lines)
+        merged.append(downloads.merge_report_delivery(spark, lines, table).n_merged)
+    stored = downloads.read_latest_reports(spark, table)["safetyreportid", "file_name"]
+    assert merged == [1, 1, 0]
+    assert rows_of(stored) == [("2019q1", "event.json"), ("2019q2", "event.json")]
+
+
+def test_a_stream_expires_only_the_old_copies_that_it_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_CHANGE_FOLDERS", 0)
+    batch = spark.sql("SELECT 'a' AS key, 1L AS n")
+    earlier_run, this_run = (sum_table(spark, str(tmp_path), ["key"]) for _ in range(2))
+    for number, table in enumerate([earlier_run, this_run, this_run, this_run]):
+        merging_into(table)(batch, number)
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [0, 2, 3]
+    assert rows_of(this_run.read()) == [("a", 4)]

@@ -8,17 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from geneweft import cli
-from geneweft.plans.evidence.audit import write_audit
+from geneweft.plans.evidence.audit import evidence_duplicate_audit, evidence_file_report, write_audit
 from geneweft.plans.evidence.records import SOURCES, write_clustered_evidence
 from geneweft.plans.exports import any_table, release
+from geneweft.plans.safety.chain import write_safety_chain
 from geneweft.plans.safety.downloads import write_report_lines
 from geneweft.plans.similarity.learned import write_target_chain
 from geneweft.plans.similarity.synonyms import save_model
 from geneweft.queries import sql_definition
 from geneweft.sources import jsonl
+from geneweft.streaming.evidence import current_duplicates, follow_duplicates
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.records import association, evidence, gene, report, tissue
-from tests.releases import write_lines
+from tests.releases import by_file, read_rows, write_lines
 from tests.stopping import stopped_before
 
 
@@ -137,8 +139,8 @@ def test_the_audit_keeps_whole_records_and_any_identifying_fields(spark, tmp_pat
         fields = {"unique_association_fields": {"assay": assay}, "file_name": None, "note": name}
         return evidence(name, "G", "D", **fields)
 
-    # Made-up damage: a line that breaks off, and one whose identity is no object.
-    broken = ['{"id": "3', '{"unique_association_fields": 3}']
+    # Made-up damage: a line that breaks off, and one that is no object.
+    broken = ['{"id": "3', "[3]"]
     write_lines(tmp_path / "in" / "a.json", [record("1", "x"), record("2", "y"), *broken])
     write_lines(tmp_path / "in" / "b.json", [record("4", "x")])
     write_audit(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -151,6 +153,56 @@ def test_the_audit_keeps_whole_records_and_any_identifying_fields(spark, tmp_pat
         write_audit(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
 
+def test_all_audits_agree_that_a_wrongly_typed_field_costs_no_record(spark, tmp_path):
+    # Made-up damage: three wrongly typed fields, and one line that breaks off.
+    lines = [
+        evidence("twin", "G", "D", score="0.5"),
+        evidence("other twin", "G", "D"),
+        {**evidence("alone", "H", "D"), "target": {"target_class": "no list"}},
+        {"unique_association_fields": 3, "id": "no identity"},
+        '{"id": "cut',
+    ]
+    write_lines(tmp_path / "evidence" / "odd-1.json", lines)
+    audit = evidence_duplicate_audit(spark, str(tmp_path))["id", "copies"]
+    assert dict(audit.collect()) == {"twin": 2, "other twin": 2, "alone": None, "no identity": None}
+    assert rows_of(evidence_file_report(spark, str(tmp_path))) == [("odd-1.json", 5, 1, 2, 2, 0)]
+    follow_duplicates(spark, str(tmp_path / "evidence"), str(tmp_path / "out")).awaitTermination()
+    assert rows_of(current_duplicates(spark, str(tmp_path / "out")).select("copies")) == [(2,)]
+
+
+def test_a_stopped_safety_chain_resumes(spark, tiny_release, tmp_path):
+    for name, rows in by_file(read_rows(tiny_release, "adverse_reports")).items():
+        write_lines(tmp_path / "downloads" / name / "event.json", [{"results": rows}])
+    lookups = (f"{tiny_release}/{name}.parquet" for name in ("drugs", "blocked_reactions"))
+    arguments = str(tmp_path / "downloads"), *lookups, str(tmp_path / "out")
+    with stopped_before("by_target"):
+        write_safety_chain(spark, *arguments)
+    finished = set((tmp_path / "out" / "by_drug").iterdir())
+    scores = write_safety_chain(spark, *arguments)
+
+    assert set((tmp_path / "out" / "by_drug").iterdir()) == finished
+    assert scores.where("isnull(crit_val) != (kind = 'target')").isEmpty()
+    for kind in ("drug", "target"):
+        stated = sql_definition(f"{kind}_reaction_signals")
+        wanted = run_sql(f"SELECT {kind}_id AS entity_id, reaction, a, llr FROM ({stated})", tiny_release)
+        assert_same_rows(scores.where(scores.kind == kind).drop("kind", "crit_val"), wanted)
+
+
+def test_requests_are_answered_from_a_saved_model(spark, tmp_path):
+    vectors = {"a": [1.0, 0.0], "b": [2.0, 0.0], "c": [0.0, 1.0], "zero": [0.0, 0.0], "short": [1.0]}
+    model = spark.createDataFrame(vectors.items(), "item string, vector array<float>")
+    save_model(model.coalesce(1), str(tmp_path / "model"))
+    asked = ["a", "a", "A", "zero", None]
+    requests = [{"lookup_id": number, "item": item} for number, item in enumerate(asked)]
+    run(
+        *("look-up", "--model", tmp_path / "model", "--dimensions", 2),
+        *("--requests", write_lines(tmp_path / "in.json", requests), "--output", tmp_path / "out"),
+    )
+    answers = sorted((row["lookup_id"], row["synonyms"]) for row in written(tmp_path / "out"))
+    nearest = [{"item": "b", "similarity": 1.0}, {"item": "c", "similarity": 0.0}]
+    assert answers == list(enumerate([nearest, nearest, [], [], []]))
+
+
 def test_clustered_files_hold_ranges_and_share_a_hot_target(spark, tmp_path):
     targets = ["hot" if n % 3 == 0 else f"g{n % 50}" for n in range(600)] + [None]
     rows = [evidence(str(number), target, "D") for number, target in enumerate(targets)]
