@@ -19,6 +19,7 @@ from geneweft.llm.pii_entities import (
 )
 from geneweft.llm.pii_surrogates import assign_surrogates, given_name_surrogates
 from geneweft.operators.joins import join_lookup
+from geneweft.operators.lists import sorted_list
 from geneweft.sources.scratch import materialize, materialize_numbered
 
 _NUMERIC = [kind.name for kind in KINDS if kind.numeric]
@@ -64,6 +65,12 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     )
 
 
+def corpus_secret(docs: DataFrame) -> str:
+    """A secret that only somebody who has all the original texts can derive."""
+    sums = (F.sum(F.xxhash64(F.lit(part), "text").cast("decimal(38, 0)")) for part in range(2))
+    return repr(tuple(docs.agg(*sums).first()))
+
+
 def _parts(flagged: DataFrame) -> DataFrame:
     """Cut each text into rows of a ``gap`` and the ``mention`` after it; the last has no mention.
 
@@ -127,11 +134,11 @@ def _reassemble(parts: DataFrame) -> DataFrame:
     end = F.sum(F.length("piece")).over(Window.partitionBy("row").orderBy("position"))
     start = F.col("end") - F.length("written") - F.length("tail")
     span = F.when(F.col("kind").isNotNull(), F.struct(start.alias("start"), "end", "kind"))
-    pieces = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
+    pieces = sorted_list(F.struct("position", "piece"))["piece"]
     return (
         parts.withColumn("piece", F.concat_ws("", "gap", "lead", "written", "tail"))
         .withColumn("end", end)
         .groupBy("row", "doc_id")
-        .agg(F.array_join(pieces, "").alias("text"), F.sort_array(F.collect_list(span)).alias("spans"))
+        .agg(F.array_join(pieces, "").alias("text"), sorted_list(span).alias("spans"))
         .drop("row")
     )

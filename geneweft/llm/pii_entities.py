@@ -17,9 +17,10 @@ GIVEN_NAMES = {
     ("latin", "male"): """
         Ahmed Andreas Andrew Antonio Carlos Charles Daniel David Diego François George Hans Jacques
         James Javier John Jorge José Joseph Juan Jürgen Klaus Luis Manuel Mark Matthew Michael
-        Miguel Mohammed Nicolas Pablo Paul Peter Philippe Pierre Richard Robert Stefan Thomas William
+        Miguel Mohammed Nicolas Pablo Paul Peter Philippe Pierre Richard Robert Stefan Thomas
+        William
     """.split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
+    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from geneweft.llm.jaccard_join import jaccard_groups
 from geneweft.llm.licenses import scan_licenses
 from geneweft.llm.line_dedup import drop_repeated_lines
 from geneweft.llm.mixing import fit_rates
-from geneweft.llm.pii import replace_personal_data
+from geneweft.llm.pii import corpus_secret, replace_personal_data
 from geneweft.llm.token_files import read_checksums, tokenizer_path, write_token_files
 from geneweft.llm.toxicity import ToxicityModel, held_out
 from geneweft.sources.scratch import scratch_path
@@ -32,14 +31,17 @@ CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql").read
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with surrogates in place of its personal data.
+    """Every document with surrogates in place of its personal data."""
+    return pseudonymize(DOCUMENTS.load(spark, data_dir))
 
-    A session that names no secret draws one and keeps it, so that nobody can test guesses against
-    the result. Name one to get the same surrogates in another session.
+
+def pseudonymize(docs: DataFrame) -> DataFrame:
+    """Replace personal data under the session's secret, or else one derived from the corpus.
+
+    Name a secret to keep the surrogates the same when the corpus changes.
     """
-    if spark.conf.get(SECRET_SETTING, None) is None:
-        spark.conf.set(SECRET_SETTING, secrets.token_hex(32))
-    return replace_personal_data(DOCUMENTS.load(spark, data_dir), spark.conf.get(SECRET_SETTING))
+    secret = docs.sparkSession.conf.get(SECRET_SETTING, None) or corpus_secret(docs)
+    return replace_personal_data(docs, secret)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
-    """A classifier whose domains are the languages that the folder's documents are labelled with."""
+    """A classifier whose domains are the languages that the folder's documents name."""
     documents = DOCUMENTS.load(spark, data_dir)
     return DomainClassifier.fit(documents, documents.select("doc_id", "lang"), "lang")
 
@@ -100,7 +102,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of every document lie in ten-word passages of which benchmark items."""
     found = find_contamination(DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir))
     return found.selectExpr(
         "doc_id",

@@ -1,10 +1,12 @@
 """The queries on the sample corpus."""
 
-import pyarrow.parquet as pq
 import pytest
 
+from geneweft import cli
 from geneweft.llm import queries
+from geneweft.llm.__main__ import JOBS
 from tests.comparison import assert_same_rows, run_sql
+from tests.releases import read_rows
 
 
 @pytest.mark.parametrize(
@@ -20,9 +22,22 @@ def test_query_matches_its_sql(spark, tiny_release, query, sql):
 
 
 def test_toxicity_is_predicted_for_held_out_labels(spark, samples):
-    labels = pq.read_table(samples / "sf0.01" / "labels.parquet").to_pylist()
-    scored = {row.doc_id: row for row in queries.toxicity_scores(spark, str(samples / "sf0.01")).collect()}
-    tested = [(row["toxic"], scored[row["doc_id"]]) for row in labels if scored[row["doc_id"]].held_out]
+    folder = str(samples / "sf0.01")
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
+    tested = queries.toxicity_scores(spark, folder).where("held_out").collect()
     for label, least_share in [(0, 0.97), (1, 0.7)]:
-        right = [row.predicted == label for toxic, row in tested if toxic == label]
+        right = [row.predicted == label for row in tested if labels.get(row.doc_id) == label]
         assert len(right) >= 5 and sum(right) >= least_share * len(right)
+
+
+def test_a_mixture_from_the_command_line(spark, tiny_release, tmp_path):
+    documents, output = f"{tiny_release}/documents.parquet", str(tmp_path / "out")
+    command = [
+        *("--log-level", "ERROR", "mix", "--documents", documents, "--output", output),
+        *("--labels", documents, "--label-column", "lang", "--weights", "de=1", "--budget", "0.3"),
+    ]
+    cli.main(command, JOBS)
+    languages = dict(spark.read.parquet(output).groupBy("lang").count().collect())
+    assert languages["de"] > 0.9 * sum(languages.values())
+    with pytest.raises(SystemExit, match="already exists"):
+        cli.main(command, JOBS)
