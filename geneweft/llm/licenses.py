@@ -28,13 +28,17 @@ LEGAL_TERMS = (
     r"|creative\W+commons|cc\W+by|cc0"
 )
 # Words whose presence or absence makes it another licence, or none.
-DECISIVE_WORDS = frozenset(
-    "affero lesser library nc nd no noderivatives noderivs non noncommercial not sa sharealike".split()
-)
+DECISIVE_WORDS = {
+    *("no", "non", "not", "affero", "lesser", "library"),
+    *("nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike"),
+}
 
+_LEGAL_TERM = re.compile(LEGAL_TERMS, re.IGNORECASE)
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 # A template wins if it saves this share of the bytes that it saves on its own wording.
 _WINNING_SHARE = 0.2
+# How many characters on either side of a legal term can belong to the name of a licence.
+_NAME_REACH = 60
 # Words of a notice may be this far apart.
 _WIDEST_GAP = 8
 _FINDINGS = """findings array<struct<
@@ -60,7 +64,7 @@ def scan_licenses(
     """
     templates = standard_templates() if templates is None else list(templates)
     for template in templates:
-        if template.category not in CATEGORIES or not re.search(LEGAL_TERMS, template.wording, re.I):
+        if template.category not in CATEGORIES or not _LEGAL_TERM.search(template.wording):
             raise ValueError(f"{template.license} needs a known category and one of LEGAL_TERMS")
     schema = StructType.fromDDL(f"doc_id bigint, {_FINDINGS}")
     arrow_schema = to_arrow_schema(schema)
@@ -68,7 +72,7 @@ def scan_licenses(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates, min_coverage)
         for batch in bounded(batches, MEGABYTE):
-            findings = [scanner.findings(text) if text else [] for text in batch["text"].to_pylist()]
+            findings = [scanner.findings(text or "") for text in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], findings], schema=arrow_schema)
 
     legal = F.when(F.col("text").rlike(f"(?i){LEGAL_TERMS}"), F.col("text"))
@@ -91,8 +95,8 @@ class Scanner:
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         self._templates, self._min_coverage = templates, min_coverage
-        self._words = [[w.lower() for w in _WORD.findall(t.wording)] for t in templates]
-        self._plain = _compressor(None)
+        self._words = [list(map(_plain, _WORD.findall(t.wording))) for t in templates]
+        self._unprimed = _compressor(None)
         self._primed = [_compressor(_spelled(words)) for words in self._words]
         self._own_savings = [self.savings(words)[at] for at, words in enumerate(self._words)]
         # No notice is taken to be longer than this many characters.
@@ -101,7 +105,7 @@ class Scanner:
     def savings(self, words: list[str]) -> list[int]:
         """How many bytes each template saves on a block."""
         block = _spelled(words)
-        alone = len(self._plain.compress(block))
+        alone = len(self._unprimed.compress(block))
         return [alone - len(primed.compress(block)) for primed in self._primed]
 
     def findings(self, text: str) -> list[dict]:
@@ -117,17 +121,19 @@ class Scanner:
     def _blocks(self, text: str) -> Iterator[list[re.Match]]:
         """The words near each legal term: a narrow block for names, a wide one for passages."""
         widely_covered = 0
-        for term in re.finditer(LEGAL_TERMS, text, re.I):
-            spans = [(term.start() - 60, term.end() + 60)]
+        for term in _LEGAL_TERM.finditer(text):
+            spans = [(term.start() - _NAME_REACH, term.end() + _NAME_REACH)]
             if term.start() >= widely_covered:
                 widely_covered = term.start() + self._reach // 2
                 spans.append((term.start() - self._reach // 2, widely_covered + self._reach))
             for start, end in spans:
-                yield list(_WORD.finditer(text, max(start, 0), end))
+                # Looking a little further shows whether the last word, or version, is whole.
+                words = _WORD.finditer(text, max(start, 0), end + 2)
+                yield [word for word in words if word.end() <= end]
 
     def _confirmed(self, block: list[re.Match]) -> Iterator[tuple[tuple, dict]]:
         """Each confirmed notice of a block, after the key by which it competes."""
-        words = [word[0].lower() for word in block]
+        words = [_plain(word[0]) for word in block]
         savings = self.savings(words)
         for at in sorted(range(len(savings)), key=savings.__getitem__, reverse=True):
             if savings[at] < _WINNING_SHARE * self._own_savings[at]:
@@ -151,6 +157,10 @@ class Scanner:
                 }
 
 
+def _plain(word: str) -> str:
+    return word.lower().replace("licenc", "licens").removesuffix(".0")
+
+
 def _spelled(words: list[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
@@ -174,7 +184,7 @@ def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
 def _align(
     wording: list[str], words: list[str], min_coverage: float
 ) -> tuple[int, int, list[str], list[str]] | None:
-    """Where ``wording`` stands in ``words``, with the words missing and added, if enough is there."""
+    """Where ``wording`` stands in ``words``, if it does, with the words missing and added."""
     present = set(words)
     if sum(word in present for word in wording) < min_coverage * len(wording):
         return None
