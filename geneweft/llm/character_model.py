@@ -131,7 +131,7 @@ class CharacterModel:
 
 
 def _plain_grams(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 4-grams, and their counts, of pieces that are one word with no tripled letter."""
+    """The 4-grams, with counts, of the pieces that are one word without a digit or a triple."""
     symbols, piece = symbols_of(pieces.points), owners(pieces.offsets)
     history, letter = histories_of(symbols), symbols != BOUNDARY
     uses = np.bincount(pieces.indices, minlength=len(pieces.offsets) - 1)

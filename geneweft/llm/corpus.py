@@ -19,9 +19,8 @@ CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``; bytes that are not UTF-8 become the replacement character."""
-    return docs.select(
-        F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
-    )
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
 
 
 def row_key(id_column: str = "doc_id", content: str = "text") -> Column:

@@ -63,7 +63,7 @@ def drop_contaminated(
     shingle_words: int = 4,
     min_containment: float = 1.0,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` hits nothing."""
+    """The rows of ``docs``, with all columns, in which ``find_contamination`` hits nothing."""
     found = _find(docs, items, window_words, shingle_words, min_containment)
     rows = docs.select(row_key(), F.struct(*map(quoted, docs.columns)).alias("row"))
     hit = found.where("n_hit > 0").select("row_key").distinct()

@@ -157,7 +157,7 @@ def _frequency_levels(docs: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def _sketch(texts: DataFrame, levels: Broadcast, shingle_words: int, ratio: Fraction) -> DataFrame:
-    """Each set's size, a digest that equal sets share, and the prefix that any partner must meet."""
+    """Each set's size, a digest that equal sets share, and the prefix that partners must meet."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spare, whole = ratio.denominator - ratio.numerator, ratio.denominator

@@ -45,7 +45,7 @@ def neighbourhoods(
 
 
 def link_neighbours(placed: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
-    """Compare the members of each neighbourhood, giving a stored table ``(member, root, partners)``.
+    """Compare the members of each neighbourhood, and store ``(member, root, partners)``.
 
     ``contents`` has one row ``(member, copies, load, content)`` per placed member, where ``load``
     is the share of a block that it fills. A member may come back in several rows. Their

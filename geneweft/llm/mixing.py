@@ -1,9 +1,9 @@
 """Sampling documents so that soft domains reach target shares of the tokens, in SQL functions.
 
-A document with ``n`` tokens, memberships ``p`` and rate ``r`` is expected to add ``r n p[k]`` tokens
-to domain ``k``. The rates are fitted by projected gradient descent on the squared distance of those
-totals from their targets. Each step is one aggregate over all documents, and only the totals, one
-number per domain, leave the executors.
+A document with ``n`` tokens, memberships ``p`` and rate ``r`` is expected to add ``r n p[k]``
+tokens to domain ``k``. The rates are fitted by projected gradient descent on the squared distance
+of those totals from their targets. Each step is one aggregate over all documents, and only the
+totals, one number per domain, leave the executors.
 """
 
 from __future__ import annotations

@@ -152,7 +152,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id, start, n_tokens, token_ids)``; ``start`` counts the ids of all earlier documents."""
+    """``(doc_id, start, n_tokens, token_ids)``; ``start`` counts the ids of earlier documents."""
     return _scan(
         spark, folder, "token_ids array<bigint>", lambda docs: pa.array(docs, pa.list_(pa.int64()))
     )

@@ -17,16 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from geneweft.llm.batches import (
-    GOLDEN,
-    MEGABYTE,
-    bounded,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    sorted_distinct,
-)
+from geneweft.llm.batches import MEGABYTE, bounded, mix, offsets_of, owners, ranges, sorted_distinct
 from geneweft.llm.character_model import (
     BOUNDARY,
     TEXT_PER_BATCH,
@@ -69,7 +60,7 @@ class ToxicityModel:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_cues: int = 2_000
     ) -> ToxicityModel:
-        """Learn the character model from all ``docs``, and the cues from ``(doc_id, toxic)`` labels.
+        """Learn the character model from all ``docs``, and cues from ``(doc_id, toxic)`` labels.
 
         At most ``max_rows`` labelled rows are used, chosen by a hash of the id. Null labels are
         ignored, and a text counts once per label however often it repeats. Without toxic examples
@@ -121,7 +112,8 @@ def _stems(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(letter, prepend=False))
     starts, lengths = edges[0::2], edges[1::2] - edges[0::2] + 1
     position, length = ranges(starts, lengths), ranges(np.ones_like(lengths), lengths)
-    sums = offsets_of(mix((length << 32 | (points * letter)[position]).view(np.uint64)).view(np.int64))
+    placed = (length << 32 | (points * letter)[position]).view(np.uint64)
+    sums = offsets_of(mix(placed).view(np.int64))
     hashes = sums[1:] - np.repeat(sums[offsets_of(lengths)[:-1]], lengths)
     long_enough = length >= _SHORTEST_STEM
     return position[long_enough], hashes[long_enough] & _STEM_BITS
@@ -203,7 +195,9 @@ def _cues_of_each(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
     return np.unpackbits(packed, axis=1)[:, : len(cues)]
 
 
-def _fit_noisy_or(holds: np.ndarray, n_holding: np.ndarray, n_rows: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(
+    holds: np.ndarray, n_holding: np.ndarray, n_rows: int
+) -> tuple[np.ndarray, float]:
     """Expectation maximisation: the blame for each toxic example is shared among its cues."""
     example, cue = np.nonzero(holds)
     chances = np.bincount(cue, minlength=len(n_holding)) / (n_holding + _DOUBT) / 2

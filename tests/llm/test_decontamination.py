@@ -27,7 +27,8 @@ def brute_force(text, items):
 
 
 def benchmark(spark, items):
-    return with_clashing_columns(spark.createDataFrame(items, "item_id int, text string").coalesce(1))
+    table = spark.createDataFrame(items, "item_id int, text string")
+    return with_clashing_columns(table.coalesce(1))
 
 
 def test_hits_equal_brute_force_even_with_a_crowded_filter(spark, monkeypatch):
@@ -35,8 +36,9 @@ def test_hits_equal_brute_force_even_with_a_crowded_filter(spark, monkeypatch):
     rng = random.Random(0)
     long, other = prose(rng, 30).split(), prose(rng, 12)
     items = [
-        *((9, " ".join(long)), (10, " ".join(long[5:20])), (9, other), (None, "nameless item here")),
-        *((2, "Zebra"), (3, "yes, yes; yes"), (4, "one two three four five six"), (5, None), (6, "?")),
+        *((9, " ".join(long)), (10, " ".join(long[5:20])), (9, other)),
+        *((2, "Zebra"), (3, "yes, yes; yes"), (4, "one two three four five six")),
+        *((None, "nameless item here"), (5, None), (6, "?")),
     ]
     texts = [
         f"{prose(rng, 20_000)} {' '.join(long[3:25])} and {other}",

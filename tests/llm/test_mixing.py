@@ -12,6 +12,7 @@ from geneweft.llm.mixing import Mixture, fit_rates, resample, solve_rates
 from tests.llm.made_up import documents, prose
 
 LANGUAGES = {"a": "ba ke mi no".split(), "b": "zor xil qua".split(), "c": "tü pö lä".split()}
+MEMBERSHIPS = "n_tokens bigint, posterior array<double>"
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def expected_tokens(rows):
 
 
 def test_expected_totals_meet_the_weights(spark, corpus, classifier):
-    odd = [(1000, None), (1001, " "), (1002, "ba " * 3000), (None, "zor"), (1003, "tü"), (1003, "tü")]
+    odd = [(1000, None), (1001, " "), (1002, "ba " * 3000), (None, "zor"), *[(1003, "tü")] * 2]
     docs = documents(spark, [row[:2] for row in corpus] + odd)
     mixture = Mixture({"a": 2, "b": 1, "c": 1})
     rows = {row.doc_id: row for row in fit_rates(docs, classifier, mixture).collect()}
@@ -55,7 +56,7 @@ def test_overlapping_domains_are_fitted_over_several_stored_steps(spark, monkeyp
     monkeypatch.setattr(mixing, "_STEPS_PER_TABLE", 4)
     rng = np.random.default_rng(1)
     rows = zip(rng.integers(1, 500, 200).tolist(), rng.dirichlet([0.6] * 3, 200).tolist())
-    memberships = spark.createDataFrame(rows, "n_tokens bigint, posterior array<double>").coalesce(1)
+    memberships = spark.createDataFrame(rows, MEMBERSHIPS).coalesce(1)
     mixture = Mixture({"a": 0.6, "b": 0.3, "c": 0.1}, budget=0.5, tolerance=1e-3)
     fitted = solve_rates(memberships, "abc", mixture).collect()
     shares = expected_tokens(fitted) / sum(row.n_tokens for row in fitted)
@@ -65,7 +66,7 @@ def test_overlapping_domains_are_fitted_over_several_stored_steps(spark, monkeyp
 
 def test_a_target_beyond_reach_is_approached_within_the_bounds(spark):
     rows = [(90, [1.0, 0.0]), (10, [0.0, 1.0])]
-    memberships = spark.createDataFrame(rows, "n_tokens bigint, posterior array<double>").coalesce(1)
+    memberships = spark.createDataFrame(rows, MEMBERSHIPS).coalesce(1)
     fitted = solve_rates(memberships, "ab", Mixture({"a": 1, "b": 1}, max_rate=2))
     assert dict(fitted["n_tokens", "rate"].collect()) == pytest.approx({90: 5 / 9, 10: 2})
 

@@ -58,7 +58,7 @@ def test_each_filter_removes_its_own_planted_rows_and_alters_none(results, plant
 
 
 def test_mixing_thins_the_largest_language_most(results):
-    before, after = (Counter(row[2] for row in results[0][name]) for name in ("mixing", "token_files"))
+    *_, before, after = (Counter(row[2] for row in rows) for rows in results[0].values())
     ((largest, size),) = before.most_common(1)
     assert 0 < after[largest] / size < (after.total() - after[largest]) / (before.total() - size)
 

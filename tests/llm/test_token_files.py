@@ -21,7 +21,7 @@ FRAGMENTS = [*"aZé× \n\t\xa0 \x85\x1f'1.字😀\0", "  ", "'s", "'ll", " the
 
 @pytest.fixture(scope="module")
 def encoders(spark):
-    """Our encoder and the library's tokenizer, by vocabulary and by how special strings are read."""
+    """Our encoder and the library's tokenizer, by vocabulary and way of reading special strings."""
     pairs = {}
     for name, as_text in [("byte_bpe_50k", False), ("byte_bpe_50k", True), ("word_bpe_49k", False)]:
         library = Tokenizer.from_file(tokenizer_path(f"{name}.json"))
@@ -42,18 +42,19 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
 @pytest.mark.parametrize(("end_id", "dtype"), [(2, "<u2"), (70_000, "<u4")])
 def test_files_hold_all_documents_in_order_of_id(spark, encoders, tmp_path, end_id, dtype):
     rng, folder = random.Random(0), str(tmp_path / "token files")
-    rows = [(-5, None), (-1, ""), *((n, prose(rng, 20)) for n in range(40)), (50, prose(rng, 30_000))]
-    rows += [(60, "again"), (60, "again"), (None, "without an id")]
+    rows = [(-5, None), (-1, ""), *((n, prose(rng, 20)) for n in range(40))]
+    rows += [(50, prose(rng, 30_000)), (60, "again"), (60, "again"), (None, "without an id")]
     docs = documents(spark, rng.sample(rows, len(rows)))
     manifest = write_token_files(docs, folder, tokenizer_path(), end_id).orderBy("shard").collect()
 
     library = encoders["byte_bpe_50k", False][1]
-    wanted = [[*library.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
+    encodings = (library.encode(text or "", add_special_tokens=False) for _, text in rows)
+    wanted = [[*encoding.ids, end_id] for encoding in encodings]
     mapped = [np.memmap(f"{folder}/shards/{shard.name}.tokens", dtype, "r") for shard in manifest]
     assert len(manifest) > 1 and np.concatenate(mapped).tolist() == sum(wanted, [])
 
     starts = np.cumsum([0, *map(len, wanted)]).tolist()
-    placed = [(doc_id, start, len(ids), ids) for (doc_id, _), start, ids in zip(rows, starts, wanted)]
+    placed = [(row[0], start, len(ids), ids) for row, start, ids in zip(rows, starts, wanted)]
     for read, derive in [
         (token_files.read_token_ids, list),
         (token_files.read_checksums, lambda ids: zlib.crc32(np.array(ids, "<u4"))),

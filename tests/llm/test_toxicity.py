@@ -47,7 +47,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
     def cost(places, arcs):
         symbols = symbols_of(readings[places, arcs][readings[places, arcs] != NOTHING])
-        return costs[places, arcs].sum() + model.characters.cost(histories_of(symbols), symbols).sum()
+        surprise = model.characters.cost(histories_of(symbols), symbols)
+        return costs[places, arcs].sum() + surprise.sum()
 
     for places in map(np.arange, edges[:-1], edges[1:]):
         paths = product(*(np.flatnonzero(np.isfinite(costs[at])) for at in places))
@@ -81,5 +82,6 @@ def test_unseen_texts_are_judged_by_their_restored_words(spark, model):
 
 
 def test_without_labels_nothing_is_toxic(spark):
-    nothing = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], "doc_id int, toxic int"))
+    labels = spark.createDataFrame([], "doc_id int, toxic int")
+    nothing = ToxicityModel.fit(documents(spark, []), labels)
     assert rows_of(nothing.score(documents(spark, [(1, "1d10t")]))) == [(1, 0.0)]
