@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the corpus
 folder, from which it reads the benchmark and learns its models. All stages but the last return the
-columns of ``documents`` unchanged and leave out any others. Nulls are allowed in every column, texts
-are read whole, and an empty table passes through as an empty table.
+columns of ``documents`` unchanged and leave out any others. Nulls are allowed in every column;
+texts are read whole, and an empty table passes through as an empty table.
 """
 
 from __future__ import annotations
@@ -32,12 +32,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that quote the benchmark; each is judged by its own text, and a null one stays."""
+    """Drop the rows that quote the benchmark, each judged by its own text; a null one stays."""
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), BENCHMARK.load(spark, sf_dir))
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to ``MIXTURE``. Rows that share an id, or have none, share their fate."""
+    """Sample the rows to ``MIXTURE``. Rows that share an id, or have none, share their fate."""
     return resample(docs.select(*DOCUMENT_COLUMNS), language_classifier(spark, sf_dir), MIXTURE)
 
 
