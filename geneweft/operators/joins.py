@@ -30,8 +30,8 @@ def join_lookup(
     the key's hash to the join keys rules out both cases. It also makes the sort cheaper, because
     identifiers tend to share a long prefix.
 
-    Spark does not adapt the plan of a stateful stream. A stream's rows are therefore salted by their
-    content, and the lookup is repeated for each salt.
+    Spark does not adapt the plan of a stateful stream. A stream's rows are therefore salted by
+    their content, and the lookup is repeated for each salt.
 
     The columns of ``rows`` keep their order, and those of ``lookup`` follow.
     """
@@ -43,7 +43,8 @@ def join_lookup(
     row_hash = lookup_hash = F.xxhash64(*keys)
     if rows.isStreaming:
         row_hash = F.xxhash64(*keys, F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
-        lookup_hash = F.explode(F.array(*(F.xxhash64(*keys, F.lit(n)) for n in range(STREAM_SALTS))))
+        salted = (F.xxhash64(*keys, F.lit(salt)) for salt in range(STREAM_SALTS))
+        lookup_hash = F.explode(F.array(*salted))
     joined = rows.withColumn("_key_hash", row_hash).join(
         lookup.withColumn("_key_hash", lookup_hash), ["_key_hash", *keys], how
     )

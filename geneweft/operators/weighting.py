@@ -36,6 +36,6 @@ def tf_idf(rows: DataFrame, basket: str, item: str, min_df: int = 1) -> DataFram
 
 
 def weigh_scores(rows: DataFrame, basket: str, item: str, score: str, min_df: int = 1) -> DataFrame:
-    """``(basket, item, weight)``, a row's score times its item's TF-IDF, for items that have one."""
+    """``(basket, item, weight)``: a row's score times its item's TF-IDF, if that has one."""
     weighed = join_lookup(rows, tf_idf(rows, basket, item, min_df), [basket, item])
     return weighed.selectExpr(basket, item, f"{score} * tf * idf AS weight")

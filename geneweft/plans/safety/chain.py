@@ -30,7 +30,8 @@ def write_safety_chain(
     )
     if not is_published(spark, reports):
         write_report_lines(spark, downloads, reports)
-    if unscored := [name for name in DATASETS if not is_published(spark, files.child(output, name))]:
+    unscored = [name for name in DATASETS if not is_published(spark, files.child(output, name))]
+    if unscored:
         write_signals(spark, reports, drugs, blocked_reactions, output, unscored)
     if not is_published(spark, thresholds):
         write_thresholds(spark, by_drug, thresholds, seed=seed)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +64,7 @@ def write_holdout_check(
     """Learn similar targets with some direct associations withheld, and count those recovered."""
     files.require_absent(spark, output)
     triples = association_triples(ASSOCIATIONS.read(spark, associations).where("is_direct"))
-    training = replace(SUBJECT_TRAINING, window=window, min_count=min_count, passes=passes, seed=seed)
+    training = SkipGram(SUBJECT_TRAINING.dimensions, window, min_count, passes, seed=seed)
     return write_dataset(recover_held_out(triples, training, min_df, neighbours), output)
 
 

@@ -6,8 +6,6 @@ standing next to each other, and subjects that keep the same company get similar
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +93,8 @@ def write_subject_similarity(
         triples = association_triples(ASSOCIATIONS.read(spark, input_file))
     else:
         triples = TRIPLES.read(spark, input_file)
-    settings = {"passes": passes, "seed": seed, "window": window, "min_count": min_count}
-    model = embed_subjects(triples, replace(SUBJECT_TRAINING, **settings), min_df)
+    training = SkipGram(SUBJECT_TRAINING.dimensions, window, min_count, passes, seed=seed)
+    model = embed_subjects(triples, training, min_df)
     synonyms = find_synonyms(model, neighbours, approximate)
     return write_dataset(synonyms.toDF("subject", "subject_synonyms"), output)
 

@@ -49,7 +49,7 @@ def build_session(
 
 
 def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster, for a read that needs settings which no other job should see."""
+    """A session on the same cluster, for a read whose settings no other job should see."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.isModifiable(key) or key.startswith("fs."):

@@ -41,8 +41,8 @@ def read_documents(spark: SparkSession, path: str, record_schema: str) -> DataFr
     )
     names = heads.select(file_path, F.coalesce("meta.file_name", source_file_name()).alias("name"))
     # Cut at every opening brace, a document arrives in small rows even if it is a single line.
-    pieces = session.read.text(path, lineSep="{", recursiveFileLookup=True)
-    records = pieces.select("value", file_path).mapInArrow(_records, "json string, file_path string")
+    pieces = session.read.text(path, lineSep="{", recursiveFileLookup=True).select("*", file_path)
+    records = pieces.mapInArrow(_records, "json string, file_path string")
     return (
         join_lookup(records, materialize(names), "file_path")
         .withColumn("record", F.from_json("json", record_schema, {"mode": "FAILFAST"}))

@@ -87,9 +87,9 @@ class MergeTable:
     ) -> Receipt:
         """Merge the files of a delivery that are new.
 
-        A file is known by its ``file_name`` and ``file_path``, or by its name alone if it was merged
-        without a path. ``prepare`` turns delivered rows into rows of the table. The list of files is
-        stored in the same folder as their rows, so neither can be there without the other.
+        A file is known by its ``file_name`` and ``file_path``, or by its name alone if it was
+        merged without a path. ``prepare`` turns delivered rows into rows of the table. The list of
+        files is stored in the same folder as their rows, so neither can be there without the other.
         """
         if "file_path" not in delivery.columns:
             delivery = delivery.withColumn("file_path", F.lit(None).cast("string"))

@@ -65,8 +65,8 @@ def test_evidence_files_of_one_name_both_count_and_repeats_are_reported(spark, t
     write_lines(tmp_path / "q1" / "data.json", [row])
     write_lines(tmp_path / "q2" / "data.json", [row, row])
     for quarter in ("q1", "q2", "q1"):
-        delivery = str(tmp_path / quarter)
-        cli.main(["--log-level", "ERROR", "merge-evidence", "--delivery", delivery, "--table", table])
+        options = "--delivery", str(tmp_path / quarter), "--table", table
+        cli.main(["--log-level", "ERROR", "merge-evidence", *options])
     assert summaries.read_summaries(spark, table).first().n_evidence == 3
     *counts, skipped = capsys.readouterr().out.splitlines()
     assert [line[-1] for line in counts] == ["1", "1", "0"] and "q1/data.json" in skipped

@@ -8,7 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from geneweft import cli
-from geneweft.plans.evidence.audit import evidence_duplicate_audit, evidence_file_report, write_audit
+from geneweft.plans.evidence.audit import (
+    evidence_duplicate_audit,
+    evidence_file_report,
+    write_audit,
+)
 from geneweft.plans.evidence.records import SOURCES, write_clustered_evidence
 from geneweft.plans.exports import any_table, release
 from geneweft.plans.safety.chain import write_safety_chain
@@ -183,13 +187,14 @@ def test_a_stopped_safety_chain_resumes(spark, tiny_release, tmp_path):
     assert set((tmp_path / "out" / "by_drug").iterdir()) == finished
     assert scores.where("isnull(crit_val) != (kind = 'target')").isEmpty()
     for kind in ("drug", "target"):
-        stated = sql_definition(f"{kind}_reaction_signals")
-        wanted = run_sql(f"SELECT {kind}_id AS entity_id, reaction, a, llr FROM ({stated})", tiny_release)
-        assert_same_rows(scores.where(scores.kind == kind).drop("kind", "crit_val"), wanted)
+        wanted = run_sql(sql_definition(f"{kind}_reaction_signals"), tiny_release)
+        found = scores.where(scores.kind == kind).withColumnRenamed("entity_id", f"{kind}_id")
+        columns = [f"{kind}_id", "reaction", "a", "llr"]
+        assert_same_rows(found.select(columns), wanted.select(columns))
 
 
 def test_requests_are_answered_from_a_saved_model(spark, tmp_path):
-    vectors = {"a": [1.0, 0.0], "b": [2.0, 0.0], "c": [0.0, 1.0], "zero": [0.0, 0.0], "short": [1.0]}
+    vectors = {"a": [1.0, 0.0], "b": [2.0, 0.0], "c": [0.0, 1.0], "zero": [0.0, 0.0], "cut": [1.0]}
     model = spark.createDataFrame(vectors.items(), "item string, vector array<float>")
     save_model(model.coalesce(1), str(tmp_path / "model"))
     asked = ["a", "a", "A", "zero", None]

@@ -76,7 +76,8 @@ def test_malformed_lines_fail_unless_they_may_be_dropped(spark, tmp_path):
 def test_a_lenient_feed_keeps_broken_lines_and_their_file(spark, tmp_path):
     # Made-up damage: lines that are not one JSON object, and a field of the wrong type.
     broken = ['{"id": "cut", "target": {"id', '[{"id": "1"}]', '{"id": "1"}, {"id": "2"}', "7"]
-    write_lines(tmp_path / "one +1.json", [{"id": "whole"}, {"scores": 3, "id": "typed"}, "", *broken])
+    records = [{"id": "whole"}, {"scores": 3, "id": "typed"}]
+    write_lines(tmp_path / "one +1.json", [*records, "", *broken])
     rows = tables.EVIDENCE.read(spark, str(tmp_path))
     assert [row.id for row in rows.collect()] == ["whole", "typed", None, None, None, None]
     assert [row[0] for row in rows.select("broken_line").collect()] == [None, None, *broken]
@@ -112,7 +113,7 @@ def test_delimited_text_drops_lines_of_another_width(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_stanzas_are_whole_however_the_file_is_split(spark, tmp_path, settings, line_end):
-    terms = (f"[Term]\nid: T{n}\ndef: x\n[PMID:1] text\n[Term]\nis_obsolete: true" for n in range(30))
+    terms = (f"[Term]\nid: T{n}\ndef: x\n[PMID:1]\n[Term]\nis_obsolete: true" for n in range(30))
     stanzas = ["format-version: 1", *terms, "stray"]
     content = "".join(stanza + "\n" * (2 + n % 3) for n, stanza in enumerate(stanzas))
     (tmp_path / "a b.obo").write_bytes(content.replace("\n", line_end).encode())

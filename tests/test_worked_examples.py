@@ -31,8 +31,9 @@ def test_scores_accumulate_year_by_year(run):
         ("4", "x", "rash", "20190101"),
     ]
     reports = [report(n, [name], [term], receivedate=day) for n, name, term, day in received]
-    scores = run("yearly_cumulative_signals", adverse_reports=reports, drugs=DRUGS, blocked_reactions=[])
-    assert rows_of(scores.where("drug_id = 'X' AND reaction = 'rash'").drop("drug_id", "reaction")) == [
+    tables = {"adverse_reports": reports, "drugs": DRUGS, "blocked_reactions": []}
+    scores = run("yearly_cumulative_signals", **tables).where("drug_id = 'X' AND reaction = 'rash'")
+    assert rows_of(scores.drop("drug_id", "reaction")) == [
         (2018, 1, 2, 1, 3, pytest.approx(log(1 / 2) - 2 * log(2 / 3))),
         (2019, 2, 3, 2, 4, pytest.approx(log(1 / 2) - 3 * log(3 / 4))),
     ]
@@ -61,8 +62,9 @@ def test_trial_links_keep_their_repeats_and_lists_are_counted(run):
 
 
 def test_the_file_report_tells_duplicates_within_and_across_files(run):
-    studies = {"a": ["alone", "within", "within", "across"], "b": ["across", "across", None, "null"]}
-    rows = [evidence("e", "G", "D", study=s, file_name=name) for name in studies for s in studies[name]]
+    studies = ["alone", "within", "within", "across", "across", "across", None, "null"]
+    placed = zip("aaaabbbb", studies)
+    rows = [evidence("e", "G", "D", study=study, file_name=name) for name, study in placed]
     assert rows_of(run("evidence_file_report", evidence=rows)) == [
         ("a", 4, 0, 1, 3, 1),
         ("b", 4, 0, 0, 4, 2),
