@@ -34,8 +34,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
     Entities are e-mail and IP addresses, phone, card and social security numbers, access keys,
     labelled passwords, and the names of persons. A surrogate keeps the type, script, case and
-    punctuation of its mention, a card its checksum, and a known given name its gender. ``spans``
-    give each surrogate's ``kind`` and its place in the new text, in code points from 0.
+    punctuation of its mention, and a known given name its gender; a card gets a valid checksum.
+    ``spans`` give each surrogate's ``kind`` and its place in the new text, in code points from 0.
 
     An entity has one surrogate throughout the corpus, however it is written. Once a person is named
     in full or with a title, each part of the name is replaced all through that document. Different

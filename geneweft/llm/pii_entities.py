@@ -63,7 +63,7 @@ KINDS = (
     Kind("ipv6", r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}"),
     Kind(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
+        r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
         numeric=True,
     ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", numeric=True),
@@ -103,11 +103,15 @@ def luhn_remainder(digits: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """The kind of a mention; null for a number that looks like a card but fails its checksum."""
+    """The kind of a mention; null for a long number that fails the checksum of a card.
+
+    Sixteen digits in a row count as a card even then, because a mistyped one still gives it away.
+    """
     kind = F.when(mention.rlike(f"^(?:{_KNOWN_NAME})$"), "given_name")
     for candidate in KINDS:
         name = F.lit(candidate.name)
         if candidate.name == "card":
-            name = F.when(luhn_remainder(F.regexp_replace(mention, r"\D", "")) == 0, name)
+            checks_out = luhn_remainder(F.regexp_replace(mention, r"\D", "")) == 0
+            name = F.when(mention.rlike(r"^\d{16}$") | checks_out, name)
         kind = kind.when(mention.rlike(f"^(?:{candidate.pattern})$"), name)
     return kind.when(mention.isNotNull(), "family_name")
