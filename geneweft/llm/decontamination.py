@@ -27,6 +27,7 @@ from geneweft.sources.scratch import materialize, release
 # Words are made of ASCII letters and digits, and of anything beyond ASCII.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+_MATCHES_PER_BATCH = 10_000
 _FILTER_BITS_PER_SHINGLE = 4096
 # Bounds the broadcast filter to 32 MB. A fuller filter passes more rows on, with the same result.
 _MAX_FILTER_BITS = 1 << 28
@@ -163,14 +164,15 @@ class _ShingleFilter:
         return cls(context.broadcast(bitmap.view(np.uint8)), tuple(widths))
 
     def matches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each width, the first words and the hashes of the shingles that pass."""
+        """The first words and the hashes of the shingles that pass, a bounded number at a time."""
         bitmap = self.bitmap.value
         for width in self.widths:
             shingles = words.shingles(width).view(np.int64)
             bit = shingles & (8 * len(bitmap) - 1)
             passes = (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & (words.remaining >= width)
             first = np.flatnonzero(passes)
-            yield first, shingles[first]
+            for some in np.array_split(first, len(first) // _MATCHES_PER_BATCH + 1):
+                yield some, shingles[some]
 
 
 def _corpus_counts(texts: DataFrame, wanted: _ShingleFilter) -> DataFrame:

@@ -99,8 +99,7 @@ class Scanner:
         self._unprimed = _compressor(None)
         self._primed = [_compressor(_spelled(words)) for words in self._words]
         self._own_savings = [self.savings(words)[at] for at, words in enumerate(self._words)]
-        # No notice is taken to be longer than this many characters.
-        self._reach = 2 * max((len(_spelled(words)) for words in self._words), default=0)
+        self._longest = max((len(_spelled(words)) for words in self._words), default=0)
 
     def savings(self, words: list[str]) -> list[int]:
         """How many bytes each template saves on a block."""
@@ -119,17 +118,19 @@ class Scanner:
         return sorted(standing, key=lambda finding: finding["start"])
 
     def _blocks(self, text: str) -> Iterator[list[re.Match]]:
-        """The words near each legal term: a narrow block for names, a wide one for passages."""
-        widely_covered = 0
-        for term in _LEGAL_TERM.finditer(text):
-            spans = [(term.start() - _NAME_REACH, term.end() + _NAME_REACH)]
-            if term.start() >= widely_covered:
-                widely_covered = term.start() + self._reach // 2
-                spans.append((term.start() - self._reach // 2, widely_covered + self._reach))
-            for start, end in spans:
-                # Looking a little further shows whether the last word, or version, is whole.
-                words = _WORD.finditer(text, max(start, 0), end + 2)
-                yield [word for word in words if word.end() <= end]
+        """The words around the legal terms: in narrow blocks for names, in wide ones for passages.
+
+        Blocks overlap so that every term lies in one with a full reach on either side.
+        """
+        terms = [term.start() for term in _LEGAL_TERM.finditer(text)]
+        for reach in (_NAME_REACH, 3 * self._longest // 2):
+            covered = -1
+            for term in terms:
+                if term > covered:
+                    covered, end = term + reach, term + 2 * reach
+                    # Looking a little further shows whether the last word, or version, is whole.
+                    words = _WORD.finditer(text, max(term - reach, 0), end + 2)
+                    yield [word for word in words if word.end() <= end]
 
     def _confirmed(self, block: list[re.Match]) -> Iterator[tuple[tuple, dict]]:
         """Each confirmed notice of a block, after the key by which it competes."""
