@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geneweft.llm.cap_filters import CapFilters
 from geneweft.llm.corpus import row_key
-from geneweft.llm.linking import link_neighbours, neighbourhoods, summarize_links
+from geneweft.llm.linking import leaders, link_neighbours, shared_keys, summarize_links
 from geneweft.operators.joins import join_lookup
 from geneweft.operators.partitioning import spread
 from geneweft.sources.scratch import materialize, materialize_numbered, release
@@ -67,12 +67,12 @@ def embedding_groups(
         for length, count in members.groupBy(F.size("content")).count().collect()
     }
     postings = materialize(_postings(members, filters))
-    placed = neighbourhoods(postings)
-    links = link_neighbours(
-        placed,
-        members.withColumn("load", F.lit(1 / vectors_per_block)),
-        lambda tile, left, right: _cosines(tile, left, right) >= threshold,
-    )
+    shared = shared_keys(postings)
+    led = postings.join(shared, "key").groupBy("member").agg(leaders())
+    load = F.lit(1 / vectors_per_block)
+    placed = materialize(members.join(led, "member").withColumn("load", load))
+    release(postings, shared)
+    links = link_neighbours(placed, lambda *sides: _cosines(*sides) >= threshold)
     found = summarize_links(members.drop("content"), links)
     first = F.coalesce("component_first", "row_key")
     groups = materialize(
@@ -83,7 +83,7 @@ def embedding_groups(
             (F.col("row_key") == first).alias("kept"),
         )
     )
-    release(members, postings, placed, links)
+    release(members, placed, links)
     return groups
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from geneweft.llm.batches import MEGABYTE, bounded, offsets_of, sorted_distinct
 from geneweft.llm.corpus import row_key
-from geneweft.llm.linking import link_neighbours, neighbourhoods, summarize_links
+from geneweft.llm.linking import leaders, link_neighbours, shared_keys, summarize_links
 from geneweft.llm.set_trie import trie_join
 from geneweft.llm.words import Words
 from geneweft.operators.joins import join_lookup
@@ -36,6 +36,8 @@ _HASH_BITS, _LENGTH_BITS, _LEVEL_BITS = 52, 6, 5
 _SLOTS = 1 << 22
 # A shingle adds to the counts wherever this many documents hold it within so much text.
 _COMMON_FROM, _MEGABYTES_PER_COUNT = 3, 16
+# Prefixes are longer than they have to be by one shingle in so many; see ``_place``.
+_EXTRA_EVERY = 20
 # A block of a crowded neighbourhood holds about this much.
 _SETS_PER_BLOCK, _SHINGLES_PER_BLOCK = 512, 200_000
 
@@ -85,12 +87,12 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
         "member",
     )
     placed = _place(members, ratio)
-    contents = materialize(_texts_to_compare(texts, members.join(placed, "member", "left_semi")))
+    contents = materialize(_texts_to_compare(texts, placed))
 
     def compare(tile: pa.Array, stored: np.ndarray, probing: np.ndarray) -> np.ndarray:
         return trie_join(_ordered_sets(tile, shingle_words, levels.value), stored, probing, ratio)
 
-    links = link_neighbours(placed, contents, compare)
+    links = link_neighbours(contents, compare)
     found = summarize_links(members.select("member", "digest", "first", "copies"), links)
     first = F.coalesce("component_first", "row_key")
     groups = materialize(
@@ -163,7 +165,7 @@ def _sketch(texts: DataFrame, levels: Broadcast, shingle_words: int, ratio: Frac
         spare, whole = ratio.denominator - ratio.numerator, ratio.denominator
         for batch in bounded(batches, MEGABYTE):
             sets = _ordered_sets(batch["text"], shingle_words, levels.value)
-            prefixes = [shingles[: len(shingles) * spare // whole + 1] for shingles in sets]
+            prefixes = [s[: len(s) * spare // whole + 1 + len(s) // _EXTRA_EVERY] for s in sets]
             yield pa.record_batch(
                 {
                     "row_key": batch["row_key"],
@@ -180,31 +182,38 @@ def _sketch(texts: DataFrame, levels: Broadcast, shingle_words: int, ratio: Frac
 
 
 def _place(members: DataFrame, ratio: Fraction) -> DataFrame:
-    """Bring together the sets whose prefixes meet early enough for their sizes.
+    """A stored table of the members that may have a partner, with their ``leaders``.
 
-    If a shingle is the first that two sets share, their overlap is at most what remains of either.
-    ``reach`` is the size of the largest partner for which that is enough.
+    If a shingle is the first that two sets share, their overlap is at most what remains of either;
+    ``reach`` is the size of the largest partner for which that is enough. Besides, each shingle by
+    which both prefixes are lengthened is one more that they must share (Wang, Li and Feng, SIGMOD
+    2012). That rules out the many documents that merely have a passage in common with others.
     """
-    both = ratio.numerator + ratio.denominator
+    share, whole = ratio.as_integer_ratio()
     postings = members.selectExpr("member", "size", "posexplode(prefix) AS (position, key)")
-    return neighbourhoods(
-        postings.selectExpr(
-            "key",
-            "member",
-            "size",
-            f"(size - position) * {both} DIV {ratio.numerator} - size AS reach",
-        ),
-        [F.min("size").alias("least_size"), F.max("reach").alias("most_reach")],
-        viable="least_size <= reach AND size <= most_reach",
+    reach = f"(size - position) * {share + whole} DIV {share} - size"
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    shared = shared_keys(postings, *sizes, F.expr(f"max({reach}) AS farthest"))
+    compatible = shared.where(f"holders > 2 OR smallest * {whole} >= largest * {share}")
+    led = (
+        postings.join(compatible, "key")
+        .groupBy("member")
+        .agg(F.count("*").alias("n_shared"), leaders(f"smallest <= {reach} AND size <= farthest"))
+    )
+    placed = materialize(
+        members.drop("prefix", "digest")
+        .join(led.where("size(leaders) > 0"), "member")
+        .where(f"n_shared > size * {share} DIV {whole * _EXTRA_EVERY}")
     )
+    release(shared)
+    return placed
 
 
-def _texts_to_compare(texts: DataFrame, members: DataFrame) -> DataFrame:
+def _texts_to_compare(texts: DataFrame, placed: DataFrame) -> DataFrame:
     """One text for each member; it takes less room than the shingles made from it."""
     load = F.greatest(F.col("size") / _SHINGLES_PER_BLOCK, F.lit(1 / _SETS_PER_BLOCK))
-    wanted = members.select(F.col("first").alias("row_key"), "member", "copies", load.alias("load"))
     return (
-        join_lookup(texts, wanted, "row_key")
-        .selectExpr("member", "copies", "load", "text AS content")
+        join_lookup(texts, placed.withColumnRenamed("first", "row_key"), "row_key")
+        .select("member", "leaders", "copies", load.alias("load"), F.col("text").alias("content"))
         .dropDuplicates(["member"])
     )

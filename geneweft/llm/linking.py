@@ -9,7 +9,7 @@ Pairs never become rows; a task returns one row per linked member.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from geneweft.llm.components import find_roots, follow
 from geneweft.operators.graph import lowest_connected
 from geneweft.operators.joins import join_lookup
+from geneweft.operators.lists import sorted_set
 from geneweft.operators.partitioning import shuffle_width
 from geneweft.sources.scratch import materialize, release
 
@@ -27,48 +28,65 @@ from geneweft.sources.scratch import materialize, release
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 
-def neighbourhoods(
-    postings: DataFrame, summaries: Sequence[Column] = (), viable: str = "true"
-) -> DataFrame:
-    """A stored table ``(member, leader)`` from ``(key, member)`` rows, which are read twice.
+def shared_keys(postings: DataFrame, *summaries: Column) -> DataFrame:
+    """From ``(key, member)`` rows, a stored table of the keys that several members hold.
 
-    Members with a common key get a common leader. A posting is ignored unless it meets the
-    condition ``viable``, which may refer to ``summaries`` of all postings of its key.
+    It has their ``leader``, their number of ``holders`` and any further ``summaries``.
     """
-    shared = (
-        postings.groupBy("key")
-        .agg(F.min("member").alias("leader"), F.count("*").alias("holders"), *summaries)
-        .where("holders > 1")
+    leader, holders = F.min("member").alias("leader"), F.count("*").alias("holders")
+    keys = postings.groupBy("key").agg(leader, holders, *summaries)
+    return materialize(keys.where("holders > 1"))
+
+
+def leaders(only: str = "true") -> Column:
+    """Aggregate: a member's ``leaders``, of which it has no more than keys, in ascending order."""
+    return sorted_set(F.when(F.expr(only), F.col("leader"))).alias("leaders")
+
+
+def _layout(visits: DataFrame) -> DataFrame:
+    """How many blocks of ``fresh`` and of ``settled`` members each neighbourhood needs.
+
+    Members that all began with one ``earliest`` leader have met there, and are settled among
+    themselves. Most of a crowd of near copies is, in every neighbourhood but its first.
+    """
+    load = F.sum(F.least("load", F.lit(1)).cast("decimal(10, 9)")).alias("load")
+    return (
+        visits.groupBy("leader", "first_leader")
+        .agg(load, F.count("*").alias("members"))
+        .groupBy("leader")
+        .agg(
+            F.min("first_leader").alias("earliest"),
+            F.expr("min_by(if(first_leader < leader, load, 0), first_leader) AS met"),
+            F.sum("load").alias("load"),
+            F.sum("members").alias("members"),
+        )
+        .where("members > 1 AND load > met")
+        .selectExpr("leader", "earliest", "int(ceil(load - met)) fresh", "int(ceil(met)) settled")
     )
-    led = join_lookup(postings, shared, "key").where(viable)
-    return materialize(led.select("member", "leader").distinct())
 
 
-def link_neighbours(placed: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+def link_neighbours(placed: DataFrame, compare: Comparison) -> DataFrame:
     """Compare the members of each neighbourhood, and store ``(member, root, partners)``.
 
-    ``contents`` has one row ``(member, copies, load, content)`` per placed member, where ``load``
-    is the share of a block that it fills. A member may come back in several rows. Their
+    ``placed`` is a stored table ``(member, leaders, copies, load, content)``, where ``load`` is the
+    share of a block that the member fills. A member may come back in several rows. Their
     ``partners`` add up to the copies of all members that it is linked to, and their ``root`` ties
     it to its component.
     """
-    blocks = (
-        join_lookup(placed, contents.select("member", "load"), "member")
-        .groupBy("leader")
-        .agg(F.ceil(F.sum(F.least("load", F.lit(1)).cast("decimal(9, 8)"))).alias("blocks"))
-    )
-    # A member has no more leaders than keys.
+    visits = placed.selectExpr("*", "leaders[0] AS first_leader", "explode(leaders) AS leader")
+    layout = _layout(visits)
     places = (
-        join_lookup(placed, blocks.withColumn("blocks", F.col("blocks").cast("int")), "leader")
+        join_lookup(visits, layout, "leader")
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct("leader", "blocks"))).alias("places"))
+        .agg(F.collect_list(F.struct(*layout.columns)).alias("places"))
     )
-    tile = ["leader", "low", "high"]
+    tile, draw = ["leader", "low", "high"], "xxhash64(leader, member)"
     tiles = (
-        contents.join(places, "member")
-        .selectExpr("member", "copies", "content", "places.leader AS leaders", "inline(places)")
-        .selectExpr("*", "pmod(xxhash64(leader, member), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        placed.join(places, "member")
+        .selectExpr("member", "copies", "content", "leaders", "inline(places)")
+        .selectExpr("*", "settled > 0 AND leaders[0] = earliest AS met")
+        .selectExpr("*", f"if(met, fresh + pmod({draw}, settled), pmod({draw}, fresh)) AS block")
+        .selectExpr("*", "explode(sequence(0, fresh + if(met, 0, settled) - 1)) AS other")
         .selectExpr(
             "leader",
             "least(block, other) AS low",
