@@ -15,7 +15,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geneweft.llm.batches import MEGABYTE, bounded, offsets_of, sorted_distinct
@@ -38,6 +38,8 @@ _SLOTS = 1 << 22
 _COMMON_FROM, _MEGABYTES_PER_COUNT = 3, 16
 # Prefixes are longer than they have to be by one shingle in so many; see ``_place``.
 _EXTRA_EVERY = 20
+# The 64-bit words of the broadcast bitmap that keeps most unwanted texts out of a shuffle.
+_BITMAP_WORDS = 1 << 21
 # A block of a crowded neighbourhood holds about this much.
 _SETS_PER_BLOCK, _SHINGLES_PER_BLOCK = 512, 200_000
 
@@ -184,36 +186,40 @@ def _sketch(texts: DataFrame, levels: Broadcast, shingle_words: int, ratio: Frac
 def _place(members: DataFrame, ratio: Fraction) -> DataFrame:
     """A stored table of the members that may have a partner, with their ``leaders``.
 
-    If a shingle is the first that two sets share, their overlap is at most what remains of either;
-    ``reach`` is the size of the largest partner for which that is enough. Besides, each shingle by
-    which both prefixes are lengthened is one more that they must share (Wang, Li and Feng, SIGMOD
-    2012). That rules out the many documents that merely have a passage in common with others.
+    Each shingle by which two prefixes are lengthened is one more that partners must share (Wang, Li
+    and Feng, SIGMOD 2012). So the prefix filter applies again, to the shingles that prefixes really
+    share, now that their exact counts are known: each member can spare its most common few. That
+    rules out the many documents that merely have a passage in common with others.
     """
     share, whole = ratio.as_integer_ratio()
-    postings = members.selectExpr("member", "size", "posexplode(prefix) AS (position, key)")
-    reach = f"(size - position) * {share + whole} DIV {share} - size"
-    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-    shared = shared_keys(postings, *sizes, F.expr(f"max({reach}) AS farthest"))
+    postings = members.selectExpr("member", "size", "explode(prefix) AS key")
+    shared = shared_keys(postings, F.min("size").alias("smallest"), F.max("size").alias("largest"))
     compatible = shared.where(f"holders > 2 OR smallest * {whole} >= largest * {share}")
+    commonest_first = Window.partitionBy("member").orderBy(F.desc("holders"), F.desc("leader"))
     led = (
         postings.join(compatible, "key")
+        .groupBy("member", "size", "holders", "leader")
+        .count()
+        .withColumn("so_far", F.sum("count").over(commonest_first))
+        .where(f"so_far > size * {share} DIV {whole * _EXTRA_EVERY}")
         .groupBy("member")
-        .agg(F.count("*").alias("n_shared"), leaders(f"smallest <= {reach} AND size <= farthest"))
-    )
-    placed = materialize(
-        members.drop("prefix", "digest")
-        .join(led.where("size(leaders) > 0"), "member")
-        .where(f"n_shared > size * {share} DIV {whole * _EXTRA_EVERY}")
+        .agg(leaders())
     )
+    placed = materialize(members.drop("prefix", "digest").join(led, "member"))
     release(shared)
     return placed
 
 
 def _texts_to_compare(texts: DataFrame, placed: DataFrame) -> DataFrame:
     """One text for each member; it takes less room than the shingles made from it."""
+    wanted = placed.withColumnRenamed("first", "row_key")
+    word = F.pmod(F.xxhash64("row_key"), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, hash(row_key) & 63)")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
     load = F.greatest(F.col("size") / _SHINGLES_PER_BLOCK, F.lit(1 / _SETS_PER_BLOCK))
     return (
-        join_lookup(texts, placed.withColumnRenamed("first", "row_key"), "row_key")
+        join_lookup(texts.join(F.broadcast(bitmap), marked, "left_semi"), wanted, "row_key")
         .select("member", "leaders", "copies", load.alias("load"), F.col("text").alias("content"))
         .dropDuplicates(["member"])
     )

@@ -38,9 +38,9 @@ def shared_keys(postings: DataFrame, *summaries: Column) -> DataFrame:
     return materialize(keys.where("holders > 1"))
 
 
-def leaders(only: str = "true") -> Column:
+def leaders() -> Column:
     """Aggregate: a member's ``leaders``, of which it has no more than keys, in ascending order."""
-    return sorted_set(F.when(F.expr(only), F.col("leader"))).alias("leaders")
+    return sorted_set("leader").alias("leaders")
 
 
 def _layout(visits: DataFrame) -> DataFrame:
