@@ -80,3 +80,4 @@ def test_without_labels_all_documents_are_one_domain(spark):
     docs = documents(spark, [(1, "some words")])
     single = DomainClassifier.fit(docs, spark.createDataFrame([], "doc_id int, x string"), "x")
     assert tuple(fit_rates(docs, single).first()) == (1, 2, OTHER, [1.0], 1.0, 1)
+    assert fit_rates(documents(spark, []), single).count() == 0

@@ -63,3 +63,9 @@ def test_files_hold_all_documents_in_order_of_id(spark, encoders, tmp_path, end_
         assert found == [(*place, derive(ids)) for *place, ids in placed]
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, tokenizer_path(), end_id)
+
+
+def test_no_documents_give_a_dataset_without_shards(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    assert write_token_files(documents(spark, []), folder, tokenizer_path(), 2).count() == 0
+    assert token_files.read_token_ids(spark, folder).count() == 0

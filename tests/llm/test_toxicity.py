@@ -85,3 +85,4 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id int, toxic int")
     nothing = ToxicityModel.fit(documents(spark, []), labels)
     assert rows_of(nothing.score(documents(spark, [(1, "1d10t")]))) == [(1, 0.0)]
+    assert nothing.score(documents(spark, [])).count() == 0
