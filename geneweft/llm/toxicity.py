@@ -82,16 +82,20 @@ class ToxicityModel:
         A null or empty text scores the base chance, and texts of any length are read whole. Null
         and repeated ids are passed through. An empty table gives an empty result.
         """
-        return self._with_score(texts_of(docs))
+        return self._scored(texts_of(docs), ["doc_id"])
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows of ``docs`` that score below ``threshold``, unchanged and without a shuffle."""
-        text = F.make_valid_utf8("text").alias("text")
-        rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), text)
-        return self._with_score(rows).where(F.col("score") < threshold).select("row.*")
+        """The rows of ``docs`` that score below ``threshold``, with all columns and no shuffle.
 
-    def _with_score(self, rows: DataFrame) -> DataFrame:
-        """Put ``score`` in the place of ``text``."""
+        Bytes of a text that are not UTF-8 become the replacement character.
+        """
+        others = F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
+        rows = docs.select(others, F.make_valid_utf8("text").alias("text"))
+        harmless = self._scored(rows, rows.columns).where(F.col("score") < threshold)
+        return harmless.select("others.*", "text").select(*map(quoted, docs.columns))
+
+    def _scored(self, rows: DataFrame, kept: list[str]) -> DataFrame:
+        """The ``kept`` columns and the ``score`` of ``text``."""
         characters, cues = self.characters, self.cues
         log_harmless, log_base = np.log1p(-self.chances), np.log1p(-self.base_chance)
 
@@ -101,9 +105,9 @@ class ToxicityModel:
                 text, cue = _find_cues(pieces, *restore_pieces(pieces, characters), cues)
                 harmless = log_base + np.bincount(text, log_harmless[cue], len(batch))
                 scores = pa.array(np.abs(np.expm1(harmless)))
-                yield batch.drop_columns("text").append_column("score", scores)
+                yield batch.select(kept).append_column("score", scores)
 
-        return rows.mapInArrow(score, rows.drop("text").schema.add("score", DoubleType()))
+        return rows.mapInArrow(score, rows.select(kept).schema.add("score", DoubleType()))
 
 
 def _stems(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
