@@ -28,11 +28,9 @@ def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
 
     It sorts by id, with missing ids last. Rows that agree in id and content have the same key.
     """
-    return F.struct(
-        F.isnull(id_column).alias("unnamed"),
-        F.col(id_column).cast("bigint").alias("id"),
-        F.xxhash64(content).alias("content_hash"),
-    ).alias("row_key")
+    # This is also its type in a stored table. Otherwise a join would cast it, and shuffle again.
+    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(content))
+    return key.cast("struct<unnamed: boolean, id: bigint, content_hash: bigint>").alias("row_key")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

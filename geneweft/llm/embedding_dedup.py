@@ -69,10 +69,14 @@ def embedding_groups(
     postings = materialize(_postings(members, filters))
     shared = shared_keys(postings)
     led = postings.join(shared, "key").groupBy("member").agg(leaders())
-    load = F.lit(1 / vectors_per_block)
-    placed = materialize(members.join(led, "member").withColumn("load", load))
+    load = F.lit(1 / vectors_per_block).alias("load")
+    placed = materialize(members.select("member", "copies", load).join(led, "member"))
     release(postings, shared)
-    links = link_neighbours(placed, lambda *sides: _cosines(*sides) >= threshold)
+    links = link_neighbours(
+        placed,
+        lambda wanted: wanted.join(members.select("member", "content"), "member"),
+        lambda tile, left, right: _cosines(tile, left, right) >= threshold,
+    )
     found = summarize_links(members.drop("content"), links)
     first = F.coalesce("component_first", "row_key")
     groups = materialize(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from geneweft.llm.batches import MEGABYTE, bounded, offsets_of, sorted_distinct
 from geneweft.llm.corpus import row_key
 from geneweft.llm.linking import leaders, link_neighbours, shared_keys, summarize_links
+from geneweft.llm.prefilter import likely_among
 from geneweft.llm.set_trie import trie_join
 from geneweft.llm.words import Words
 from geneweft.operators.joins import join_lookup
@@ -38,8 +39,6 @@ _SLOTS = 1 << 22
 _COMMON_FROM, _MEGABYTES_PER_COUNT = 3, 16
 # Prefixes are longer than they have to be by one shingle in so many; see ``_place``.
 _EXTRA_EVERY = 20
-# The 64-bit words of the broadcast bitmap that keeps most unwanted texts out of a shuffle.
-_BITMAP_WORDS = 1 << 21
 # A block of a crowded neighbourhood holds about this much.
 _SETS_PER_BLOCK, _SHINGLES_PER_BLOCK = 512, 200_000
 
@@ -89,12 +88,12 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
         "member",
     )
     placed = _place(members, ratio)
-    contents = materialize(_texts_to_compare(texts, placed))
+    wanted_texts = _texts_to_compare(texts, placed)
 
     def compare(tile: pa.Array, stored: np.ndarray, probing: np.ndarray) -> np.ndarray:
         return trie_join(_ordered_sets(tile, shingle_words, levels.value), stored, probing, ratio)
 
-    links = link_neighbours(contents, compare)
+    links = link_neighbours(placed, lambda rows: rows.join(wanted_texts, "first"), compare)
     found = summarize_links(members.select("member", "digest", "first", "copies"), links)
     first = F.coalesce("component_first", "row_key")
     groups = materialize(
@@ -107,7 +106,7 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
             "row_key",
         )
     )
-    release(sketches, members, placed, contents, links)
+    release(sketches, members, placed, links)
     levels.destroy()
     return groups
 
@@ -205,21 +204,15 @@ def _place(members: DataFrame, ratio: Fraction) -> DataFrame:
         .groupBy("member")
         .agg(leaders())
     )
-    placed = materialize(members.drop("prefix", "digest").join(led, "member"))
+    load = F.greatest(F.col("size") / _SHINGLES_PER_BLOCK, F.lit(1 / _SETS_PER_BLOCK)).alias("load")
+    placed = materialize(members.select("member", "first", "copies", load).join(led, "member"))
     release(shared)
     return placed
 
 
 def _texts_to_compare(texts: DataFrame, placed: DataFrame) -> DataFrame:
-    """One text for each member; it takes less room than the shingles made from it."""
-    wanted = placed.withColumnRenamed("first", "row_key")
-    word = F.pmod(F.xxhash64("row_key"), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, hash(row_key) & 63)")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    load = F.greatest(F.col("size") / _SHINGLES_PER_BLOCK, F.lit(1 / _SETS_PER_BLOCK))
-    return (
-        join_lookup(texts.join(F.broadcast(bitmap), marked, "left_semi"), wanted, "row_key")
-        .select("member", "leaders", "copies", load.alias("load"), F.col("text").alias("content"))
-        .dropDuplicates(["member"])
-    )
+    """``(first, content)`` for each placed member and a few others, once however often it repeats.
+
+    A text takes less room than the shingles made from it.
+    """
+    return likely_among(texts.toDF("first", "content"), placed, "first").dropDuplicates(["first"])

@@ -65,11 +65,14 @@ def _layout(visits: DataFrame) -> DataFrame:
     )
 
 
-def link_neighbours(placed: DataFrame, compare: Comparison) -> DataFrame:
+def link_neighbours(
+    placed: DataFrame, with_content: Callable[[DataFrame], DataFrame], compare: Comparison
+) -> DataFrame:
     """Compare the members of each neighbourhood, and store ``(member, root, partners)``.
 
-    ``placed`` is a stored table ``(member, leaders, copies, load, content)``, where ``load`` is the
-    share of a block that the member fills. A member may come back in several rows. Their
+    ``placed`` is a stored table ``(member, leaders, copies, load)``, where ``load`` is the share of
+    a block that the member fills. ``with_content`` adds ``content`` to such rows; that is done
+    last, because it is by far their largest part. A member may come back in several rows. Their
     ``partners`` add up to the copies of all members that it is linked to, and their ``root`` ties
     it to its component.
     """
@@ -82,7 +85,7 @@ def link_neighbours(placed: DataFrame, compare: Comparison) -> DataFrame:
     )
     tile, draw = ["leader", "low", "high"], "xxhash64(leader, member)"
     tiles = (
-        placed.join(places, "member")
+        with_content(placed.join(places, "member"))
         .selectExpr("member", "copies", "content", "leaders", "inline(places)")
         .selectExpr("*", "settled > 0 AND leaders[0] = earliest AS met")
         .selectExpr("*", f"if(met, fresh + pmod({draw}, settled), pmod({draw}, fresh)) AS block")
