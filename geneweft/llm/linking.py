@@ -27,6 +27,9 @@ from geneweft.sources.scratch import materialize, release
 # tells which of the first are similar to which of the second.
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
+# A moderate crowd is cut this much finer, into up to so many blocks, to spread it over many tasks.
+_FINER, _MOST_FINE_BLOCKS = 6, 32
+
 
 def shared_keys(postings: DataFrame, *summaries: Column) -> DataFrame:
     """From ``(key, member)`` rows, a stored table of the keys that several members hold.
@@ -61,10 +64,20 @@ def _layout(visits: DataFrame) -> DataFrame:
             F.sum("members").alias("members"),
         )
         .where("members > 1 AND load > met")
-        .selectExpr("leader", "earliest", "int(ceil(load - met)) fresh", "int(ceil(met)) settled")
+        .select(
+            "leader",
+            "earliest",
+            _blocks(F.col("load") - F.col("met")).alias("fresh"),
+            F.ceil("met").cast("int").alias("settled"),
+        )
     )
 
 
+def _blocks(load: Column) -> Column:
+    fine = F.least(F.floor(load) * _FINER, F.lit(_MOST_FINE_BLOCKS), F.floor(F.sqrt("members")))
+    return F.greatest(F.ceil(load), fine).cast("int")
+
+
 def link_neighbours(
     placed: DataFrame, with_content: Callable[[DataFrame], DataFrame], compare: Comparison
 ) -> DataFrame:
