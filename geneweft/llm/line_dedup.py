@@ -8,22 +8,27 @@ similarity, linked lines are united, and the first line of each component stays.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
+from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geneweft.llm.components import find_roots, follow
 from geneweft.llm.corpus import row_key
+from geneweft.llm.prefilter import likely_among
 from geneweft.operators.joins import join_both_ends, join_fanout, join_lookup
+from geneweft.operators.lists import computed_once
 from geneweft.operators.partitioning import spread
-from geneweft.sources.scratch import materialize, materialize_numbered, release
+from geneweft.sources.scratch import materialize, release
 
 # The fields of a document's key, and of a line's place in the corpus.
 _DOCUMENT = ("unnamed", "id", "content_hash")
 _PLACE = (*_DOCUMENT, "line_no")
+_BLANKS = " \t\r"
 # The 64-bit words of the bitmap that rules out a pair without reading its shingles.
-_BITMAP_WORDS = 16
+_BITMAP = [f"bits{word}" for word in range(16)]
 
 
 @dataclass(frozen=True)
@@ -40,31 +45,38 @@ class LineSimilarity:
     rows_per_band: int = 4
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows_per_band) < 1:
+        counts = self.shingle_chars, self.bands, self.rows_per_band
+        if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("threshold must lie in (0, 1], and the other settings be positive")
 
-    def starts(self, wide: Column) -> Column:
-        """The byte at which each shingle of a UTF-32 line starts; a short line is one shingle."""
-        last = F.greatest(F.length(wide) - 4 * self.shingle_chars + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(4))
+    def starts(self, wide: Column, unit: int) -> Column:
+        """The byte at which each shingle starts; a short line is one shingle.
 
-    def shingle(self, wide: Column, start: Column) -> Column:
-        """A 64-bit hash of one shingle. In UTF-32 it is found without walking through the line."""
-        return F.xxhash64(F.substring(wide, start, 4 * self.shingle_chars))
+        ``wide`` has ``unit`` bytes per character, so a shingle is found without walking the line.
+        """
+        last = F.greatest(F.length(wide) - unit * self.shingle_chars + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(unit))
+
+    def shingle(self, wide: Column, start: Column, unit: int) -> Column:
+        """A 64-bit hash of one shingle."""
+        return F.xxhash64(F.substring(wide, start, unit * self.shingle_chars))
 
     def shingles(self, text: str) -> Column:
         """The hashes of all shingles of a line, with repeats."""
         return F.transform(
             F.array(F.encode(text, "UTF-32")),
-            lambda wide: F.transform(self.starts(wide), lambda start: self.shingle(wide, start)),
+            lambda wide: F.transform(self.starts(wide, 4), lambda at: self.shingle(wide, at, 4)),
         )[0]
 
-    def reached_by(self, intersection: Column, union: Column) -> Column:
-        numerator, denominator = Decimal(f"{self.threshold:.6f}").as_integer_ratio()
-        return intersection.cast("bigint") * denominator >= union.cast("bigint") * numerator
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as whole numbers, so that a pair exactly on it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)`` for every row, with one line left per component.
 
     Lines end at line feeds, and are compared without their outer spaces, tabs and carriage returns.
@@ -77,7 +89,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
     empty table gives an empty result.
     """
     texts = docs.select(row_key(), "text")
-    sketches = materialize_numbered(_sketch(_distinct_lines(texts), similarity), "line")
+    # Lines are numbered so that much copied ones come first.
+    number = F.expr("monotonically_increasing_id() - shiftleft(bigint(log2(copies)), 57)")
+    sketches = materialize(_sketch(_distinct_lines(texts), similarity).withColumn("line", number))
     suspects = _lines_in_shared_buckets(texts, sketches)
     united = _unite(suspects, similarity)
 
@@ -87,6 +101,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
     kept = materialize(
         sketches.select(*_PLACE)
         .unionByName(beaten.selectExpr(*_DOCUMENT, "line_no AS beaten"), allowMissingColumns=True)
+        # A document's lines are scattered, so merging them before the shuffle would gain nothing.
+        .repartition(*_DOCUMENT)
         .groupBy(*_DOCUMENT)
         .agg(F.array_except(F.collect_list("line_no"), F.collect_list("beaten")).alias("kept"))
         .select(F.struct(*_DOCUMENT).alias("row_key"), "kept")
@@ -96,13 +112,16 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    # Trimming several characters walks the whole line, so the ends are looked at first.
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each distinct line with its first place and its number of copies, keyed by a 96-bit hash."""
     return (
-        texts.select("row_key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        computed_once(texts, "document", F.col("row_key"))
+        .select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .withColumn("text", _trimmed(F.col("text")))
         .where("text != ''")
         .groupBy(F.xxhash64("text").alias("hash"), F.hash("text").alias("check"))
@@ -117,15 +136,16 @@ def _sketch(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once, and
     competes for one entry of the signature. An entry that no shingle fell into takes the next
     filled one (Shrivastava and Li, 2014), so the entries of a band are taken from far apart.
-    The lines are already grouped by their key, so no shingle is shuffled.
+    The lines are already grouped by their key, so no shingle is shuffled. Here, though not in
+    verification, a character beyond U+FFFF counts as two, which halves the bytes to hash.
     """
     size, wide = similarity.bands * similarity.rows_per_band, F.col("wide")
     entries = [f"min{entry}" for entry in range(size)]
     carried = [*_PLACE, "copies"]
     signatures = (
-        lines.withColumn("wide", F.encode("text", "UTF-32"))
-        .withColumn("start", F.explode(similarity.starts(wide)))
-        .withColumn("shingle", similarity.shingle(wide, F.col("start")))
+        lines.withColumn("wide", F.encode("text", "UTF-16LE"))
+        .withColumn("start", F.explode(similarity.starts(wide, 2)))
+        .withColumn("shingle", similarity.shingle(wide, F.col("start"), 2))
         .withColumn("entry", F.expr(f"shiftright((shingle & 65535) * {size}, 16)"))
         .groupBy("hash", "check")
         .agg(
@@ -136,11 +156,10 @@ def _sketch(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
             ),
         )
     )
-    for step in (1 << power for power in range((size - 1).bit_length())):
-        ahead = entries[step:] + entries[:step]
-        signatures = signatures.withColumns(
-            {name: F.coalesce(name, other) for name, other in zip(entries, ahead)}
-        )
+    following = F.coalesce(*entries)
+    for name in reversed(entries):
+        signatures = signatures.withColumn(name, F.coalesce(name, following))
+        following = F.col(name)
     buckets = [
         F.xxhash64(F.lit(band), *entries[band :: similarity.bands])
         for band in range(similarity.bands)
@@ -153,7 +172,8 @@ def _lines_in_shared_buckets(texts: DataFrame, sketches: DataFrame) -> DataFrame
     postings = sketches.select("line", F.explode("buckets").alias("bucket"))
     shared = materialize(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
     wanted = materialize(
-        postings.join(shared, "bucket")
+        likely_among(postings, shared, "bucket")
+        .join(shared, "bucket")
         .groupBy("line")
         .agg(F.collect_list("bucket").alias("buckets"))
         .join(sketches.drop("buckets"), "line")
@@ -183,10 +203,8 @@ def _unite(suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
     compared with the most copied line of its buckets, which usually is the original and unites
     nearly all of them. Only pairs that this leaves in different components are then looked at.
     """
-    postings = suspects.select("line", "copies", F.explode("buckets").alias("bucket"))
-    pivots = postings.groupBy("bucket").agg(
-        F.min(F.struct(-F.col("copies"), "line"))["line"].alias("pivot")
-    )
+    postings = suspects.select("line", F.explode("buckets").alias("bucket"))
+    pivots = postings.groupBy("bucket").agg(F.min("line").alias("pivot"))
     spokes = materialize(_pairs(join_lookup(postings, pivots, "bucket"), "line", "pivot"))
     stars = find_roots(_verified(spokes, suspects, similarity))
     united = materialize(
@@ -215,43 +233,54 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs whose shingle sets reach the threshold."""
-    sets = F.struct(*(similarity.shingles(f"{end}_text").alias(f"{end}_set") for end in pairs.columns))
-    sizes = (F.size(merge("src_set", "dst_set")) for merge in (F.array_intersect, F.array_union))
+    sets = [similarity.shingles(f"{end}_text").alias(f"{end}_set") for end in pairs.columns]
+    common, either = (
+        F.size(merge("src_set", "dst_set")).cast("bigint")
+        for merge in (F.array_intersect, F.array_union)
+    )
+    share, whole = similarity.ratio
     return (
         join_both_ends(pairs, suspects.select("line", "text"), "line", pairs.columns)
         # A generator keeps the sets from being written out again in each place that uses them.
-        .select("src", "dst", F.inline(F.array(sets)))
-        .where(similarity.reached_by(*sizes))
+        .select("src", "dst", F.inline(F.array(F.struct(*sets))))
+        .where(common * whole >= either * share)
         .select("src", "dst")
     )
 
 
 def _mixed_buckets(united: DataFrame) -> DataFrame:
-    """A stored table of the buckets that span components; ``main`` is the largest in the bucket."""
-    postings = united.select(F.explode("buckets").alias("bucket"), "line", "root")
+    """A stored table of the buckets that span components; ``main`` is the largest in the bucket.
+
+    A bucket of two is left out, because its only pair has been verified.
+    """
+    postings = united.select(F.explode("buckets").alias("bucket"), "line", "root", "buckets")
     mains = (
         postings.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("roots"))
-        .where("roots > 1")
+        .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("lines"))
+        .where("lines > greatest(largest.count, 2)")
+        .selectExpr("bucket", "largest.root AS main")
     )
-    return materialize(join_lookup(postings, mains.drop("roots"), "bucket"))
+    return materialize(join_lookup(postings, mains, "bucket"))
 
 
 def _outlines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(line, size, bitmap)``: each distinct shingle flips one bit of the bitmap."""
-    word = f"shiftright(shingle, 6) & {_BITMAP_WORDS - 1}"
-    flips = [
-        F.expr(f"coalesce(bit_xor(shiftleft(1L, int(shingle & 63))) FILTER (WHERE word = {at}), 0)")
-        for at in range(_BITMAP_WORDS)
-    ]
+    """Each line's ``size`` in distinct shingles, and a bitmap in which each flips one bit."""
+    flips = (
+        F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0) AS {name}")
+        for word, name in enumerate(_BITMAP)
+    )
     return (
         spread(lines.select("line", "text"), "line")
         .select("line", F.explode(F.array_distinct(similarity.shingles("text"))).alias("shingle"))
-        .withColumn("word", F.expr(word))
+        .selectExpr(
+            "line",
+            f"pmod(shiftright(shingle, 6), {len(_BITMAP)}) AS word",
+            "shiftleft(1L, int(shingle & 63)) AS bit",
+        )
         .groupBy("line")
-        .agg(F.count("*").alias("size"), F.array(*flips).alias("bitmap"))
+        .agg(F.count("*").alias("size"), *flips)
     )
 
 
@@ -259,19 +288,19 @@ def _pairs_across(mixed: DataFrame, outlines: DataFrame, similarity: LineSimilar
     """The pairs of a bucket that lie in different components and may be similar.
 
     Two sets differ in at least as many shingles as their bitmaps differ in bits. That bounds their
-    similarity from above, inside the join, so pairs that cannot link never become rows.
+    similarity from above, inside the join, so pairs that cannot link never become rows. The others
+    do so only in the first bucket that they share.
     """
     members = join_lookup(mixed, outlines, "line")
-    strays = members.where("root != main").select(
-        "bucket", F.struct("line", "root", "size", "bitmap").alias("stray")
-    )
-    differing = sum(
-        F.expr(f"bit_count(stray.bitmap[{at}] ^ bitmap[{at}])") for at in range(_BITMAP_WORDS)
-    )
-    total = F.col("stray.size") + F.col("size")
-    possible = similarity.reached_by(total - differing, total + differing)
-    met = join_fanout(strays, members, "bucket").where("stray.root != root").where(possible)
-    return _pairs(met, "stray.line", "line")
+    renamed = (f"{name} AS stray_{name}" for name in ("root", "buckets", *outlines.columns))
+    strays = members.where("root != main").selectExpr("bucket", *renamed)
+    share, whole = similarity.ratio
+    differing = " + ".join(f"double(bit_count(stray_{name} ^ {name}))" for name in _BITMAP)
+    possible = f"({differing}) * {whole + share} <= (stray_size + size) * {whole - share}"
+    first_shared = "array_min(array_intersect(stray_buckets, buckets)) = bucket"
+    met = join_fanout(strays, members, "bucket", partners_per_slice=1024)
+    worth_verifying = met.where(f"stray_root != root AND {possible} AND {first_shared}")
+    return _pairs(worth_verifying, "stray_line", "line")
 
 
 def _rewrite(texts: DataFrame) -> DataFrame:
