@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from hashlib import sha256
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,9 @@ _PLACE = (*_DOCUMENT, "line_no")
 _BLANKS = " \t\r"
 # The 64-bit words of the bitmap that rules out a pair without reading its shingles.
 _BITMAP = [f"bits{word}" for word in range(16)]
+_CHAR_BYTES = 4
+# Updating a signature costs more than permuting a shingle, so several shingles share an update.
+_SHINGLES_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -49,23 +53,26 @@ class LineSimilarity:
         if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("threshold must lie in (0, 1], and the other settings be positive")
 
-    def starts(self, wide: Column, unit: int) -> Column:
-        """The byte at which each shingle starts; a short line is one shingle.
+    def last_start(self, wide: Column) -> Column:
+        """The byte at which the last shingle starts; a short line is one shingle.
 
-        ``wide`` has ``unit`` bytes per character, so a shingle is found without walking the line.
+        ``wide`` is the line in UTF-32, so a shingle is found without walking the line.
         """
-        last = F.greatest(F.length(wide) - unit * self.shingle_chars + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(unit))
+        return F.greatest(F.length(wide) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
 
-    def shingle(self, wide: Column, start: Column, unit: int) -> Column:
+    def starts(self, wide: Column, every: int = 1) -> Column:
+        """The bytes at which shingles start, ``every`` characters apart."""
+        return F.sequence(F.lit(1), self.last_start(wide), F.lit(_CHAR_BYTES * every))
+
+    def shingle(self, wide: Column, start: Column) -> Column:
         """A 64-bit hash of one shingle."""
-        return F.xxhash64(F.substring(wide, start, unit * self.shingle_chars))
+        return F.xxhash64(F.substring(wide, start, _CHAR_BYTES * self.shingle_chars))
 
     def shingles(self, text: str) -> Column:
         """The hashes of all shingles of a line, with repeats."""
         return F.transform(
             F.array(F.encode(text, "UTF-32")),
-            lambda wide: F.transform(self.starts(wide, 4), lambda at: self.shingle(wide, at, 4)),
+            lambda wide: F.transform(self.starts(wide), lambda at: self.shingle(wide, at)),
         )[0]
 
     @property
@@ -133,33 +140,39 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 def _sketch(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Replace each line's text by its ``buckets``.
 
-    This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once, and
-    competes for one entry of the signature. An entry that no shingle fell into takes the next
-    filled one (Shrivastava and Li, 2014), so the entries of a band are taken from far apart.
-    The lines are already grouped by their key, so no shingle is shuffled. Here, though not in
-    verification, a character beyond U+FFFF counts as two, which halves the bytes to hash.
+    Each entry of the signature is the least of all shingles under a permutation of its own, so the
+    entries are independent however few shingles a line has. A permutation multiplies 32 bits of the
+    shingle's hash by an odd number. The lines are already grouped by their key, so no shingle is
+    shuffled.
     """
     size, wide = similarity.bands * similarity.rows_per_band, F.col("wide")
     entries = [f"min{entry}" for entry in range(size)]
     carried = [*_PLACE, "copies"]
+    # A line's last row is filled up with its last shingle, which changes no minimum.
+    shingles = {
+        f"shingle{at}": F.shiftrightunsigned(
+            similarity.shingle(wide, F.least(F.col("start") + at * _CHAR_BYTES, "last")), 32
+        )
+        for at in range(_SHINGLES_PER_ROW)
+    }
+
+    def least(entry: str) -> Column:
+        # A factor of 31 bits keeps the product from overflowing.
+        factor = int.from_bytes(sha256(entry.encode()).digest()[:4], "big") >> 1 | 1
+        permuted = ", ".join(f"({name} * {factor}L) & {(1 << 32) - 1}L" for name in shingles)
+        return F.expr(f"min(least({permuted})) AS {entry}")
+
     signatures = (
-        lines.withColumn("wide", F.encode("text", "UTF-16LE"))
-        .withColumn("start", F.explode(similarity.starts(wide, 2)))
-        .withColumn("shingle", similarity.shingle(wide, F.col("start"), 2))
-        .withColumn("entry", F.expr(f"shiftright((shingle & 65535) * {size}, 16)"))
+        lines.withColumn("wide", F.encode("text", "UTF-32"))
+        .withColumn("last", similarity.last_start(wide))
+        .withColumn("start", F.explode(similarity.starts(wide, _SHINGLES_PER_ROW)))
+        .withColumns(shingles)
         .groupBy("hash", "check")
         .agg(
             *(F.expr(f"min({name}) FILTER (WHERE start = 1) AS {name}") for name in carried),
-            *(
-                F.expr(f"min(shingle) FILTER (WHERE entry = {entry}) AS {name}")
-                for entry, name in enumerate(entries)
-            ),
+            *map(least, entries),
         )
     )
-    following = F.coalesce(*entries)
-    for name in reversed(entries):
-        signatures = signatures.withColumn(name, F.coalesce(name, following))
-        following = F.col(name)
     buckets = [
         F.xxhash64(F.lit(band), *entries[band :: similarity.bands])
         for band in range(similarity.bands)

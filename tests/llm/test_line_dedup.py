@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
+
+import pytest
 
 from geneweft.llm.line_dedup import LineSimilarity, drop_repeated_lines
 from tests.llm.made_up import components, documents, edited, prose
@@ -66,5 +69,20 @@ def test_the_default_bands_find_pairs_just_above_the_threshold_and_none_below(sp
     assert not any(removed[at] for at, value in enumerate(similarity) if value < 0.8)
 
 
+@pytest.mark.parametrize("endings", [".!?", "😀🙂🙃"])
+def test_the_default_bands_find_short_pairs_as_often_as_stated(spark, endings):
+    # The lines are made up of random letters, so that only the two of a pair are alike.
+    rng = random.Random(2)
+    lines = ["".join(rng.choices(ascii_lowercase, k=rng.randint(10, 36))) for _ in range(12_000)]
+    pairs = [(line, line + "".join(rng.choices(endings, k=rng.randint(1, 4)))) for line in lines]
+    rows = [(at, "\n".join(pair)) for at, pair in enumerate(pairs)]
+    removed = dict(drop_repeated_lines(documents(spark, rows))["doc_id", "n_removed"].collect())
+    similarity = [jaccard(*map(shingles, pair)) for pair in pairs]
+    for low, high, recall in ((0.8, 0.83, 0.975), (0.83, 0.9, 0.99), (0.9, 1, 0.998)):
+        found = [removed[at] for at, value in enumerate(similarity) if low <= value < high]
+        assert len(found) > 1000 and sum(found) >= recall * len(found)
+    assert not any(removed[at] for at, value in enumerate(similarity) if value < 0.8)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
