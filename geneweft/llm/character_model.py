@@ -62,7 +62,7 @@ class Pieces:
     """The distinct pieces of some texts, in lower case and each followed by one extra space.
 
     A piece is a token with the white space after it. Single characters in a row stay in one piece,
-    since they may be a word that was spaced out.
+    with or without full stops, since they may be a word that was spaced out.
     """
 
     def __init__(self, texts: pa.Array):
@@ -82,7 +82,7 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     first, last = np.flatnonzero(cuts), np.flatnonzero((data > ord(" ")) & before_gap[1:])
     lead = data[first]
     surplus = last - first - (lead >= 0xC0) - (lead >= 0xE0) - (lead >= 0xF0)
-    single = surplus == 0
+    single = (surplus == 0) | (surplus == 1) & (data[last] == ord("."))
     punctuated = (surplus == 1) & np.isin(data[last], list(b".,!?;:"))
     cuts[first[1:][single[:-1] & (single | punctuated)[1:]]] = False
     return cuts

@@ -8,9 +8,11 @@ disguise plus cost under a character language model.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from geneweft.llm.batches import (
@@ -18,9 +20,11 @@ from geneweft.llm.batches import (
     from_bytes,
     from_code_points,
     offsets_of,
+    owners,
     ranges,
     sorted_distinct,
     to_bytes,
+    with_final_space,
 )
 from geneweft.llm.character_model import (
     BOUNDARY,
@@ -62,6 +66,12 @@ _DOUBLING_COST = 4.0
 _STRETCHING_COST = 0.3
 # Honest text seldom has a digit beside a letter, or a sign right before one.
 _INTRUSION_COST = 4.0
+# A gap between pieces nearly always parts two words, so it is dearer to drop than other padding.
+_SPLIT_COST = 5.0
+# The language model charges nothing for signs, so no reading could beat a word made of them alone.
+# Each that is not read as a letter is charged as one picked at random, once a word has so many that
+# it is not everyday punctuation or a small number.
+_SIGN_COST, _UNUSUAL_SIGNS = _LOOKALIKE_COST + np.log(len(LOOKALIKES)), 3
 
 # A piece is decoded in stretches of this length, and this many characters at a time.
 _STRETCH, _POINTS_PER_DECODE = 128, 100_000
@@ -71,6 +81,7 @@ NOTHING = 0xFFFFFFFF
 _LETTERS_FOR = np.zeros((129, 2), np.uint32)
 for _sign, _letters in LOOKALIKES.items():
     _LETTERS_FOR[ord(_sign), : len(_letters)] = list(map(ord, _letters))
+_IS_PADDING = np.isin(np.arange(129), list(PADDING.encode()))
 
 
 def restore(rows: DataFrame, model: CharacterModel) -> DataFrame:
@@ -78,60 +89,180 @@ def restore(rows: DataFrame, model: CharacterModel) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, TEXT_PER_BATCH):
-            pieces = Pieces(batch["text"])
-            points, offsets = restore_pieces(pieces, model)
-            # The space that closes each piece was not in the text.
-            restored = from_code_points(
-                np.delete(points, offsets[1:] - 1), offsets - np.arange(len(offsets))
-            )
-            data, starts = to_bytes(restored.take(pieces.indices))
-            texts = from_bytes(data, starts[pieces.text_offsets]).cast(batch["text"].type)
+            texts = restore_texts(batch["text"], model).cast(batch["text"].type)
             yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
     return rows.mapInArrow(decode, rows.schema)
 
 
-def restore_pieces(pieces: Pieces, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
-    """The restored code points of all pieces, and their offsets."""
+def restore_texts(texts: pa.Array, model: CharacterModel) -> pa.Array:
+    """The likeliest plain reading of each text.
+
+    Each distinct piece is decoded once, on its own. Neighbours that may be fragments of one word
+    are then decoded again, in one lattice.
+    """
+    pieces = Pieces(texts)
+    alone, offsets = _restore_pieces(pieces, model)
+    joined = _joined_to_previous(pieces, alone, offsets, model)
+    fragments = np.flatnonzero(joined | np.roll(joined, -1))
+    together, ends = _decode(pieces, pieces.indices[fragments], joined[fragments], model)
+    indices = pieces.indices.copy()
+    indices[fragments] = len(offsets) - 1 + np.arange(len(fragments))
+    read = together != NOTHING
+    restored = from_code_points(
+        np.append(alone, together[read]), np.append(offsets, len(alone) + offsets_of(read)[ends])
+    )
+    data, starts = to_bytes(restored.take(indices))
+    return from_bytes(data, starts[pieces.text_offsets])
+
+
+def _restore_pieces(pieces: Pieces, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
+    """The restored code points of all pieces, without the closing spaces, and their offsets."""
     points = pieces.points.copy()
     odd = _oddities(pieces, model)
     suspect = sorted_distinct(np.searchsorted(pieces.offsets, odd, "right") - 1)
-    lengths = np.diff(pieces.offsets)[suspect]
-    where = ranges(pieces.offsets[suspect], lengths)
+    where = ranges(pieces.offsets[suspect], np.diff(pieces.offsets)[suspect])
+    points[where] = _decode(pieces, suspect, np.zeros(len(suspect), bool), model)[0]
+    points[pieces.offsets[1:] - 1] = NOTHING
+    read = points != NOTHING
+    return points[read], offsets_of(read)[pieces.offsets]
+
+
+def _joined_to_previous(
+    pieces: Pieces, alone: np.ndarray, offsets: np.ndarray, model: CharacterModel
+) -> np.ndarray:
+    """Which of the pieces in the texts may carry on the word before, given their own readings.
+
+    They may if closing the gap makes their first letters, which are all that it affects, likelier.
+    Half its cost is enough, since the next gap may add to the gain. Beside a disguise, whose
+    reading may change with its neighbour, a gap is always tried.
+    """
+    # Pieces of nothing but padding are part of a gap.
+    solid = np.flatnonzero(~_IS_PADDING.take(alone, mode="clip"))
+    bounds = np.searchsorted(solid, offsets)
+    places = np.flatnonzero((np.diff(bounds) > 0)[pieces.indices])
+    left, right = pieces.indices[places[:-1]], pieces.indices[places[1:]]
+
+    number = np.arange(len(offsets) - 1)
+    symbols = np.insert(symbols_of(alone), offsets[1:], BOUNDARY)
+    history, heads = histories_of(symbols), offsets[:-1] + number
+    tails = history[np.maximum(np.append(0, solid + 1)[bounds[1:]] + number, heads)]
+    first, second, third = (symbols.take(heads + at, mode="clip") for at in range(3))
+    opening = first.astype(np.int64) << 16 | second.astype(np.int64) << 8 | third
+    gaps = pa.array(tails[left].astype(np.int64) << 24 | opening[right]).dictionary_encode()
+    pays = _closing_gain(gaps.dictionary.to_numpy(), model) > _SPLIT_COST / 2
+
+    written = from_code_points(pieces.points, pieces.offsets)
+    disguised = pc.not_equal(with_final_space(from_code_points(alone, offsets)), written)
+    disguised = disguised.to_numpy(zero_copy_only=False)
+    tried = pays[gaps.indices.to_numpy()] | disguised[left] | disguised[right]
+    tried &= np.diff(owners(pieces.text_offsets)[places]) == 0
+    joined = np.zeros(len(pieces.indices), bool)
+    joined[ranges(places[:-1][tried] + 1, np.diff(places)[tried])] = True
+    return joined
+
+
+def _closing_gain(gaps: np.ndarray, model: CharacterModel) -> np.ndarray:
+    """What the model saves without each gap, given as the three symbols on either side of it."""
+    closed = (gaps >> 24).astype(np.uint32)
+    apart, in_word = np.full_like(closed, WORD_START), closed != WORD_START
+    gain = model.cost(closed, np.full(len(gaps), BOUNDARY, np.uint8))
+    in_word &= gaps >> 16 & 0xFF != BOUNDARY
+    gain *= in_word
+    for shift in (16, 8, 0):
+        symbol = (gaps >> shift).astype(np.uint8)
+        saved = model.cost(apart, symbol) - model.cost(closed, symbol)
+        # An unlikely end is not held against a fragment, which another may follow.
+        gain += in_word * np.where(symbol == BOUNDARY, np.maximum(saved, 0), saved)
+        in_word &= symbol != BOUNDARY
+        apart, closed = advance(apart, symbol), advance(closed, symbol)
+    return gain
+
+
+def _decode(
+    pieces: Pieces, chosen: np.ndarray, joined: np.ndarray, model: CharacterModel
+) -> tuple[np.ndarray, np.ndarray]:
+    """A reading for each character of the chosen pieces, and where each piece ends among them.
+
+    A piece that is ``joined`` shares a lattice with the one before, which loses its closing space.
+    """
+    closing = ~np.roll(joined, -1)
+    lengths = np.diff(pieces.offsets)[chosen] - 1 + closing
+    points, edges = pieces.points[ranges(pieces.offsets[chosen], lengths)], offsets_of(lengths)
+    starts, ends = edges[:-1], edges[1:]
     opens = ranges(np.zeros_like(lengths), lengths) % _STRETCH == 0
+    stretch = (starts - np.maximum.accumulate(starts * ~joined)) // _STRETCH
+    opens[starts[joined & (stretch == np.roll(stretch, 1))]] = False
+    # A gap is paid for once, even if it holds pieces of padding.
+    solid = np.diff(offsets_of(~_IS_PADDING.take(points, mode="clip"))[edges]) > 0
+    seams = np.zeros(len(points), bool)
+    seams[starts[joined & solid] - 1] = True
+
     # Whole stretches are decoded together, so a text's reading does not depend on its batch.
     firsts = np.flatnonzero(opens)
     cuts = firsts[np.flatnonzero(np.diff(firsts // _POINTS_PER_DECODE)) + 1]
-    for part, part_opens in zip(np.split(where, cuts), np.split(opens, cuts)):
-        points[part] = viterbi(*lattice(points[part], part_opens), part_opens, model)
-    read = points != NOTHING
-    return points[read], offsets_of(read)[pieces.offsets]
+    for part in (slice(*span) for span in pairwise([0, *cuts, len(points)])):
+        written = points[part], opens[part], seams[part]
+        read = viterbi(*lattice(*written), opens[part], model)
+        # A number is read as a word either wholly or not at all.
+        for word in _sign_words(*written):
+            read = np.where((word > 0) & np.isin(word, word[_is_digit(read)]), points[part], read)
+        points[part] = read
+    points[ends[closing] - 1] = NOTHING
+    return points, ends
+
+
+def _is_digit(points: np.ndarray) -> np.ndarray:
+    return (points >= ord("0")) & (points <= ord("9"))
+
+
+def _is_lookalike(points: np.ndarray) -> np.ndarray:
+    return _LETTERS_FOR[:, 0].take(points, mode="clip") > 0
+
+
+def _droppable_padding(points: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    """The runs of padding that lead up to a letter or look-alike; none runs on past ``closes``."""
+    padding = _IS_PADDING.take(points, mode="clip") & ~closes
+    others = points[~padding]
+    wordlike = (symbols_of(others) != BOUNDARY) | _is_lookalike(others)
+    return padding & wordlike[offsets_of(~padding)[:-1]]
+
+
+def _sign_words(points: np.ndarray, opens: np.ndarray, seams: np.ndarray) -> Iterator[np.ndarray]:
+    """Number the signs by their word if it has no letter, and all else 0.
+
+    This is done twice: with padding taken for the end of a word, and for a part of it.
+    """
+    letter, sign = symbols_of(points) != BOUNDARY, _is_lookalike(points)
+    for inside in (letter | sign, letter | sign | _IS_PADDING.take(points, mode="clip")):
+        word = np.cumsum(opens | seams | ~inside)
+        n_letters, n_signs = (np.bincount(word, some)[word] for some in (letter, sign))
+        yield word * (sign & (n_letters == 0) & (n_signs >= _UNUSUAL_SIGNS))
 
 
 def _oddities(pieces: Pieces, model: CharacterModel) -> np.ndarray:
     """Where a piece shows a sign of disguise. Other pieces are read as they stand."""
     points, symbols = pieces.points, symbols_of(pieces.points)
-    letter, written_sign = symbols != BOUNDARY, symbols == BOUNDARY
-    written_sign[pieces.offsets[1:] - 1] = False
-    sign = np.flatnonzero(written_sign)
-    lookalike = _LETTERS_FOR[:, 0].take(points, mode="clip") > 0
-    wordlike = letter | lookalike
-    beside_letter = lookalike[sign] & (letter[sign - 1] | letter[sign + 1])
-    inner_padding = np.isin(points[sign], list(PADDING.encode())) & wordlike[sign - 1]
-    inner_padding &= wordlike[sign + 1] & (letter[sign - 1] | letter[sign + 1])
+    letter, lookalike = symbols != BOUNDARY, _is_lookalike(points)
+    closes = np.zeros(len(points), bool)
+    closes[pieces.offsets[1:] - 1] = True
+    inner_padding = _droppable_padding(points, closes) & np.roll(letter, 1)
 
     # Dropping a repeat pays only if it, or the letter after it, costs more than the drop.
     repeat = np.flatnonzero(letter[1:] & (points[1:] == points[:-1])) + 1
     history = histories_of(symbols)
     surprise = np.maximum(*(model.cost(history[at], symbols[at]) for at in (repeat, repeat + 1)))
     odd_repeat = (surprise > _DOUBLING_COST) | (points[repeat + 1] == points[repeat])
-    return np.concatenate([sign[beside_letter | inner_padding], repeat[odd_repeat]])
+    return np.concatenate([np.flatnonzero(lookalike | inner_padding), repeat[odd_repeat]])
 
 
-def lattice(points: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lattice(
+    points: np.ndarray, opens: np.ndarray, seams: np.ndarray | bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Four readings for each written character, and their costs; impossible ones cost infinity.
 
     A new lattice begins where ``opens`` is set, and the last character of each is never dropped.
+    ``seams`` marks the gaps between pieces.
     """
     before, after = np.pad(points, (1, 0))[:-1], np.pad(points, (0, 1))[1:]
     letter, letter_before, letter_after = (
@@ -141,15 +272,17 @@ def lattice(points: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarr
     readings = np.column_stack([points, letters, np.full_like(points, NOTHING)])
 
     costs = np.full(readings.shape, np.inf)
-    digit = (points >= ord("0")) & (points <= ord("9"))
+    digit = _is_digit(points)
     costs[:, 0] = _INTRUSION_COST * ((letters[:, 0] > 0) & letter_after | digit & letter_before)
     costs[:, 1:3][letters > 0] = _LOOKALIKE_COST
-    followed = letter_after | (_LETTERS_FOR[:, 0].take(after, mode="clip") > 0)
-    costs[np.isin(points, list(PADDING.encode())) & followed, 3] = _PADDING_COST
+    costs[_droppable_padding(points, np.roll(opens, -1)), 3] = _PADDING_COST
+    costs[:, 3] += seams * (_SPLIT_COST - _PADDING_COST)
     repeat = (letter | (letters[:, 0] > 0)) & (points == before)
     stretched = (points == after) | np.pad(repeat, (1, 0))[:-1]
     costs[repeat, 3] = np.where(stretched[repeat], _STRETCHING_COST, _DOUBLING_COST)
     costs[np.roll(opens, -1), 3] = np.inf
+    unread = np.logical_or(*_sign_words(points, opens, seams))
+    costs[:, [0, 3]] += _SIGN_COST * unread[:, None]
     return readings, costs
 
 

@@ -26,7 +26,7 @@ from geneweft.llm.character_model import (
     symbols_of,
 )
 from geneweft.llm.corpus import labelled_sample, texts_of
-from geneweft.llm.deobfuscation import restore, restore_pieces
+from geneweft.llm.deobfuscation import restore, restore_texts
 from geneweft.operators.partitioning import spread
 from geneweft.operators.reshape import quoted
 from geneweft.sources.scratch import materialize, release
@@ -101,8 +101,8 @@ class ToxicityModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, TEXT_PER_BATCH):
-                pieces = Pieces(batch["text"])
-                text, cue = _find_cues(pieces, *restore_pieces(pieces, characters), cues)
+                pieces = Pieces(restore_texts(batch["text"], characters))
+                text, cue = _find_cues(pieces, pieces.points, pieces.offsets, cues)
                 harmless = log_base + np.bincount(text, log_harmless[cue], len(batch))
                 scores = pa.array(np.abs(np.expm1(harmless)))
                 yield batch.select(kept).append_column("score", scores)

@@ -81,6 +81,24 @@ def test_unseen_texts_are_judged_by_their_restored_words(spark, model):
     assert rows_of(kept) == rows_of(docs.where("doc_id IS DISTINCT FROM 1"))
 
 
+def test_words_of_signs_and_words_in_fragments_are_restored(spark):
+    # The texts, insults and disguises are made up for the test.
+    disguises = {"@$$": "ass", "455": "ass", "@ $ $": "ass", "4.5.5,": "ass,", "id iot": "idiot"}
+    disguises |= {"i. d. i. o. t.": "idiot.", "1d 10t": "idiot", "st up - id": "stupid"}
+    rng, insults = random.Random(2), (*INSULTS, "ass")
+    rows = [(at, prose(rng, 20) + f" {rng.choice(insults)}" * (at % 2)) for at in range(400)]
+    labels = spark.createDataFrame([(at, at % 2) for at, _ in rows], "doc_id int, toxic int")
+    model = ToxicityModel.fit(documents(spark, rows), labels.coalesce(1))
+
+    plain = ["shate 1455 bano 1000 !!! $$$ 45 dar - len", "shate id", "iot bano", "id\niot"]
+    texts = [f"shate {written} bano" for written in disguises] + plain
+    docs = documents(spark, list(enumerate(texts)))
+    found = [text for _, text in rows_of(restore(docs, model.characters)["doc_id", "text"])]
+    assert found == [f"shate {meant} bano" for meant in disguises.values()] + plain
+    toxic = [score >= 0.5 for _, score in rows_of(model.score(docs))]
+    assert toxic == [text not in plain for text in texts]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id int, toxic int")
     nothing = ToxicityModel.fit(documents(spark, []), labels)
