@@ -8,6 +8,8 @@ texts are read whole, and an empty table passes through as an empty table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geneweft.llm.corpus import BENCHMARK, DOCUMENT_COLUMNS, DOCUMENTS
@@ -18,7 +20,8 @@ from geneweft.llm.queries import encode_and_index, language_classifier, toxicity
 from geneweft.sources.scratch import materialize, release
 
 # Duplicates have just been removed, so languages are balanced by thinning and never by repeating.
-MIXTURE = Mixture(smoothing=0.7, budget=0.7, max_rate=1.0)
+# No more is dropped than the balance takes.
+MIXTURE = Mixture(smoothing=0.7, budget=None, max_rate=1.0)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +41,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the rows to ``MIXTURE``. Rows that share an id, or have none, share their fate."""
-    return resample(docs.select(*DOCUMENT_COLUMNS), language_classifier(spark, sf_dir), MIXTURE)
+    classifier = language_classifier(spark, sf_dir)
+    named = docs.where(docs["lang"].isin(*classifier.domains)).select("lang").distinct().collect()
+    unnamed = frozenset(classifier.domains) - {row.lang for row in named}
+    return resample(docs.select(*DOCUMENT_COLUMNS), classifier, replace(MIXTURE, doubtful=unnamed))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

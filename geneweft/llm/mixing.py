@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from geneweft.sources.scratch import materialize, release
 
 # The rates are stored after this many steps; in between, they are replayed from the gradients.
 _STEPS_PER_TABLE = 16
+# A classifier's mistakes may put up to this share of the tokens into a domain that is not there.
+_MISTAKEN_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,9 @@ class Mixture:
     # its size to the power ``smoothing``, which lifts small domains.
     weights: Mapping[str, float] | None = None
     smoothing: float = 0.7
-    # The size of the mixture, as a multiple of the tokens in the corpus.
-    budget: float = 1.0
+    # The size of the mixture, as a multiple of the tokens in the corpus. None asks for the
+    # largest at which the weights can be met within ``max_rate``.
+    budget: float | None = 1.0
     # How often a document may be expected to appear; at 1 none is repeated.
     max_rate: float = 4.0
     # The fit ends when no total is further from its target, or still moves by more than a hundredth
@@ -41,6 +45,9 @@ class Mixture:
     tolerance: float = 1e-4
     max_steps: int = 200
     seed: int = 0
+    # Domains that the corpus is not known to hold. One that has no more tokens than the
+    # classifier's mistakes explain gets no target.
+    doubtful: frozenset[str] = frozenset()
 
     def targets(self, domains: Sequence[str], supply: Sequence[float]) -> list[float]:
         """The tokens wanted from each domain, given those that the corpus has."""
@@ -50,6 +57,10 @@ class Mixture:
             raise ValueError(f"weights must not be negative, and be named after some of {domains}")
         else:
             weights = [self.weights.get(domain, 0.0) for domain in domains]
+        if self.budget is None:
+            room = (tokens / weight for tokens, weight in zip(supply, weights) if weight)
+            scale = self.max_rate * min(room, default=0.0)
+            return [scale * weight for weight in weights]
         return [self.budget * sum(supply) * weight / (sum(weights) or 1) for weight in weights]
 
 
@@ -98,13 +109,22 @@ def solve_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture
     a step of length 1 is safe, and is exact if memberships are all or nothing. Nesterov momentum
     speeds up the case of overlapping domains. Totals are linear in the rates, so the gradient at
     the look-ahead point needs no pass of its own.
+
+    Without a budget, the targets start where the scarcest domain is used up. Overlapping domains
+    may put that out of reach, so each step lowers them as far as its gradient proves necessary.
     """
-    start = F.lit(float(min(mixture.budget, mixture.max_rate)))
-    stored = materialize(memberships.withColumn("state", _state(start, start)))
+    largest = mixture.budget is None
+    first = float(mixture.max_rate if largest else min(mixture.budget, mixture.max_rate))
+    stored = materialize(memberships.withColumn("state", _state(F.lit(first), F.lit(first))))
     supply = _totals(stored, F.lit(1.0), len(domains))
+    # Traces of a domain that no document belongs to must not set the size of the mixture.
+    present = _present(stored, len(domains)) if largest else [True] * len(domains)
+    for k, domain in enumerate(domains):
+        present[k] &= domain not in mixture.doubtful or supply[k] > _MISTAKEN_SHARE * sum(supply)
+    supply = list(map(mul, supply, present))
     targets = mixture.targets(domains, supply)
     allowed = mixture.tolerance * sum(targets)
-    totals = before = [min(mixture.budget, mixture.max_rate) * tokens for tokens in supply]
+    totals = before = [first * tokens for tokens in supply]
     steps: list[list[float]] = []
     for step in range(mixture.max_steps):
         stalled = step > 0 and math.dist(totals, before) <= allowed / 100
@@ -121,9 +141,33 @@ def solve_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture
         ]
         steps.append([*gradient, momentum])
         before, totals = totals, _totals(stored, _replay(steps, mixture)["rate"], len(domains))
+        totals = list(map(mul, totals, present))
+        if largest and math.dist(totals, targets) > allowed:
+            lack = [(t - now) / max(n, 1.0) for t, now, n in zip(targets, totals, supply)]
+            targets = _within_reach(stored, targets, lack, mixture.max_rate)
     return stored.withColumn("rate", _replay(steps, mixture)["rate"]).drop("state")
 
 
+def _present(rows: DataFrame, n_domains: int) -> list[bool]:
+    """Whether each domain is the likeliest of some document that has tokens."""
+    likeliest = (f"any(posterior[{k}] = array_max(posterior))" for k in range(n_domains))
+    return list(map(bool, rows.where("n_tokens > 0").selectExpr(*likeliest).first()))
+
+
+def _within_reach(
+    rows: DataFrame, targets: list[float], prices: list[float], max_rate: float
+) -> list[float]:
+    """The targets, scaled down if at these prices per token they are worth more than any sample.
+
+    The best sample takes every document of positive worth at the highest rate. That holds for any
+    prices, so targets that can be met are never lowered.
+    """
+    price = sum(F.col("posterior")[k] * value for k, value in enumerate(prices))
+    best = max_rate * rows.agg(F.sum(F.greatest(price, F.lit(0.0)) * F.col("n_tokens"))).first()[0]
+    wanted = sum(map(mul, targets, prices))
+    return [target * best / wanted for target in targets] if wanted > best else targets
+
+
 def _state(rate: Column, previous: Column) -> Column:
     return F.struct(rate.alias("rate"), previous.alias("previous"))
 

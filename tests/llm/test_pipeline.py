@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from geneweft.llm.corpus import DOCUMENT_COLUMNS, DOCUMENTS
+from geneweft.llm.mixing import solve_rates
 from tests.llm.made_up import with_clashing_columns
 from tests.releases import read_rows
 
@@ -63,6 +64,33 @@ def test_mixing_thins_the_largest_language_most(results):
     assert 0 < after[largest] / size < (after.total() - after[largest]) / (before.total() - size)
 
 
+@pytest.mark.parametrize(
+    ("rows", "rates"),
+    [
+        ([(100, [1 - 1e-6, 1e-6]), (0, [0.4, 0.6])], [1, 1]),
+        ([(50, [1.0, 0.0]), (50, [0.0, 1.0])], [1, 1]),
+        ([(990, [1.0, 0.0]), (10, [0.0, 1.0])], [99**-0.3, 1]),
+        # Supplies of 882 and 118, of which 18 can only be had together with the larger language.
+        ([(900, [0.98, 0.02]), (100, [0.0, 1.0])], [100 / (882 * (118 / 882) ** 0.7 - 18), 1]),
+    ],
+    ids=["one language", "balanced", "skewed", "overlapping"],
+)
+def test_mixing_keeps_as_much_as_the_balance_allows(spark, rows, rates):
+    memberships = spark.createDataFrame(rows, "n_tokens bigint, posterior array<double>")
+    fitted = solve_rates(memberships.coalesce(1), "ab", corpus_pipeline.MIXTURE)
+    assert [row.rate for row in fitted.collect()] == pytest.approx(rates, abs=1e-3)
+
+
+def test_one_language_is_not_thinned_for_a_text_that_is_taken_for_another(spark, tiny_release):
+    docs = DOCUMENTS.load(spark, tiny_release)
+    foreign = docs.where("lang != 'en' AND n_chars > 1000").first().text[:200]
+    # The row is made up: it is labelled English, but does not read so.
+    mistaken = spark.createDataFrame([(1001, foreign, "en", None, None)], docs.schema).coalesce(1)
+    english = docs.where("lang = 'en'").union(mistaken)
+    kept = corpus_pipeline.balance_languages(spark, english, tiny_release)
+    assert kept.count() == english.count()
+
+
 def test_the_token_files_hold_what_is_left(results):
     given, index = results
     assert Counter(row.doc_id for row in index) == Counter(row[0] for row in given["token_files"])
