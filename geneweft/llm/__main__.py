@@ -16,8 +16,12 @@ from geneweft.llm.licenses import scan_licenses
 from geneweft.llm.line_dedup import LineSimilarity, drop_repeated_lines
 from geneweft.llm.mixing import Mixture, resample
 from geneweft.llm.queries import END_OF_DOCUMENT, pseudonymize
+from geneweft.llm.spelling_variants import group_variants, word_occurrences
+from geneweft.llm.token_alignment import Tokens, count_pairs, score_alignments
 from geneweft.llm.token_files import write_token_files
+from geneweft.llm.tokenizer_pair import TokenizerPair
 from geneweft.llm.toxicity import ToxicityModel
+from geneweft.llm.url_filter import ALLOW, drop_blocked, parse_rules
 from geneweft.sources import files
 
 
@@ -99,6 +103,37 @@ def tokenize(
     write_token_files(spark.read.parquet(documents), output, tokenizer, end_id)
 
 
+def align_tokenizers(
+    spark: SparkSession, documents: str, byte_level: str, sentencepiece: str, output: str
+) -> None:
+    """Write how two tokenizers align: documents/ per document, and pairs/ per pair of ids."""
+    with files.publishing(spark, output) as pending:
+        tokenizers = TokenizerPair.load(spark, byte_level, sentencepiece)
+        tokens = Tokens.of(spark.read.parquet(documents), tokenizers)
+        counts = count_pairs(tokens)
+        counts.table().write.parquet(files.child(pending, "pairs"))
+        score_alignments(tokens, counts).write.parquet(files.child(pending, "documents"))
+
+
+def group_spellings(
+    spark: SparkSession, documents: str, output: str, min_length: int = 6, min_count: int = 5
+) -> None:
+    """Give every word the much commoner spelling, if any, that lies one edit away."""
+
+    def groups(docs: DataFrame) -> DataFrame:
+        return group_variants(word_occurrences(docs, min_length), min_length, min_count)
+
+    _apply(spark, documents, output, groups)
+
+
+def filter_urls(
+    spark: SparkSession, pages: str, rules: str, output: str, default: str = ALLOW
+) -> None:
+    """Keep the pages that a file of rules allows, such as: block *.example.com/ads/**"""
+    parsed = parse_rules(files.read_text(spark, rules))
+    _apply(spark, pages, output, lambda rows: drop_blocked(rows, parsed, default, normalize=True))
+
+
 JOBS = {
     "replace-pii": replace_pii,
     "dedup-lines": dedup_lines,
@@ -110,6 +145,9 @@ JOBS = {
     "mix": mix,
     "format-chats": format_chats,
     "tokenize": tokenize,
+    "align-tokenizers": align_tokenizers,
+    "group-spellings": group_spellings,
+    "filter-urls": filter_urls,
 }
 
 if __name__ == "__main__":

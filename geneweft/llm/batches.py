@@ -14,10 +14,12 @@ MEGABYTE = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of ``text``, plus its last row's."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``max_bytes`` of ``column``, plus its last row's."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)

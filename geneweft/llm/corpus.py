@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LABELS = Table("labels", None)
 BENCHMARK = Table("benchmark", None)
 EMBEDDINGS = Table("embeddings", None)
+PAGES = Table("pages", "page_id bigint, url string, html string")
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 
@@ -23,6 +26,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A to Z, and no other letter."""
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
+
+
 def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
     """A key that is never null and tells rows apart even if they share an id, or have none.
 

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geneweft.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
+from geneweft.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from geneweft.llm.decontamination import find_contamination
 from geneweft.llm.domains import DomainClassifier
 from geneweft.llm.embedding_dedup import embedding_groups
@@ -16,18 +16,30 @@ from geneweft.llm.licenses import scan_licenses
 from geneweft.llm.line_dedup import drop_repeated_lines
 from geneweft.llm.mixing import fit_rates
 from geneweft.llm.pii import corpus_secret, replace_personal_data
+from geneweft.llm.token_alignment import align_corpus
 from geneweft.llm.token_files import read_checksums, tokenizer_path, write_token_files
+from geneweft.llm.tokenizer_pair import TokenizerPair
 from geneweft.llm.toxicity import ToxicityModel, held_out
+from geneweft.llm.url_filter import ALLOW, BLOCK, UNWANTED_PAGES, judge_urls, site_rules
 from geneweft.sources.scratch import scratch_path
 
 END_OF_DOCUMENT = 2
 # Session settings: the secret behind the surrogates, and a new folder for the token files.
 SECRET_SETTING = "spark.geneweft.pii.secret"
 TOKEN_FOLDER_SETTING = "spark.geneweft.tokens.dir"
+# The sites that are allowed or blocked by name: verdict, host and path.
+SITES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 # DuckDB SQL for the queries that SQL can state, over views named like the tables.
 NEAR_DUPLICATES_SQL = Path(__file__).with_name("near_duplicate_documents.sql").read_text("utf-8")
 CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql").read_text("utf-8")
+URL_VERDICTS_SQL = Path(__file__).with_name("url_verdicts.sql").read_text("utf-8")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +124,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens align, with the groups as a digest."""
+    tokenizers = TokenizerPair.load(spark, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    aligned = align_corpus(DOCUMENTS.load(spark, data_dir), tokenizers)
+    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page. Where no ``rule`` of ``SITES`` fits, unwanted pages are blocked."""
+    sites = site_rules(SITES)
+    judged = judge_urls(PAGES.load(spark, data_dir), [*sites, *UNWANTED_PAGES])
+    by_site = F.col("rule").isin([rule.name for rule in sites])
+    return judged.withColumn("rule", F.when(by_site, F.col("rule")))
