@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from geneweft.functions.origin import source_file_name, source_file_path
 from geneweft.operators.joins import join_lookup
 from geneweft.session import side_session
+from geneweft.sources.json_text import Cursor
 from geneweft.sources.scratch import materialize
 
 # With these, Spark gives every file a task of its own and never splits one.
@@ -22,104 +22,83 @@ _FILE_BY_FILE = {
     "spark.sql.files.openCostInBytes": "1t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
-_RECORDS_PER_BATCH = 2000
-_VISIBLE = re.compile(r"\S")
-_NUMBER_TAIL = re.compile(r"[\d.eE+-]*\Z")
+_CHARS_PER_BATCH = 1 << 22
+_PARTS = pa.schema({name: pa.string() for name in ("json", "file_name", "file_path")})
 
 
 def read_documents(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
     """One row per element of the ``results`` array of each document, with its ``file_path``.
 
-    ``file_name`` is the name that the document gives itself in ``meta``, or else the name of its
-    file. A JSON document cannot be split, so each is read by one task. That task passes the records
-    on as it finds them, so its memory does not grow with the document.
+    ``file_name`` is the name that the document gives itself in ``meta``, before or after its
+    results, or else the name of its file. A malformed document fails the job as soon as the fault
+    is reached, naming the file and the place.
+
+    A JSON document cannot be split, so each is read by one task, once. That task only cuts out the
+    records and stores them as it goes, so its memory does not grow with the document. Any number of
+    tasks then parse them.
     """
     session = side_session(spark, _FILE_BY_FILE)
-    file_path = source_file_path().alias("file_path")
-    heads = session.read.json(
-        path, "meta struct<file_name: string>", multiLine=True, recursiveFileLookup=True
-    )
-    names = heads.select(file_path, F.coalesce("meta.file_name", source_file_name()).alias("name"))
+    # Row numbers count within a task in their lower 33 bits.
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    origin = F.when(is_first, F.array(source_file_name(), source_file_path())).alias("origin")
     # Cut at every opening brace, a document arrives in small rows even if it is a single line.
-    pieces = session.read.text(path, lineSep="{", recursiveFileLookup=True).select("*", file_path)
-    records = pieces.mapInArrow(_records, "json string, file_path string")
+    pieces = session.read.text(path, lineSep="{", recursiveFileLookup=True).select("*", origin)
+    cut = pieces.mapInArrow(_parts, "json string, file_name string, file_path string")
+    parts = materialize(cut, read_by=spark)
+
+    records, names = parts.where("json IS NOT NULL"), parts.where("json IS NULL").drop("json")
+    named_later = records.where("file_name IS NULL").drop("file_name")
     return (
-        join_lookup(records, materialize(names), "file_path")
+        records.where("file_name IS NOT NULL")
+        .unionByName(join_lookup(named_later, names, "file_path"))
         .withColumn("record", F.from_json("json", record_schema, {"mode": "FAILFAST"}))
-        .selectExpr("record.*", "name AS file_name", "file_path")
+        .select("record.*", "file_name", "file_path")
     )
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A document's records, unnamed until its ``meta`` is seen, and last a row with its name."""
     if (first := next(batches, None)) is None:
         return
+    own_name, path = first["origin"][0].as_py()
     later = ("{" + "{".join(batch["value"].to_pylist()) for batch in batches)
-    elements = array_elements(chain(["{".join(first["value"].to_pylist())], later), "results")
-    while records := list(islice(elements, _RECORDS_PER_BATCH)):
-        paths = pa.repeat(first["file_path"][0], len(records))
-        yield pa.record_batch({"json": records, "file_path": paths})
-
-
-def array_elements(chunks: Iterable[str], field: str) -> Iterator[str]:
-    """The text of each element of the array ``field`` of one JSON object, given in any chunks."""
-    cursor = _Cursor(iter(chunks))
-    for _ in cursor.members("{", "}"):
-        name = json.loads(cursor.value())
-        cursor.expect(":")
+    chunks, beside = chain(["{".join(first["value"].to_pylist())], later), {"meta": None}
+
+    def name() -> str:
+        meta = json.loads(beside["meta"] or "null")
+        given = meta.get("file_name") if isinstance(meta, dict) else None
+        return own_name if given is None else given if isinstance(given, str) else json.dumps(given)
+
+    def rows(texts: list, file_name: str | None) -> pa.RecordBatch:
+        columns = [texts, [file_name] * len(texts), [path] * len(texts)]
+        return pa.record_batch(columns, schema=_PARTS)
+
+    records, chars = [], 0
+    try:
+        for record in array_elements(chunks, "results", beside):
+            records.append(record)
+            if (chars := chars + len(record)) >= _CHARS_PER_BATCH:
+                yield rows(records, beside["meta"] and name())
+                records, chars = [], 0
+    except ValueError as error:
+        raise ValueError(f"{path}: {error}") from None
+    yield rows([*records, None], name())
+
+
+def array_elements(
+    chunks: Iterable[str], field: str, beside: dict[str, str | None] | None = None
+) -> Iterator[str]:
+    """The text of each element of the array ``field`` of one JSON object, given in any chunks.
+
+    The other members that ``beside`` names get their text put there as they go by.
+    """
+    cursor = Cursor(chunks)
+    for name in cursor.names():
         if name == field and cursor.peek() != "n":
             for _ in cursor.members("[", "]"):
                 yield cursor.value()
+        elif name in (beside or ()):
+            beside[name] = cursor.value()
         else:
-            cursor.value()
+            cursor.skip()
     cursor.expect("")
-
-
-class _Cursor:
-    """A place in JSON text that arrives in chunks. What lies behind it is forgotten."""
-
-    def __init__(self, chunks: Iterator[str]):
-        self._chunks, self._text, self._at = chunks, "", 0
-        self._decoder = json.JSONDecoder()
-
-    def _read_more(self) -> bool:
-        if (chunk := next(self._chunks, None)) is not None:
-            self._text, self._at = self._text[self._at :] + chunk, 0
-        return chunk is not None
-
-    def peek(self) -> str:
-        """The next character that is not white space; empty at the end."""
-        while not (found := _VISIBLE.search(self._text, self._at)):
-            if not self._read_more():
-                return ""
-        self._at = found.start()
-        return found[0]
-
-    def expect(self, char: str) -> None:
-        if (found := self.peek()) != char:
-            raise ValueError(f"malformed JSON document: expected {char!r}, found {found!r}")
-        self._at += 1
-
-    def members(self, opening: str, closing: str) -> Iterator[None]:
-        """Stop before each member of an object or array, which the caller then has to read."""
-        self.expect(opening)
-        if self.peek() != closing:
-            yield
-            while self.peek() == ",":
-                self._at += 1
-                yield
-        self.expect(closing)
-
-    def value(self) -> str:
-        """The text of the next value."""
-        self.peek()
-        while True:
-            try:
-                _, end = self._decoder.raw_decode(self._text, self._at)
-            except json.JSONDecodeError:
-                if self._read_more():
-                    continue
-                raise
-            # A number may go on in the next chunk.
-            if not (_NUMBER_TAIL.match(self._text, end) and self._read_more()):
-                start, self._at = self._at, end
-                return self._text[start:end]

@@ -34,19 +34,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return files.child(files.TransientFolder(spark, shared_folder(spark)).path, name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once, store it in the shared folder and return the stored table.
 
     This cuts the lineage and survives the loss of any executor. Unlike ``checkpoint()`` it also
     gives the planner the true size, so joins broadcast the table only when it really is small,
-    and size estimates do not compound from one iteration of a loop to the next.
+    and size estimates do not compound from one iteration of a loop to the next. The table belongs
+    to the session ``read_by``, or else to that of ``df``.
     """
     spark = df.sparkSession
     folder = files.TransientFolder(spark, shared_folder(spark))
     path = files.child(folder.path, "table")
     with changed_settings(spark, _DISCARD_SHUFFLES):
         df.write.parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
+    stored = (read_by or spark).read.schema(df.schema).parquet(path)
     stored._transient_folder = folder
     return stored
 

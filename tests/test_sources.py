@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geneweft.plans.entities import associations
 from geneweft.sources import files, jsonl, scratch, tables, text
-from geneweft.sources.documents import array_elements
+from geneweft.sources.documents import array_elements, read_documents
 from tests.comparison import rows_of
 from tests.records import association, evidence
 from tests.releases import write_lines
@@ -99,6 +99,51 @@ def test_records_come_before_the_document_has_been_read():
     assert list(islice(array_elements(endless, "results"), 3)) == ['{"n": 1}'] * 3
 
 
+# Made-up damage.
+@pytest.mark.parametrize("fault", ['{"n": 1 "m": 2}', '{"n": nope}', '{"n": "open}', '{"n": [1}'])
+def test_a_malformed_record_fails_without_reading_on(fault):
+    rest = iter(['{"n": 1}, '] * 1000)
+    with pytest.raises(ValueError, match="malformed JSON at character [23]"):
+        list(array_elements(chain(['{"results": [{"n": 1}, ', fault, ", "], rest), "results"))
+    assert len(list(rest)) > 990
+
+
+def test_a_token_may_be_cut_anywhere():
+    document = r'{"results": [[true, null, -1.5e-10, "\ud83d\ude00 \\", -Infinity], false, 12]}'
+    for at in range(len(document)):
+        found = array_elements([document[:at], document[at:]], "results")
+        assert list(map(json.loads, found)) == json.loads(document)["results"]
+
+
+def test_documents_are_read_once_and_named_by_meta_wherever_it_stands(spark, tmp_path):
+    results, meta = [{"n": n, "pad": "x" * 500} for n in range(10_000)], {"file_name": "é"}
+    documents = {
+        "early": {"meta": meta, "results": results},
+        "late": {"results": results, "other": results, "meta": meta},
+        "none": {"results": results, "meta": 7},
+    }
+    for name, document in documents.items():
+        write_lines(tmp_path / name, [json.dumps(document)])
+
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    before = bytes_read()
+    records = read_documents(spark, str(tmp_path), "n int")
+    by_file = records.groupBy(F.substring_index("file_path", "/", -1), "file_name").sum("n")
+    names = {"early": "é", "late": "é", "none": "none"}
+    assert rows_of(by_file) == [(*named, sum(range(10_000))) for named in names.items()]
+    assert 1 <= (bytes_read() - before) / files.size_in_bytes(spark, str(tmp_path)) < 1.3
+
+
+def test_a_malformed_document_is_named(spark, tmp_path):
+    # Made-up damage: the download breaks off.
+    write_lines(tmp_path / "cut.json", ['{"results": [{"n": 1}, {"n"'])
+    with pytest.raises(Exception, match="cut.json: malformed JSON at character"):
+        read_documents(spark, str(tmp_path), "n int")
+
+
 def test_a_dump_is_found_under_its_delivered_name(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="genes"):
         tables.GENES.load(spark, str(tmp_path))
