@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geneweft.functions.fingerprint import canonical_text, digest
 from geneweft.operators.duplicates import with_copies
-from geneweft.sources import files
-from geneweft.sources.jsonl import read_dataset, write_split_datasets
+from geneweft.operators.reshape import quoted
+from geneweft.sources import files, raw_records
+from geneweft.sources.jsonl import read_jsonl, write_split_datasets
 from geneweft.sources.scratch import materialize, scratch_path
-from geneweft.sources.tables import AUDITED_EVIDENCE, is_parquet
+from geneweft.sources.tables import AUDITED_EVIDENCE, EVIDENCE_TEXT, is_parquet
 
 IDENTITY = "unique_association_fields"
 OUTCOMES = ("uniques", "duplicates")
+# What the audit adds to every record.
+FINDINGS = {
+    **dict.fromkeys(("data_source", "data_type", "basename", "filename"), "string"),
+    **{"hash_raw": "string", "hash_digest": "string", "copies": "long"},
+}
 
 
 def with_fingerprints(evidence: DataFrame) -> DataFrame:
@@ -27,32 +34,59 @@ def well_formed(evidence: DataFrame) -> DataFrame:
     return evidence.where("broken_line IS NULL").drop("broken_line")
 
 
-def audit_records(evidence: DataFrame, read_once: bool = False) -> DataFrame:
-    """Every well-formed record with its fingerprint, ``outcome`` and number of ``copies``.
+def write_audit(spark: SparkSession, evidence: str, output: str) -> None:
+    """Split delivered evidence into uniques/ and duplicates/, dropping malformed lines.
 
-    All copies of a duplicate are duplicates; none is singled out as the original. The records are
-    needed twice, so input that is costly to parse should be ``read_once`` and stored.
+    All copies of a duplicate are duplicates; none is singled out as the original. A record is
+    written as it was delivered, whatever the types of its values, followed by data_source,
+    data_type, its file's basename and filename, hash_raw, hash_digest and any number of copies.
+    A delivered member of one of these names moves to delivered_<name>. In the saved schema, a field
+    that comes in several kinds is text.
     """
-    records = with_fingerprints(well_formed(evidence)).withColumnsRenamed(
-        {"sourceid": "data_source", "type": "data_type", "file_name": "basename"}
+    files.require_absent(spark, *(files.child(output, outcome) for outcome in OUTCOMES))
+    records, schema = (_from_table if is_parquet(evidence) else _from_lines)(spark, evidence)
+    lines = with_copies(records, "hash_digest").select(
+        F.expr("if(copies IS NULL, 'uniques', 'duplicates') AS part"),
+        raw_records.with_members(F.col("record"), list(FINDINGS)).alias("json"),
     )
-    if read_once:
-        records = materialize(records)
-    return with_copies(records, "hash_digest").selectExpr(
-        "*", "if(copies IS NULL, 'uniques', 'duplicates') AS outcome"
+    for name, data_type in FINDINGS.items():
+        schema.add(name, data_type)
+    write_split_datasets(lines, schema, OUTCOMES, output)
+
+
+def _identified(evidence: DataFrame, record: Column) -> DataFrame:
+    """The JSON text of each well-formed ``record``, beside the findings that it has on its own."""
+    own = well_formed(evidence).select(
+        record.alias("record"),
+        IDENTITY,
+        F.col("sourceid").alias("data_source"),
+        F.col("type").alias("data_type"),
+        F.col("file_name").alias("basename"),
+        F.col("file_path").alias("filename"),
     )
+    return with_fingerprints(own).drop(IDENTITY)
 
 
-def write_audit(spark: SparkSession, evidence: str, output: str) -> None:
-    """Split delivered evidence into uniques/ and duplicates/, dropping malformed lines.
+def _from_table(spark: SparkSession, path: str) -> tuple[DataFrame, StructType]:
+    """The identified records of a Parquet copy, and their schema."""
+    evidence = EVIDENCE_TEXT.read(spark, path, infer_schema=True)
+    own = evidence.drop("file_name", "file_path", "broken_line").columns
+    names = raw_records.vacated_names(own, list(FINDINGS))
+    columns = [quoted(old).alias(new) for old, new in zip(own, names)]
+    schema = StructType(list(evidence.select(columns).schema))
+    return _identified(evidence, F.to_json(F.struct(columns))), schema
 
-    The schema is found from the data, so that records are written whole.
-    """
-    files.require_absent(spark, *(files.child(output, outcome) for outcome in OUTCOMES))
-    delivered = AUDITED_EVIDENCE.with_paths().read(spark, evidence, infer_schema=True)
-    traced = delivered.withColumnRenamed("file_path", "filename")
-    audited = audit_records(traced, read_once=not is_parquet(evidence))
-    write_split_datasets(audited, "outcome", OUTCOMES, output)
+
+def _from_lines(spark: SparkSession, path: str) -> tuple[DataFrame, StructType]:
+    """The identified records of JSON lines, which are read once, and their schema."""
+    evidence, record = EVIDENCE_TEXT.read(raw_records.exact_session(spark), path), F.col("record")
+    clashes = raw_records.holds_any(record, list(FINDINGS))
+    stored = materialize(_identified(evidence, record).withColumn("clashes", clashes))
+    vacated = raw_records.vacated(record, list(FINDINGS))
+    clashing = stored.where("clashes").withColumn("record", vacated)
+    records = stored.where("NOT clashes").unionByName(clashing)
+    found = raw_records.found_schema(records, raw_records.as_variant(record))
+    return records, raw_records.single_typed(found)
 
 
 def report_per_file(evidence: DataFrame) -> DataFrame:
@@ -99,11 +133,11 @@ def evidence_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every delivered record, read back from the two audit folders."""
     output = scratch_path(spark, "audit")
     write_audit(spark, AUDITED_EVIDENCE.locate(spark, data_dir), output)
+    texts = ("id", "data_source", "data_type", "basename", "hash_raw", "hash_digest")
+    schema = "".join(f"{name} string, " for name in texts) + "copies bigint"
     uniques, duplicates = (
-        read_dataset(spark, files.child(output, outcome)).selectExpr(
-            *("id", "data_source", "data_type", "basename", "hash_raw", "hash_digest"),
-            f"'{outcome}' AS outcome",
-            "copies",
+        read_jsonl(spark, files.child(output, outcome), schema).selectExpr(
+            *texts, f"'{outcome}' AS outcome", "copies"
         )
         for outcome in OUTCOMES
     )

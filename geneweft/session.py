@@ -28,6 +28,8 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
+
 
 def build_session(
     app_name: str = "geneweft",

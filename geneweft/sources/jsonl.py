@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from geneweft.operators.lists import computed_once
-from geneweft.session import side_session
+from geneweft.session import CASE_SENSITIVE, side_session
 from geneweft.sources import files
 
 # Spark's readers skip names that start with an underscore, so schemas can sit beside the data.
@@ -30,16 +30,24 @@ def read_jsonl(
     ``drop_malformed`` is set.
     """
     mode = "DROPMALFORMED" if drop_malformed else "FAILFAST"
-    return spark.read.json(path, schema=schema, mode=mode, recursiveFileLookup=True)
+    options = {"mode": mode, "recursiveFileLookup": True, "allowUnquotedControlChars": True}
+    return spark.read.json(path, schema=schema, **options)
 
 
 def find_schema(spark: SparkSession, path: str) -> StructType:
     """The fields that any well-formed line fills, even those whose names differ only in case."""
-    reader = side_session(spark, {"spark.sql.caseSensitive": "true"}).read
+    reader = side_session(spark, CASE_SENSITIVE).read
     options = {"mode": "DROPMALFORMED", "dropFieldIfAllNull": True, "recursiveFileLookup": True}
     return reader.json(path, **options).schema
 
 
+def is_one_object(line: Column) -> Column:
+    """Whether a line holds one whole JSON object, and nothing else."""
+    bare = F.btrim(line, F.lit(" \t\r"))
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
+    return bare.startswith("{") & bare.endswith("}") & alone
+
+
 def parse_lines(
     lines: DataFrame, schema: StructType, spellings: Mapping[str, str], lenient: bool = False
 ) -> DataFrame:
@@ -57,9 +65,7 @@ def parse_lines(
     lines, line = lines.where(F.col("value").rlike(r"\S")), F.col("value")
     kept = [name for name in lines.columns if name != "value"]
     if lenient:
-        bare = F.btrim(line, F.lit(" \t\r"))
-        alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
-        lines = computed_once(lines, "_whole", bare.startswith("{") & bare.endswith("}") & alone)
+        lines = computed_once(lines, "_whole", is_one_object(line))
         line = F.when(F.col("_whole"), line)
     options = {"mode": "PERMISSIVE" if lenient else "FAILFAST", "allowUnquotedControlChars": "true"}
     records = computed_once(lines, "_record", F.from_json(line, as_written, options).cast(numbered))
@@ -87,18 +93,20 @@ def write_dataset(
     return read_jsonl(spark, path, df.schema)
 
 
-def write_split_datasets(df: DataFrame, by: str, parts: Sequence[str], folder: str) -> None:
-    """Publish the rows whose column ``by`` holds each of ``parts`` as ``folder/<part>``.
+def write_split_datasets(
+    lines: DataFrame, schema: StructType, parts: Sequence[str], folder: str
+) -> None:
+    """Publish the ``json`` texts of the rows ``(part, json)`` as the datasets ``folder/<part>``.
 
-    The input is computed once for all parts.
+    The input is computed once for all ``parts``.
     """
-    spark = df.sparkSession
+    spark = lines.sparkSession
     files.require_absent(spark, *(files.child(folder, part) for part in parts))
     pending = files.child(files.TransientFolder(spark, folder, "_pending").path, "parts")
-    df.write.partitionBy(by).json(pending)
+    lines.select("part", "json").write.partitionBy("part").text(pending)
     for part in parts:
-        written = files.child(pending, f"{by}={part}")
-        files.write_text(spark, files.child(written, SCHEMA_FILE), df.drop(by).schema.json())
+        written = files.child(pending, f"part={part}")
+        files.write_text(spark, files.child(written, SCHEMA_FILE), schema.json())
         files.move(spark, written, files.child(folder, part))
 
 
@@ -113,8 +121,18 @@ def read_schema(spark: SparkSession, path: str, name: str = SCHEMA_FILE) -> Stru
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written dataset with its saved schema."""
-    return read_jsonl(spark, path, read_schema(spark, path))
+    """Read a written dataset with its saved schema, in a session that tells its names apart."""
+    schema = read_schema(spark, path)
+    session = side_session(spark, CASE_SENSITIVE) if _needs_case(schema) else spark
+    return read_jsonl(session, path, schema)
+
+
+def _needs_case(data_type: DataType) -> bool:
+    if isinstance(data_type, ArrayType):
+        return _needs_case(data_type.elementType)
+    fields = data_type.fields if isinstance(data_type, StructType) else []
+    alike = len({field.name.lower() for field in fields}) < len(fields)
+    return alike or any(_needs_case(field.dataType) for field in fields)
 
 
 def count_records(spark: SparkSession, path: str) -> DataFrame:

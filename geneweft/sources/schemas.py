@@ -85,6 +85,9 @@ EVIDENCE = f"""{_EVIDENCE_CONTENT},
         target: string, disease: string, study: string, variant: string, drug: string>
 """
 AUDITED_EVIDENCE = f"{_EVIDENCE_CONTENT}, unique_association_fields map<string, string>"
+EVIDENCE_IDENTITY = """
+    id string, sourceid string, type string, unique_association_fields map<string, string>
+"""
 
 INTERACTIONS = "interactora_uniprot_name string, interactorb_uniprot_name string, mi_score double"
 

@@ -109,6 +109,8 @@ class Feed(Table):
     lenient: bool = False
     # Whether rows also have a ``file_path``, found like their ``file_name``.
     has_paths: bool = False
+    # Whether the rows of a lenient feed's JSON lines also have their text, as ``record``.
+    has_text: bool = False
 
     def with_paths(self) -> Feed:
         """The same feed with ``file_path``, which tells apart files that have the same name."""
@@ -143,7 +145,7 @@ class Feed(Table):
         reader = reader.option("recursiveFileLookup", True)
         source = {"_file_name": source_file_name(), "_file_path": source_file_path()}
         if self.lenient or self.spellings:
-            lines = reader.text(path).withColumns(source)
+            lines = reader.text(path).withColumns({**source, "_text": F.col("value")})
             rows = parse_lines(lines, schema, self.spellings, self.lenient)
         else:
             rows = reader.json(path, schema=schema, mode="FAILFAST").withColumns(source)
@@ -153,6 +155,7 @@ class Feed(Table):
             *(quoted(name) for name in schema.names if name not in origin + notes),
             *(F.coalesce(name, f"_{name}").alias(name) for name in origin),
             *notes,
+            *([F.col("_text").alias("record")] if self.has_text else []),
         )
 
 
@@ -168,6 +171,12 @@ EVIDENCE = Feed(
 AUDITED_EVIDENCE = replace(
     EVIDENCE, json_schema=f"{schemas.AUDITED_EVIDENCE}, file_name string, broken_line string"
 )
+# The text of each line, of which only the fields that identify the record are parsed.
+EVIDENCE_TEXT = replace(
+    EVIDENCE,
+    json_schema=f"{schemas.EVIDENCE_IDENTITY}, file_name string, broken_line string",
+    has_text=True,
+).with_paths()
 DRUGS = Table("drugs", schemas.DRUGS, delivered_as="*drug-data.json*")
 GENES = Table("genes", schemas.GENES, delivered_as="*gene-data.json*")
 EXPRESSION = Table("gene_expression", schemas.EXPRESSION, delivered_as="*expression-data.json*")
