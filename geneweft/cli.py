@@ -11,11 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql.streaming import StreamingQuery
 
 from geneweft.plans.entities import associations
-from geneweft.plans.evidence import audit, known_drugs, records, summaries
+from geneweft.plans.evidence import audit, known_drugs, mixed_types, records, scoring, summaries
 from geneweft.plans.exports import any_table, release, variants
 from geneweft.plans.ontology import processes
 from geneweft.plans.safety import chain, downloads, signals, thresholds
-from geneweft.plans.similarity import baskets, holdout, learned, subjects, synonyms
+from geneweft.plans.similarity import baskets, holdout, learned, legacy, subjects, synonyms
 from geneweft.queries import write_query
 from geneweft.session import build_session
 from geneweft.snapshots import write_snapshot
@@ -30,6 +30,8 @@ JOBS: dict[str, Callable] = {
     "safety-chain": chain.write_safety_chain,
     "source-scores": associations.write_source_scores,
     "audit-evidence": audit.write_audit,
+    "load-evidence": mixed_types.write_single_typed_evidence,
+    "score-associations": scoring.write_associations,
     "cluster-evidence": records.write_clustered_evidence,
     "merge-evidence": summaries.merge_evidence_delivery,
     "known-drugs": known_drugs.write_known_drugs,
@@ -45,6 +47,7 @@ JOBS: dict[str, Callable] = {
     "similar-targets": learned.write_target_similarity,
     "similar-diseases": learned.write_disease_similarity,
     "target-chain": learned.write_target_chain,
+    "import-model": legacy.write_imported_model,
     "synonyms": synonyms.write_synonyms,
     "look-up": synonyms.write_requested_synonyms,
     "holdout-check": holdout.write_holdout_check,
