@@ -1,6 +1,9 @@
 """Nearest neighbours against a full similarity matrix."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +11,9 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from geneweft.operators import neighbours
 from geneweft.operators.approximate_neighbours import approximate_neighbours
+from geneweft.operators.best_lists import merge_lists
+from geneweft.operators.mutual_neighbours import Effort
+from geneweft.operators.screened_tiles import Screen, Tile
 from geneweft.plans.similarity.measured import approx_vector_top_k, expression_profiles
 from geneweft.queries import sql_definition
 from tests.comparison import rows_of, run_sql
@@ -64,6 +70,66 @@ def test_exact_search_skips_most_cells_of_clustered_vectors(spark):
     assert visits.count() < 0.15 * 1500 * 75
 
 
+def decaying(rng, rows, dimensions):
+    """Vectors without clusters that, like learned ones, vary mostly in a few directions."""
+    rotation = np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0]
+    return rng.normal(size=(rows, dimensions)) * 0.85 ** np.arange(dimensions) @ rotation
+
+
+@settings(database=None, deadline=None, derandomize=True)
+@given(st.integers(0, 999), st.integers(2, 300), st.integers(1, 40), st.integers(0, 6))
+def test_a_tile_is_exact_under_any_screen_and_with_ties(seed, rows, k, width):
+    rng = np.random.default_rng(seed)
+    matrix = rng.integers(1, 3, (rows, 6)) * rng.choice([-1.0, 1.0], (rows, 6))
+    matrix[::2] += rng.normal(0, rng.choice([0, 1e-9, 0.3]), matrix[::2].shape)
+    screen = Screen(np.linalg.qr(rng.normal(size=(6, 6)))[0][:, :width] if width else None)
+    order, asks = rng.permutation(rows), rng.random(rows) < 0.8
+    columns = {"item": order, "vector": matrix[order].tolist(), "side": [0] * rows}
+    roles = {"floor": pa.array(np.full(rows, -1.0), mask=~asks[order]), "offers": [True] * rows}
+    tile = Tile(pa.table(columns | roles), k, screen, strip_rows=50)
+    tile.search_within()
+    similarity = cosines(matrix)
+    for row in pa.Table.from_batches(tile.results()).to_pylist():
+        wanted = best_others(similarity, row["item"], k * asks[row["item"]])
+        assert [entry["item"] for entry in row["neighbours"]] == wanted
+
+
+def test_no_pair_is_looked_at_twice_and_few_are_computed_even_without_clusters(spark):
+    matrix, effort = decaying(np.random.default_rng(3), 4000, 96), Effort.zero(spark)
+    table, similarity = as_table(spark, matrix).coalesce(2), cosines(matrix)
+    found = neighbours.nearest_neighbours(table, 5, block_rows=400, effort=effort).collect()
+    assert len(found) == 4000
+    for item, listed in found:
+        assert [entry.item for entry in listed] == best_others(similarity, item, 5)
+    assert effort.tiles.value <= 10 + math.comb(10, 2)
+    assert effort.screened_pairs.value <= math.comb(4000, 2)
+    # The ten blocks' own pairs, which give the first floors, are a tenth of all.
+    assert effort.computed_pairs.value < 0.15 * math.comb(4000, 2)
+
+
+@pytest.mark.parametrize("asked", ["item % 5 > 0", "item % 5 = 0"], ids=["most", "few"])
+def test_only_the_queries_get_lists_and_far_clusters_are_never_screened(spark, asked):
+    rng, effort = np.random.default_rng(4), Effort.zero(spark)
+    matrix = rng.normal(size=(12, 32))[rng.integers(12, size=1200)] + rng.normal(0, 0.1, (1200, 32))
+    matrix[::3] = matrix[0]
+    table, similarity = as_table(spark, matrix).coalesce(2), cosines(matrix)
+    queries, layout = table.where(asked), {"block_rows": 70, "vectors_per_cell": 40}
+    found = neighbours.nearest_neighbours(table, 4, queries, effort=effort, **layout).collect()
+    assert sorted((row.item,) for row in found) == rows_of(queries.select("item"))
+    for item, listed in found:
+        assert [entry.item for entry in listed] == best_others(similarity, item, 4)
+    assert effort.screened_pairs.value < 0.5 * math.comb(1200, 2)
+
+
+def test_lists_are_merged_across_batches(spark, settings):
+    lists = [(item, [(f"n{at:02}", at // 3 / 10)]) for item in "ab" for at in range(20)]
+    schema = "item string, neighbours array<struct<item: string, similarity: double>>"
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        merged = rows_of(merge_lists(spark.createDataFrame([*lists, ("c", [])], schema), 3))
+    best = [("n18", 0.6), ("n19", 0.6), ("n15", 0.5)]
+    assert merged == [("a", best), ("b", best), ("c", [])]
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_approximate_search_of_a_tiny_table_lists_all_others(spark, rows):
     found = approximate_neighbours(as_table(spark, np.eye(rows)).coalesce(1), 20).collect()
