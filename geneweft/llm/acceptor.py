@@ -33,7 +33,8 @@ class Acceptor:
     """A deterministic acceptor with several initial states, in which no two states are equivalent.
 
     Merged states do not know which word led to them. So the words are numbered in order, and the
-    ``skips`` along a word's path, added to the ``first_word`` of its initial state, give its number.
+    ``skips`` along a word's path, added to the ``first_word`` of its initial state, give its
+    number.
     """
 
     # Per initial state.
@@ -75,7 +76,7 @@ class Acceptor:
         at, numbers, lengths = initial[parts], first_word[parts], np.diff(offsets)
         for depth in range(lengths.max()):
             going = np.flatnonzero(lengths > depth)
-            arcs = np.searchsorted(keys, at[going] << _SYMBOL_BITS | symbols[offsets[going] + depth])
+            arcs = keys.searchsorted(at[going] << _SYMBOL_BITS | symbols[offsets[going] + depth])
             at[going], numbers[going] = targets[arcs], numbers[going] + skips[arcs]
         places = np.argsort(numbers)
         return cls(initial, first_word, is_final, first_arc, keys, targets, skips, places)
@@ -171,7 +172,9 @@ def _copying_paths(words: Acceptor) -> tuple[np.ndarray, np.ndarray]:
     return tuple(paths[:, np.argsort(paths[0])])
 
 
-def _advance(words: Acceptor, walks: np.ndarray, read: np.ndarray, written: np.ndarray) -> np.ndarray:
+def _advance(
+    words: Acceptor, walks: np.ndarray, read: np.ndarray, written: np.ndarray
+) -> np.ndarray:
     """Take an arc on each side.
 
     A *walk* is a column: the state at which it left the copying paths, the skips that each side has

@@ -127,7 +127,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every document's byte-level and SentencePiece tokens align, with the groups as a digest."""
+    """How every document's byte-level and SentencePiece tokens align; groups are digested."""
     tokenizers = TokenizerPair.load(spark, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
     aligned = align_corpus(DOCUMENTS.load(spark, data_dir), tokenizers)
     digest = F.expr("if(groups = '', '', sha2(groups, 256))")
@@ -135,7 +135,7 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page. Where no ``rule`` of ``SITES`` fits, unwanted pages are blocked."""
+    """The verdict on every page; if no ``rule`` of ``SITES`` fits, unwanted pages are blocked."""
     sites = site_rules(SITES)
     judged = judge_urls(PAGES.load(spark, data_dir), [*sites, *UNWANTED_PAGES])
     by_site = F.col("rule").isin([rule.name for rule in sites])

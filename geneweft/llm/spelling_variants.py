@@ -56,10 +56,10 @@ def group_variants(
 ) -> DataFrame:
     """``(word, form, root, n, n_near, form_n)`` for each word that is long and frequent enough.
 
-    ``n`` counts the rows with that ``word``, and ``n_near`` the other such words that differ from it
-    by one inserted, deleted or replaced code point. The commonest of those, or of equals the first
-    in code point order, is its ``form`` if it occurs at least ``ratio`` times as often. Otherwise
-    ``form`` and its count ``form_n`` are null. Following forms ends at ``root``.
+    ``n`` counts the rows with that ``word``, and ``n_near`` the other such words that differ from
+    it by one inserted, deleted or replaced code point. The commonest of those, or of equals the
+    first in code point order, is its ``form`` if it occurs at least ``ratio`` times as often.
+    Otherwise ``form`` and its count ``form_n`` are null. Following forms ends at ``root``.
 
     Repeated rows count each time, and null words not at all. Words of any length are compared
     whole. Other columns are ignored, and an empty table gives an empty result.

@@ -76,8 +76,8 @@ def align_corpus(
     """``(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups)`` for every row.
 
     ``groups`` lists the ids of each group, as in ``a1,a2|b1;a3|b2,b3``. ``count_sum`` adds up the
-    counts of the links' pairs. ``n_best`` is the number of links whose count is the highest of their
-    A id; all tied pairs are best.
+    counts of the links' pairs. ``n_best`` is the number of links whose count is the highest of
+    their A id; all tied pairs are best.
 
     A text that is null or empty, or that either tokenizer alters, has zeros and empty ``groups``.
     Texts of any length are aligned whole. Every row is a document, even if it repeats another or
@@ -187,7 +187,8 @@ def _count_vectors(tokens: Tokens, index: Broadcast) -> DataFrame:
             for links in alignment.stretches():
                 keys, key_of_link = links.pairs
                 held = sorted_distinct(links.rows << 32 | key_of_link)
-                document, slot = documents + (held >> 32), index.value.slots(keys)[held & 0xFFFFFFFF]
+                document = documents + (held >> 32)
+                slot = index.value.slots(keys)[held & 0xFFFFFFFF]
                 document, slot = document[slot >= 0], slot[slot >= 0]
                 np.add.at(counts, slot[counted[slot] != document], 1)
                 counted[slot[document == documents + links.rows[-1]]] = documents + links.rows[-1]

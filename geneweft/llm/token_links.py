@@ -33,7 +33,7 @@ class Stretch:
 
     @cached_property
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct id pairs as keys, the A id in the upper half, and which one each link has."""
+        """The distinct id pairs as keys, with the A id in the upper half, and that of each link."""
         encoded = pa.array(self.a_ids << 32 | self.b_ids).dictionary_encode()
         return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 

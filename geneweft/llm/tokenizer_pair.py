@@ -106,8 +106,8 @@ class TokenizerPair:
                 texts = batch["text"].fill_null("").cast(pa.large_string())
                 spaced = pc.binary_replace_slice(texts, 0, 0, " ")
                 a, b = self.a_encoder.encode(spaced), self._encode_b(spaced)
-                wanted = spaced.view(pa.large_binary())
-                exact = pc.and_(pc.equal(self.a.spell(a), wanted), pc.equal(self.b.spell(b), wanted))
+                wanted, spelled = spaced.view(pa.large_binary()), (self.a.spell(a), self.b.spell(b))
+                exact = pc.and_(*(pc.equal(joined, wanted) for joined in spelled))
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],

@@ -1,9 +1,9 @@
 """Allowing or blocking pages by their URL, under rules that are globs.
 
-Rules are matched against the *canonical URL*: a dot, the host in lower case, the path and the query,
-as in ``.www.example.com/a/b?c=d``. The dot lets ``*.example.com`` stand for a site together with its
-subdomains. All rules run at once in one automaton (see ``glob_automaton``), whose size depends on
-the rules alone. Pages are judged where they are read, so a hot host costs nothing extra.
+Rules are matched against the *canonical URL*: a dot, the host in lower case, the path and the
+query, as in ``.www.example.com/a/b?c=d``. The dot lets ``*.example.com`` stand for a site together
+with its subdomains. All rules run at once in one automaton (see ``glob_automaton``), whose size
+depends on the rules alone. Pages are judged where they are read, so a hot host costs nothing extra.
 """
 
 from __future__ import annotations

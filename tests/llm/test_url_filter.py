@@ -56,7 +56,7 @@ def test_faulty_rules_are_refused(spark, line):
 
 def test_the_query_matches_its_sql_on_odd_urls(spark, tiny_release, tmp_path):
     hosts = ["com", "Example.COM", "www.example.com", "a.www.example.com", "badexample.com", ""]
-    hosts += ["example.com:80", "me@example.com", "É.net", "net.org", "free-bets.example.org", ".net"]
+    hosts += ["example.com:80", "me@example.com", "É.net", "net.org", "free-bets.org", ".net"]
     rests = ["", "/", "/en", "/en/", "/EN/x", "/es/a.zip", "/a.zip?x", "/fr/\n", "/x.com/en/"]
     rests += ["?u=.com/en/", "#.com/", "/login?next=http://a.net/es/", "/en/" + "x" * 100_000]
     urls = [f"{s}{host}{rest}" for s in ("http://", "://", "") for host in hosts for rest in rests]
@@ -84,7 +84,8 @@ def test_normalizing_sees_through_other_spellings_of_a_blocked_page(spark):
     rules = parse_rules("# ads\n\nallow *.b.org/ads/ok\n  block *.b.org/ads/**\n")
     disguised = ["http://me:pw@B.org.:8080/ads/", "http://%62.org/%61ds/1", "http://b.org//./ads/."]
     disguised += ["http://b.org/x/y/../../ads/1", "http://b.org/../ads/x/.."]
-    fine = ["http://b.org/ads/ok", "http://b.org/ads/..", "http://b.org/ads%2Fa+b%zz%", "b.org/ads/"]
+    fine = ["http://b.org/ads/ok", "http://b.org/ads/..", "http://b.org/ads%2Fa+b%zz%"]
+    fine += ["b.org/ads/"]
     table = pages(spark, disguised + fine)
     kept = drop_blocked(table, rules, normalize=True)
     assert_same_rows(kept, table.where(f"page_id >= {len(disguised)}"))
