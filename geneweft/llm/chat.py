@@ -17,19 +17,21 @@ from dataclasses import dataclass, field
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geneweft.llm.batches import MEGABYTE, bounded
 from geneweft.llm.chat_template import START, parse_turns, render_turn, unescape
+from geneweft.operators.joins import join_lookup
 from geneweft.operators.partitioning import shuffle_width
+from geneweft.sources.scratch import materialize
 
 _NUMBERS, _STRINGS = ("conv_id", "turn", "message_id", "seq"), ("kind", "role", "text")
 _PARTS = """
     conv_id bigint, first_turn bigint, first_message_id bigint, n_turns bigint, text string,
-    loss_spans array<struct<start: bigint, end: bigint>>
+    n_chars bigint, loss_spans array<struct<start: bigint, end: bigint>>
 """
 _DIGESTS = """
     conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
@@ -41,13 +43,14 @@ _ROWS_PER_BATCH = 2000
 def format_conversations(
     events: DataFrame, turns_per_part: int = 256, chars_per_part: int = 4 * MEGABYTE
 ) -> DataFrame:
-    """Replay the log and render its final messages (see ``chat_template``), in one shuffle.
+    """Replay the log and render its final messages (see ``chat_template``).
 
-    Returns ``(conv_id, first_turn, first_message_id, n_turns, text, loss_spans)``. ``loss_spans``
-    cover the assistant's texts and nothing else, in code points from 0. Most conversations are one
-    row. A longer one is cut between turns, at every ``turns_per_part`` turn numbers and after
-    ``chars_per_part`` characters, so that it spreads over tasks and no row grows without bound.
-    Each part is a sequence of its own and begins with the start mark.
+    Returns ``(conv_id, first_turn, first_message_id, n_turns, start, text, loss_spans)``. Most
+    conversations are one row. A longer one is stored in parts, cut between turns at every
+    ``turns_per_part`` turn numbers and after ``chars_per_part`` characters, so that it spreads over
+    tasks and no row grows without bound. It remains one sequence: its parts, joined in the order of
+    their ``start``, give the same text for any part size. ``start`` and the ``loss_spans``, which
+    cover the assistant's texts and nothing else, count code points from 0 in that whole text.
 
     An event that is delivered twice counts once, and events that tie in ``seq`` are ordered by
     kind, role and text. Events of an unknown or null kind are skipped. A null text is empty, and
@@ -67,7 +70,24 @@ def format_conversations(
             yield from _render(section, chars_per_part)
 
     order = map(F.asc_nulls_last, _NUMBERS + _STRINGS)
-    return _stream(ordered.sortWithinPartitions(*order), replay, _PARTS)
+    return _placed(materialize(_stream(ordered.sortWithinPartitions(*order), replay, _PARTS)))
+
+
+def _placed(parts: DataFrame) -> DataFrame:
+    """Give each first part the start mark, and the others their offsets, from lengths alone."""
+    keyed = parts.withColumn("place", F.struct("conv_id", "first_turn", "first_message_id"))
+    order = map(F.asc_nulls_last, ("first_turn", "first_message_id"))
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    later = keyed.select("place", F.sum("n_chars").over(earlier).alias("before")).dropna()
+    shift = f"(coalesce(before, 0) + {len(START)})"
+    return join_lookup(keyed, materialize(later), "place", "left").selectExpr(
+        *("conv_id", "first_turn", "first_message_id", "n_turns"),
+        f"if(before IS NULL, 0, {shift}) AS start",
+        f"if(before IS NULL, '{START}' || text, text) AS text",
+        f"transform(loss_spans, s -> struct(s.start + {shift} AS start, s.end + {shift} AS end))"
+        " AS loss_spans",
+    )
 
 
 def digest_conversations(parts: DataFrame) -> DataFrame:
@@ -89,7 +109,8 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
                     n_turns += 1
                     turns.update(f"{role}\n{text}\n".encode())
                 for span in part.loss_spans:
-                    text = unescape(part.text[span["start"] : span["end"]])
+                    start, end = span["start"] - part.start, span["end"] - part.start
+                    text = unescape(part.text[start:end])
                     loss_chars += len(text)
                     loss.update(text.encode())
             yield {
@@ -101,9 +122,8 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
                 "formatted_chars": formatted_chars,
             }
 
-    order = map(F.asc_nulls_last, ("conv_id", "first_turn", "first_message_id"))
     gathered = parts.repartition(shuffle_width(parts.sparkSession), "conv_id")
-    return _stream(gathered.sortWithinPartitions(*order), digest, _DIGESTS)
+    return _stream(gathered.sortWithinPartitions("conv_id", "start"), digest, _DIGESTS)
 
 
 def _fold(events: Iterable[tuple]) -> tuple[str, str] | None:
@@ -128,7 +148,7 @@ class _Part:
     first: tuple
     pieces: list[str] = field(default_factory=list)
     loss_spans: list[dict] = field(default_factory=list)
-    length: int = len(START)
+    length: int = 0
 
     def add(self, role: str, text: str) -> None:
         opening, body, closing = render_turn(role, text)
@@ -141,7 +161,8 @@ class _Part:
     def row(self) -> dict:
         return dict(zip(("conv_id", "first_turn", "first_message_id"), self.first)) | {
             "n_turns": len(self.pieces),
-            "text": START + "".join(self.pieces),
+            "text": "".join(self.pieces),
+            "n_chars": self.length,
             "loss_spans": self.loss_spans,
         }
 

@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,8 +49,8 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
     ]
     parts = format_conversations(log(spark, events))
     assert rows_of(parts["conv_id", "n_turns", "text", "loss_spans"]) == [
-        (None, 1, "<s>[ROLE][/ROLE]ab[/TURN]", []),
         (None, 1, "<s>[ROLE]tool[/ROLE][/TURN]", []),
+        (None, 1, "[ROLE][/ROLE]ab[/TURN]", []),
         (1, 2, "<s>[INST]hello <\\/s>[/INST][REPLY]😀 ha ha</s>", [(34, 41)]),
     ]
 
@@ -67,5 +68,43 @@ def test_a_long_conversation_is_cut_into_parts_that_digest_as_one(spark):
     assert digest_conversations(parts).first()[:5] == (1, 50, digests[0], len(loss), digests[1])
 
 
+def plain_replay(events):
+    """Each conversation's whole text and loss spans."""
+    messages, conversations = {}, {}
+    for conv_id, turn, message_id, _, kind, role, text in sorted(set(events)):
+        _, said, shown = messages.get((conv_id, turn, message_id), (role, "", True))
+        after = {"delta": (said + text, shown), "delete": (said, False)}.get(kind, (text, True))
+        messages[conv_id, turn, message_id] = (role, *after)
+    for (conv_id, *_), (role, said, shown) in messages.items():
+        if shown:
+            text, spans = conversations.get(conv_id, (START, []))
+            opening, body, closing = render_turn(role, said)
+            spans += [(len(text + opening), len(text + opening + body))] * (role == "assistant")
+            conversations[conv_id] = text + opening + body + closing, spans
+    return conversations
+
+
+@pytest.mark.parametrize("sizes", [(), (7, 10**6), (10**6, 100)])
+def test_a_random_log_renders_like_a_plain_replay_for_any_part_size(spark, sizes):
+    draw = random.Random(1)
+    kinds = ["create", "edit", "regenerate", "delete", *["delta"] * 5]
+    roles, texts = ["user", "assistant", "tool"], ["", "ok ", "😀", "\\", "</", "s>", "[INST]"]
+    events = [
+        (conv_id, draw.randrange(turns), draw.randrange(2), draw.randrange(9))
+        + tuple(map(draw.choice, (kinds, roles, texts)))
+        for conv_id, turns in enumerate([600, 1, 3, 40])
+        for _ in range(8 * turns)
+    ]
+    # A conversation whose first parts are deleted still begins with the start mark.
+    events += [(9, 0, 0, 0, "delete", "user", ""), (9, 700, 0, 0, "create", "assistant", "late")]
+    found = {}
+    parts = format_conversations(log(spark, events + events[:50]), *sizes)
+    for conv_id, start, text, spans in rows_of(parts["conv_id", "start", "text", "loss_spans"]):
+        so_far, earlier_spans = found.get(conv_id, ("", []))
+        assert start == len(so_far)
+        found[conv_id] = so_far + text, earlier_spans + spans
+    assert found == plain_replay(events)
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert digest_conversations(format_conversations(log(spark, []))).count() == 0
