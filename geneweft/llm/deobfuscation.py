@@ -7,8 +7,10 @@ disguise plus cost under a character language model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +75,10 @@ _SPLIT_COST = 5.0
 # it is not everyday punctuation or a small number.
 _SIGN_COST, _UNUSUAL_SIGNS = _LOOKALIKE_COST + np.log(len(LOOKALIKES)), 3
 
-# A piece is decoded in stretches of this length, and this many characters at a time.
-_STRETCH, _POINTS_PER_DECODE = 128, 100_000
+# Lattices are built for about this many characters at a time.
+_POINTS_PER_DECODE = 100_000
+# Longer lattices are too few to gain from advancing in step, and are decoded one by one.
+_LONGEST_IN_STEP = 256
 # The reading of a character that is dropped.
 NOTHING = 0xFFFFFFFF
 
@@ -190,28 +194,44 @@ def _decode(
     lengths = np.diff(pieces.offsets)[chosen] - 1 + closing
     points, edges = pieces.points[ranges(pieces.offsets[chosen], lengths)], offsets_of(lengths)
     starts, ends = edges[:-1], edges[1:]
-    opens = ranges(np.zeros_like(lengths), lengths) % _STRETCH == 0
-    stretch = (starts - np.maximum.accumulate(starts * ~joined)) // _STRETCH
-    opens[starts[joined & (stretch == np.roll(stretch, 1))]] = False
+    opens = np.zeros(len(points), bool)
+    opens[starts[~joined]] = True
     # A gap is paid for once, even if it holds pieces of padding.
     solid = np.diff(offsets_of(~_IS_PADDING.take(points, mode="clip"))[edges]) > 0
     seams = np.zeros(len(points), bool)
     seams[starts[joined & solid] - 1] = True
 
-    # Whole stretches are decoded together, so a text's reading does not depend on its batch.
+    # No lattice is cut, so a reading depends neither on its place in the text nor on its batch.
     firsts = np.flatnonzero(opens)
     cuts = firsts[np.flatnonzero(np.diff(firsts // _POINTS_PER_DECODE)) + 1]
     for part in (slice(*span) for span in pairwise([0, *cuts, len(points)])):
-        written = points[part], opens[part], seams[part]
-        read = viterbi(*lattice(*written), opens[part], model)
-        # A number is read as a word either wholly or not at all.
-        for word in _sign_words(*written):
-            read = np.where((word > 0) & np.isin(word, word[_is_digit(read)]), points[part], read)
-        points[part] = read
+        points[part] = best_readings(points[part], opens[part], seams[part], model)
     points[ends[closing] - 1] = NOTHING
     return points, ends
 
 
+def best_readings(
+    points: np.ndarray, opens: np.ndarray, seams: np.ndarray, model: CharacterModel
+) -> np.ndarray:
+    """The reading of each character on the cheapest path through its lattice, however long."""
+
+    @lru_cache(maxsize=1 << 14)
+    def costs_after(history: int) -> memoryview:
+        return memoryview(model.cost(np.full(256, history), np.arange(256, dtype=np.uint8)))
+
+    words, edges = list(_sign_words(points, opens, seams)), np.flatnonzero(np.append(opens, True))
+    marks, lengths = _marks(points, opens, seams, words), np.diff(edges)
+    read, short = np.empty_like(points), np.repeat(lengths <= _LONGEST_IN_STEP, lengths)
+    read[short] = viterbi(*_arcs(points[short], marks[:, short]), opens[short], model)
+    for at in np.flatnonzero(lengths > _LONGEST_IN_STEP):
+        span = slice(edges[at], edges[at + 1])
+        read[span] = _viterbi_alone(_arcs_in_windows(points[span], marks[:, span]), costs_after)
+    # A number is read as a word either wholly or not at all.
+    for word in words:
+        read = np.where((word > 0) & np.isin(word, word[_is_digit(read)]), points, read)
+    return read
+
+
 def _is_digit(points: np.ndarray) -> np.ndarray:
     return (points >= ord("0")) & (points <= ord("9"))
 
@@ -264,6 +284,28 @@ def lattice(
     A new lattice begins where ``opens`` is set, and the last character of each is never dropped.
     ``seams`` marks the gaps between pieces.
     """
+    return _arcs(points, _marks(points, opens, seams, list(_sign_words(points, opens, seams))))
+
+
+def _marks(
+    points: np.ndarray, opens: np.ndarray, seams: np.ndarray | bool, sign_words: list[np.ndarray]
+) -> np.ndarray:
+    """All that the arcs of a character depend on beyond its two neighbours on either side."""
+    closes = np.roll(opens, -1)
+    droppable, unread = _droppable_padding(points, closes), np.logical_or(*sign_words)
+    return np.stack(np.broadcast_arrays(closes, seams, droppable, unread))
+
+
+def _arcs_in_windows(points: np.ndarray, marks: np.ndarray) -> Iterator[list[np.ndarray]]:
+    for first in range(0, len(points), _POINTS_PER_DECODE):
+        lead = min(first, 2)
+        wider = slice(first - lead, first + _POINTS_PER_DECODE + 2)
+        arcs = _arcs(points[wider], marks[:, wider])
+        yield [values[lead : lead + _POINTS_PER_DECODE] for values in arcs]
+
+
+def _arcs(points: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    closes, seams, droppable, unread = marks
     before, after = np.pad(points, (1, 0))[:-1], np.pad(points, (0, 1))[1:]
     letter, letter_before, letter_after = (
         symbols_of(some) != BOUNDARY for some in (points, before, after)
@@ -275,13 +317,12 @@ def lattice(
     digit = _is_digit(points)
     costs[:, 0] = _INTRUSION_COST * ((letters[:, 0] > 0) & letter_after | digit & letter_before)
     costs[:, 1:3][letters > 0] = _LOOKALIKE_COST
-    costs[_droppable_padding(points, np.roll(opens, -1)), 3] = _PADDING_COST
+    costs[droppable, 3] = _PADDING_COST
     costs[:, 3] += seams * (_SPLIT_COST - _PADDING_COST)
     repeat = (letter | (letters[:, 0] > 0)) & (points == before)
     stretched = (points == after) | np.pad(repeat, (1, 0))[:-1]
     costs[repeat, 3] = np.where(stretched[repeat], _STRETCHING_COST, _DOUBLING_COST)
-    costs[np.roll(opens, -1), 3] = np.inf
-    unread = np.logical_or(*_sign_words(points, opens, seams))
+    costs[closes, 3] = np.inf
     costs[:, [0, 3]] += _SIGN_COST * unread[:, None]
     return readings, costs
 
@@ -322,3 +363,39 @@ def viterbi(
         chosen[position[on_path]] = reading[on_path]
         on_path = parent[on_path]
     return chosen
+
+
+def _viterbi_alone(windows: Iterable[list], costs_after: Callable[[int], memoryview]) -> array:
+    """The same search through one lattice of any length; states carry over between windows."""
+
+    def settle(path: tuple) -> None:
+        backwards = []
+        while path:
+            reading, path = path
+            backwards.append(reading)
+        chosen.extend(reversed(backwards))
+
+    # For each history, the cost of the cheapest path to it, and that path's unsettled readings.
+    chosen, states = array("I"), {WORD_START: (0.0, ())}
+    for readings, costs in windows:
+        allowed = np.isfinite(costs)
+        readings = readings[allowed]
+        arcs = zip(readings.tolist(), symbols_of(readings).tolist(), costs[allowed].tolist())
+        for n_arcs in allowed.sum(axis=1).tolist():
+            own_arcs, reached = list(islice(arcs, n_arcs)), {}
+            for history, (so_far, path) in sorted(states.items()):
+                for reading, symbol, cost in own_arcs:
+                    total, after = so_far + cost, history
+                    if reading != NOTHING:
+                        total += costs_after(history)[symbol]
+                        in_word = history << 8 & 0xFFFFFF | symbol
+                        after = WORD_START if symbol == BOUNDARY else in_word
+                    if after not in reached or total < reached[after][0]:
+                        reached[after] = total, (reading, path)
+            states = reached
+            if len(states) == 1:
+                ((history, (total, path)),) = states.items()
+                settle(path)
+                states[history] = total, ()
+    settle(min(states.values(), key=lambda state: state[0])[1])
+    return chosen

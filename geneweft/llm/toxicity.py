@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +40,12 @@ _FIT_STEPS = 30
 # Every cue is taken to have occurred in this many more harmless texts. Cues that explain little
 # lose their weight to those that explain much.
 _DOUBT = 1.0
-_SIEVE_SLOTS = 1 << 20
+_SIEVE_SLOTS = 1 << 22
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
-    """The fifth of the documents whose labels are kept for testing."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+    """The fifth of the documents whose labels are kept for testing; none is without an id."""
+    return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,12 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_cues: int = 2_000
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, significance: float = 0.005
     ) -> ToxicityModel:
         """Learn the character model from all ``docs``, and cues from ``(doc_id, toxic)`` labels.
 
-        At most ``max_rows`` labelled rows are used, chosen by a hash of the id. Null labels are
+        At most ``max_rows`` labelled rows are used, chosen by a hash of the id. Every cue is kept
+        whose excess among their toxic texts is significant at the given level. Null labels are
         ignored, and a text counts once per label however often it repeats. Without toxic examples
         every text scores 0.
         """
@@ -71,7 +73,7 @@ class ToxicityModel:
         distinct = sample.selectExpr("text", "boolean(label) AS toxic").distinct()
         examples = materialize(restore(spread(distinct), characters))
         n_rows, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        cues, n_holding = _candidate_cues(examples, n_toxic / max(n_rows, 1), max_cues)
+        cues, n_holding = _candidate_cues(examples, n_toxic / max(n_rows, 1), significance)
         holds = _cues_of_each(examples.where("toxic"), cues)
         release(examples)
         return cls(characters, cues, *_fit_noisy_or(holds, n_holding, n_rows))
@@ -80,7 +82,8 @@ class ToxicityModel:
         """``(doc_id, score)`` for every row: the chance, from its text alone, that it is toxic.
 
         A null or empty text scores the base chance, and texts of any length are read whole. Null
-        and repeated ids are passed through. An empty table gives an empty result.
+        and repeated ids are passed through. Other columns are ignored, whatever their names. An
+        empty table gives an empty result.
         """
         return self._scored(texts_of(docs), ["doc_id"])
 
@@ -155,9 +158,9 @@ def _find_cues(
 
 
 def _candidate_cues(
-    examples: DataFrame, toxic_share: float, max_cues: int
+    examples: DataFrame, toxic_share: float, significance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cues most tied to toxic examples, ascending, and how many examples hold each."""
+    """The cues that are tied to toxic examples, ascending, and how many examples hold each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 2 * MEGABYTE):
@@ -170,40 +173,40 @@ def _candidate_cues(
             yield pa.record_batch({"cue": cue, "n_holding": n_holding, "n_toxic": n_toxic})
 
     lift = F.try_divide(F.col("n_toxic") / (F.col("n_holding") + _DOUBT), F.lit(toxic_share))
+    # Twice the Poisson log-likelihood ratio of the toxic count against what chance would give.
+    deviance = 2 * F.col("n_toxic") * (F.log(lift) - 1 + F.try_divide(F.lit(1), lift))
     best = (
         examples.mapInArrow(count, "cue bigint, n_holding bigint, n_toxic bigint")
         .groupBy("cue")
         .agg(F.sum("n_holding").alias("n_holding"), F.sum("n_toxic").alias("n_toxic"))
         .where((F.col("n_toxic") >= 2) & (lift > 1))
-        # The Poisson log-likelihood ratio of the toxic count against what chance would give.
-        .orderBy(F.desc(F.col("n_toxic") * (F.log(lift) - 1 + 1 / lift)), "cue")
-        .limit(max_cues)
+        .where(deviance >= NormalDist().inv_cdf(significance) ** 2)
         .toArrow()
         .sort_by("cue")
     )
     return best["cue"].to_numpy(), best["n_holding"].to_numpy()
 
 
-def _cues_of_each(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """Which cues each example holds; at most ``max_rows`` times ``max_cues`` bits are collected."""
-    width = len(cues) // 8 + 1
+def _cues_of_each(examples: DataFrame, cues: np.ndarray) -> list[np.ndarray]:
+    """The positions of the cues that each of the at most ``max_rows`` examples holds."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, MEGABYTE):
-            pieces, holds = Pieces(batch["text"]), np.zeros((len(batch), 8 * width), bool)
-            holds[_find_cues(pieces, pieces.points, pieces.offsets, cues)] = True
-            yield pa.record_batch({"bits": [row.tobytes() for row in np.packbits(holds, axis=1)]})
+            pieces = Pieces(batch["text"])
+            text, cue = _find_cues(pieces, pieces.points, pieces.offsets, cues)
+            held = np.split(cue.astype("<i4"), np.searchsorted(text, range(1, len(batch))))
+            yield pa.record_batch({"held": [np.sort(some).tobytes() for some in held]})
 
-    marks = examples.select("text").mapInArrow(mark, "bits binary").toArrow()["bits"].to_pylist()
-    packed = np.frombuffer(b"".join(sorted(marks)), np.uint8).reshape(-1, width)
-    return np.unpackbits(packed, axis=1)[:, : len(cues)]
+    marks = examples.select("text").mapInArrow(mark, "held binary").toArrow()["held"].to_pylist()
+    return [np.frombuffer(held, "<i4") for held in sorted(marks)]
 
 
 def _fit_noisy_or(
-    holds: np.ndarray, n_holding: np.ndarray, n_rows: int
+    holds: list[np.ndarray], n_holding: np.ndarray, n_rows: int
 ) -> tuple[np.ndarray, float]:
     """Expectation maximisation: the blame for each toxic example is shared among its cues."""
-    example, cue = np.nonzero(holds)
+    example = owners(offsets_of(list(map(len, holds))))
+    cue = np.concatenate([np.zeros(0, int), *holds])
     chances = np.bincount(cue, minlength=len(n_holding)) / (n_holding + _DOUBT) / 2
     base = len(holds) / (n_rows + _DOUBT)
     for _ in range(_FIT_STEPS):

@@ -4,11 +4,20 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from geneweft.llm import deobfuscation
 from geneweft.llm.character_model import histories_of, symbols_of
-from geneweft.llm.deobfuscation import NOTHING, lattice, restore, viterbi
-from geneweft.llm.toxicity import ToxicityModel
+from geneweft.llm.deobfuscation import (
+    NOTHING,
+    best_readings,
+    lattice,
+    restore,
+    restore_texts,
+    viterbi,
+)
+from geneweft.llm.toxicity import ToxicityModel, held_out
 from tests.comparison import rows_of
 from tests.llm.made_up import CLASHING, documents, prose, words
 
@@ -65,6 +74,46 @@ def test_disguises_are_undone_and_plain_text_stays(spark, model):
     assert found == [*wanted, *map(str.lower, plain), ""]
 
 
+@pytest.mark.parametrize("filler", ["bake,", "b4ke "])
+def test_a_disguise_is_undone_at_every_offset_of_a_long_lattice(model, filler, monkeypatch):
+    monkeypatch.setattr(deobfuscation, "_POINTS_PER_DECODE", 100)
+    texts = [f"{(filler * 90)[:at]},s.t.u.p.1.d,bake" for at in range(450)]
+    restored = restore_texts(pa.array(texts), model.characters).to_pylist()
+    assert all(text.endswith(",stupid,bake") for text in restored)
+
+
+def test_long_and_short_lattices_are_decoded_alike(model, monkeypatch):
+    rng = random.Random(3)
+    texts = pa.array(["".join(rng.choices("idotsup10$.- ", k=40)) for _ in range(300)])
+    in_step = restore_texts(texts, model.characters)
+    monkeypatch.setattr(deobfuscation, "_LONGEST_IN_STEP", 0)
+    monkeypatch.setattr(deobfuscation, "_POINTS_PER_DECODE", 7)
+    assert restore_texts(texts, model.characters) == in_step
+
+
+def test_decoding_by_pieces_finds_the_insults_that_one_lattice_per_text_finds(model):
+    def disguised(word):
+        signs = dict(zip("ioets", "1037$"))
+        letters = [rng.choice([signs.get(char, char), char, char, char * 3]) for char in word]
+        gap = rng.choice(["", ".", "-", " "])
+        return "".join(letter + rng.choice([gap, gap, ""]) for letter in letters).strip(gap)
+
+    rng = random.Random(4)
+    insults = rng.choices(INSULTS, k=1000)
+    texts = [f"{prose(rng, 6)} {disguised(word)} {prose(rng, 6)}" for word in insults]
+    by_pieces = restore_texts(pa.array(texts), model.characters).to_pylist()
+    points = np.array([ord(char) for text in texts for char in text + "\n"], np.uint32)
+    opens = np.roll(points == ord("\n"), 1)
+    read = best_readings(points, opens, points == ord(" "), model.characters)
+    whole = "".join(map(chr, read[read != NOTHING])).splitlines()
+    found = [word in own for word, own, best in zip(insults, by_pieces, whole) if word in best]
+    assert len(found) > 700 and sum(found) >= 0.98 * len(found)
+
+
+def test_a_document_without_an_id_is_not_held_out(spark):
+    assert rows_of(documents(spark, [(None, "")]).select(held_out())) == [(False,)]
+
+
 def test_unseen_texts_are_judged_by_their_restored_words(spark, model):
     rng = random.Random(1)
     toxic = [f"{prose(rng, 30)} dar {word} len {prose(rng, 30)}" for word in (*INSULTS, *DISGUISES)]
