@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from geneweft.llm.corpus import labelled_sample
 from geneweft.sources.scratch import materialize, release
 
-# The domain of the labels beyond the most common ones, and of everything if there are no labels.
+# The domain of everything if there are no labels.
 OTHER = "other"
-# Words are hashed into this many buckets, which bounds the broadcast model.
+# Words are hashed into this many buckets, so the model takes a quarter of a megabyte per domain.
 _BUCKETS = 1 << 15
+# A model of more domains is joined by a shuffle, unless Spark itself finds it small enough.
+_BROADCAST_DOMAINS = 256
 
 
 @dataclass(frozen=True)
@@ -26,29 +28,15 @@ class DomainClassifier:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        label: str,
-        max_rows: int = 20_000,
-        max_domains: int = 32,
+        cls, docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 20_000
     ) -> DomainClassifier:
-        """Learn from at most ``max_rows`` rows of the table ``(doc_id, label)``.
-
-        The ``max_domains`` most common labels are domains of their own, and the rest share one.
-        """
+        """Learn from at most ``max_rows`` rows of ``(doc_id, label)``; each label is a domain."""
         sample = materialize(
             labelled_sample(docs, labels, label, max_rows).selectExpr("text", "string(label) label")
         )
-        sizes: dict[str, int] = {}
-        counted = sample.groupBy("label").count().collect()
-        for rank, (name, count) in enumerate(sorted(counted, key=lambda row: (-row[1], row[0]))):
-            domain = name if rank < max_domains else OTHER
-            sizes[domain] = sizes.get(domain, 0) + count
+        sizes = dict(sample.groupBy("label").count().collect())
         domains = sorted(sizes) or [OTHER]
-
-        known = F.when(F.col("label").isin(domains), F.col("label")).otherwise(OTHER)
-        numbered = sample.withColumn("domain", F.array_position(F.lit(domains), known) - 1)
+        numbered = sample.withColumn("domain", F.array_position(F.lit(domains), sample.label) - 1)
         counts = materialize(
             _words(numbered, "domain")
             .groupBy("bucket")
@@ -74,9 +62,10 @@ class DomainClassifier:
             F.coalesce(F.sum(f"weight{k}") / F.sqrt(F.count("bucket") + 1), F.lit(0)) + log_prior
             for k, log_prior in enumerate(self.log_priors)
         ]
+        is_small = len(self.domains) <= _BROADCAST_DOMAINS
         return (
             _words(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), "doc_id")
-            .join(F.broadcast(self.weights), "bucket", "left")
+            .join(F.broadcast(self.weights) if is_small else self.weights, "bucket", "left")
             .groupBy("doc_id")
             .agg(F.count("bucket").alias("n_tokens"), F.array(*logits).alias("logits"))
             .selectExpr("*", "transform(logits, x -> exp(x - array_max(logits))) AS odds")

@@ -2,81 +2,104 @@
 
 A document with ``n`` tokens, memberships ``p`` and rate ``r`` is expected to add ``r n p[k]``
 tokens to domain ``k``. The rates are fitted by projected gradient descent on the squared distance
-of those totals from their targets. Each step is one aggregate over all documents, and only the
-totals, one number per domain, leave the executors.
+of those totals from their targets, each divided by the domain's supply. Each step is one aggregate
+over all documents, and only the totals, one number per domain, leave the executors.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geneweft.llm.domains import DomainClassifier
+from geneweft.llm.prefilter import likely_among, surely_outside
 from geneweft.operators.joins import join_lookup
 from geneweft.operators.reshape import quoted
 from geneweft.sources.scratch import materialize, release
 
 # The rates are stored after this many steps; in between, they are replayed from the gradients.
 _STEPS_PER_TABLE = 16
-# A classifier's mistakes may put up to this share of the tokens into a domain that is not there.
-_MISTAKEN_SHARE = 0.01
+
+
+class MissedTargets(UserWarning):
+    """The best rates that the bounds allow leave some domains off their targets."""
 
 
 @dataclass(frozen=True)
 class Mixture:
     """The mixture that is wanted."""
 
-    # The weight of each domain; one that is not named gets none. By default a domain's weight is
-    # its size to the power ``smoothing``, which lifts small domains.
+    # The weight of each domain. By default it is the domain's size to the power ``smoothing``,
+    # which lifts small domains.
     weights: Mapping[str, float] | None = None
     smoothing: float = 0.7
-    # The size of the mixture, as a multiple of the tokens in the corpus. None asks for the
-    # largest at which the weights can be met within ``max_rate``.
+    # The weight of each domain that ``weights`` does not name. Without one they get none, and every
+    # name must be that of a domain.
+    other_weight: float | None = None
+    # The size of the mixture, as a multiple of the tokens in the corpus. None asks for thinning:
+    # the largest size at which the weights can be met with no rate above 1.
     budget: float | None = 1.0
+    # Thinning stops early, and leaves the scarcest domains short, rather than keep less than this
+    # share of the tokens, or drop more than so many for each token of the domains that stay whole.
+    # A domain that is nearly absent thus costs nearly nothing.
+    least_share: float = 0.5
+    leverage: float = 2.0
     # How often a document may be expected to appear; at 1 none is repeated.
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     # The fit ends when no total is further from its target, or still moves by more than a hundredth
-    # of that, as a share of the budget.
+    # of that, as a share of the mixture. It raises an error if ``max_steps`` do not get there.
     tolerance: float = 1e-4
-    max_steps: int = 200
+    max_steps: int = 2000
     seed: int = 0
-    # Domains that the corpus is not known to hold. One that has no more tokens than the
-    # classifier's mistakes explain gets no target.
-    doubtful: frozenset[str] = frozenset()
 
     def targets(self, domains: Sequence[str], supply: Sequence[float]) -> list[float]:
         """The tokens wanted from each domain, given those that the corpus has."""
         if self.weights is None:
             weights = [tokens**self.smoothing for tokens in supply]
-        elif set(self.weights) - set(domains) or min(self.weights.values(), default=-1) < 0:
-            raise ValueError(f"weights must not be negative, and be named after some of {domains}")
         else:
-            weights = [self.weights.get(domain, 0.0) for domain in domains]
+            weights = [self.weights.get(domain, self.other_weight or 0.0) for domain in domains]
+            misnamed = self.other_weight is None and set(self.weights) - set(domains)
+            if misnamed or min(weights) < 0 or not any(weights):
+                raise ValueError(f"weights must be positive, and be named after some of {domains}")
         if self.budget is None:
-            room = (tokens / weight for tokens, weight in zip(supply, weights) if weight)
-            scale = self.max_rate * min(room, default=0.0)
-            return [scale * weight for weight in weights]
-        return [self.budget * sum(supply) * weight / (sum(weights) or 1) for weight in weights]
+            scale = self._thinned_scale(supply, weights)
+        else:
+            scale = self.budget * sum(supply) / (sum(weights) or 1)
+        return [scale * weight for weight in weights]
+
+    def _thinned_scale(self, supply: Sequence[float], weights: Sequence[float]) -> float:
+        """The fewest tokens per unit of weight that use up a domain and keep within the limits."""
+        wanted = [(tokens, tokens / weight) for tokens, weight in zip(supply, weights) if weight]
+        rooms = [room for _, room in wanted] or [0.0]
+        low, high, total = min(rooms), max(rooms), sum(tokens for tokens, _ in wanted)
+        while low < (middle := (low + high) / 2) < high:
+            whole = sum(tokens for tokens, room in wanted if room <= middle)
+            dropped = sum(tokens * (1 - middle / room) for tokens, room in wanted if room > middle)
+            allowed = dropped <= min((1 - self.least_share) * total, self.leverage * whole)
+            low, high = (low, middle) if allowed else (middle, high)
+        return high
 
 
 def fit_rates(
     docs: DataFrame, classifier: DomainClassifier, mixture: Mixture = Mixture()
 ) -> DataFrame:
-    """``(doc_id, n_tokens, domain, posterior, rate, n_copies)`` for each id.
+    """``(doc_id, n_tokens, domain, posterior, rate, n_copies, targets, reached)`` for each id.
 
     ``posterior`` follows ``classifier.domains``, and ``domain`` is the likeliest, or the first of
     equals. ``n_copies`` is ``rate`` rounded up or down by a hash of the id, so it is right on
-    average and the same in every run. Targets that cannot be met are approached as closely as the
-    bounds on the rates allow.
+    average and the same in every run. ``targets`` and ``reached`` list the tokens that each domain
+    should get and is expected to get. Targets that cannot be met are approached as closely as the
+    bounds on the rates allow, with a ``MissedTargets`` warning.
 
     A null or blank text has no tokens; its memberships are the priors, and its rate follows from
     them. Texts of any length are read whole. Rows that share an id, or have none, count as one
-    document with all their tokens. An empty table gives an empty result.
+    document with all their tokens. Other columns are ignored, whatever their names. An empty table
+    gives an empty result.
     """
     rates = solve_rates(classifier.posteriors(docs), classifier.domains, mixture)
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
@@ -88,6 +111,8 @@ def fit_rates(
         "posterior",
         "rate",
         F.floor(F.col("rate") + draw).alias("n_copies"),
+        "targets",
+        "reached",
     )
 
 
@@ -96,83 +121,77 @@ def resample(
 ) -> DataFrame:
     """Each row of ``docs``, with all its columns, as many times as ``fit_rates`` says."""
     key = F.struct(F.col("doc_id").cast("bigint").alias("id")).alias("key")
-    copies = fit_rates(docs, classifier, mixture).where("n_copies > 0").select(key, "n_copies")
+    fitted = fit_rates(docs, classifier, mixture)
+    changed = materialize(fitted.where("n_copies != 1").select(key, "n_copies"))
     rows = docs.select(key, F.struct(*map(quoted, docs.columns)).alias("row"))
-    drawn = join_lookup(rows, copies, "key").selectExpr("row", "explode(sequence(1, n_copies))")
-    return drawn.select("row.*")
+    # Rows that simply stay take no part in the join.
+    drawn = (
+        join_lookup(likely_among(rows, changed, "key"), changed, "key", "left")
+        .where("n_copies IS DISTINCT FROM 0")
+        .selectExpr("row", "explode(sequence(1, coalesce(n_copies, 1)))")
+    )
+    return drawn.select("row.*").union(surely_outside(rows, changed, "key").select("row.*"))
 
 
 def solve_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture) -> DataFrame:
-    """Add ``rate`` to rows with ``n_tokens`` and a ``posterior`` over ``domains``.
+    """Add ``rate``, ``targets`` and ``reached`` to rows with ``n_tokens`` and a ``posterior``.
 
     A domain's error is weighed by its supply, and a document's step by its tokens. In that scaling
     a step of length 1 is safe, and is exact if memberships are all or nothing. Nesterov momentum
-    speeds up the case of overlapping domains. Totals are linear in the rates, so the gradient at
-    the look-ahead point needs no pass of its own.
-
-    Without a budget, the targets start where the scarcest domain is used up. Overlapping domains
-    may put that out of reach, so each step lowers them as far as its gradient proves necessary.
+    speeds up the case of overlapping domains, and starts afresh whenever the error grows. Totals
+    are linear in the rates, so the gradient at the look-ahead point needs no pass of its own.
     """
-    largest = mixture.budget is None
-    first = float(mixture.max_rate if largest else min(mixture.budget, mixture.max_rate))
+    highest = float(min(mixture.max_rate, 1) if mixture.budget is None else mixture.max_rate)
+    first = highest if mixture.budget is None else float(min(mixture.budget, highest))
     stored = materialize(memberships.withColumn("state", _state(F.lit(first), F.lit(first))))
     supply = _totals(stored, F.lit(1.0), len(domains))
-    # Traces of a domain that no document belongs to must not set the size of the mixture.
-    present = _present(stored, len(domains)) if largest else [True] * len(domains)
-    for k, domain in enumerate(domains):
-        present[k] &= domain not in mixture.doubtful or supply[k] > _MISTAKEN_SHARE * sum(supply)
-    supply = list(map(mul, supply, present))
     targets = mixture.targets(domains, supply)
-    allowed = mixture.tolerance * sum(targets)
+    # Asking for more than a domain has would only pull in documents for their traces of it.
+    aims = [tokens and min(target, highest * tokens) for target, tokens in zip(targets, supply)]
+    allowed, scales = mixture.tolerance * sum(aims), [max(tokens, 1.0) for tokens in supply]
+
+    def error(totals: list[float]) -> float:
+        return sum((total - aim) ** 2 / scale for total, aim, scale in zip(totals, aims, scales))
+
     totals = before = [first * tokens for tokens in supply]
-    steps: list[list[float]] = []
-    for step in range(mixture.max_steps):
-        stalled = step > 0 and math.dist(totals, before) <= allowed / 100
-        if stalled or math.dist(totals, targets) <= allowed:
-            break
+    steps, n_steps, since_restart = [], 0, 0
+    while math.dist(totals, aims) > allowed:
+        if n_steps == mixture.max_steps:
+            raise ArithmeticError(f"the rates still move after {n_steps} steps; raise max_steps")
         if len(steps) == _STEPS_PER_TABLE:
-            older, stored = stored, materialize(stored.withColumn("state", _replay(steps, mixture)))
+            older, stored = stored, materialize(stored.withColumn("state", _replay(steps, highest)))
             release(older)
             steps = []
-        momentum = max(step - 1, 0) / (step + 2)
+        momentum = max(since_restart - 1, 0) / (since_restart + 2)
         gradient = [
-            (now + momentum * (now - earlier) - target) / max(tokens, 1.0)
-            for now, earlier, target, tokens in zip(totals, before, targets, supply)
+            (now + momentum * (now - earlier) - aim) / scale
+            for now, earlier, aim, scale in zip(totals, before, aims, scales)
         ]
         steps.append([*gradient, momentum])
-        before, totals = totals, _totals(stored, _replay(steps, mixture)["rate"], len(domains))
-        totals = list(map(mul, totals, present))
-        if largest and math.dist(totals, targets) > allowed:
-            lack = [(t - now) / max(n, 1.0) for t, now, n in zip(targets, totals, supply)]
-            targets = _within_reach(stored, targets, lack, mixture.max_rate)
-    return stored.withColumn("rate", _replay(steps, mixture)["rate"]).drop("state")
-
-
-def _present(rows: DataFrame, n_domains: int) -> list[bool]:
-    """Whether each domain is the likeliest of some document that has tokens."""
-    likeliest = (f"any(posterior[{k}] = array_max(posterior))" for k in range(n_domains))
-    return list(map(bool, rows.where("n_tokens > 0").selectExpr(*likeliest).first()))
-
-
-def _within_reach(
-    rows: DataFrame, targets: list[float], prices: list[float], max_rate: float
-) -> list[float]:
-    """The targets, scaled down if at these prices per token they are worth more than any sample.
+        before, totals = totals, _totals(stored, _replay(steps, highest)["rate"], len(domains))
+        # With momentum, standing still may be a mere turning point.
+        still = math.dist(totals, before) <= allowed / 100
+        if still and not momentum:
+            break
+        n_steps += 1
+        since_restart = 0 if still or error(totals) > error(before) else since_restart + 1
 
-    The best sample takes every document of positive worth at the highest rate. That holds for any
-    prices, so targets that can be met are never lowered.
-    """
-    price = sum(F.col("posterior")[k] * value for k, value in enumerate(prices))
-    best = max_rate * rows.agg(F.sum(F.greatest(price, F.lit(0.0)) * F.col("n_tokens"))).first()[0]
-    wanted = sum(map(mul, targets, prices))
-    return [target * best / wanted for target in targets] if wanted > best else targets
+    missed = [
+        f"{domain} gets {total:.0f} of {target:.0f} tokens"
+        for domain, total, target in zip(domains, totals, targets)
+        if abs(total - target) > allowed
+    ]
+    if missed:
+        warnings.warn("; ".join(missed), MissedTargets, stacklevel=2)
+    report = {"targets": F.lit(targets), "reached": F.lit(totals)}
+    return stored.withColumns({"rate": _replay(steps, highest)["rate"], **report}).drop("state")
 
 
 def _state(rate: Column, previous: Column) -> Column:
     return F.struct(rate.alias("rate"), previous.alias("previous"))
 
 
-def _replay(steps: list[list[float]], mixture: Mixture) -> Column:
+def _replay(steps: list[list[float]], highest: float) -> Column:
     """A document's state after steps that each list a gradient by domain, and then a momentum."""
     if not steps:
         return F.col("state")
@@ -180,9 +199,9 @@ def _replay(steps: list[list[float]], mixture: Mixture) -> Column:
 
     def descend(state: Column, step: Column) -> Column:
         ahead = state["rate"] + step[n_domains] * (state["rate"] - state["previous"])
-        slope = sum(F.col("posterior")[k] * step[k] for k in range(n_domains))
-        projected = F.least(F.greatest(ahead - slope, F.lit(0.0)), F.lit(float(mixture.max_rate)))
-        return _state(projected, state["rate"])
+        slopes = F.transform("posterior", lambda share, k: share * step[k])
+        moved = F.aggregate(slopes, ahead, lambda rate, slope: rate - slope)
+        return _state(F.least(F.greatest(moved, F.lit(0.0)), F.lit(highest)), state["rate"])
 
     rows = ", ".join(f"array({', '.join(f'{value:.17e}D' for value in step)})" for step in steps)
     return F.aggregate(F.expr(f"array({rows})"), "state", descend)

@@ -11,8 +11,17 @@ _BITMAP_WORDS = 1 << 21
 
 def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``, and a few others, without shuffling ``rows``."""
+    return _sieved(rows, wanted, key, "left_semi")
+
+
+def surely_outside(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Just the rows that ``likely_among`` leaves out."""
+    return _sieved(rows, wanted, key, "left_anti")
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
     bit = F.expr(f"shiftleft(1L, hash({key}) & 63)")
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+    return rows.join(F.broadcast(bitmap), marked, how)

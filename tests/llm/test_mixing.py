@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from geneweft.llm import mixing
 from geneweft.llm.domains import OTHER, DomainClassifier
-from geneweft.llm.mixing import Mixture, fit_rates, resample, solve_rates
+from geneweft.llm.mixing import MissedTargets, Mixture, fit_rates, resample, solve_rates
 from tests.llm.made_up import documents, prose
 
 LANGUAGES = {"a": "ba ke mi no".split(), "b": "zor xil qua".split(), "c": "tü pö lä".split()}
@@ -67,8 +68,48 @@ def test_overlapping_domains_are_fitted_over_several_stored_steps(spark, monkeyp
 def test_a_target_beyond_reach_is_approached_within_the_bounds(spark):
     rows = [(90, [1.0, 0.0]), (10, [0.0, 1.0])]
     memberships = spark.createDataFrame(rows, MEMBERSHIPS).coalesce(1)
-    fitted = solve_rates(memberships, "ab", Mixture({"a": 1, "b": 1}, max_rate=2))
+    with pytest.warns(MissedTargets, match="^b gets 20 of 50 tokens$"):
+        fitted = solve_rates(memberships, "ab", Mixture({"a": 1, "b": 1}, max_rate=2))
     assert dict(fitted["n_tokens", "rate"].collect()) == pytest.approx({90: 5 / 9, 10: 2})
+    assert fitted.first().targets == [50, 50] and fitted.first().reached == pytest.approx([50, 20])
+    unbounded = solve_rates(memberships, "ab", Mixture({"a": 1, "b": 4}))
+    assert unbounded.first().reached == pytest.approx([20, 80])
+
+
+def exact_totals(columns, targets):
+    """The totals of the best nonnegative fit; one always uses no more documents than domains."""
+    scale, fits = np.sqrt(columns.sum(axis=1)), []
+    for size in range(1, len(targets) + 1):
+        for chosen in combinations(columns.T / scale, size):
+            rates = np.linalg.lstsq(np.transpose(chosen), targets / scale)[0]
+            fits += [rates @ chosen] * bool(rates.min() >= 0)
+    return scale * min(fits, key=lambda fit: np.linalg.norm(fit - targets / scale))
+
+
+def test_targets_that_overlap_puts_out_of_reach_get_the_exact_least_squares_fit(spark):
+    rng = np.random.default_rng(2)
+    sizes, posteriors = rng.integers(50, 500, 14), rng.dirichlet([2] * 3, 14)
+    memberships = spark.createDataFrame(zip(sizes.tolist(), posteriors.tolist()), MEMBERSHIPS)
+    weights = {"a": 0.5, "b": 0.48, "c": 0.02}
+    with pytest.warns(MissedTargets):
+        fitted = solve_rates(memberships.coalesce(1), "abc", Mixture(weights)).collect()
+    best = exact_totals(posteriors.T * sizes, sizes.sum() * np.array(list(weights.values())))
+    assert expected_tokens(fitted) == pytest.approx(best, abs=1e-3 * sizes.sum())
+    assert fitted[0].reached == pytest.approx(expected_tokens(fitted))
+    with pytest.raises(ArithmeticError, match="max_steps"):
+        solve_rates(memberships.coalesce(1), "abc", Mixture(weights, max_steps=2))
+
+
+def test_forty_labels_keep_forty_targets_and_a_tie_goes_to_the_first(spark):
+    rows = [(at, f"own{at} word{at} " * (200 + at)) for at in range(39)] + [(39, "long " * 300_000)]
+    docs = documents(spark, [*rows, (99, None)])
+    labels = spark.range(40).selectExpr("id AS doc_id", "format_string('d%02d', id) AS x")
+    classifier = DomainClassifier.fit(docs, labels, "x")
+    fitted = fit_rates(docs, classifier, Mixture(dict.fromkeys(classifier.domains, 1))).collect()
+    domains = {row.doc_id: row.domain for row in fitted}
+    assert domains == {at: f"d{at:02}" for at in range(40)} | {99: "d00"}
+    shares = expected_tokens(fitted) / sum(row.n_tokens for row in fitted)
+    assert shares == pytest.approx([1 / 40] * 40, abs=1e-3)
 
 
 def test_weights_for_unknown_domains_are_refused():
@@ -79,5 +120,5 @@ def test_weights_for_unknown_domains_are_refused():
 def test_without_labels_all_documents_are_one_domain(spark):
     docs = documents(spark, [(1, "some words")])
     single = DomainClassifier.fit(docs, spark.createDataFrame([], "doc_id int, x string"), "x")
-    assert tuple(fit_rates(docs, single).first()) == (1, 2, OTHER, [1.0], 1.0, 1)
+    assert tuple(fit_rates(docs, single).first()) == (1, 2, OTHER, [1.0], 1.0, 1, [2.0], [2.0])
     assert fit_rates(documents(spark, []), single).count() == 0

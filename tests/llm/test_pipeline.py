@@ -2,14 +2,16 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from geneweft.llm.corpus import DOCUMENT_COLUMNS, DOCUMENTS
-from geneweft.llm.mixing import solve_rates
+from geneweft.llm.mixing import MissedTargets, solve_rates
 from tests.llm.made_up import with_clashing_columns
 from tests.releases import read_rows
 
+pytestmark = pytest.mark.filterwarnings("ignore::geneweft.llm.mixing.MissedTargets")
 CLEAN = " ".join(f"word{number}" for number in range(5000))
 
 
@@ -65,19 +67,20 @@ def test_mixing_thins_the_largest_language_most(results):
 
 
 @pytest.mark.parametrize(
-    ("rows", "rates"),
+    ("supply", "rates"),
     [
-        ([(100, [1 - 1e-6, 1e-6]), (0, [0.4, 0.6])], [1, 1]),
-        ([(50, [1.0, 0.0]), (50, [0.0, 1.0])], [1, 1]),
-        ([(990, [1.0, 0.0]), (10, [0.0, 1.0])], [99**-0.3, 1]),
-        # Supplies of 882 and 118, of which 18 can only be had together with the larger language.
-        ([(900, [0.98, 0.02]), (100, [0.0, 1.0])], [100 / (882 * (118 / 882) ** 0.7 - 18), 1]),
+        ((1000, 0), [1, 1]),
+        ((550, 170), [1, 1]),
+        ((700, 170), [550 / 700, 1]),
+        ((990, 10), [970 / 990, 1]),
+        ((300, 700), [1, 400 / 700]),
     ],
-    ids=["one language", "balanced", "skewed", "overlapping"],
+    ids=["one language", "balanced", "within reach", "two tokens for one", "least share"],
 )
-def test_mixing_keeps_as_much_as_the_balance_allows(spark, rows, rates):
+def test_mixing_drops_only_what_the_balance_takes_and_its_limits_allow(spark, supply, rates):
+    rows = zip(supply, ([1.0, 0.0], [0.0, 1.0]))
     memberships = spark.createDataFrame(rows, "n_tokens bigint, posterior array<double>")
-    fitted = solve_rates(memberships.coalesce(1), "ab", corpus_pipeline.MIXTURE)
+    fitted = solve_rates(memberships.coalesce(1), ["en", "de"], corpus_pipeline.MIXTURE)
     assert [row.rate for row in fitted.collect()] == pytest.approx(rates, abs=1e-3)
 
 
@@ -91,6 +94,16 @@ def test_one_language_is_not_thinned_for_a_text_that_is_taken_for_another(spark,
     assert kept.count() == english.count()
 
 
+def test_one_foreign_document_changes_next_to_nothing_and_is_reported(spark, samples):
+    folder = str(samples / "sf0.01")
+    docs = DOCUMENTS.load(spark, folder)
+    german = docs.where("lang = 'de' AND n_chars > 1000").first().doc_id
+    given = docs.where(f"lang = 'en' OR doc_id = {german}")
+    with pytest.warns(MissedTargets, match="de gets"):
+        kept = corpus_pipeline.balance_languages(spark, given, folder).select("doc_id").collect()
+    assert (german,) in kept and len(kept) > 0.99 * given.count()
+
+
 def test_the_token_files_hold_what_is_left(results):
     given, index = results
     assert Counter(row.doc_id for row in index) == Counter(row[0] for row in given["token_files"])
@@ -101,3 +114,9 @@ def test_the_token_files_hold_what_is_left(results):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_rows_pass_through(spark, tiny_release, name, stage):
     assert stage(spark, DOCUMENTS.load(spark, tiny_release).limit(0), tiny_release).count() == 0
+
+
+def test_a_folder_of_empty_tables_gives_no_tokens(spark, tiny_release, tmp_path):
+    for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
+        pq.write_table(pq.read_schema(f"{tiny_release}/{name}").empty_table(), tmp_path / name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
