@@ -3,13 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the corpus
 folder, from which it reads the benchmark and learns its models. All stages but the last return the
 columns of ``documents`` unchanged and leave out any others. Nulls are allowed in every column;
-texts are read whole, and an empty table passes through as an empty table.
+texts are read whole, and an empty table passes through as an empty table. Repeated rows stay or go
+together, and are each written, unless a stage says otherwise.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from geneweft.llm.corpus import BENCHMARK, DOCUMENT_COLUMNS, DOCUMENTS
@@ -20,8 +19,17 @@ from geneweft.llm.queries import encode_and_index, language_classifier, toxicity
 from geneweft.sources.scratch import materialize, release
 
 # Duplicates have just been removed, so languages are balanced by thinning and never by repeating.
-# No more is dropped than the balance takes.
-MIXTURE = Mixture(smoothing=0.7, budget=None, max_rate=1.0)
+# No more is dropped than the balance takes, and never more than 30% of the tokens, or two tokens
+# for each one of the languages that are kept whole. A language that is not named has the weight of
+# es.
+MIXTURE = Mixture(
+    {"en": 55, "de": 17, "fr": 17, "es": 11},
+    other_weight=11,
+    budget=None,
+    max_rate=1.0,
+    least_share=0.7,
+    leverage=2.0,
+)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +49,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the rows to ``MIXTURE``. Rows that share an id, or have none, share their fate."""
-    classifier = language_classifier(spark, sf_dir)
-    named = docs.where(docs["lang"].isin(*classifier.domains)).select("lang").distinct().collect()
-    unnamed = frozenset(classifier.domains) - {row.lang for row in named}
-    return resample(docs.select(*DOCUMENT_COLUMNS), classifier, replace(MIXTURE, doubtful=unnamed))
+    return resample(docs.select(*DOCUMENT_COLUMNS), language_classifier(spark, sf_dir), MIXTURE)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
