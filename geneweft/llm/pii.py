@@ -2,65 +2,64 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geneweft.llm.corpus import texts_of
-from geneweft.llm.pii_entities import (
-    ANY_KIND,
-    KINDS,
-    PERSON,
-    WORD_END,
-    WORD_START,
-    kind_of,
-    whole_word,
-)
-from geneweft.llm.pii_surrogates import assign_surrogates, given_name_surrogates
+from geneweft.llm.pii_entities import ANY_KIND, KINDS, kind_of, whole_word
+from geneweft.llm.pii_names import INITIAL, NAME, find_names, phrases_of
+from geneweft.llm.pii_surrogates import assign_surrogates, other_initial
+from geneweft.llm.prefilter import likely_among, surely_outside
 from geneweft.operators.joins import join_lookup
 from geneweft.operators.lists import sorted_list
-from geneweft.sources.scratch import materialize, materialize_numbered
+from geneweft.sources.scratch import materialize, materialize_numbered, release
 
 _NUMERIC = [kind.name for kind in KINDS if kind.numeric]
-_CASELESS = ["email", "ipv6", "family_name"]
+_CASELESS = ["email", "ipv6"]
+_NAMES = ["given_name", "family_name"]
 # The letter that turns a Russian family name into its feminine form.
 _FEMININE = "(?<=ов|ев|ин)а$"
+_MOST_INITIALS = 3
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string>>"
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """``(doc_id, text, n_replaced, spans)`` for every row, with a surrogate for each entity.
 
-    Entities are e-mail and IP addresses, phone, card and social security numbers, access keys,
-    labelled passwords, and the names of persons. A surrogate keeps the type, script, case and
-    punctuation of its mention, and a known given name its gender; a card gets a valid checksum.
-    ``spans`` give each surrogate's ``kind`` and its place in the new text, in code points from 0.
+    Entities are e-mail and IP addresses, phone, card, account and social security numbers, access
+    keys and labelled passwords of any length, and the names of persons (see ``pii_names``) with
+    their initials. A surrogate keeps the type, script, case and punctuation of its mention, and
+    cards and accounts get a valid checksum. A Latin, Cyrillic or Greek given name keeps its gender,
+    if that is listed or shown by a title. ``spans`` give each surrogate's ``kind`` and its place in
+    the new text, in code points from 0.
 
-    An entity has one surrogate throughout the corpus, however it is written. Once a person is named
-    in full or with a title, each part of the name is replaced all through that document. Different
-    entities get different surrogates, and none gets its own value. Given names are permuted among
-    themselves; no other surrogate is a real entity of the corpus. The result depends only on the
-    corpus and on ``secret``, and keys derived from it show in query plans and event logs.
+    An entity has one surrogate throughout the corpus, whatever its case or punctuation. Different
+    entities get different surrogates, and none gets its own value; a contested value goes to the
+    earlier proposal, and then to the lesser entity. Only a given name may become a real entity of
+    the corpus. The result depends only on the corpus and on ``secret``, and keys derived from it
+    show in query plans and event logs.
 
     A null or empty text, and any text without entities, comes back as it is. Texts of any length
-    are read whole. Null and repeated ids are passed through, and repeated rows get equal results.
-    An empty table gives an empty result.
+    are read whole, in linear time. Null and repeated ids are passed through, and repeated rows get
+    equal results. Other columns are ignored, whatever their names. An empty table gives an empty
+    result.
     """
     if not secret:
         raise ValueError("secret must not be empty")
-    flagged = F.coalesce(F.col("text").rlike(whole_word(f"{ANY_KIND}|{PERSON}")), F.lit(False))
-    scanned = materialize_numbered(texts_of(docs).withColumn("flagged", flagged), "row")
-    parts = materialize(_parts(scanned.where("flagged")))
-    surrogates = assign_surrogates(parts.where("kind != 'given_name'"), secret)
-
-    untouched = scanned.where("NOT flagged").select(
-        "doc_id", "text", F.array().cast(_SPANS).alias("spans")
-    )
-    resolved = join_lookup(parts, surrogates, ["kind", "entity"], "left")
+    texts, text = texts_of(docs).withColumn("row_key", F.xxhash64("doc_id", "text")), F.col("text")
+    found = {"has_entity": text.rlike(whole_word(ANY_KIND)), **phrases_of(text)}
+    sighted = materialize(texts.withColumns(found).select("row_key", *found))
+    names, uses = find_names(sighted, texts)
+    flagged = sighted.where("has_entity").select("row_key").union(uses.select("row_key"))
+
+    # The few other texts that get in here come out unchanged.
+    chosen = materialize_numbered(likely_among(texts, flagged, "row_key"), "row")
+    parts = materialize(_parts(chosen))
+    release(chosen)
+    untouched = surely_outside(texts, flagged, "row_key")
     return (
-        _reassemble(resolved.withColumn("written", _written(secret)))
-        .unionByName(untouched)
+        _reassemble(_with_surrogates(parts, names, uses, secret), secret)
+        .unionByName(untouched.select("doc_id", "text", F.array().cast(_SPANS).alias("spans")))
         .selectExpr("doc_id", "text", "bigint(size(spans)) AS n_replaced", "spans")
     )
 
@@ -71,41 +70,55 @@ def corpus_secret(docs: DataFrame) -> str:
     return repr(tuple(docs.agg(*sums).first()))
 
 
-def _parts(flagged: DataFrame) -> DataFrame:
-    """Cut each text into rows of a ``gap`` and the ``mention`` after it; the last has no mention.
+def _parts(texts: DataFrame) -> DataFrame:
+    """Cut each text into rows of a ``gap`` and the ``value`` after it; the last has no value.
 
-    A mention is a ``lead`` and a ``tail`` that stay, around a ``value`` that spells an ``entity``.
+    A value spells an ``entity`` of some ``kind``. Or it has no kind, and is a capitalised word that
+    may be a name.
     """
-    persons = F.regexp_extract_all("text", F.lit(whole_word(PERSON)), 1)
-    # Longer names come first, so that a double name is not cut at its hyphen.
-    names = F.sort_array(F.array_distinct(F.split(F.array_join(persons, " "), " ")), asc=False)
-    choices = F.concat_ws("|", F.lit(ANY_KIND), F.array_remove(names, ""))
-    pattern, kind, mention, value = map(F.col, ("pattern", "kind", "mention", "value"))
+    pattern = whole_word(f"{ANY_KIND}|{NAME}|{INITIAL}")
+    kind, mention, value = map(F.col, ("kind", "mention", "value"))
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
-        F.regexp_extract_all("text", pattern, 0).alias("mention"),
+        F.regexp_extract_all("text", F.lit(pattern), 0).alias("mention"),
     )
     leads = (
         F.when(kind == known.name, F.regexp_extract(mention, f"^(?:{known.lead})", 0))
         for known in KINDS
         if known.lead
     )
-    tail = F.when(kind == "family_name", F.regexp_extract(mention, _FEMININE, 0)).otherwise("")
+    entity = (
+        F.when(kind.isin(_NUMERIC), F.regexp_replace(value, r"\D", ""))
+        .when(kind == "iban", F.replace(value, F.lit(" ")))
+        .when(kind.isNull() | kind.isin(_CASELESS), F.lower(value))
+        .otherwise(value)
+    )
+    place = "row", "row_key", "doc_id", "position"
     return (
-        flagged.withColumn("pattern", F.concat(F.lit(WORD_START), choices, F.lit(WORD_END)))
-        .select("row", "doc_id", F.posexplode(pieces).alias("position", "piece"))
-        .select("row", "doc_id", "position", "piece.*")
-        .withColumn("kind", kind_of(mention))
-        .withColumns({"lead": F.coalesce(*leads, F.lit("")), "tail": tail})
-        .selectExpr(
-            "*", "substr(mention, len(lead) + 1, len(mention) - len(lead) - len(tail)) AS value"
-        )
-        .withColumn(
-            "entity",
-            F.when(kind.isin(_NUMERIC), F.regexp_replace(value, r"\D", ""))
-            .when(kind.isin(_CASELESS), F.lower(value))
-            .otherwise(value),
-        )
+        texts.select("*", F.posexplode_outer(pieces).alias("position", "piece"))
+        .select(*place, "piece.*")
+        .withColumn("kind", F.when(~mention.rlike(rf"^{NAME}\z"), kind_of(mention)))
+        .withColumn("lead", F.coalesce(*leads, F.lit("")))
+        .selectExpr(*place, "kind", "gap || lead AS gap", "substr(mention, len(lead) + 1) AS value")
+        .withColumn("entity", entity)
+    )
+
+
+def _with_surrogates(parts: DataFrame, names: DataFrame, uses: DataFrame, secret: str) -> DataFrame:
+    """Add each part's ``surrogate``, if it has one, and give the names their ``kind``."""
+    ending = F.when(F.col("kind") == "family_name", F.regexp_extract("name", _FEMININE, 0))
+    names = names.withColumn("ending", ending.otherwise("")).selectExpr(
+        "*", "left(name, len(name) - len(ending)) AS entity"
+    )
+    known, words = parts.where("kind IS NOT NULL"), parts.where("kind IS NULL").drop("kind")
+    entities = known.unionByName(names, allowMissingColumns=True)
+    surrogates = assign_surrogates(entities, secret)
+    by_name = join_lookup(names, surrogates, ["kind", "entity"])
+    by_use = join_lookup(uses, by_name, "name").selectExpr(
+        "row_key", "name AS entity", "kind", "surrogate || ending AS surrogate"
+    )
+    return join_lookup(known, surrogates, ["kind", "entity"]).unionByName(
+        join_lookup(words, by_use, ["row_key", "entity"], "left")
     )
 
 
@@ -113,32 +126,42 @@ def _written(secret: str) -> Column:
     """The surrogate, written the way the mention wrote the entity."""
     kind, value, surrogate = F.col("kind"), F.col("value"), F.col("surrogate")
     chars = F.split(surrogate, "")
-    punctuated = F.zip_with(F.split(value, r"\d"), chars, lambda a, b: F.concat_ws("", a, b))
+    punctuated = F.zip_with(F.split(value, r"[\dA-Z]"), chars, lambda a, b: F.concat_ws("", a, b))
     cased = F.zip_with(
         F.split(value, ""),
         chars,
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
-    given_names = F.create_map(*map(F.lit, chain(*given_name_surrogates(secret).items())))
     return (
         F.when(kind.isNull(), value)
-        .when(kind == "given_name", given_names[value])
-        .when(kind.isin(_NUMERIC), F.array_join(punctuated, ""))
-        .when(kind.isin(_CASELESS), F.array_join(cased, ""))
+        .when(kind == "initial", other_initial(value, secret))
+        .when(kind.isin(_NAMES) & (value == F.upper(value)), F.upper(surrogate))
+        .when(kind == "given_name", F.initcap(surrogate))
+        .when(kind.isin(*_NUMERIC, "iban"), F.array_join(punctuated, ""))
+        .when(kind.isin(*_CASELESS, "family_name"), F.array_join(cased, ""))
         .otherwise(surrogate)
     )
 
 
-def _reassemble(parts: DataFrame) -> DataFrame:
+def _reassemble(parts: DataFrame, secret: str) -> DataFrame:
     """Join the parts of each document again; a group is never more than one document."""
-    end = F.sum(F.length("piece")).over(Window.partitionBy("row").orderBy("position"))
-    start = F.col("end") - F.length("written") - F.length("tail")
-    span = F.when(F.col("kind").isNotNull(), F.struct(start.alias("start"), "end", "kind"))
+    in_text, kind = Window.partitionBy("row").orderBy("position"), F.col("kind")
+    is_initial, leads_to_name = kind.isNull() & (F.length("value") == 1), F.lit(False)
+    for steps in range(_MOST_INITIALS, 0, -1):
+        tests = F.col("gap").isin(".", ". "), kind.isin(_NAMES), is_initial
+        adjoins, named, abbreviated = (F.lead(test, steps).over(in_text) for test in tests)
+        leads_to_name = adjoins & (named | abbreviated & leads_to_name)
+
+    start = F.col("end") - F.length("written")
+    span = F.when(kind.isNotNull(), F.struct(start.alias("start"), "end", "kind"))
     pieces = sorted_list(F.struct("position", "piece"))["piece"]
+    text = F.when(F.count("position") > 0, F.array_join(pieces, ""))
     return (
-        parts.withColumn("piece", F.concat_ws("", "gap", "lead", "written", "tail"))
-        .withColumn("end", end)
+        parts.withColumn("kind", F.when(is_initial & leads_to_name, "initial").otherwise(kind))
+        .withColumn("written", _written(secret))
+        .withColumn("piece", F.concat_ws("", "gap", "written"))
+        .withColumn("end", F.sum(F.length("piece")).over(in_text))
         .groupBy("row", "doc_id")
-        .agg(F.array_join(pieces, "").alias("text"), sorted_list(span).alias("spans"))
+        .agg(text.alias("text"), sorted_list(span).alias("spans"))
         .drop("row")
     )

@@ -25,8 +25,13 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
-# Forms of address, after which a capitalised word is a name.
-TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Srta)\.|Mr|Mrs|Ms|Miss|Herrn?|Frau|Mme|Mlle|Monsieur|Madame"
+# Forms of address by the gender that they show, after which a capitalised word is a name.
+TITLES = {
+    "female": "frau madame miss mlle mme mrs ms señora sra srta".split(),
+    "male": "herr herrn monsieur mr señor sr".split(),
+    "": "dr prof professor".split(),
+}
+SHORT_TITLE = r"(?i:mrs?|ms|dr|prof|sr|sra|srta)\."
 
 # Digits, and the Latin, Greek and Cyrillic letters. Scripts without spaces are left out, because
 # an address may touch their letters.
@@ -34,7 +39,11 @@ _WORD = "0-9A-Za-zÀ-ӿ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|sk_live_"
-_CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_SECRET_SIGNS = r"A-Za-z_+/=!@#$%^&*.\-"
+_PHONE_LABEL = r"(?i:t[eé]l(?:[eé]phone|efon|[eé]fono)?|phone|mobile|fax)\.?:? ?"
+_NORTH_AMERICAN = r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_CASELESS_WORD = r"\p{Lo}[\p{Lo}\p{M}]*+"
 
 
 @dataclass(frozen=True)
@@ -53,14 +62,21 @@ KINDS = (
         "email",
         rf"[{_WORD}][{_WORD}._%+-]{{0,63}}+@(?:[{_WORD}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}?",
     ),
-    Kind("access_key", f"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,255}}", lead=_KEY_PREFIX),
+    Kind("access_key", f"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,}}+", lead=_KEY_PREFIX),
     Kind(
         "secret",
-        rf"{_SECRET_LABEL}(?=\S{{0,255}}?\d)[\w+/=!@#$%^&*.-]{{5,255}}[A-Za-z0-9=]",
+        # Unlike a word, a secret holds a digit or is very long.
+        rf"{_SECRET_LABEL}(?=[{_SECRET_SIGNS}]{{0,64}}+[\d{_SECRET_SIGNS}])"
+        rf"[\d{_SECRET_SIGNS}]{{5,}}[A-Za-z0-9=]",
         lead=_SECRET_LABEL,
     ),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Kind("ipv6", r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}"),
+    Kind(
+        "ipv6",
+        rf"(?={_HEXTET}:)(?:(?:{_HEXTET}:){{7}}"
+        rf"|\p{{XDigit}}{{4}}:(?:{_HEXTET}:){{0,5}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}",
+    ),
+    Kind("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}+){2,7}"),
     Kind(
         "card",
         r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
@@ -69,20 +85,20 @@ KINDS = (
     Kind("ssn", r"\d{3}-\d\d-\d{4}", numeric=True),
     Kind(
         "phone",
-        r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
-        lead=r"\+1|1-|\+\d{2,3}(?=\D)|\+7|\+\d\d",
+        rf"{_NORTH_AMERICAN}|\+[1-9](?:[ .()-]{{0,2}}\d){{7,14}}"
+        rf"|{_PHONE_LABEL}(?!{_NORTH_AMERICAN})\(?\d(?:[ .()/-]{{0,2}}\d){{5,14}}",
+        lead=rf"{_PHONE_LABEL}|\+1|1-|\+\d{{2,3}}(?=\D)|\+7|\+\d\d",
         numeric=True,
     ),
+    # In a script without capitals, only a title shows a name.
+    Kind(
+        "caseless_name",
+        rf"(?=[A-Z]){SHORT_TITLE} {_CASELESS_WORD}(?: {_CASELESS_WORD})?",
+        lead=f"{SHORT_TITLE} ",
+    ),
 )
 
 ANY_KIND = "|".join(kind.pattern for kind in KINDS)
-_KNOWN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-# A title and one or two names, or a known given name and one more. Group 1 holds the names.
-PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{TITLES}) |(?=(?:{_KNOWN_NAME}) ))"
-    rf"((?:(?:{_KNOWN_NAME}) ){{1,3}}{_CAPITALISED}|{_CAPITALISED}(?: {_CAPITALISED})?)"
-)
 WORD_START, WORD_END = f"(?<![{_WORD}])(?:", f")(?![{_WORD}])"
 
 
@@ -102,16 +118,29 @@ def luhn_remainder(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10
 
 
+def iban_remainder(account: Column) -> Column:
+    """The checksum of an account number without spaces; 1 for a valid one."""
+
+    def shift_in(remainder: Column, char: Column) -> Column:
+        value = F.conv(char, 36, 10).try_cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
+    return F.aggregate(F.split(rotated, ""), F.lit(0), shift_in)
+
+
 def kind_of(mention: Column) -> Column:
-    """The kind of a mention; null for a long number that fails the checksum of a card.
+    """The kind of a mention; null for a number that fails the checksum of a card or an account.
 
     Sixteen digits in a row count as a card even then, because a mistyped one still gives it away.
     """
-    kind = F.when(mention.rlike(f"^(?:{_KNOWN_NAME})$"), "given_name")
+    kind = F.when(mention.isNull(), None)
     for candidate in KINDS:
         name = F.lit(candidate.name)
         if candidate.name == "card":
             checks_out = luhn_remainder(F.regexp_replace(mention, r"\D", "")) == 0
             name = F.when(mention.rlike(r"^\d{16}$") | checks_out, name)
+        if candidate.name == "iban":
+            name = F.when(iban_remainder(F.replace(mention, F.lit(" "))) == 1, name)
         kind = kind.when(mention.rlike(f"^(?:{candidate.pattern})$"), name)
-    return kind.when(mention.isNotNull(), "family_name")
+    return kind

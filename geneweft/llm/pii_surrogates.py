@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hmac
-from functools import reduce
+import unicodedata
+from functools import cache, reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geneweft.llm.pii_entities import GIVEN_NAMES, luhn_remainder
+from geneweft.llm.pii_entities import GIVEN_NAMES, iban_remainder, luhn_remainder
+from geneweft.operators.lists import computed_once
 from geneweft.sources.scratch import materialize, release
 
 # A character is replaced by one from the first class that it matches, so that a surrogate keeps the
-# script of the original and can still be pronounced.
+# script of the original and can still be pronounced. Any other letter gets one of its own script.
 _CLASSES = (
     ("[0-9]", "0123456789"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
@@ -26,42 +29,44 @@ _CLASSES = (
 _ENDINGS = "(?:ов|ев|ин|ский|ская|ος|ου|ης|ας|ski|ska)$"
 # How many proposals an entity makes at a time, and after how many its format is taken to be full.
 _PROPOSALS, _PROPOSALS_PER_FORMAT = 4, 16
-
-
-def given_name_surrogates(secret: str) -> dict[str, str]:
-    """Each known name moves to the next of its script and gender, in an order set by the secret."""
-    surrogates = {}
-    for names in GIVEN_NAMES.values():
-        ring = sorted(names, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
-        surrogates.update(zip(ring, ring[1:] + ring[:1]))
-    return surrogates
+# The last letters of a given name, which show its gender.
+_NAME_ENDING = 3
+_LETTERS_PER_SCRIPT = 32
 
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """``(kind, entity, surrogate)`` for the distinct ``(kind, entity)`` rows.
+    """``(kind, entity, surrogate)`` for the distinct ``(kind, entity)`` rows, and any ``gender``.
 
-    No surrogate equals another, or any real entity of its kind. Entities make numbered proposals.
-    A proposal stands if nothing holds its value and no earlier proposal names it, and entities left
-    without one go on to the next numbers. Where a format is too full, later proposals are longer.
+    No surrogate equals another of its kind, or a real entity that is not a given name; given and
+    family names count as one kind. Entities make numbered proposals. A proposal stands if nothing
+    holds its value and no earlier proposal names it, and entities left without one go on to the
+    next numbers. Where a format is too full, later proposals are longer.
     """
-    entities = materialize(entities.select("kind", "entity").distinct())
-    waiting, settled = entities, []
+    gender = "gender" if "gender" in entities.columns else "string(NULL) AS gender"
+    entities = materialize(entities.selectExpr("kind", "entity", gender).distinct())
+    # A real given name is kept only from the family names; all else is kept from everybody.
+    real = entities.selectExpr("kind", "entity AS surrogate", "-1 AS attempt")
+    binding, is_given = "attempt != -1 OR kind != 'given_name'", "claim.kind = 'given_name'"
+    proposal, waiting, settled = _proposal(secret), entities, []
     while not settled or not waiting.isEmpty():
         first = len(settled) * _PROPOSALS
-        proposals = waiting.selectExpr(
-            "*", f"explode(sequence({first}, {first + _PROPOSALS - 1})) AS attempt"
-        ).withColumn("seed", _keyed(secret, F.concat_ws(":", "kind", "attempt", "entity")))
-        held = [entities.selectExpr("kind", "entity", "entity AS surrogate"), *settled]
+        attempts = f"explode(sequence({first}, {first + _PROPOSALS - 1})) AS attempt"
+        seeded = waiting.selectExpr("*", attempts).withColumn(
+            "seed", _keyed(secret, F.concat_ws(":", "kind", "attempt", "entity"))
+        )
         claims = reduce(
-            DataFrame.unionByName,
-            [values.withColumn("attempt", F.lit(-1)) for values in held],
-            proposals.select("kind", "entity", _proposal(secret).alias("surrogate"), "attempt"),
+            lambda some, more: some.unionByName(more, allowMissingColumns=True),
+            [real, *(values.withColumn("attempt", F.lit(-2)) for values in settled)],
+            computed_once(seeded, "surrogate", proposal).where("surrogate != entity"),
         )
         standing = (
-            claims.groupBy("kind", "surrogate")
-            .agg(F.min(F.struct("attempt", "entity")).alias("claim"))
-            .where("claim.attempt >= 0")
-            .groupBy("kind", "claim.entity")
+            claims.groupBy(F.substring_index("kind", "_", -1), "surrogate")
+            .agg(
+                F.expr(f"min(struct(attempt, entity, kind)) FILTER (WHERE {binding}) AS claim"),
+                F.min("attempt").alias("earliest"),
+            )
+            .where(f"claim.attempt >= 0 AND (earliest >= 0 OR {is_given})")
+            .groupBy("claim.kind", "claim.entity")
             .agg(F.min_by("surrogate", "claim.attempt").alias("surrogate"))
         )
         settled.append(materialize(standing))
@@ -71,6 +76,12 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     return assigned
 
 
+def other_initial(initial: Column, secret: str) -> Column:
+    """A different capital of the same script; the same one for every use of ``initial``."""
+    lower = F.lower(initial)
+    return F.upper(_drawn(F.replace(_pool(lower, _CLASSES), lower), _keyed(secret, lower)))
+
+
 def _keyed(secret: str, message: Column) -> Column:
     """A nested keyed SHA-256, which nobody can compute or extend without the secret."""
     inner, outer = (hmac.digest(secret.encode(), use, "sha256").hex() for use in (b"in", b"out"))
@@ -101,25 +112,90 @@ def _proposal(secret: str) -> Column:
     hexadecimal = _scramble(shape, seed, [("[0-9]", "0123456789"), ("[a-f]", "abcdef")])
     return (
         F.when(kind == "email", email)
+        .when(kind == "given_name", F.coalesce(_given_name(seed, surplus), _scramble(shape, seed)))
+        .when(kind == "iban", _iban(entity, seed))
         .when(kind == "card", F.concat(unchecked, check_digit.cast("string")))
         .when(kind.isin("phone", "ssn"), number)
         .when(kind == "ipv4", _ipv4(entity, seed, surplus > 0))
         .when(kind == "family_name", family_name)
-        .when(entity.rlike(r"^[\p{XDigit}:]+$"), hexadecimal)
+        .when(entity.rlike(r"^[\p{XDigit}:]++$"), hexadecimal)
         .otherwise(_scramble(shape, seed))
     )
 
 
+def _given_name(seed: Column, surplus: Column) -> Column:
+    """A listed name of the same script and gender, or null if there are none.
+
+    The lists are short, so later proposals keep just the ending of such a name.
+    """
+    lists = (
+        F.when(
+            (F.col("gender") == gender) & F.col("entity").rlike(rf"^\p{{Is{script}}}"),
+            " ".join(names).lower(),
+        )
+        for (script, gender), names in GIVEN_NAMES.items()
+    )
+
+    def varied(name: Column) -> Column:
+        stem = F.concat(F.repeat(F.left(name, F.lit(2)), surplus), name)
+        start = _scramble(F.left(stem, F.greatest(F.length(stem) - _NAME_ENDING, F.lit(2))), seed)
+        blend = F.concat(start, F.right(name, F.lit(_NAME_ENDING)))
+        return F.when(F.col("attempt") < _PROPOSALS, name).otherwise(blend)
+
+    def chosen(names: Column) -> Column:
+        return names[F.pmod(F.xxhash64(seed), F.size(names)).cast("int")]
+
+    return F.transform(F.transform(F.array(F.split(F.coalesce(*lists), " ")), chosen), varied)[0]
+
+
+def _iban(account: Column, seed: Column) -> Column:
+    """A valid account number of the same country and layout."""
+    country = F.left(account, F.lit(2))
+
+    def checked(own: Column) -> Column:
+        check = 98 - iban_remainder(F.concat(country, F.lit("00"), own))
+        return F.concat(country, F.format_string("%02d", check), own)
+
+    return F.transform(F.array(_scramble(F.substr(account, F.lit(5)), seed)), checked)[0]
+
+
 def _scramble(text: Column, seed: Column, classes=_CLASSES) -> Column:
     """Draw each letter and digit anew from its class, keeping its case; signs stay."""
 
     def redraw(char: Column, at: Column) -> Column:
-        lower = F.lower(char)
-        pool = F.coalesce(*(F.when(lower.rlike(kind), pool) for kind, pool in classes), lower)
-        drawn = F.substring(pool, F.pmod(F.xxhash64(seed, at), F.length(pool)).cast("int") + 1, 1)
-        return F.when(char == lower, drawn).otherwise(F.upper(drawn))
+        drawn = F.transform(F.array(_pool(F.lower(char), classes)), lambda p: _drawn(p, seed, at))
+        return F.transform(drawn, lambda c: F.when(char == F.lower(char), c).otherwise(F.upper(c)))
+
+    return F.array_join(F.flatten(F.transform(F.split(text, ""), redraw)), "")
+
 
-    return F.array_join(F.transform(F.split(text, ""), redraw), "")
+def _drawn(pool: Column, *seeds: Column) -> Column:
+    return F.substring(pool, F.pmod(F.xxhash64(*seeds), F.length(pool)).cast("int") + 1, 1)
+
+
+def _pool(char: Column, classes: tuple) -> Column:
+    """The characters that may replace one in lower case. No letter is left to stand for itself."""
+    numbers, pools = _script_pools()
+    entry = F.substring(F.lit(numbers), F.shiftright(F.ascii(char), 4) + 1, 1)
+    number = F.ascii(F.decode(entry, "ISO-8859-1"))
+    own_script = F.when(char.rlike(r"\p{L}"), F.split(F.lit(" ".join(pools)), " ")[number])
+    return F.coalesce(*(F.when(char.rlike(kind), pool) for kind, pool in classes), own_script, char)
+
+
+@cache
+def _script_pools() -> tuple[bytes, list[str]]:
+    """The number of a pool for every 16 code points, and the pools: the first letters of a script.
+
+    A script is told by the first word of a letter's name in Unicode. Pool 0 serves all the rest.
+    """
+    letters = (chr(p) for p in range(1 << 16) if unicodedata.category(chr(p)) in ("Ll", "Lo"))
+    numbers, pools = bytearray(1 << 12), ["bdfgklmnprst"]
+    for _, run in groupby(letters, lambda letter: unicodedata.name(letter, "?").split()[0]):
+        if len(run := "".join(run)) >= 16 and len(pools) < 256:
+            for letter in run:
+                numbers[ord(letter) // 16] = len(pools)
+            pools.append(run[:_LETTERS_PER_SCRIPT])
+    return bytes(numbers), pools
 
 
 def _ipv4(address: Column, seed: Column, any_width: Column) -> Column:
