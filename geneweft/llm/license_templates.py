@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -13,22 +15,38 @@ class Template:
     # One of CATEGORIES.
     category: str
     wording: str
+    # The words that tell a longer wording from that of another licence. None may be missing.
+    naming: str = ""
 
 
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+RESERVED = "All-Rights-Reserved"
 
-# The names under which licences are cited after the word "under".
+# Licences by identifier, with their category and any other names under which they are cited.
 _NAMES = (
-    ("MIT", "permissive", "the MIT License"),
-    ("ISC", "permissive", "the ISC License"),
-    ("BSD-2-Clause", "permissive", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "permissive", "the BSD 3-Clause License"),
-    ("Apache-2.0", "permissive", "the Apache License, Version 2.0"),
-    ("MPL-2.0", "copyleft", "the Mozilla Public License, Version 2.0"),
-    ("EPL-2.0", "copyleft", "the Eclipse Public License, Version 2.0"),
-    ("CC0-1.0", "public_domain", "CC0 1.0 Universal"),
-    ("Unlicense", "public_domain", "the Unlicense"),
+    ("CC0-1.0", "public_domain", "CC0", "Creative Commons Zero", "Creative Commons CC0"),
+    ("Unlicense", "public_domain"),
+    ("0BSD", "permissive"),
+    ("Apache-2.0", "permissive", "Apache Software License 2.0"),
+    ("Artistic-1.0-Perl", "permissive"),
+    ("Artistic-2.0", "permissive"),
+    ("BSD-2-Clause", "permissive", "2-Clause BSD", "Simplified BSD"),
+    ("BSD-3-Clause", "permissive", "3-Clause BSD", "New BSD"),
+    ("BSL-1.0", "permissive", "Boost Software License 1.0"),
+    ("ECL-2.0", "permissive", "Educational Community License 2.0"),
+    ("ISC", "permissive"),
+    ("MIT", "permissive"),
+    ("MIT-0", "permissive", "MIT No Attribution"),
+    ("Zlib", "permissive"),
+    ("CDDL-1.0", "copyleft"),
+    ("EPL-1.0", "copyleft", "Eclipse Public License 1.0"),
+    ("EPL-2.0", "copyleft", "Eclipse Public License 2.0"),
+    ("EUPL-1.2", "copyleft", "European Union Public License 1.2"),
+    ("MPL-1.1", "copyleft", "Mozilla Public License 1.1"),
+    ("MPL-2.0", "copyleft", "Mozilla Public License 2.0"),
+    ("BUSL-1.1", "restricted", "Business Source License 1.1"),
+    ("SSPL-1.0", "restricted", "Server Side Public License"),
 )
 # The GNU licences: identifier, name and version.
 _GNU = (
@@ -37,6 +55,8 @@ _GNU = (
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3"),
 )
 # The Creative Commons licences: code, name and category.
 _CREATIVE_COMMONS = (
@@ -84,30 +104,46 @@ _UNLICENSE_GRANT = "This is free and unencumbered software released into the pub
 
 
 def standard_templates() -> list[Template]:
-    """Every licence by name and by SPDX tag, and the common ones by their granting passage."""
-    worded = list(_worded())
-    tags = {template.license: template.category for template in worded}
+    """Every licence by its names, and the common ones by their granting passage or whole text.
+
+    The whole texts are the published ones, without their appendices on how to apply them.
+    """
+    names = list(_named())
+    categories = {template.license: template.category for template in names}
+    texts = sorted(Path(__file__).with_name("license_texts").glob("*.txt"))
     return [
-        *worded,
-        *(Template(name, kind, f"SPDX-License-Identifier: {name}") for name, kind in tags.items()),
-        Template("All-Rights-Reserved", "proprietary", "All rights reserved"),
+        *names,
+        *_passages(),
+        *(_whole(path.stem, categories[path.stem], path.read_text("utf-8")) for path in texts),
+        Template(RESERVED, "proprietary", "All rights reserved"),
     ]
 
 
-def _worded() -> Iterator[Template]:
-    for license, category, name in _NAMES:
-        yield Template(license, category, f"under {name}")
-    for license, name, version in _GNU:
-        yield Template(license, "copyleft", f"under the {name}, version {version}")
-        yield Template(license, "copyleft", _GNU_NOTICE.format(name=name, version=version))
+def _named() -> Iterator[Template]:
+    gnu = [(license, "copyleft", f"{name} {version}") for license, name, version in _GNU]
+    for license, category, *names in [*_NAMES, *gnu]:
+        for name in [license, *names]:
+            yield Template(license, category, f"licensed under {name}")
     for code, name, category in _CREATIVE_COMMONS:
-        for version in ("3.0", "4.0"):
+        for version in ("2.0", "3.0", "4.0"):
             license = f"CC-{code}-{version}"
-            yield Template(license, category, f"under CC {code} {version}")
+            yield Template(license, category, f"under {license}")
             yield Template(license, category, f"Creative Commons {name} {version}")
+
+
+def _passages() -> Iterator[Template]:
+    for license, name, version in _GNU:
+        notice = _GNU_NOTICE.format(name=name, version=version)
+        yield Template(license, "copyleft", notice, f"{name} {version}")
     yield Template("MIT", "permissive", _MIT_GRANT)
     yield Template("ISC", "permissive", _ISC_GRANT)
     yield Template("BSD-2-Clause", "permissive", _BSD_GRANT)
-    yield Template("BSD-3-Clause", "permissive", _BSD_GRANT + _BSD_THIRD_CLAUSE)
-    yield Template("MPL-2.0", "copyleft", _MPL_NOTICE)
+    yield Template("BSD-3-Clause", "permissive", _BSD_GRANT + _BSD_THIRD_CLAUSE, "endorse")
+    yield Template("MPL-2.0", "copyleft", _MPL_NOTICE, "Mozilla 2.0")
     yield Template("Unlicense", "public_domain", _UNLICENSE_GRANT)
+
+
+def _whole(license: str, category: str, text: str) -> Template:
+    """A whole text, which is named by its title: up to its version, or else its first line."""
+    title = re.match(r"(?s).{0,100}?\s\d[\d.]*", text.lstrip()) or re.match(".*", text.lstrip())
+    return Template(license, category, text, title[0].removeprefix("Creative Commons Legal Code"))

@@ -1,15 +1,16 @@
 """Finding licence notices by conditional compression.
 
 A block of text that holds a licence's wording compresses much better when that wording is given to
-Zstandard as a raw dictionary. Blocks around legal terms are compressed with every template, the
-templates are ranked by the bytes that they save, and the winners are confirmed word by word.
+Zstandard as a raw dictionary. Blocks around legal terms are compressed with every template that
+could fit in them, the templates are ranked by the bytes that they save, and the winners are
+confirmed word by word (see ``license_wording``).
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
 import zstandard
@@ -20,27 +21,16 @@ from pyspark.sql.types import StructType
 
 from geneweft.llm.batches import MEGABYTE, bounded
 from geneweft.llm.corpus import texts_of
-from geneweft.llm.license_templates import CATEGORIES, Template, standard_templates
-
-# Every template holds one of these terms, so text far from all of them needs no look.
-LEGAL_TERMS = (
-    r"licen[cs]|copyright|permission|redistribut|rights\W+reserved|public\W+domain"
-    r"|creative\W+commons|cc\W+by|cc0"
-)
-# Words whose presence or absence makes it another licence, or none.
-DECISIVE_WORDS = {
-    *("no", "non", "not", "affero", "lesser", "library"),
-    *("nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike"),
-}
-
-_LEGAL_TERM = re.compile(LEGAL_TERMS, re.IGNORECASE)
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-# A template wins if it saves this share of the bytes that it saves on its own wording.
-_WINNING_SHARE = 0.2
+from geneweft.llm.license_templates import CATEGORIES, RESERVED, Template, standard_templates
+from geneweft.llm.license_wording import LEGAL_TERM, Word, Wording, is_negated
+
+# A template wins if it saves this share of the bytes that it saves on its own wording. A name has
+# to be there whole, so it can be held to more.
+_WINNING_SHARE, _WINNING_SHARE_OF_NAMES = 0.2, 0.6
 # How many characters on either side of a legal term can belong to the name of a licence.
-_NAME_REACH = 60
-# Words of a notice may be this far apart.
-_WIDEST_GAP = 8
+_NAME_REACH = 100
+# A grant this close to a reservation of rights is the exception that the reservation allows.
+_GRANT_REACH = 1000
 _FINDINGS = """findings array<struct<
     license: string, category: string, start: bigint, end: bigint, bytes_saved: bigint,
     coverage: double, missing_words: array<string>, added_words: array<string>
@@ -52,19 +42,22 @@ def scan_licenses(
 ) -> DataFrame:
     """``(doc_id, licenses, category, findings)`` for every row, without a shuffle.
 
-    A finding is a notice that holds at least ``min_coverage`` of a template's words in order, has
-    its version numbers, and differs in no decisive word. It gives its place in code points from 0,
-    the bytes that the template saved, and the exact words missing and added. Of overlapping notices
-    the one with the most matching words stands; ties go to the larger saving, and then to the
-    earlier template. ``licenses`` lists the distinct licences, and ``category`` is the strictest.
+    A finding is a licence cited by its exact name or SPDX identifier, or a passage or whole text
+    that holds at least ``min_coverage`` of a template's words in order, among them all that name
+    it, and differs in no decisive word. A negated notice is none, and neither is "all rights
+    reserved" beside a grant. A finding gives its place in code points from 0, the bytes that the
+    template saved, and the exact words missing and added. Of overlapping notices the one with the
+    most matching words stands; ties go to the larger saving, and then to the earlier template.
+    ``licenses`` lists the distinct licences, and ``category`` is the strictest, even where a text
+    offers a choice.
 
     A null or empty text, like any without a notice, has empty lists and no category. Texts of any
-    length are read whole. Null and repeated ids are passed through. An empty table gives an empty
-    result.
+    length are read whole. Null and repeated ids are passed through. Other columns are ignored,
+    whatever their names. An empty table gives an empty result.
     """
     templates = standard_templates() if templates is None else list(templates)
     for template in templates:
-        if template.category not in CATEGORIES or not _LEGAL_TERM.search(template.wording):
+        if template.category not in CATEGORIES or not LEGAL_TERM.search(template.wording):
             raise ValueError(f"{template.license} needs a known category and one of LEGAL_TERMS")
     schema = StructType.fromDDL(f"doc_id bigint, {_FINDINGS}")
     arrow_schema = to_arrow_schema(schema)
@@ -72,10 +65,11 @@ def scan_licenses(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates, min_coverage)
         for batch in bounded(batches, MEGABYTE):
-            findings = [scanner.findings(text or "") for text in batch["text"].to_pylist()]
+            texts = batch["text"].to_pylist()
+            findings = [scanner.findings(text) if text else [] for text in texts]
             yield pa.record_batch([batch["doc_id"], findings], schema=arrow_schema)
 
-    legal = F.when(F.col("text").rlike(f"(?i){LEGAL_TERMS}"), F.col("text"))
+    legal = F.when(F.col("text").rlike(LEGAL_TERM.pattern), F.col("text"))
     found = F.array_intersect(F.lit(list(CATEGORIES)), "findings.category")
     return (
         texts_of(docs)
@@ -94,116 +88,117 @@ class Scanner:
     """The compressors of one task, and the search for notices in one text."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
-        self._templates, self._min_coverage = templates, min_coverage
-        self._words = [list(map(_plain, _WORD.findall(t.wording))) for t in templates]
-        self._unprimed = _compressor(None)
-        self._primed = [_compressor(_spelled(words)) for words in self._words]
-        self._own_savings = [self.savings(words)[at] for at, words in enumerate(self._words)]
-        self._longest = max((len(_spelled(words)) for words in self._words), default=0)
-
-    def savings(self, words: list[str]) -> list[int]:
-        """How many bytes each template saves on a block."""
-        block = _spelled(words)
-        alone = len(self._unprimed.compress(block))
-        return [alone - len(primed.compress(block)) for primed in self._primed]
+        wordings = [Wording(template, at, min_coverage) for at, template in enumerate(templates)]
+        by_form = groupby(sorted(wordings, key=lambda w: w.form), lambda w: w.form)
+        self._shelves = [_Shelf(list(alike)) for _, alike in by_form]
 
     def findings(self, text: str) -> list[dict]:
-        confirmed = [found for block in self._blocks(text) for found in self._confirmed(block)]
-        claimed, standing = bytearray(len(text)), []
-        for _, finding in sorted(confirmed, key=lambda pair: pair[0], reverse=True):
-            start, end = finding["start"], finding["end"]
-            if claimed.find(1, start, end) < 0:
-                claimed[start:end] = b"\1" * (end - start)
+        terms = [term.start() for term in LEGAL_TERM.finditer(text)]
+        winners = (
+            (wording, block, saved)
+            for shelf in self._shelves
+            for block in shelf.blocks(text, terms)
+            for saved, wording in shelf.winners(block)
+        )
+        return confirmed_findings(text, winners)
+
+
+def confirmed_findings(text: str, winners: Iterator[tuple[Wording, list[Word], int]]) -> list[dict]:
+    """The findings that stand, given the wordings to look for, each with a block and its saving."""
+    ranked = []
+    for wording, block, saved in winners:
+        for start, end, missing, added in wording.notices(text, block):
+            agreement = len(wording.words) - 2 * len(missing) - len(added)
+            finding = {
+                "license": wording.template.license,
+                "category": wording.template.category,
+                "start": start,
+                "end": end,
+                "bytes_saved": saved,
+                "coverage": 1 - len(missing) / len(wording.words),
+                "missing_words": missing,
+                "added_words": added,
+            }
+            ranked.append(((agreement, saved, -wording.number), finding))
+
+    claimed, granted, standing = bytearray(len(text)), bytearray(len(text)), []
+    for _, finding in sorted(ranked, key=lambda pair: pair[0], reverse=True):
+        start, end = finding["start"], finding["end"]
+        if claimed.find(1, start, end) < 0:
+            claimed[start:end] = b"\1" * (end - start)
+            if not is_negated(text, start):
+                granted[start:end] = bytes([finding["license"] != RESERVED]) * (end - start)
                 standing.append(finding)
-        return sorted(standing, key=lambda finding: finding["start"])
-
-    def _blocks(self, text: str) -> Iterator[list[re.Match]]:
-        """The words around the legal terms: in narrow blocks for names, in wide ones for passages.
-
-        Blocks overlap so that every term lies in one with a full reach on either side.
-        """
-        terms = [term.start() for term in _LEGAL_TERM.finditer(text)]
-        for reach in (_NAME_REACH, 3 * self._longest // 2):
-            covered = -1
-            for term in terms:
-                if term > covered:
-                    covered, end = term + reach, term + 2 * reach
-                    # Looking a little further shows whether the last word, or version, is whole.
-                    words = _WORD.finditer(text, max(term - reach, 0), end + 2)
-                    yield [word for word in words if word.end() <= end]
-
-    def _confirmed(self, block: list[re.Match]) -> Iterator[tuple[tuple, dict]]:
-        """Each confirmed notice of a block, after the key by which it competes."""
-        words = [_plain(word[0]) for word in block]
-        savings = self.savings(words)
-        for at in sorted(range(len(savings)), key=savings.__getitem__, reverse=True):
-            if savings[at] < _WINNING_SHARE * self._own_savings[at]:
-                continue
-            template, wording, unclaimed = self._templates[at], self._words[at], list(words)
-            while match := _align(wording, unclaimed, self._min_coverage):
-                first, end, missing, added = match
-                unclaimed[first:end] = [""] * (end - first)
-                if DECISIVE_WORDS & {*missing, *added} or any(w[0].isdigit() for w in missing):
-                    continue
-                agreement = len(wording) - 2 * len(missing) - len(added)
-                yield (agreement, savings[at], -at), {
-                    "license": template.license,
-                    "category": template.category,
-                    "start": block[first].start(),
-                    "end": block[end - 1].end(),
-                    "bytes_saved": savings[at],
-                    "coverage": 1 - len(missing) / len(wording),
-                    "missing_words": missing,
-                    "added_words": added,
-                }
-
-
-def _plain(word: str) -> str:
-    return word.lower().replace("licenc", "licens").removesuffix(".0")
+
+    def overridden(finding: dict) -> bool:
+        around = max(finding["start"] - _GRANT_REACH, 0), finding["end"] + _GRANT_REACH
+        return finding["license"] == RESERVED and granted.find(1, *around) >= 0
+
+    return sorted((f for f in standing if not overridden(f)), key=lambda f: f["start"])
+
+
+class _Shelf:
+    """The wordings of one form (names, passages or whole texts), which share their blocks."""
+
+    def __init__(self, wordings: list[Wording]):
+        self._wordings, self._read = wordings, wordings[0].read
+        names = wordings[0].form == "name"
+        self._spelled = _spelled_with_checksums if names else _spelled
+        dictionaries = [self._spelled(wording.words) for wording in wordings]
+        self._reach = _NAME_REACH if names else 2 * max(map(len, dictionaries))
+        self._fewest_words = min(wording.fewest_words for wording in wordings)
+        self._unprimed = _compressor(None, self._reach)
+        self._primed = [_compressor(dictionary, self._reach) for dictionary in dictionaries]
+        share = _WINNING_SHARE_OF_NAMES if names else _WINNING_SHARE
+        self._winning = [
+            share * (len(self._unprimed.compress(own)) - len(primed.compress(own)))
+            for own, primed in zip(dictionaries, self._primed)
+        ]
+
+    def blocks(self, text: str, terms: list[int]) -> Iterator[list[Word]]:
+        """The words around the terms. Blocks overlap, so each term has a full reach in one."""
+        covered = -1
+        for term in terms if len(text) >= 2 * self._fewest_words else ():
+            if term > covered:
+                covered = term + self._reach
+                block = self._read(text, max(term - self._reach, 0), covered + self._reach)
+                if len(block) >= self._fewest_words:
+                    yield block
+
+    def winners(self, block: list[Word]) -> list[tuple[int, Wording]]:
+        """The wordings that save enough bytes on a block, with those savings, largest first."""
+        spelled = self._spelled([word.plain for word in block])
+        alone = len(self._unprimed.compress(spelled))
+        savings = (alone - len(primed.compress(spelled)) for primed in self._primed)
+        scored = zip(savings, self._winning, self._wordings)
+        won = ((saved, wording) for saved, needed, wording in scored if saved >= needed)
+        return sorted(won, key=lambda pair: -pair[0])
 
 
 def _spelled(words: list[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
 
-def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
-    """Short matches are searched for too, and padding lets the dictionary's last bytes match."""
+def _spelled_with_checksums(words: list[str]) -> bytes:
+    """A name as short as MIT saves fewer bytes than entropy coding varies by, unless it is padded.
+
+    The final run gives every block a match, so that a template's first one brings no fixed cost.
+    """
+    return b"".join(word + sha256(word).digest()[:8] for word in map(str.encode, words)) + bytes(64)
+
+
+def _compressor(dictionary: bytes | None, reach: int) -> zstandard.ZstdCompressor:
+    """Short matches are searched for too, and padding lets the dictionary's outer bytes match."""
+    table_log = max(reach.bit_length(), 12)
     settings = zstandard.ZstdCompressionParameters(
-        window_log=15,
-        hash_log=12,
-        chain_log=12,
+        window_log=table_log + 3,
+        hash_log=table_log,
+        chain_log=table_log,
         search_log=3,
         min_match=4,
         strategy=zstandard.STRATEGY_LAZY,
     )
     raw = dictionary and zstandard.ZstdCompressionDict(
-        dictionary + bytes(8), zstandard.DICT_TYPE_RAWCONTENT
+        bytes(8) + dictionary + bytes(8), zstandard.DICT_TYPE_RAWCONTENT
     )
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=raw)
-
-
-def _align(
-    wording: list[str], words: list[str], min_coverage: float
-) -> tuple[int, int, list[str], list[str]] | None:
-    """Where ``wording`` stands in ``words``, if it does, with the words missing and added."""
-    present = set(words)
-    if sum(word in present for word in wording) < min_coverage * len(wording):
-        return None
-    anchor = SequenceMatcher(None, words, wording, autojunk=False).find_longest_match()
-    slack = _WIDEST_GAP + len(wording) // 4
-    low = max(anchor.a - anchor.b - slack, 0)
-    nearby = words[low : anchor.a - anchor.b + len(wording) + slack]
-
-    passages: list[list] = []
-    for run in SequenceMatcher(None, nearby, wording, autojunk=False).get_matching_blocks()[:-1]:
-        if not passages or run.a - passages[-1][-1].a - passages[-1][-1].size > _WIDEST_GAP:
-            passages.append([])
-        passages[-1].append(run)
-    runs = max(passages, key=lambda passage: sum(run.size for run in passage))
-    matched = {run.b + step: run.a + step for run in runs for step in range(run.size)}
-    if len(matched) < min_coverage * len(wording):
-        return None
-    first, end, used = runs[0].a, runs[-1].a + runs[-1].size, set(matched.values())
-    missing = [word for at, word in enumerate(wording) if at not in matched]
-    added = [nearby[at] for at in range(first, end) if at not in used]
-    return low + first, low + end, missing, added

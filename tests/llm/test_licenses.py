@@ -6,12 +6,14 @@ import textwrap
 import pytest
 
 from geneweft.llm.license_templates import Template, standard_templates
-from geneweft.llm.licenses import Scanner, scan_licenses
+from geneweft.llm.license_wording import Wording
+from geneweft.llm.licenses import Scanner, confirmed_findings, scan_licenses
 from tests.comparison import rows_of
-from tests.llm.made_up import documents, prose
+from tests.llm.made_up import documents, edited, prose
 
 TEMPLATES = standard_templates()
 MIT_GRANT = max((t.wording for t in TEMPLATES if t.license == "MIT"), key=len)
+WHOLE = {t.license: t.wording for t in TEMPLATES if len(t.wording) > 5000}
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,68 @@ def test_lookalikes_are_not_confirmed(scanner, text):
     assert scanner.findings(text) == []
 
 
+NOTICES = {
+    "under the Artistic License, Version 2.0": ["Artistic-2.0"],
+    "under the Educational Community License, Version 2.0": ["ECL-2.0"],
+    "under the Boost License, Version 2.0": [],
+    "under the terms and conditions of the Apache 2.0 licence": ["Apache-2.0"],
+    "It is subject to the terms of the Imagined Public License, v. 2.0": [],
+    "This work is not licensed under the MIT License.": [],
+    "It isn't available under CC BY 4.0 or the GPLv3.": [],
+    "You may not copy it except under the MIT License.": ["MIT"],
+    "With permission, she worked under MIT staff.": [],
+    "Driving license: MIT campus office": [],
+    "License: MIT": ["MIT"],
+    '"license": "BSD-3-Clause",': ["BSD-3-Clause"],
+    "Licensed under GPLv3": ["GPL-3.0"],
+    "Released under the LGPL v2.1 or later": ["LGPL-2.1"],
+    "Dual-licensed under the MIT or Apache-2.0 license.": ["MIT", "Apache-2.0"],
+    "a Creative Commons Attribution-Share Alike 3.0 License": ["CC-BY-SA-3.0"],
+    "SPDX-License-Identifier: MIT OR GPL-3.0-only": ["MIT", "GPL-3.0"],
+    "SPDX-License-Identifier: (Own-1 AND GPL-2.0+ WITH An-exception) OR Zlib": ["GPL-2.0", "Zlib"],
+    "SPDX-License-Identifier: BSD-3-Clause-Clear OR MIT-0": ["MIT-0"],
+    f"SPDX-License-Identifier: {'Own-1.0 AND ' * 40}ISC": ["ISC"],
+    f"Copyright Somebody. All rights reserved. {MIT_GRANT}": ["MIT"],
+}
+
+
+@pytest.mark.parametrize("text", NOTICES, ids=range(len(NOTICES)))
+def test_names_must_be_exact_and_not_denied(scanner, text):
+    assert [found["license"] for found in scanner.findings(text)] == NOTICES[text]
+
+
+def test_a_whole_text_may_be_edited_but_not_renamed(scanner):
+    (found,) = scanner.findings(WHOLE["GPL-2.0"].replace("51 Franklin Street", "59 Temple Place"))
+    assert (found["license"], found["added_words"]) == ("GPL-2.0", ["59", "temple", "place"])
+    assert scanner.findings(WHOLE["Apache-2.0"].replace("Apache", "Imagined", 1)) == []
+    two = scanner.findings(WHOLE["LGPL-3.0"] + WHOLE["GPL-3.0"])
+    assert [found["license"] for found in two] == ["LGPL-3.0", "GPL-3.0"]
+
+
+def test_the_scan_equals_aligning_every_template_with_the_whole_text(scanner):
+    def places(findings):
+        return [(found["license"], found["start"], found["end"]) for found in findings]
+
+    rng, wordings = random.Random(2), [Wording(t, at, 0.8) for at, t in enumerate(TEMPLATES)]
+    notices = [*NOTICES, *(t.wording for t in TEMPLATES if len(t.wording) < 8000)]
+    n_found = 0
+    for _ in range(150):
+        planted = [rng.choice(notices) for _ in range(3)]
+        planted[0] = edited(rng, planted[0], len(planted[0].split()) // 12)
+        text = ".\n".join(f"{prose(rng, rng.choice([1, 20, 300]))} {notice}" for notice in planted)
+        whole = {read: read(text, 0, len(text)) for read in {w.read for w in wordings}}
+        wanted = confirmed_findings(text, ((w, whole[w.read], 0) for w in wordings))
+        assert places(scanner.findings(text)) == places(wanted)
+        n_found += len(wanted)
+    assert n_found > 350
+
+
+def test_of_equally_good_templates_the_earlier_stands():
+    twins = [Template(name, "permissive", "licensed under the Twin License") for name in "BA"]
+    (found,) = Scanner(twins, 0.8).findings("It is licensed under the Twin License.")
+    assert found["license"] == "B"
+
+
 def test_documents_get_their_licences_and_the_strictest_category(spark):
     mit = "Released under the MIT License."
     long = f"{mit} {prose(random.Random(1), 30_000)} {mit} Licensed under CC BY-NC 4.0."
