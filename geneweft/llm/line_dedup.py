@@ -31,8 +31,11 @@ _BLANKS = " \t\r"
 # The 64-bit words of the bitmap that rules out a pair without reading its shingles.
 _BITMAP = [f"bits{word}" for word in range(16)]
 _CHAR_BYTES = 4
-# Updating a signature costs more than permuting a shingle, so several shingles share an update.
-_SHINGLES_PER_ROW = 8
+# Updating a signature costs more than hashing a shingle, so several shingles share an update.
+_SHINGLES_PER_ROW = 16
+# The bits of a hash that give its place within a bin of the signature; the higher ones name the
+# bin.
+_BIN_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -92,8 +95,8 @@ def drop_repeated_lines(
 
     A null text stays null and has no lines; a text that loses every line becomes empty. Lines of
     any length are used whole. Rows without an id come last, and rows that share one are ordered by
-    a hash of their text. Rows equal in id and text are one document, and each gets its result. An
-    empty table gives an empty result.
+    a hash of their text. Rows equal in id and text are one document, and each gets its result.
+    Other columns are ignored, whatever their names. An empty table gives an empty result.
     """
     texts = docs.select(row_key(), "text")
     # Lines are numbered so that much copied ones come first.
@@ -140,44 +143,41 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 def _sketch(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Replace each line's text by its ``buckets``.
 
-    Each entry of the signature is the least of all shingles under a permutation of its own, so the
-    entries are independent however few shingles a line has. A permutation multiplies 32 bits of the
-    shingle's hash by an odd number. The lines are already grouped by their key, so no shingle is
-    shuffled.
+    The range of the hashes is cut into one bin for each entry of the signature, which is the least
+    hash in that bin. Where a short line leaves a bin empty, the entry probes the others in a random
+    order of its own, so no shingle can own a run of entries (Shrivastava, "Optimal densification
+    for fast and accurate minwise hashing", 2017). The lines are already grouped by their key, so no
+    shingle is shuffled.
     """
     size, wide = similarity.bands * similarity.rows_per_band, F.col("wide")
-    entries = [f"min{entry}" for entry in range(size)]
-    carried = [*_PLACE, "copies"]
-    # A line's last row is filled up with its last shingle, which changes no minimum.
-    shingles = {
-        f"shingle{at}": F.shiftrightunsigned(
-            similarity.shingle(wide, F.least(F.col("start") + at * _CHAR_BYTES, "last")), 32
-        )
-        for at in range(_SHINGLES_PER_ROW)
-    }
+    carried, width = [*_PLACE, "copies"], 1 << _BIN_BITS
+
+    def shingle(at: int) -> Column:
+        # A line's last row is filled up with its last shingle, which changes no minimum.
+        hashed = similarity.shingle(wide, F.least(F.col("start") + at * _CHAR_BYTES, "last"))
+        return F.shiftrightunsigned(hashed, 64 - _BIN_BITS) * size
 
-    def least(entry: str) -> Column:
-        # A factor of 31 bits keeps the product from overflowing.
-        factor = int.from_bytes(sha256(entry.encode()).digest()[:4], "big") >> 1 | 1
-        permuted = ", ".join(f"({name} * {factor}L) & {(1 << 32) - 1}L" for name in shingles)
-        return F.expr(f"min(least({permuted})) AS {entry}")
+    def least(own: int) -> Column:
+        # Only the hashes in the bin lose their higher bits, and so fall below its width.
+        within = ", ".join(f"shingle{at} ^ {own * width}L" for at in range(_SHINGLES_PER_ROW))
+        return F.expr(f"nullif(min(least({width}L, {within})), {width}L) AS bin{own}")
 
-    signatures = (
+    def entry(own: int) -> Column:
+        probes = sorted(range(size), key=lambda other: sha256(b"%d %d" % (own, other)).digest())
+        return F.expr(f"coalesce({', '.join(f'bin{at}' for at in [own, *probes])})")
+
+    bins = (
         lines.withColumn("wide", F.encode("text", "UTF-32"))
         .withColumn("last", similarity.last_start(wide))
         .withColumn("start", F.explode(similarity.starts(wide, _SHINGLES_PER_ROW)))
-        .withColumns(shingles)
+        .withColumns({f"shingle{at}": shingle(at) for at in range(_SHINGLES_PER_ROW)})
         .groupBy("hash", "check")
-        .agg(
-            *(F.expr(f"min({name}) FILTER (WHERE start = 1) AS {name}") for name in carried),
-            *map(least, entries),
-        )
+        .agg(*(F.any_value(name).alias(name) for name in carried), *map(least, range(size)))
     )
-    buckets = [
-        F.xxhash64(F.lit(band), *entries[band :: similarity.bands])
-        for band in range(similarity.bands)
-    ]
-    return signatures.select(*carried, F.array(*buckets).alias("buckets"))
+    bands = (range(band, size, similarity.bands) for band in range(similarity.bands))
+    signature = F.array(*(F.array(*map(entry, band)) for band in bands))
+    buckets = F.transform(signature, lambda band, number: F.xxhash64(number, band))
+    return bins.select(*carried, buckets.alias("buckets"))
 
 
 def _lines_in_shared_buckets(texts: DataFrame, sketches: DataFrame) -> DataFrame:

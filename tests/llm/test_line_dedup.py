@@ -32,7 +32,8 @@ def brute_force(texts):
     return staying
 
 
-def test_one_line_of_each_component_stays(spark):
+@pytest.mark.parametrize("bands", [LineSimilarity(bands=12, rows_per_band=2), LineSimilarity()])
+def test_one_line_of_each_component_stays(spark, bands):
     rng = random.Random(0)
     banner, long = prose(rng, 60), prose(rng, 5000)
     chain = [prose(rng, 50)]
@@ -53,7 +54,7 @@ def test_one_line_of_each_component_stays(spark):
         for doc_id, text, kept in zip(ids, texts, brute_force(texts))
     ]
     rows = [*zip(ids, texts), (1, texts[1]), (99, None)]
-    found = drop_repeated_lines(documents(spark, rows), LineSimilarity(bands=12, rows_per_band=2))
+    found = drop_repeated_lines(documents(spark, rows), bands)
     assert Counter(map(tuple, found.collect())) == Counter([*wanted, wanted[1], (99, None, 0, 0)])
 
 
@@ -84,5 +85,12 @@ def test_the_default_bands_find_short_pairs_as_often_as_stated(spark, endings):
     assert not any(removed[at] for at, value in enumerate(similarity) if value < 0.8)
 
 
+def test_of_texts_that_share_an_id_the_one_with_the_least_hash_keeps_the_line(spark):
+    docs = documents(spark, [(1, "one\nshared line"), (1, "shared line\ntwo")])
+    first = docs.selectExpr("min_by(text, xxhash64(text))").first()[0]
+    found = {row.text for row in drop_repeated_lines(docs).collect()}
+    assert found == {first, "two" if "one" in first else "one"}
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
