@@ -72,7 +72,7 @@ def _from_table(spark: SparkSession, path: str) -> tuple[DataFrame, StructType]:
     evidence = EVIDENCE_TEXT.read(spark, path, infer_schema=True)
     own = evidence.drop("file_name", "file_path", "broken_line").columns
     names = raw_records.vacated_names(own, list(FINDINGS))
-    columns = [quoted(old).alias(new) for old, new in zip(own, names)]
+    columns = [F.col(quoted(old)).alias(new) for old, new in zip(own, names)]
     schema = StructType(list(evidence.select(columns).schema))
     return _identified(evidence, F.to_json(F.struct(columns))), schema
 
