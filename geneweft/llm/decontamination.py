@@ -51,7 +51,8 @@ def find_contamination(
     A null or empty text, of a document or an item, has no words and matches nothing. Texts of any
     length are used whole. Documents with a null or repeated id are judged each by its own text.
     Items that share an id are listed once; one without an id hits words but is not listed. Without
-    items nothing is hit, and without documents the result is empty.
+    items nothing is hit, and without documents the result is empty. Other columns are ignored,
+    whatever their names.
     """
     found = _find(docs, items, window_words, shingle_words, min_containment)
     return found.selectExpr("row_key.id AS doc_id", "n_words", "n_hit", "item_ids", "spans")

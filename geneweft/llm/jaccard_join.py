@@ -54,7 +54,8 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     Words lie between ASCII white space, and A to Z count as lower case. A text with fewer words
     than a shingle is one shingle. A null or blank text has none and links with nothing. Texts of
     any length are used whole. Repeated rows are linked copies with equal results. A row without an
-    id links like any other, but names no component. An empty table gives an empty result.
+    id links like any other, but names no component. Other columns are ignored, whatever their
+    names. An empty table gives an empty result.
     """
     return _groups(docs, threshold, shingle_words).drop("row_key")
 

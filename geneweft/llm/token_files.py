@@ -51,7 +51,8 @@ def write_token_files(
 
     Each row is one document, so a repeated row is written again. A null or empty text is just
     ``end_id``. Rows that share an id are ordered by a hash of their text, and rows without one come
-    last. An empty table gives a manifest without shards.
+    last. Other columns are ignored, whatever their names. An empty table gives a manifest without
+    shards.
 
     Each task streams one range of ids into files named after its own attempt. The manifest lists
     only attempts that Spark accepted, and ``folder`` appears only when it is complete. A shard's

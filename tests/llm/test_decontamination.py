@@ -69,3 +69,8 @@ def test_a_lower_containment_tolerates_changed_words(spark):
 def test_without_items_nothing_is_hit(spark):
     found = find_contamination(documents(spark, [(1, "some words")]), benchmark(spark, []))
     assert rows_of(found) == [(1, 2, 0, [], [])]
+
+
+def test_no_documents_give_no_rows(spark):
+    items = spark.sql("SELECT 1 AS item_id, 'a made-up item' AS text")
+    assert find_contamination(documents(spark, []), items).count() == 0

@@ -66,5 +66,16 @@ def test_groups_and_link_counts_equal_brute_force(spark):
     assert Counter(map(tuple, found)) == Counter(wanted)
 
 
+def test_the_default_settings_miss_few_links_and_invent_none(spark):
+    rng = np.random.default_rng(3)
+    apart = rng.normal(size=(600, 64))
+    apart /= np.linalg.norm(apart, axis=1, keepdims=True)
+    matrix = np.vstack([apart, turned(rng, apart[:500], 0.9001), turned(rng, apart[500:], 0.8999)])
+    wanted = (matrix @ matrix.T >= 0.9).sum(axis=1) - 1
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), SCHEMA).coalesce(2)
+    found = np.array([row.n_links for row in sorted(embedding_groups(vectors).collect())])
+    assert (found <= wanted).all() and found.sum() >= 0.98 * wanted.sum()
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_groups(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -78,3 +78,7 @@ def test_groups_and_link_counts_equal_brute_force(spark, monkeypatch):
     ]
     found = jaccard_join.jaccard_groups(documents(spark, rows)).collect()
     assert Counter(map(tuple, found)) == Counter(wanted)
+
+
+def test_no_documents_give_no_rows(spark):
+    assert jaccard_join.jaccard_groups(documents(spark, [])).count() == 0

@@ -69,3 +69,12 @@ def test_no_documents_give_a_dataset_without_shards(spark, tmp_path):
     folder = str(tmp_path / "out")
     assert write_token_files(documents(spark, []), folder, tokenizer_path(), 2).count() == 0
     assert token_files.read_token_ids(spark, folder).count() == 0
+
+
+def test_texts_that_share_an_id_are_ordered_by_their_hash(spark, encoders, tmp_path):
+    docs, folder = documents(spark, [(7, f"text {n}") for n in range(9)]), str(tmp_path / "out")
+    write_token_files(docs, folder, tokenizer_path(), 2)
+    stored = sorted(token_files.read_token_ids(spark, folder).collect(), key=lambda row: row[1])
+    texts = [encoders["byte_bpe_50k", False][1].decode(row[3][:-1]) for row in stored]
+    by_hash = sorted(docs.selectExpr("xxhash64(text)", "text").collect())
+    assert texts == [row.text for row in by_hash]
