@@ -36,6 +36,7 @@ _SHORTEST_STEM = 3
 _MOST_TOKENS = 3
 # The low bits of a cue count its tokens; the others are the hash of its stem.
 _STEM_BITS = ~3
+_SIGNIFICANCE = 0.05
 _FIT_STEPS = 30
 # Every cue is taken to have occurred in this many more harmless texts. Cues that explain little
 # lose their weight to those that explain much.
@@ -59,21 +60,22 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, significance: float = 0.005
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, chance_cues: float = 2_000
     ) -> ToxicityModel:
         """Learn the character model from all ``docs``, and cues from ``(doc_id, toxic)`` labels.
 
         At most ``max_rows`` labelled rows are used, chosen by a hash of the id. Every cue is kept
-        whose excess among their toxic texts is significant at the given level. Null labels are
-        ignored, and a text counts once per label however often it repeats. Without toxic examples
-        every text scores 0.
+        whose excess among their toxic texts is significant, however many those are. The level is
+        5%, or lower where more than ``chance_cues`` of the tested cues would then pass by chance.
+        Null labels are ignored, and a text counts once per label however often it repeats. Without
+        toxic examples every text scores 0.
         """
         characters = CharacterModel.fit(docs)
         sample = labelled_sample(docs, labels, "toxic", max_rows)
         distinct = sample.selectExpr("text", "boolean(label) AS toxic").distinct()
         examples = materialize(restore(spread(distinct), characters))
         n_rows, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        cues, n_holding = _candidate_cues(examples, n_toxic / max(n_rows, 1), significance)
+        cues, n_holding = _candidate_cues(examples, n_toxic / max(n_rows, 1), chance_cues)
         holds = _cues_of_each(examples.where("toxic"), cues)
         release(examples)
         return cls(characters, cues, *_fit_noisy_or(holds, n_holding, n_rows))
@@ -158,7 +160,7 @@ def _find_cues(
 
 
 def _candidate_cues(
-    examples: DataFrame, toxic_share: float, significance: float
+    examples: DataFrame, toxic_share: float, chance_cues: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The cues that are tied to toxic examples, ascending, and how many examples hold each."""
 
@@ -175,15 +177,16 @@ def _candidate_cues(
     lift = F.try_divide(F.col("n_toxic") / (F.col("n_holding") + _DOUBT), F.lit(toxic_share))
     # Twice the Poisson log-likelihood ratio of the toxic count against what chance would give.
     deviance = 2 * F.col("n_toxic") * (F.log(lift) - 1 + F.try_divide(F.lit(1), lift))
-    best = (
+    tested = materialize(
         examples.mapInArrow(count, "cue bigint, n_holding bigint, n_toxic bigint")
         .groupBy("cue")
         .agg(F.sum("n_holding").alias("n_holding"), F.sum("n_toxic").alias("n_toxic"))
-        .where((F.col("n_toxic") >= 2) & (lift > 1))
-        .where(deviance >= NormalDist().inv_cdf(significance) ** 2)
-        .toArrow()
-        .sort_by("cue")
+        .where("n_holding >= 2")
     )
+    level = min(_SIGNIFICANCE, chance_cues / max(tested.count(), 1))
+    significant = (lift > 1) & (deviance >= NormalDist().inv_cdf(level) ** 2)
+    best = tested.where((F.col("n_toxic") >= 2) & significant).toArrow().sort_by("cue")
+    release(tested)
     return best["cue"].to_numpy(), best["n_holding"].to_numpy()
 
 
