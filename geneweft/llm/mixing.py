@@ -44,11 +44,12 @@ class Mixture:
     # The size of the mixture, as a multiple of the tokens in the corpus. None asks for thinning:
     # the largest size at which the weights can be met with no rate above 1.
     budget: float | None = 1.0
-    # Thinning stops early, and leaves the scarcest domains short, rather than keep less than this
-    # share of the tokens, or drop more than so many for each token of the domains that stay whole.
-    # A domain that is nearly absent thus costs nearly nothing.
+    # Thinning stops early, and leaves the scarcest domains short, rather than keep less than
+    # ``least_share`` of the tokens. It goes that far only for domains that together hold
+    # ``sizeable_share``. For less, what may be dropped falls with the square of their share, so a
+    # stray document, or the classifier's traces of an absent domain, cost next to nothing.
     least_share: float = 0.5
-    leverage: float = 2.0
+    sizeable_share: float = 0.1
     # How often a document may be expected to appear; at 1 none is repeated.
     max_rate: float = math.inf
     # The fit ends when no total is further from its target, or still moves by more than a hundredth
@@ -80,7 +81,8 @@ class Mixture:
         while low < (middle := (low + high) / 2) < high:
             whole = sum(tokens for tokens, room in wanted if room <= middle)
             dropped = sum(tokens * (1 - middle / room) for tokens, room in wanted if room > middle)
-            allowed = dropped <= min((1 - self.least_share) * total, self.leverage * whole)
+            weight = min(1.0, whole / (self.sizeable_share * total)) ** 2
+            allowed = dropped <= (1 - self.least_share) * total * weight
             low, high = (low, middle) if allowed else (middle, high)
         return high
 

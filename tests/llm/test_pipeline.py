@@ -72,10 +72,10 @@ def test_mixing_thins_the_largest_language_most(results):
         ((1000, 0), [1, 1]),
         ((550, 170), [1, 1]),
         ((700, 170), [550 / 700, 1]),
-        ((990, 10), [970 / 990, 1]),
+        ((990, 10), [987 / 990, 1]),
         ((300, 700), [1, 400 / 700]),
     ],
-    ids=["one language", "balanced", "within reach", "two tokens for one", "least share"],
+    ids=["one language", "balanced", "within reach", "too small to count", "least share"],
 )
 def test_mixing_drops_only_what_the_balance_takes_and_its_limits_allow(spark, supply, rates):
     rows = zip(supply, ([1.0, 0.0], [0.0, 1.0]))
