@@ -19,16 +19,15 @@ from geneweft.llm.queries import encode_and_index, language_classifier, toxicity
 from geneweft.sources.scratch import materialize, release
 
 # Duplicates have just been removed, so languages are balanced by thinning and never by repeating.
-# No more is dropped than the balance takes, and never more than 30% of the tokens, or two tokens
-# for each one of the languages that are kept whole. A language that is not named has the weight of
-# es.
+# No more is dropped than the balance takes: at most 30% of the tokens, and far less for languages
+# that hold under a tenth of them. A language that is not named has the least of the weights.
 MIXTURE = Mixture(
     {"en": 55, "de": 17, "fr": 17, "es": 11},
     other_weight=11,
     budget=None,
     max_rate=1.0,
     least_share=0.7,
-    leverage=2.0,
+    sizeable_share=0.1,
 )
 
 
