@@ -212,10 +212,11 @@ def _tree_sum(vectors: DataFrame, size: int, fan_in: int) -> np.ndarray:
     nodes = vectors.rdd.getNumPartitions()
     while nodes > 1:
         nodes = -(-nodes // fan_in)
-        parents = vectors.withColumn("node", F.expr(f"node DIV {fan_in}"))
+        parents = vectors.withColumn("node", F.col("node") % nodes)
         vectors = deal(parents, "node", nodes).applyInArrow(add, vectors.schema)
-    root = vectors.collect()
-    return np.frombuffer(root[0].vector, "<i8") if root else np.zeros(size, "<i8")
+    # There is one root, unless a change in the cluster's size has split a single task's input.
+    roots = (np.frombuffer(row.vector, "<i8") for row in vectors.collect())
+    return sum(roots, np.zeros(size, "<i8"))
 
 
 @dataclass(frozen=True)
