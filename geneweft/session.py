@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 # Must be known before the session starts.
@@ -61,6 +63,16 @@ def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession
     return session
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value together with its classes, which executors may be unable to import."""
+
+    class WithClasses:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClasses())
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

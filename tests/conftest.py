@@ -22,6 +22,8 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
+            # As on a cluster, tasks cannot import the package from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Tests run thousands of tiny jobs, which the optimising compiler only slows down.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
