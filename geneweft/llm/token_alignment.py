@@ -30,6 +30,7 @@ from geneweft.llm.perfect_hash import PerfectHash
 from geneweft.llm.token_links import Alignment, GroupWriter, Stretch
 from geneweft.llm.tokenizer_pair import TokenizerPair, Vocabulary
 from geneweft.operators.partitioning import deal
+from geneweft.session import broadcast_object
 from geneweft.sources.scratch import materialize, release
 
 # A pair takes about 18 bytes in a slab.
@@ -127,7 +128,7 @@ def count_pairs(
     for first, end in pairwise(borders):
         keys = pairs.where((a_id >= first) & (a_id < end)).toArrow()["pair"].to_numpy()
         index = PerfectHash.build(keys)
-        shipped = spark.sparkContext.broadcast(index)
+        shipped = broadcast_object(spark, index)
         counts = _tree_sum(_count_vectors(tokens, shipped), len(index), vectors_per_sum)
         shipped.destroy()
         a_ids, b_ids = np.divmod(index.keys, 1 << 32)
@@ -233,7 +234,7 @@ class _Slab:
         index = PerfectHash.build(a_ids << 32 | b_ids)
         order = np.argsort(index.slots(a_ids << 32 | b_ids))
         by_slot = cls(index, np.append(n_docs[order], 0), np.append(best[order], False))
-        return slab.sparkSession.sparkContext.broadcast(by_slot)
+        return broadcast_object(slab.sparkSession, by_slot)
 
     def score(self, links: Stretch, totals: dict[str, np.ndarray]) -> None:
         keys, key_of_link = links.pairs

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from geneweft.llm.corpus import lower_ascii
 from geneweft.llm.glob_automaton import GlobAutomaton, escape
 from geneweft.operators.reshape import quoted
+from geneweft.session import broadcast_object
 
 ALLOW, BLOCK = "allow", "block"
 # Host, path and query, after the first "://".
@@ -111,7 +112,7 @@ def _judged(
         pa.struct({"rule": pa.string(), "verdict": pa.string()}),
     )
     automaton = GlobAutomaton.compile([glob for rule in rules for glob in rule.globs])
-    shipped = pages.sparkSession.sparkContext.broadcast((automaton, rulings))
+    shipped = broadcast_object(pages.sparkSession, (automaton, rulings))
 
     @F.arrow_udf("struct<rule: string, verdict: string>")
     def ruling(urls: pa.Array) -> pa.Array:
