@@ -124,18 +124,22 @@ def _initial_states(vocabulary: DataFrame, most_words: int) -> tuple[DataFrame,
     outside = f"left({marked}, start), substr({marked}, start + size + longer + 1)"
     halves = "struct(start, int(size / 2) AS size)"
     halves += ", struct(start + int(size / 2) AS start, size - int(size / 2) AS size)"
+    # An edit stands where two words first differ, and one of them must be a shorter word.
+    can_accept = "min(spelling) != max(spelling) AND min(longer) = 0"
 
     settled, n_settled, n_unsettled = [], 0, 1
     while n_unsettled:
         rows = materialize(
             ranged.where("size > 0").selectExpr(
-                "*", f"concat(start, ':', size, ':', {outside}) AS state"
+                "*",
+                f"concat(start, ':', size, ':', {outside}) AS state",
+                f"xxhash64(substr({marked}, start + 1, size)) AS spelling",
             )
         )
         states = materialize(
             rows.groupBy("state", "size")
-            .agg(F.count("*").alias("words"), F.min("longer").alias("all_longer"))
-            .where("words > 1 AND all_longer = 0")
+            .agg(F.count("*").alias("words"), F.expr(f"{can_accept} AS can_accept"))
+            .where("can_accept")
             .selectExpr(
                 "state",
                 "words",

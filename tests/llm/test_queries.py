@@ -5,8 +5,9 @@ import pytest
 from geneweft import cli
 from geneweft.llm import queries
 from geneweft.llm.__main__ import JOBS
+from geneweft.llm.token_files import tokenizer_path
 from tests.comparison import assert_same_rows, run_sql
-from tests.releases import read_rows
+from tests.releases import read_rows, write_lines
 
 
 @pytest.mark.parametrize(
@@ -41,3 +42,22 @@ def test_a_mixture_from_the_command_line(spark, tiny_release, tmp_path):
     assert languages["de"] > 0.9 * sum(languages.values())
     with pytest.raises(SystemExit, match="already exists"):
         cli.main(command, JOBS)
+
+
+def test_urls_spellings_and_tokenizers_from_the_command_line(spark, tiny_release, tmp_path):
+    def run(job, **options):
+        named = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        cli.main(["--log-level", "ERROR", job, f"--output={tmp_path / job}", *named], JOBS)
+        return str(tmp_path / job)
+
+    documents, pages = (f"{tiny_release}/{name}.parquet" for name in ("documents", "pages"))
+    rules = write_lines(tmp_path / "rules.txt", ["allow */en/**"])
+    kept = spark.read.parquet(run("filter-urls", pages=pages, rules=rules, default="block"))
+    assert_same_rows(kept, spark.read.parquet(pages).where("url RLIKE '://[^/]*/en/'"))
+    assert spark.read.parquet(run("group-spellings", documents=documents)).count() > 0
+
+    a, b = tokenizer_path(), tokenizer_path("piece_bpe_32k.model")
+    aligned = run("align-tokenizers", documents=documents, byte_level=a, sentencepiece=b)
+    n_docs = spark.read.parquet(documents).count()
+    assert spark.read.parquet(f"{aligned}/documents").count() == n_docs
+    assert 0 < spark.read.parquet(f"{aligned}/pairs").groupBy().max("n_docs").first()[0] <= n_docs

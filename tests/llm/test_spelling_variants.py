@@ -110,6 +110,11 @@ def test_ties_chains_and_odd_texts(spark):
     assert len(found) == len(chain) + len(others) + 1
 
 
+def test_a_letter_may_be_missing_from_anywhere_in_a_very_long_run(spark):
+    runs = spark.range(2).selectExpr("repeat('a', int(id) + 20000) AS word", "id AS n")
+    assert rows_of(near_pairs(runs).select("n", "other_n")) == [(0, 1)]
+
+
 @pytest.mark.parametrize("counts", [{}, {None: 9, "": 9}])
 def test_no_words_give_no_rows(spark, counts):
     assert group_variants(occurrences(spark, counts)).count() == 0
