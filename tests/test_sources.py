@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from geneweft.plans.entities import associations
+from geneweft.queries import all_queries
 from geneweft.sources import files, jsonl, scratch, tables, text
 from geneweft.sources.documents import array_elements, read_documents
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.records import association, evidence
 from tests.releases import write_lines
 
@@ -229,3 +230,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("name", ["protein_links_load", "ontology_terms"])
+def test_text_gives_the_same_rows_under_its_own_ids(spark, delivered_release, tiny_release, name):
+    from_text, stored = (all_queries()[name](spark, f) for f in (delivered_release, tiny_release))
+    own_id = stored.columns[0]
+    assert_same_rows(from_text.drop(own_id), stored.drop(own_id))
+    assert from_text.select(own_id).dropna().distinct().count() == stored.count()
