@@ -182,14 +182,13 @@ def _sketch(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _lines_in_shared_buckets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """A stored table of the lines that share ``buckets`` with others, with their ``text``."""
-    postings = sketches.select("line", F.explode("buckets").alias("bucket"))
+    postings = sketches.select("line", *_PLACE, F.explode("buckets").alias("bucket"))
     shared = materialize(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
     wanted = materialize(
         likely_among(postings, shared, "bucket")
         .join(shared, "bucket")
-        .groupBy("line")
+        .groupBy("line", *_PLACE)
         .agg(F.collect_list("bucket").alias("buckets"))
-        .join(sketches.drop("buckets"), "line")
         .withColumn("row_key", F.struct(*_DOCUMENT))
     )
     line = F.struct(*wanted.drop("row_key").columns)
@@ -201,7 +200,7 @@ def _lines_in_shared_buckets(texts: DataFrame, sketches: DataFrame) -> DataFrame
         ),
     )[0]
     suspects = materialize(
-        join_lookup(texts, by_document, "row_key")
+        join_lookup(likely_among(texts, wanted, "row_key"), by_document, "row_key")
         .select(F.inline(with_texts))
         .dropDuplicates(["line"])
     )
@@ -247,16 +246,15 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs whose shingle sets reach the threshold."""
     sets = [similarity.shingles(f"{end}_text").alias(f"{end}_set") for end in pairs.columns]
-    common, either = (
-        F.size(merge("src_set", "dst_set")).cast("bigint")
-        for merge in (F.array_intersect, F.array_union)
-    )
     share, whole = similarity.ratio
+    # Counting repeats can only overstate the union, so most linked pairs never need the true one.
+    unions = "size(src_set) + size(dst_set) - common", "size(array_union(src_set, dst_set))"
     return (
         join_both_ends(pairs, suspects.select("line", "text"), "line", pairs.columns)
         # A generator keeps the sets from being written out again in each place that uses them.
         .select("src", "dst", F.inline(F.array(F.struct(*sets))))
-        .where(common * whole >= either * share)
+        .selectExpr("*", "explode(array(size(array_intersect(src_set, dst_set)))) AS common")
+        .where(" OR ".join(f"common * {whole}L >= ({size}) * {share}L" for size in unions))
         .select("src", "dst")
     )
 
