@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from geneweft.llm.batches import MEGABYTE, bounded
 from geneweft.llm.corpus import row_key
+from geneweft.llm.prefilter import likely_among, surely_outside
 from geneweft.llm.words import Words
 from geneweft.operators.joins import join_fanout, join_lookup
 from geneweft.operators.reshape import quoted
@@ -68,8 +69,10 @@ def drop_contaminated(
     """The rows of ``docs``, with all columns, in which ``find_contamination`` hits nothing."""
     found = _find(docs, items, window_words, shingle_words, min_containment)
     rows = docs.select(row_key(), F.struct(*map(quoted, docs.columns)).alias("row"))
-    hit = found.where("n_hit > 0").select("row_key").distinct()
-    return join_lookup(rows, hit, "row_key", "left_anti").select("row.*")
+    hit = materialize(found.where("n_hit > 0").select("row_key").distinct())
+    # Rows that surely stay take no part in the join.
+    cleared = join_lookup(likely_among(rows, hit, "row_key"), hit, "row_key", "left_anti")
+    return cleared.unionByName(surely_outside(rows, hit, "row_key")).select("row.*")
 
 
 def _find(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from geneweft.llm.batches import MEGABYTE, bounded, offsets_of, sorted_distinct
 from geneweft.llm.corpus import row_key
 from geneweft.llm.linking import leaders, link_neighbours, shared_keys, summarize_links
-from geneweft.llm.prefilter import likely_among
+from geneweft.llm.prefilter import likely_among, surely_outside
 from geneweft.llm.set_trie import trie_join
 from geneweft.llm.words import Words
 from geneweft.operators.joins import join_lookup
@@ -64,10 +64,13 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
     """The ``kept`` rows of ``jaccard_groups`` with all their columns; a repeated row stays once."""
-    kept = _groups(docs, threshold, shingle_words).where("kept").select("row_key")
+    by_key = _groups(docs, threshold, shingle_words).groupBy("row_key", "kept").count()
+    affected = materialize(by_key.where("count > 1 OR NOT kept"))
     rows = docs.select(row_key(), F.struct(*map(quoted, docs.columns)).alias("row"))
-    once = rows.groupBy("row_key").agg(F.min("row").alias("row"))
-    return once.join(kept.distinct(), "row_key").select("row.*")
+    # Rows that simply stay are not shuffled.
+    once = likely_among(rows, affected, "row_key").groupBy("row_key").agg(F.min("row").alias("row"))
+    staying = once.join(affected.where("NOT kept"), "row_key", "left_anti")
+    return staying.unionByName(surely_outside(rows, affected, "row_key")).select("row.*")
 
 
 def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
