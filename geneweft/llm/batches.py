@@ -8,21 +8,46 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 MEGABYTE = 1 << 20
 # 2^64 divided by the golden ratio: an odd multiplier that spreads small numbers over all bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# What even a row without text counts for, so that no batch has endless rows.
+_LEAST_ROW_BYTES = 128
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a megabyte at a time, unless somebody has chosen another size.
+
+    Spark holds a batch outside its heap. Only buffers this small are reused; with the default of
+    64 MB, an executor that runs two tasks needs about 300 MB more, and keeps some of it.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(MEGABYTE))
 
 
 def bounded(
     batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of ``column``, plus its last row's."""
+    """Regroup rows so that a batch holds up to ``max_bytes`` of ``column``, plus its last row's."""
+    held, filled = [], 0
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes, prepend=-1))
-        for first, end in pairwise([*firsts, len(batch)]):
-            yield batch.slice(first, end - first)
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().clip(_LEAST_ROW_BYTES)
+        groups, within = np.divmod(filled + offsets_of(sizes), max_bytes)
+        cuts = [0, *np.flatnonzero(np.diff(groups)) + 1]
+        for first, end in pairwise(cuts):
+            yield pa.concat_batches([*held, batch.slice(first, end - first)])
+            held = []
+        if cuts[-1] < len(batch):
+            held.append(batch.slice(cuts[-1]))
+        filled = within[-1]
+    if held:
+        yield pa.concat_batches(held)
+    # A worker outlives its task, and would otherwise keep the most memory that it ever used.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

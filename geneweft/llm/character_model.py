@@ -24,7 +24,7 @@ from geneweft.llm.batches import (
 )
 from geneweft.llm.corpus import texts_of
 
-TEXT_PER_BATCH = 3 * MEGABYTE
+TEXT_PER_BATCH = 2 * MEGABYTE
 
 # The model reads one byte per character: a to z as they are, other letters folded onto the upper
 # half, and everything else as the boundary of a word.

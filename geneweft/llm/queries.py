@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geneweft.llm.batches import prefer_small_batches
 from geneweft.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from geneweft.llm.decontamination import find_contamination
 from geneweft.llm.domains import DomainClassifier
@@ -76,6 +77,7 @@ def encode_and_index(docs: DataFrame) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learned from the folder's documents and the labels that are not held out."""
+    prefer_small_batches(spark)
     labels = LABELS.load(spark, data_dir).where(~held_out())
     return ToxicityModel.fit(DOCUMENTS.load(spark, data_dir), labels)
 
@@ -128,6 +130,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's byte-level and SentencePiece tokens align; groups are digested."""
+    prefer_small_batches(spark)
     tokenizers = TokenizerPair.load(spark, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
     aligned = align_corpus(DOCUMENTS.load(spark, data_dir), tokenizers)
     digest = F.expr("if(groups = '', '', sha2(groups, 256))")
