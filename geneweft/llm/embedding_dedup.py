@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geneweft.llm.cap_filters import CapFilters
@@ -21,6 +21,9 @@ from geneweft.operators.partitioning import spread
 from geneweft.sources.scratch import materialize, materialize_numbered, release
 
 _VECTORS_PER_DECODE = 1024
+# Vectors share filters if their lengths agree when rounded up to this many binary digits. That
+# leaves at most 240 designs, however many lengths a table holds.
+_LENGTH_DIGITS = 4
 _USABLE = """
     forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))
     AND exists(embedding, x -> x != 0)
@@ -64,7 +67,7 @@ def embedding_groups(
     )
     filters = {
         length: CapFilters.design(length, count, threshold, recall, seed)
-        for length, count in members.groupBy(F.size("content")).count().collect()
+        for length, count in members.groupBy(padded_length(F.size("content"))).count().collect()
     }
     postings = materialize(_postings(members, filters))
     shared = shared_keys(postings)
@@ -91,6 +94,12 @@ def embedding_groups(
     return groups
 
 
+def padded_length(length: Column) -> Column:
+    """The length up to which zeros fill a vector before it is decoded: at most an eighth more."""
+    unit = F.pow(F.lit(2), F.greatest(F.length(F.bin(length)) - _LENGTH_DIGITS, F.lit(0)))
+    return (F.ceil(length / unit) * unit).cast("bigint")
+
+
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the positions of its vectors and a matrix of them.
 
@@ -112,7 +121,8 @@ def _postings(members: DataFrame, filters: Mapping[int, CapFilters]) -> DataFram
             for batch in pa.table(whole).to_batches(_VECTORS_PER_DECODE):
                 for at, matrix in _by_length(batch["content"]):
                     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-                    row, key = filters[matrix.shape[1]].decode(unit)
+                    padded = min(length for length in filters if length >= matrix.shape[1])
+                    row, key = filters[padded].decode(unit)
                     yield pa.record_batch({"key": key, "member": batch["member"].take(at[row])})
 
     balanced = spread(members.select("member", "content"), "member")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from geneweft.llm.cap_filters import CapFilters, list_decode
-from geneweft.llm.embedding_dedup import embedding_groups
+from geneweft.llm.embedding_dedup import embedding_groups, padded_length
 from tests.llm.made_up import components, with_clashing_columns
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -77,5 +77,20 @@ def test_the_default_settings_miss_few_links_and_invent_none(spark):
     assert (found <= wanted).all() and found.sum() >= 0.98 * wanted.sum()
 
 
+def test_a_million_lengths_need_few_designs(spark):
+    lengths = spark.range(1, 1_000_000)
+    padded = lengths.withColumn("padded", padded_length(lengths.id))
+    assert padded.where("padded < id OR padded > id * 1.125").isEmpty()
+    designs = {row.padded for row in padded.select("padded").distinct().collect()}
+    assert len(designs) <= 150 and designs >= {64, 384, 768, 1536}
+
+
+def test_lengths_that_share_their_filters_do_not_link(spark):
+    vector = np.random.default_rng(4).normal(size=65).tolist()
+    rows = enumerate([scale * x for x in vector] + [0.0] * n for n in (0, 7) for scale in (1, 3))
+    found = sorted(embedding_groups(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect())
+    assert [(row.n_links, row.component_id) for row in found] == [(1, 0), (1, 0), (1, 2), (1, 2)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_groups(spark.createDataFrame([], SCHEMA)).count() == 0
