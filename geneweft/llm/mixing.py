@@ -24,6 +24,10 @@ from geneweft.sources.scratch import materialize, release
 
 # The rates are stored after this many steps; in between, they are replayed from the gradients.
 _STEPS_PER_TABLE = 16
+# So many steps may take a spectral length; one stands if it beats the worst of the recent errors.
+_SPECTRAL_STEPS = 32
+_RECENT_ERRORS = 10
+_LONGEST_STEP = 1e6
 
 
 class MissedTargets(UserWarning):
@@ -139,44 +143,58 @@ def solve_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture
     """Add ``rate``, ``targets`` and ``reached`` to rows with ``n_tokens`` and a ``posterior``.
 
     A domain's error is weighed by its supply, and a document's step by its tokens. In that scaling
-    a step of length 1 is safe, and is exact if memberships are all or nothing. Nesterov momentum
-    speeds up the case of overlapping domains, and starts afresh whenever the error grows. Totals
-    are linear in the rates, so the gradient at the look-ahead point needs no pass of its own.
+    a step of length 1 is safe, and is exact if memberships are all or nothing. It is far too short
+    for a domain whose documents sit at a bound, so the first steps take their length from the
+    curvature along the step before (Birgin, Martínez and Raydan, "Nonmonotone spectral projected
+    gradient methods on convex sets", 2000). A fit that outlasts them goes on with Nesterov
+    momentum, which starts afresh whenever the error grows. Totals are linear in the rates, so the
+    gradient at the look-ahead point needs no pass of its own.
     """
     highest = float(min(mixture.max_rate, 1) if mixture.budget is None else mixture.max_rate)
     first = highest if mixture.budget is None else float(min(mixture.budget, highest))
     stored = materialize(memberships.withColumn("state", _state(F.lit(first), F.lit(first))))
-    supply = _totals(stored, F.lit(1.0), len(domains))
+    supply, _ = _measure(stored, _state(F.lit(1.0), F.lit(1.0)), len(domains))
     targets = mixture.targets(domains, supply)
     # Asking for more than a domain has would only pull in documents for their traces of it.
     aims = [tokens and min(target, highest * tokens) for target, tokens in zip(targets, supply)]
     allowed, scales = mixture.tolerance * sum(aims), [max(tokens, 1.0) for tokens in supply]
 
-    def error(totals: list[float]) -> float:
-        return sum((total - aim) ** 2 / scale for total, aim, scale in zip(totals, aims, scales))
+    def apart(totals: list[float], others: list[float]) -> float:
+        return sum((one - other) ** 2 / scale for one, other, scale in zip(totals, others, scales))
 
     totals = before = [first * tokens for tokens in supply]
-    steps, n_steps, since_restart = [], 0, 0
+    steps, errors, n_steps, since_restart, length = [], [apart(totals, aims)], 0, 0, 1.0
     while math.dist(totals, aims) > allowed:
         if n_steps == mixture.max_steps:
             raise ArithmeticError(f"the rates still move after {n_steps} steps; raise max_steps")
+        n_steps += 1
         if len(steps) == _STEPS_PER_TABLE:
             older, stored = stored, materialize(stored.withColumn("state", _replay(steps, highest)))
             release(older)
             steps = []
         momentum = max(since_restart - 1, 0) / (since_restart + 2)
         gradient = [
-            (now + momentum * (now - earlier) - aim) / scale
+            length * (now + momentum * (now - earlier) - aim) / scale
             for now, earlier, aim, scale in zip(totals, before, aims, scales)
         ]
-        steps.append([*gradient, momentum])
-        before, totals = totals, _totals(stored, _replay(steps, highest)["rate"], len(domains))
-        # With momentum, standing still may be a mere turning point.
-        still = math.dist(totals, before) <= allowed / 100
-        if still and not momentum:
+        tried = [*steps, [*gradient, momentum]]
+        after, travel = _measure(stored, _replay(tried, highest), len(domains))
+        if length > 1 and apart(after, aims) > max(errors[-_RECENT_ERRORS:]):
+            length = max(length / 4, 1.0)
+            continue
+        steps, before, totals = tried, totals, after
+        errors.append(apart(totals, aims))
+        # Momentum needs some steps to build up, and until then a slow fit is not a finished one.
+        warming_up = travel > 0 and n_steps < 2 * _SPECTRAL_STEPS
+        still = math.dist(totals, before) <= allowed / 100 and not warming_up
+        if n_steps < _SPECTRAL_STEPS and travel and (response := apart(totals, before)):
+            length = min(max(travel / response, 1.0), _LONGEST_STEP)
+        # After any but a plain step, standing still may be a mere turning point.
+        elif still and length == 1 and not momentum:
             break
-        n_steps += 1
-        since_restart = 0 if still or error(totals) > error(before) else since_restart + 1
+        else:
+            length = 1.0
+            since_restart = 0 if still or errors[-1] > errors[-2] else since_restart + 1
 
     missed = [
         f"{domain} gets {total:.0f} of {target:.0f} tokens"
@@ -209,8 +227,12 @@ def _replay(steps: list[list[float]], highest: float) -> Column:
     return F.aggregate(F.expr(f"array({rows})"), "state", descend)
 
 
-def _totals(rows: DataFrame, rate: Column, n_domains: int) -> list[float]:
-    """The expected tokens of each domain."""
-    drawn = rows.select((rate * F.col("n_tokens")).alias("tokens"), "posterior")
-    sums = drawn.selectExpr(*(f"sum(tokens * posterior[{k}])" for k in range(n_domains))).first()
-    return [total or 0.0 for total in sums]
+def _measure(rows: DataFrame, state: Column, n_domains: int) -> tuple[list[float], float]:
+    """The expected tokens of each domain, and the squared change of the rates weighed by tokens."""
+    moved = rows.select("n_tokens", "posterior", F.inline(F.array(state)))
+    sums = moved.selectExpr(
+        *(f"sum(rate * n_tokens * posterior[{k}])" for k in range(n_domains)),
+        "sum(n_tokens * pow(rate - previous, 2))",
+    ).first()
+    *totals, travel = (total or 0.0 for total in sums)
+    return totals, travel

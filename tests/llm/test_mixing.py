@@ -76,6 +76,16 @@ def test_a_target_beyond_reach_is_approached_within_the_bounds(spark):
     assert unbounded.first().reached == pytest.approx([20, 80])
 
 
+def test_a_domain_that_is_wanted_whole_is_reached_in_few_passes(spark):
+    # The last tokens of b are traces in documents of a, which short steps barely tell apart.
+    rows = [(1000, [0.0, 1.0]), (7000, [1.0, 0.0]), (1000, [0.99, 0.01])]
+    memberships = spark.createDataFrame(rows, MEMBERSHIPS).coalesce(1)
+    mixture = Mixture({"a": 5, "b": 1}, budget=None, tolerance=1e-5, max_steps=15)
+    fitted = solve_rates(memberships, "ab", mixture).collect()
+    assert expected_tokens(fitted) == pytest.approx([5050, 1010], abs=0.1)
+    assert all(0 <= row.rate <= 1 for row in fitted)
+
+
 def exact_totals(columns, targets):
     """The totals of the best nonnegative fit; one always uses no more documents than domains."""
     scale, fits = np.sqrt(columns.sum(axis=1)), []
