@@ -31,7 +31,8 @@ def join_lookup(
     identifiers tend to share a long prefix.
 
     Spark does not adapt the plan of a stateful stream. A stream's rows are therefore salted by
-    their content, and the lookup is repeated for each salt.
+    their content, and the lookup is repeated for each salt. Spark's size estimate misses those
+    repeats, so a stream's lookup is never broadcast.
 
     The columns of ``rows`` keep their order, and those of ``lookup`` follow.
     """
@@ -45,8 +46,9 @@ def join_lookup(
         row_hash = F.xxhash64(*keys, F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
         salted = (F.xxhash64(*keys, F.lit(salt)) for salt in range(STREAM_SALTS))
         lookup_hash = F.explode(F.array(*salted))
+    lookup = lookup.withColumn("_key_hash", lookup_hash)
     joined = rows.withColumn("_key_hash", row_hash).join(
-        lookup.withColumn("_key_hash", lookup_hash), ["_key_hash", *keys], how
+        lookup.hint("merge") if rows.isStreaming else lookup, ["_key_hash", *keys], how
     )
     added = [name for name in joined.columns[1:] if name not in rows.columns]
     return joined.selectExpr(*(f"`{name}`" for name in rows.columns + added))

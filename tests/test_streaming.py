@@ -131,3 +131,20 @@ def test_a_hot_key_of_a_stateful_stream_is_spread_over_tasks(spark, tmp_path, se
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         start(per_task, take_batch, str(tmp_path / "out"), None, "complete").awaitTermination()
     assert sum(loads) == 400 and max(loads) < 200
+
+
+def last_plan(stream, capsys) -> str:
+    stream.awaitTermination()
+    stream.explain()
+    return capsys.readouterr().out
+
+
+def test_the_signal_stream_does_not_broadcast_its_salted_lookups(spark, tmp_path, capsys):
+    write_lines(tmp_path / "inbox" / "a", [report("1", ["aspirin"], ["rash", "blocked"])])
+    drugs = write_lines(tmp_path / "drugs.json", [drug("D", "aspirin")])
+    blocked, output = write_lines(tmp_path / "blocked.txt", ["blocked"]), str(tmp_path / "out")
+    paths = str(tmp_path / "inbox"), drugs, blocked, output
+    plan = last_plan(report_streams.follow_drug_signals(spark, *paths), capsys)
+    assert "Join" in plan and "Broadcast" not in plan
+    scores = report_streams.current_drug_signals(spark, output)
+    assert rows_of(scores["drug_id", "reaction", "a"]) == [("D", "rash", 1)]
