@@ -90,13 +90,11 @@ def follow_enrichment(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append arriving evidence, with its names, to accepted/, and the rest to quarantine/."""
-    resolved = resolve_evidence(
-        EVIDENCE.stream(spark, inbox, files_per_batch),
-        GENES.read(spark, genes),
-        DISEASES.read(spark, diseases),
-    )
+    lookups = GENES.read(spark, genes), DISEASES.read(spark, diseases)
 
-    def take_batch(rows: DataFrame, batch_id: int) -> None:
+    def take_batch(evidence: DataFrame, batch_id: int) -> None:
+        # Unlike a stream, a batch is joined without repeating the lookups for every salt.
+        rows = resolve_evidence(evidence, *lookups)
         parts = {
             "accepted": rows.where("reason IS NULL").select(*ACCEPTED_COLUMNS),
             "quarantine": rows.where("reason IS NOT NULL").drop(*ACCEPTED_COLUMNS),
@@ -112,7 +110,7 @@ def follow_enrichment(
         finally:
             rows.unpersist()
 
-    return start(resolved, take_batch, output, interval)
+    return start(EVIDENCE.stream(spark, inbox, files_per_batch), take_batch, output, interval)
 
 
 def accepted_evidence(spark: SparkSession, output: str) -> DataFrame:

@@ -148,3 +148,25 @@ def test_the_signal_stream_does_not_broadcast_its_salted_lookups(spark, tmp_path
     assert "Join" in plan and "Broadcast" not in plan
     scores = report_streams.current_drug_signals(spark, output)
     assert rows_of(scores["drug_id", "reaction", "a"]) == [("D", "rash", 1)]
+
+
+def test_enrichment_joins_each_batch_to_one_copy_of_its_lookups(
+    spark, tmp_path, monkeypatch, capsys
+):
+    resolve = evidence_streams.resolve_evidence
+
+    def explained(*tables):
+        resolved = resolve(*tables)
+        resolved.explain()
+        return resolved
+
+    monkeypatch.setattr(evidence_streams, "resolve_evidence", explained)
+    write_lines(tmp_path / "inbox" / "a", [evidence("1", "G", "D")])
+    genes = write_lines(tmp_path / "genes.json", [gene("G", "SYMBOL")])
+    diseases = write_lines(tmp_path / "diseases.json", [disease("D", "label", None)])
+    paths = str(tmp_path / "inbox"), genes, diseases, str(tmp_path / "out")
+    evidence_streams.follow_enrichment(spark, *paths).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "AdaptiveSparkPlan" in plan and "explode(array(xxhash64" not in plan
+    accepted = evidence_streams.accepted_evidence(spark, paths[-1])
+    assert rows_of(accepted["evs_id", "symbol", "label"]) == [("1", "SYMBOL", "label")]
