@@ -170,3 +170,13 @@ def test_enrichment_joins_each_batch_to_one_copy_of_its_lookups(
     assert "AdaptiveSparkPlan" in plan and "explode(array(xxhash64" not in plan
     accepted = evidence_streams.accepted_evidence(spark, paths[-1])
     assert rows_of(accepted["evs_id", "symbol", "label"]) == [("1", "SYMBOL", "label")]
+
+
+def test_the_monthly_stream_does_not_broadcast_its_salted_drug_names(spark, tmp_path, capsys):
+    write_lines(tmp_path / "inbox" / "a", [report("1", ["aspirin"], ["rash"])])
+    drugs = write_lines(tmp_path / "drugs.json", [drug("D", "aspirin")])
+    paths = str(tmp_path / "inbox"), drugs, str(tmp_path / "out")
+    plan = last_plan(report_streams.follow_monthly_reports(spark, *paths), capsys)
+    assert "Join" in plan and "Broadcast" not in plan
+    counts = report_streams.current_monthly_reports(spark, paths[-1])
+    assert rows_of(counts) == [(datetime.date(2020, 1, 1), "D", 1, 0)]
