@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from geneweft.operators import neighbours
+from geneweft.operators import mutual_neighbours, neighbours, sweep
 from geneweft.operators.approximate_neighbours import approximate_neighbours
 from geneweft.operators.best_lists import merge_lists
 from geneweft.operators.mutual_neighbours import Effort
@@ -121,6 +121,26 @@ def test_only_the_queries_get_lists_and_far_clusters_are_never_screened(spark, a
     assert effort.screened_pairs.value < 0.5 * math.comb(1200, 2)
 
 
+@pytest.mark.parametrize(("lane_rows", "foreseen"), [(10_000, True), (500, False)])
+def test_vectors_without_clusters_are_not_sent_to_every_tile(
+    spark, monkeypatch, lane_rows, foreseen
+):
+    monkeypatch.setattr(sweep, "SMALL_SHUFFLE_BYTES", 0)
+    monkeypatch.setattr(sweep, "MAX_LANE_ROWS", lane_rows)
+    if not foreseen:
+        monkeypatch.setattr(mutual_neighbours, "_share_within_reach", lambda *arguments: 0)
+    matrix, effort = np.random.default_rng(5).normal(size=(1500, 48)), Effort.zero(spark)
+    matrix[::4], matrix[1::50] = matrix[0], 2 * matrix[0]
+    table, similarity = as_table(spark, matrix).coalesce(2), cosines(matrix)
+    found = neighbours.nearest_neighbours(table, 7, block_rows=75, effort=effort).collect()
+    assert sorted(row.item for row in found) == list(range(1500))
+    for item, listed in found:
+        assert [entry.item for entry in listed] == best_others(similarity, item, 7)
+        assert all(abs(value - similarity[item, other]) < 1e-12 for other, value in listed)
+    # Twenty blocks are each searched within themselves, and then in up to three lanes.
+    assert effort.tiles.value <= 20 + 3 * 20 < math.comb(20, 2)
+
+
 def test_lists_are_merged_across_batches(spark, settings):
     lists = [(item, [(f"n{at:02}", at // 3 / 10)]) for item in "ab" for at in range(20)]
     schema = "item string, neighbours array<struct<item: string, similarity: double>>"
