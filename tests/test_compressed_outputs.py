@@ -27,3 +27,8 @@ def test_neighbour_lists_are_compressed(spark, tiny_release, shared, query):
     found = query(spark, tiny_release)["id", "n_synonyms"].collect()
     stored = [(row["id"], len(row["synonyms"])) for row in unzipped(shared, "synonyms")]
     assert found and sorted(stored) == sorted(found)
+
+
+def test_the_similarity_chain_counts_its_compressed_lists(spark, tiny_release, shared):
+    sizes = dict(learned.target_similarity_run(spark, tiny_release).collect())
+    assert len(unzipped(shared, "synonyms")) == sizes["synonyms"] > 0
