@@ -141,6 +141,21 @@ def test_vectors_without_clusters_are_not_sent_to_every_tile(
     assert effort.tiles.value <= 20 + 3 * 20 < math.comb(20, 2)
 
 
+def test_a_few_queries_without_clusters_are_not_sent_to_every_cell(spark, monkeypatch):
+    monkeypatch.setattr(sweep, "SMALL_SHUFFLE_BYTES", 0)
+    matrix, effort = np.random.default_rng(6).normal(size=(900, 48)), Effort.zero(spark)
+    matrix[::9] = matrix[0]
+    table, similarity = as_table(spark, matrix).coalesce(2), cosines(matrix)
+    queries, layout = table.where("item % 4 = 0"), {"block_rows": 100, "vectors_per_cell": 20}
+    found = neighbours.nearest_neighbours(table, 4, queries, True, effort=effort, **layout)
+    found = found.collect()
+    assert sorted(row.item for row in found) == list(range(0, 900, 4))
+    for item, listed in found:
+        wanted = best_others(similarity, item, 4)
+        assert listed == list(zip(wanted, similarity[item, wanted].round(9)))
+    assert 0 < effort.tiles.value < 900 / 20
+
+
 def test_lists_are_merged_across_batches(spark, settings):
     lists = [(item, [(f"n{at:02}", at // 3 / 10)]) for item in "ab" for at in range(20)]
     schema = "item string, neighbours array<struct<item: string, similarity: double>>"
