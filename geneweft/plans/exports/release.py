@@ -45,9 +45,9 @@ class Export:
     build: Callable[..., DataFrame]
     nested: Callable[[DataFrame], DataFrame] | None = None
 
-    def write(self, inputs: Sequence[DataFrame], path: str) -> DataFrame:
+    def write(self, inputs: Sequence[DataFrame], path: str, compress: bool = False) -> DataFrame:
         schemas = {jsonl.NESTED_SCHEMA_FILE: self.nested(inputs[0]).schema} if self.nested else {}
-        return jsonl.write_dataset(self.build(*inputs), path, schemas)
+        return jsonl.write_dataset(self.build(*inputs), path, schemas, compress)
 
 
 def _exports(sources: Sequence[str] | None) -> dict[str, Export]:
@@ -73,12 +73,14 @@ def write_exports(
     datasets: Sequence[str],
     sources: Sequence[str] | None = None,
     declared_only: bool = False,
+    compress: bool = False,
 ) -> dict[str, DataFrame]:
     """Export the named datasets as JSON lines, each to a folder of its name with its schemas.
 
     The datasets are those of ``RELEASE``, associations, network_edges and network_adjacency.
     ``sources`` fixes the score columns of the evidence; by default they are taken from the data.
     All fields of a dump are exported, unless ``declared_only`` saves the pass that finds them.
+    ``compress`` gzips the lines, which repeat long column names and whole records.
     """
     exports = _exports(sources)
     if unknown := [name for name in datasets if name not in exports]:
@@ -92,7 +94,7 @@ def write_exports(
     written = {}
     for name in datasets:
         inputs = [loaded[table.name] for table in exports[name].inputs]
-        written[name] = exports[name].write(inputs, files.child(output, name))
+        written[name] = exports[name].write(inputs, files.child(output, name), compress)
     return written
 
 
@@ -103,14 +105,16 @@ def write_release(
     datasets: Sequence[str] = RELEASE,
     sources: Sequence[str] | None = None,
     declared_only: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Export a whole release, keeping the datasets that an earlier, stopped run had finished.
 
-    Returns ``(dataset, n_rows, n_columns)``, taken from the written folders.
+    Returns ``(dataset, n_rows, n_columns)``, taken from the written folders. ``compress`` gzips
+    their lines.
     """
     folders = {name: files.child(output, name) for name in datasets}
     unfinished = [name for name, path in folders.items() if not jsonl.is_published(spark, path)]
-    write_exports(spark, data_dir, output, unfinished, sources, declared_only)
+    write_exports(spark, data_dir, output, unfinished, sources, declared_only, compress)
     reports = (
         jsonl.count_records(spark, path).select(
             F.lit(name).alias("dataset"),
@@ -165,4 +169,6 @@ def export_network_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export targets, diseases, expression and evidence, and report what was written."""
     output = scratch_path(spark, "release")
-    return write_release(spark, data_dir, output, sources=SOURCES, declared_only=True)
+    return write_release(
+        spark, data_dir, output, sources=SOURCES, declared_only=True, compress=True
+    )

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from geneweft.plans.exports import release
 from geneweft.plans.similarity import learned
 from geneweft.sources import scratch
 
@@ -32,3 +33,8 @@ def test_neighbour_lists_are_compressed(spark, tiny_release, shared, query):
 def test_the_similarity_chain_counts_its_compressed_lists(spark, tiny_release, shared):
     sizes = dict(learned.target_similarity_run(spark, tiny_release).collect())
     assert len(unzipped(shared, "synonyms")) == sizes["synonyms"] > 0
+
+
+def test_every_dataset_of_a_release_is_compressed(spark, tiny_release, shared):
+    sizes = dict(release.export_release(spark, tiny_release)["dataset", "n_rows"].collect())
+    assert {name: len(unzipped(shared, name)) for name in release.RELEASE} == sizes
