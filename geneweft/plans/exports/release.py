@@ -128,7 +128,10 @@ def write_release(
 
 def _export(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     output = scratch_path(spark, "export")
-    return write_exports(spark, data_dir, output, [dataset], SOURCES, declared_only=True)[dataset]
+    written = write_exports(
+        spark, data_dir, output, [dataset], SOURCES, declared_only=True, compress=True
+    )
+    return written[dataset]
 
 
 def export_targets(spark: SparkSession, data_dir: str) -> DataFrame:

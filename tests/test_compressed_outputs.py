@@ -38,3 +38,10 @@ def test_the_similarity_chain_counts_its_compressed_lists(spark, tiny_release, s
 def test_every_dataset_of_a_release_is_compressed(spark, tiny_release, shared):
     sizes = dict(release.export_release(spark, tiny_release)["dataset", "n_rows"].collect())
     assert {name: len(unzipped(shared, name)) for name in release.RELEASE} == sizes
+
+
+def test_flat_evidence_takes_a_fraction_of_the_size_of_its_text(spark, tiny_release, shared):
+    found = release.export_evidence(spark, tiny_release)
+    assert len(unzipped(shared, "evidences")) == found.count() > 0
+    parts = [part.read_bytes() for part in shared.glob("**/evidences/part-*")]
+    assert 4 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
