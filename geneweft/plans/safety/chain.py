@@ -18,23 +18,24 @@ def write_safety_chain(
     blocked_reactions: str,
     output: str,
     seed: int = 0,
+    compress: bool = False,
 ) -> DataFrame:
     """Unwrap downloads, score drugs and targets, and add drug thresholds, resuming after a stop.
 
     The stages write reports/, by_drug/, by_target/ and thresholds/. Each reads what the one before
     it wrote, and a finished one is kept. Returns ``(kind, entity_id, reaction, a, llr, crit_val)``
-    as read back; targets have no threshold.
+    as read back; targets have no threshold. ``compress`` gzips what each stage writes.
     """
     reports, by_drug, by_target, thresholds = (
         files.child(output, stage) for stage in ("reports", *DATASETS, "thresholds")
     )
     if not is_published(spark, reports):
-        write_report_lines(spark, downloads, reports)
+        write_report_lines(spark, downloads, reports, compress)
     unscored = [name for name in DATASETS if not is_published(spark, files.child(output, name))]
     if unscored:
-        write_signals(spark, reports, drugs, blocked_reactions, output, unscored)
+        write_signals(spark, reports, drugs, blocked_reactions, output, unscored, compress=compress)
     if not is_published(spark, thresholds):
-        write_thresholds(spark, by_drug, thresholds, seed=seed)
+        write_thresholds(spark, by_drug, thresholds, seed=seed, compress=compress)
 
     def scores(kind: str, path: str, *more: str) -> DataFrame:
         return read_dataset(spark, path).selectExpr(

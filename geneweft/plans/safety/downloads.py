@@ -15,10 +15,15 @@ from geneweft.sources.merge_table import MergeTable, Receipt
 from geneweft.sources.tables import REPORTS
 
 
-def write_report_lines(spark: SparkSession, downloads: str, output: str) -> DataFrame:
-    """Turn whole-file JSON downloads, in any folder tree, into one JSON line per report."""
+def write_report_lines(
+    spark: SparkSession, downloads: str, output: str, compress: bool = False
+) -> DataFrame:
+    """Turn whole-file JSON downloads, in any folder tree, into one JSON line per report.
+
+    ``compress`` gzips the lines.
+    """
     files.require_absent(spark, output)
-    write_dataset(read_documents(spark, downloads, schemas.REPORTS), output)
+    write_dataset(read_documents(spark, downloads, schemas.REPORTS), output, compress=compress)
     return read_dataset(spark, output)
 
 

@@ -60,11 +60,12 @@ def write_signals(
     output: str,
     datasets: Sequence[str] = DATASETS,
     score_exclusive: bool = False,
+    compress: bool = False,
 ) -> dict[str, DataFrame]:
     """Score adverse reactions per drug and per target, into by_drug/ and by_target/.
 
     A drug that is never reported without a reaction has a null score for it, unless
-    ``score_exclusive`` is set.
+    ``score_exclusive`` is set. ``compress`` gzips the scores.
     """
     if not set(datasets) <= set(DATASETS):
         raise ValueError(f"the datasets are {', '.join(DATASETS)}")
@@ -79,7 +80,7 @@ def write_signals(
         scores = _score(rows, known, name.removeprefix("by_"))
         if score_exclusive:
             scores = score_exclusive_pairs(scores)
-        written[name] = write_dataset(scores, files.child(output, name))
+        written[name] = write_dataset(scores, files.child(output, name), compress=compress)
     return written
 
 

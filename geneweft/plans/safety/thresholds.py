@@ -35,11 +35,16 @@ def write_thresholds(
     replicates: int = REPLICATES,
     quantile: float = QUANTILE,
     seed: int = 0,
+    compress: bool = False,
 ) -> DataFrame:
-    """Add a significance threshold to written drug or target scores."""
+    """Add a significance threshold to written drug or target scores.
+
+    ``compress`` gzips the output.
+    """
     table = read_dataset(spark, scores)
     entity = "drug_id" if "drug_id" in table.columns else "target_id"
-    return write_dataset(with_thresholds(table, entity, replicates, quantile, seed), output)
+    with_limits = with_thresholds(table, entity, replicates, quantile, seed)
+    return write_dataset(with_limits, output, compress=compress)
 
 
 def drug_signal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 
 from geneweft.plans.exports import release
+from geneweft.plans.safety.chain import write_safety_chain
 from geneweft.plans.similarity import learned
 from geneweft.sources import scratch
+from tests.comparison import rows_of
+from tests.releases import read_rows, write_lines
 
 
 @pytest.fixture
@@ -45,3 +48,14 @@ def test_flat_evidence_takes_a_fraction_of_the_size_of_its_text(spark, tiny_rele
     assert len(unzipped(shared, "evidences")) == found.count() > 0
     parts = [part.read_bytes() for part in shared.glob("**/evidences/part-*")]
     assert 4 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
+
+
+def test_the_safety_chain_gives_the_same_scores_from_compressed_stages(spark, tiny_release, shared):
+    reports = read_rows(tiny_release, "adverse_reports")
+    downloads = write_lines(shared / "event.json", [{"results": reports}])
+    lookups = [f"{tiny_release}/{name}.parquet" for name in ("drugs", "blocked_reactions")]
+    plain = write_safety_chain(spark, downloads, *lookups, str(shared / "plain"))
+    small = write_safety_chain(spark, downloads, *lookups, str(shared / "small"), compress=True)
+    assert rows_of(small) == rows_of(plain)
+    assert len(unzipped(shared / "small", "reports")) == len(reports)
+    assert all(unzipped(shared / "small", name) for name in ("by_drug", "by_target", "thresholds"))
