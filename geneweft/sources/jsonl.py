@@ -100,16 +100,17 @@ def write_dataset(
 
 
 def write_split_datasets(
-    lines: DataFrame, schema: StructType, parts: Sequence[str], folder: str
+    lines: DataFrame, schema: StructType, parts: Sequence[str], folder: str, compress: bool = False
 ) -> None:
     """Publish the ``json`` texts of the rows ``(part, json)`` as the datasets ``folder/<part>``.
 
-    The input is computed once for all ``parts``.
+    The input is computed once for all ``parts``. ``compress`` is as in ``write_dataset``.
     """
     spark = lines.sparkSession
     files.require_absent(spark, *(files.child(folder, part) for part in parts))
     pending = files.child(files.TransientFolder(spark, folder, "_pending").path, "parts")
-    lines.select("part", "json").write.partitionBy("part").text(pending)
+    writer = lines.select("part", "json").write.options(**(_GZIP if compress else {}))
+    writer.partitionBy("part").text(pending)
     for part in parts:
         written = files.child(pending, f"part={part}")
         files.write_text(spark, files.child(written, SCHEMA_FILE), schema.json())

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from geneweft.plans.evidence import audit
 from geneweft.plans.exports import release
 from geneweft.plans.safety.chain import write_safety_chain
 from geneweft.plans.similarity import learned
@@ -59,3 +60,9 @@ def test_the_safety_chain_gives_the_same_scores_from_compressed_stages(spark, ti
     assert rows_of(small) == rows_of(plain)
     assert len(unzipped(shared / "small", "reports")) == len(reports)
     assert all(unzipped(shared / "small", name) for name in ("by_drug", "by_target", "thresholds"))
+
+
+def test_audited_records_are_compressed(spark, tiny_release, shared):
+    found = audit.evidence_duplicate_audit(spark, tiny_release)
+    sizes = dict(found.groupBy("outcome").count().collect())
+    assert {outcome: len(unzipped(shared, outcome)) for outcome in audit.OUTCOMES} == sizes
