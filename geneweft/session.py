@@ -18,16 +18,22 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Streams remember every report and fingerprint, which outgrows a heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition has buffers of its own, instead of sharing those of its executor.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 # Applied unless the cluster or the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Nested records unfold into many rows, so even a small file is worth splitting between tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # Streams remember every report and fingerprint, which outgrows a heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
 CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geneweft.session import STATE_ON_DISK, changed_settings
 from geneweft.sources import files
 from geneweft.sources.merge_table import MergeTable
 
@@ -19,15 +20,22 @@ def start(
     interval: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Look for files at every ``interval``; without one, stop when those present are done."""
+    """Look for files at every ``interval``; without one, stop when those present are done.
+
+    State is kept on disk, unless the session or the checkpoint has already chosen another store.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(take_batch)
-        .outputMode(mode)
-        .option("checkpointLocation", files.child(output, "_checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    spark = rows.sparkSession
+    state = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+    # A stream takes its own copy of the settings when it starts.
+    with changed_settings(spark, state):
+        return (
+            rows.writeStream.foreachBatch(take_batch)
+            .outputMode(mode)
+            .option("checkpointLocation", files.child(output, "_checkpoint"))
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

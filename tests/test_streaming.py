@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geneweft.operators.joins import join_lookup
 from geneweft.queries import sql_definition
+from geneweft.session import STATE_ON_DISK
 from geneweft.sources.tables import BLOCKED_REACTIONS, DRUGS
 from geneweft.streaming import evidence as evidence_streams
 from geneweft.streaming import reports as report_streams
@@ -180,3 +181,32 @@ def test_the_monthly_stream_does_not_broadcast_its_salted_drug_names(spark, tmp_
     assert "Join" in plan and "Broadcast" not in plan
     counts = report_streams.current_monthly_reports(spark, paths[-1])
     assert rows_of(counts) == [(datetime.date(2020, 1, 1), "D", 1, 0)]
+
+
+def count_one_more_report(session, folder, report_id):
+    """Whether the stream kept its state on disk, and the counts after that report."""
+    write_lines(folder / "inbox" / report_id, [report(n, ["name"], None) for n in ("1", report_id)])
+    drugs = write_lines(folder / "drugs.json", [drug("D", "name")])
+    paths = str(folder / "inbox"), drugs, str(folder / "out")
+    stream = report_streams.follow_monthly_reports(session, *paths)
+    stream.awaitTermination()
+    on_disk = "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
+    return on_disk, rows_of(report_streams.current_monthly_reports(session, paths[-1]))
+
+
+def test_state_stays_off_the_heap_in_a_session_without_settings(spark, tmp_path, settings):
+    with settings(STATE_ON_DISK):
+        for key in STATE_ON_DISK:
+            spark.conf.unset(key)
+        january = datetime.date(2020, 1, 1)
+        assert count_one_more_report(spark, tmp_path, "1") == (True, [(january, "D", 1, 0)])
+        assert count_one_more_report(spark, tmp_path, "2") == (True, [(january, "D", 2, 0)])
+        assert not set(STATE_ON_DISK) & set(spark.conf.getAll)
+
+
+def test_a_chosen_state_store_is_used_and_its_checkpoint_resumes(spark, tmp_path, settings):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    january = datetime.date(2020, 1, 1)
+    with settings({"spark.sql.streaming.stateStore.providerClass": on_heap}):
+        assert count_one_more_report(spark, tmp_path, "1") == (False, [(january, "D", 1, 0)])
+    assert count_one_more_report(spark, tmp_path, "2") == (False, [(january, "D", 2, 0)])
