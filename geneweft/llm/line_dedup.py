@@ -32,7 +32,7 @@ _BLANKS = " \t\r"
 _BITMAP = [f"bits{word}" for word in range(16)]
 _CHAR_BYTES = 4
 # Updating a signature costs more than hashing a shingle, so several shingles share an update.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 8
 # The bits of a hash that give its place within a bin of the signature; the higher ones name the
 # bin.
 _BIN_BITS = 48
@@ -113,7 +113,8 @@ def drop_repeated_lines(
         .unionByName(beaten.selectExpr(*_DOCUMENT, "line_no AS beaten"), allowMissingColumns=True)
         # A document's lines are scattered, so merging them before the shuffle would gain nothing.
         .repartition(*_DOCUMENT)
-        .groupBy(*_DOCUMENT)
+        # These groups are sorted, which is fastest if their first field tells them apart.
+        .groupBy(*reversed(_DOCUMENT))
         .agg(F.array_except(F.collect_list("line_no"), F.collect_list("beaten")).alias("kept"))
         .select(F.struct(*_DOCUMENT).alias("row_key"), "kept")
     )
@@ -127,12 +128,19 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each distinct line with its first place and its number of copies, keyed by a 96-bit hash."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """The place and the trimmed ``text`` of every line."""
     return (
         computed_once(texts, "document", F.col("row_key"))
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .withColumn("text", _trimmed(F.col("text")))
+    )
+
+
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each distinct line with its first place and its number of copies, keyed by a 96-bit hash."""
+    return (
+        _lines(texts)
         .where("text != ''")
         .groupBy(F.xxhash64("text").alias("hash"), F.hash("text").alias("check"))
         .agg(F.min(F.struct(*_PLACE, "text")).alias("first"), F.count("*").alias("copies"))
@@ -160,19 +168,24 @@ def _sketch(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def least(own: int) -> Column:
         # Only the hashes in the bin lose their higher bits, and so fall below its width.
         within = ", ".join(f"shingle{at} ^ {own * width}L" for at in range(_SHINGLES_PER_ROW))
-        return F.expr(f"nullif(min(least({width}L, {within})), {width}L) AS bin{own}")
+        in_row = f"FILTER (WHERE filled & shiftleft(1L, {own}) != 0)"
+        return F.expr(f"nullif(min(least({width}L, {within})) {in_row}, {width}L) AS bin{own}")
 
     def entry(own: int) -> Column:
         probes = sorted(range(size), key=lambda other: sha256(b"%d %d" % (own, other)).digest())
         return F.expr(f"coalesce({', '.join(f'bin{at}' for at in [own, *probes])})")
 
+    # A row leaves most bins empty, and is searched only for the others. Bins may share a bit.
+    marks = (f"shiftleft(1L, int(shingle{at} >> {_BIN_BITS}))" for at in range(_SHINGLES_PER_ROW))
+    once = (F.expr(f"max({name}) FILTER (WHERE start = 1) AS {name}") for name in carried)
     bins = (
         lines.withColumn("wide", F.encode("text", "UTF-32"))
         .withColumn("last", similarity.last_start(wide))
         .withColumn("start", F.explode(similarity.starts(wide, _SHINGLES_PER_ROW)))
         .withColumns({f"shingle{at}": shingle(at) for at in range(_SHINGLES_PER_ROW)})
+        .withColumn("filled", F.expr(" | ".join(marks)))
         .groupBy("hash", "check")
-        .agg(*(F.any_value(name).alias(name) for name in carried), *map(least, range(size)))
+        .agg(*once, *map(least, range(size)))
     )
     bands = (range(band, size, similarity.bands) for band in range(similarity.bands))
     signature = F.array(*(F.array(*map(entry, band)) for band in bands))
@@ -184,26 +197,19 @@ def _lines_in_shared_buckets(texts: DataFrame, sketches: DataFrame) -> DataFrame
     """A stored table of the lines that share ``buckets`` with others, with their ``text``."""
     postings = sketches.select("line", *_PLACE, F.explode("buckets").alias("bucket"))
     shared = materialize(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+    keys = {"row_key": F.struct(*_DOCUMENT), "place": F.struct(*_PLACE)}
     wanted = materialize(
         likely_among(postings, shared, "bucket")
         .join(shared, "bucket")
         .groupBy("line", *_PLACE)
         .agg(F.collect_list("bucket").alias("buckets"))
-        .withColumn("row_key", F.struct(*_DOCUMENT))
-    )
-    line = F.struct(*wanted.drop("row_key").columns)
-    by_document = wanted.groupBy("row_key").agg(F.collect_list(line).alias("wanted"))
-    with_texts = F.transform(
-        F.array(F.split("text", "\n")),
-        lambda lines: F.transform(
-            "wanted", lambda one: one.withField("text", _trimmed(lines[one["line_no"]]))
-        ),
-    )[0]
-    suspects = materialize(
-        join_lookup(likely_among(texts, wanted, "row_key"), by_document, "row_key")
-        .select(F.inline(with_texts))
-        .dropDuplicates(["line"])
+        .withColumns(keys)
     )
+    place = keys["place"].cast(wanted.schema["place"].dataType)
+    lines = _lines(likely_among(texts, wanted, "row_key")).select(place.alias("place"), "text")
+    # Only lines travel, not their documents, and one shuffle both merges and joins them.
+    found = likely_among(lines, wanted, "place").dropDuplicates(["place"])
+    suspects = materialize(wanted.join(found, "place").drop(*keys))
     release(shared, wanted)
     return suspects
 

@@ -7,6 +7,8 @@ from string import ascii_lowercase
 
 import pytest
 
+from geneweft.llm import line_dedup
+from geneweft.llm.corpus import row_key
 from geneweft.llm.line_dedup import LineSimilarity, drop_repeated_lines
 from tests.llm.made_up import components, documents, edited, prose
 
@@ -94,3 +96,25 @@ def test_of_texts_that_share_an_id_the_one_with_the_least_hash_keeps_the_line(sp
 
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_near_copies_are_found_in_repeated_rows_without_an_id(spark):
+    line = prose(random.Random(3), 60)
+    rows = [(1, line), *[(None, f"own words\n  {line}!")] * 2]
+    found = drop_repeated_lines(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == {(1, line, 1, 0): 1, (None, "own words", 2, 1): 2}
+
+
+def test_a_sketch_skips_empty_bins_and_still_finds_every_least_hash(spark, capsys):
+    similarity = LineSimilarity()
+    texts = documents(spark, [(1, prose(random.Random(4), 300))]).select(row_key(), "text")
+    sketch = line_dedup._sketch(line_dedup._distinct_lines(texts), similarity)
+    sketch.explain()
+    assert "FILTER (WHERE NOT ((filled" in capsys.readouterr().out
+
+    (hashes,) = texts.select(similarity.shingles("text")).first()
+    placed = (divmod((value % 2**64 >> 16) * 32, 2**48) for value in hashes)
+    least = dict(sorted(placed, reverse=True))
+    bands = (", ".join(f"{least[at]}L" for at in range(band, 32, 8)) for band in range(8))
+    wanted = texts.selectExpr(*(f"xxhash64({at}, {band})" for at, band in enumerate(bands)))
+    assert sketch.first().buckets == list(wanted.first())
